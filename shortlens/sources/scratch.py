@@ -1,0 +1,71 @@
+"""Scratch tables, which cut a job's lineage. They live in the shared folder that ``spark.checkpoint.dir`` names.
+
+Each application makes a subfolder of its own there. Only that subfolder is ever cleaned up.
+"""
+
+import contextlib
+import tempfile
+import threading
+import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shortlens.sources.storage import locate
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_own_folders: dict[tuple[str, str], str] = {}
+_own_folders_lock = threading.Lock()
+_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may lack one; it then uses the temporary folder."""
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not configured and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return configured or f"file:{tempfile.gettempdir()}"
+
+
+def _own_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    with _own_folders_lock:
+        if owner not in _own_folders:
+            file_system, folder = locate(spark, f"{shared}/shortlens-{uuid.uuid4().hex}")
+            file_system.mkdirs(folder)
+            file_system.deleteOnExit(folder)
+            _own_folders[owner] = file_system.makeQualified(folder).toString()
+        return _own_folders[owner]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """An unused path. What is written there lasts until the open :func:`scratch_scope`, or the application, ends."""
+    return f"{_open_scope.get() or _own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space taken inside the block when it ends. Whatever is to last must be stored elsewhere."""
+    made_here = scratch_folder(spark, "scope")
+    token = _open_scope.set(made_here)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        file_system, folder = locate(spark, made_here)
+        file_system.delete(folder, True)
+
+
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write rows to scratch space and read them back, in their own session unless another is given.
+
+    The result outlives any executor, can be read by column, and has a known size for choosing a join strategy.
+    """
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
