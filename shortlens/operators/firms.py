@@ -68,7 +68,8 @@ def resolve_manufacturer_names(enriched: DataFrame, products: DataFrame, release
     uses = materialize(_uses(enriched, products, release), "name-uses")
     links = materialize(_typo_links(uses).unionByName(_renaming_links(uses, products, release)), "name-links")
     members = connected_components(uses.select(F.col("core").alias("node")).distinct(), links.select("core", "target"))
-    cores = members.toDF("core", "firm_key").join(links.groupBy("core").agg(F.min("basis").alias("basis")), "core", "left")
+    bases = links.groupBy("core").agg(F.min("basis").alias("basis"))
+    cores = members.toDF("core", "firm_key").join(bases, "core", "left")
 
     counts = ("release_product_count", "product_count", "notice_count")
     spellings = uses.groupBy("spelling", "core").agg(*(F.sum(name).alias(name) for name in counts))

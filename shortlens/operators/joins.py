@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from shortlens.session import shuffle_partitions
 
+# Salts are hashed to tasks, so it takes many small ones per task to load all tasks alike.
+_SALTS_PER_TASK = 32
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for these rows is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -26,26 +29,28 @@ def lookup(facts: DataFrame, details: DataFrame, key: str, spread_by: Sequence[s
 
 
 def salted_join(facts: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which no key brings a task more than about an average task's share of the facts.
+    """A shuffle join in which the facts of hot keys are spread evenly over the tasks.
 
-    Only the details of hot keys are copied, once per share. The salt depends on nothing but the row, so a task that
-    is run again sends every row to the same place.
+    Only the details of hot keys are copied, once per salt. The salt depends on nothing but the row, so a task that is
+    run again sends every row to the same place.
     """
     tasks = shuffle_partitions(facts.sparkSession)
     hot = F.broadcast(hot_keys(facts, key, tasks))
-    shares = F.coalesce("_shares", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
+    row_hash = F.xxhash64(*spread_by)
     # Null keys match nothing and can go anywhere.
-    salt = F.pmod(F.xxhash64(*spread_by), F.when(F.col(key).isNull(), tasks).otherwise(shares))
-    salted = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_shares")
-    copied = details.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return salted.join(copied.drop("_shares"), [key, "_salt"], how).drop("_salt")
+    salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, salts))
+    salted = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
+    copied = details.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Keys with over a quarter of an average task's rows, and into how many ``_shares`` of that size they split.
+    """Keys with over a quarter of an average task's rows, each with a number of ``_salts`` in proportion to its rows.
 
     However many rows there are, fewer than ``4 * tasks`` keys can qualify, so the result is safe to broadcast.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return counts.select(key, F.ceil(F.col("count") / total * (4 * tasks)).alias("_shares")).where("_shares > 1")
+    task_loads = F.col("count") / counts.agg(F.sum("count")).scalar() * tasks
+    salts = F.ceil(task_loads * _SALTS_PER_TASK).alias("_salts")
+    return counts.select(key, salts).where(F.col("_salts") > _SALTS_PER_TASK / 4)

@@ -28,7 +28,11 @@ def approx_manufacturer_risk(enriched: DataFrame, precision_bits: int = 12) -> D
     companies = (
         current_with(enriched, "company_name")
         .groupBy(fold("company_name").alias("company_key"))
-        .agg(F.count("*").alias("notices"), sketch("package_ndc").alias("packages"), sketch("product_ndc").alias("products"))
+        .agg(
+            F.count("*").alias("notices"),
+            sketch("package_ndc").alias("packages"),
+            sketch("product_ndc").alias("products"),
+        )
     )
     overall = companies.agg(
         F.lit(None), F.zeroifnull(F.sum("notices")), F.hll_union_agg("packages"), F.hll_union_agg("products")

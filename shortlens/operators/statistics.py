@@ -32,7 +32,8 @@ def brand_duration_test(enriched: DataFrame, as_of: date | None = None) -> DataF
     branded, generic = F.col("branded"), F.col("generic")
     noise = F.nullifzero(branded.noise + generic.noise)
     weights = F.try_divide(branded.noise**2, branded.n - 1) + F.try_divide(generic.noise**2, generic.n - 1)
-    return ages.agg(summary(F.col("is_branded")).alias("branded"), summary(~F.col("is_branded")).alias("generic")).select(
+    is_branded = F.col("is_branded")
+    return ages.agg(summary(is_branded).alias("branded"), summary(~is_branded).alias("generic")).select(
         branded.n.alias("branded_count"),
         generic.n.alias("generic_count"),
         branded.mean.alias("branded_mean"),

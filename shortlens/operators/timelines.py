@@ -100,8 +100,8 @@ def notice_status_history(feed: DataFrame) -> DataFrame:
     found inside each slice, and the few notices that cross a cut are stitched together from one row per slice.
     """
     versions = feed.select(*NOTICE_KEY, parse_date("update_date").alias("day"), "record_no", fold("status"))
-    versions = materialize(flatten.once_per_record(versions.toDF(*NOTICE_KEY, "day", "record_no", "status")), "versions")
-    versions = versions.dropna()
+    versions = flatten.once_per_record(versions.toDF(*NOTICE_KEY, "day", "record_no", "status"))
+    versions = materialize(versions, "versions").dropna()
     part = Window.partitionBy(SLICE, *NOTICE_KEY)
     in_order = part.orderBy("day", "record_no")
     runs = (

@@ -41,7 +41,8 @@ def merge_notices(warehouse: Warehouse, shortage_feed: DataFrame) -> Snapshot:
     keyless = releases.keyless_versions(releases.notice_versions(stored, shortage_feed))
     if KEYLESS_NOTICES in load.draft.tables:
         keyless = keyless.union(load.draft.table(KEYLESS_NOTICES)).distinct()
-    load.write_all({MERGE_LOGS[schemas.NOTICES]: releases.merge_notices(stored, shortage_feed), KEYLESS_NOTICES: keyless})
+    merged = releases.merge_notices(stored, shortage_feed)
+    load.write_all({MERGE_LOGS[schemas.NOTICES]: merged, KEYLESS_NOTICES: keyless})
     return _commit_merged(load, schemas.NOTICES)
 
 

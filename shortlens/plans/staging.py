@@ -4,7 +4,8 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from shortlens import schemas
 from shortlens.operators import flatten
@@ -21,18 +22,33 @@ QUARANTINED_FILES = "quarantined_files"
 
 
 def extract_downloads(folder: str, output: Warehouse) -> DataFrame:
-    """Unpack every ZIP archive below a folder, and publish a report of each member's size, checksum and path."""
+    """Unpack every ZIP archive below a folder, and publish a report of each member's size, checksum and path.
+
+    The output of unpacking a landing folder can itself be given to :func:`stage_feeds` as a landing folder.
+    """
     load = output.begin()
     archives = list_files(output.spark, folder)
     load.write(EXTRACTION_REPORT, extract_archives(archives, load.new_folder("members")))
     return load.commit().table(EXTRACTION_REPORT)
 
 
+def landed_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
+    """A feed's files: those in its subfolder, or the JSON members that were last extracted from such a subfolder."""
+    unpacked = Warehouse(spark, landing).snapshot()
+    if EXTRACTION_REPORT not in unpacked.tables:
+        return list_files(spark, f"{landing}/{feed}")
+    return (
+        unpacked.table(EXTRACTION_REPORT)
+        .where(F.col("file_name").startswith(f"{feed}/") & F.col("member_name").endswith(".json"))
+        .select(F.concat_ws("/", "file_name", "member_name").alias("file_name"), "path")
+    )
+
+
 def receive_feeds(
     spark: SparkSession, landing: str, read: Callable[[DataFrame, StructType], Delivery]
 ) -> dict[str, Delivery]:
     """Read both feeds of a landing folder side by side. A missing subfolder is an error before anything is read."""
-    files = {feed: list_files(spark, f"{landing}/{feed}") for feed in schemas.FEED_RECORDS}
+    files = {feed: landed_files(spark, landing, feed) for feed in schemas.FEED_RECORDS}
     return run_together(spark, {feed: partial(read, files[feed], schemas.FEED_RECORDS[feed]) for feed in files})
 
 
@@ -41,10 +57,16 @@ def quarantined_files(deliveries: Mapping[str, Delivery]) -> DataFrame:
     return stack({feed: delivery.quarantine for feed, delivery in deliveries.items()}, "feed")
 
 
+def _read_for_staging(files: DataFrame, schema: StructType) -> Delivery:
+    """Staging files are text, so flags are passed on as delivered and it is left to the loader to read them."""
+    fields = [StructField(field.name, StringType()) if field.dataType == BooleanType() else field for field in schema]
+    return read_feed(files, StructType(fields))
+
+
 def stage_feeds(landing: str, staging: Warehouse) -> Snapshot:
     """Flatten landed JSON documents into the four staging CSV outputs, keeping repeats and null codes."""
     with scratch_scope(staging.spark):
-        deliveries = receive_feeds(staging.spark, landing, read_feed)
+        deliveries = receive_feeds(staging.spark, landing, _read_for_staging)
         rows = flatten.base_rows(deliveries[schemas.DIRECTORY_FEED].records, deliveries[schemas.SHORTAGE_FEED].records)
         load = staging.begin()
         writes = {
@@ -57,7 +79,7 @@ def stage_feeds(landing: str, staging: Warehouse) -> Snapshot:
 
 
 def staging_folders(spark: SparkSession, staging: str) -> dict[str, str]:
-    """Each base table's folder of CSV files: the latest output of :func:`stage_feeds`, or else ``<staging>/<table>``."""
+    """Each base table's CSV folder: the latest output of :func:`stage_feeds`, or else ``<staging>/<table>``."""
     staged = Warehouse(spark, staging).snapshot().tables
     return {
         table: staged[name].folders[0] if name in staged else f"{staging}/{table}"

@@ -87,7 +87,8 @@ FROM ({reports.LONGEST_CURRENT_SHORTAGES_SQL})
 
 def shortage_details_export(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Export the detail list, of 10 to 100 rows, as one CSV file and give it as read back."""
-    return reporting.export_details(inputs.enriched(spark, data_dir), inputs.empty_warehouse(spark), inputs.AS_OF, limit)
+    output = inputs.empty_warehouse(spark)
+    return reporting.export_details(inputs.enriched(spark, data_dir), output, inputs.AS_OF, limit)
 
 
 SHORTAGE_DETAILS_EXPORT_SQL = f"""

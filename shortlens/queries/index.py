@@ -21,7 +21,21 @@ from shortlens.queries import (
     wide,
 )
 
-_TOPICS = (ingest, feeds, views, reports, dashboards, wide, quality, releases, database, analytics, matching, estimates, streams)
+_TOPICS = (
+    ingest,
+    feeds,
+    views,
+    reports,
+    dashboards,
+    wide,
+    quality,
+    releases,
+    database,
+    analytics,
+    matching,
+    estimates,
+    streams,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: member

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlens import schemas
-from shortlens.operators import flatten
 from shortlens.operators.profiling import fill_profile, stack
 from shortlens.plans import loading, staging
 from shortlens.queries import inputs

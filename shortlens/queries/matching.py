@@ -51,7 +51,8 @@ FROM (SELECT *, (
         SELECT min({'distance': distance, 'labeler': labeler}) FILTER (distance <= 2)
         FROM (
             -- The distance function counts bytes, so each wide character of a pair first gets a one-byte stand-in.
-            SELECT labeler, levenshtein(translate(company_key, wide, narrow), translate(labeler, wide, narrow)) AS distance
+            SELECT labeler,
+                   levenshtein(translate(company_key, wide, narrow), translate(labeler, wide, narrow)) AS distance
             FROM (SELECT labeler, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ' AS narrow,
                          coalesce(array_to_string(list_distinct(
                              regexp_extract_all(company_key || labeler, '[^[:ascii:]]')), ''), '') AS wide

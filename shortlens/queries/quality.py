@@ -146,7 +146,8 @@ def warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.publish(inputs.base_tables(spark, data_dir))
     loaded = monitoring.warehouse_health(warehouse.snapshot())
     rebuild_enriched(warehouse)
-    return profiling.stack({"loaded": loaded, "transformed": monitoring.warehouse_health(warehouse.snapshot())}, "stage")
+    transformed = monitoring.warehouse_health(warehouse.snapshot())
+    return profiling.stack({"loaded": loaded, "transformed": transformed}, "stage")
 
 
 WAREHOUSE_HEALTH_SQL = f"""

@@ -129,7 +129,7 @@ RELEASE_PACKAGES = f"""(
 # Each document with its `results` as a list of JSON values; null if the document is broken.
 DOCUMENTS = """(
     SELECT file_name, feed,
-           CASE WHEN json_type(document, '$.results') = 'ARRAY' THEN json_extract(document, '$.results[*]') END AS records
+           if(json_type(document, '$.results') = 'ARRAY', json_extract(document, '$.results[*]'), NULL) AS records
     FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS document FROM feed_documents))"""
 
 DOCUMENT_RECORDS = f"""(

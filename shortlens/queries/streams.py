@@ -14,7 +14,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _latest_sql(key: str) -> str:
-    return f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {sql.UPDATED_ON} DESC NULLS LAST, record_no DESC) = 1"
+    newest_first = f"{sql.UPDATED_ON} DESC NULLS LAST, record_no DESC"
+    return f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {newest_first}) = 1"
 
 
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_INGEST_DOCUMENTS_SQL = f"""
-SELECT file_name, feed, if(records IS NULL, 'quarantined', 'loaded') AS status, coalesce(len(records), 0) AS record_count,
-       coalesce(packages, 0)::BIGINT AS package_count
+SELECT file_name, feed, if(records IS NULL, 'quarantined', 'loaded') AS status,
+       coalesce(len(records), 0) AS record_count, coalesce(packages, 0)::BIGINT AS package_count
 FROM {sql.DOCUMENTS}
 LEFT JOIN (SELECT file_name, sum(len(packaging)) AS packages FROM {sql.DOCUMENT_RECORDS} WHERE feed = 'ndc' GROUP BY 1)
     USING (file_name)

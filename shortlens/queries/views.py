@@ -54,7 +54,8 @@ def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MANUFACTURER_RISK_ANALYSIS_SQL = f"""
 SELECT min(spelling) AS company_name, count(package_ndc) AS affected_packages,
-       count(DISTINCT product_ndc) AS affected_products, count(package_ndc) FILTER (is_short) AS current_shortage_packages
+       count(DISTINCT product_ndc) AS affected_products,
+       count(package_ndc) FILTER (is_short) AS current_shortage_packages
 FROM (SELECT lower(company_name) AS company, package_ndc, product_ndc, min(company_name) AS spelling,
              bool_or({sql.CURRENT}) AS is_short
       FROM {sql.ENRICHED} GROUP BY ALL)

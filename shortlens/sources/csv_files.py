@@ -39,8 +39,8 @@ def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) ->
 def read_staged_csv(files: DataFrame, schema: StructType) -> DataFrame:
     """Read listed CSV files of any origin, giving the ``LOAD_ORDER`` columns and then the schema's.
 
-    Each file's own header says where its columns are, which Spark's positional CSV source cannot do. Absent columns
-    and fields are null, surplus ones are ignored, and empty lines are skipped.
+    Each file's own header says where its columns are, which Spark's positional CSV source cannot do. Absent and empty
+    fields are null, surplus ones are ignored, and empty lines are skipped.
     """
     names = schema.names
 
@@ -52,7 +52,7 @@ def read_staged_csv(files: DataFrame, schema: StructType) -> DataFrame:
             places = [header.index(name) if name in header else sys.maxsize for name in names]
             for position, fields in enumerate(records):
                 width = len(fields)
-                yield file_name, position, *[fields[place] if place < width else None for place in places]
+                yield file_name, position, *[(place < width and fields[place]) or None for place in places]
 
     texts = read_each(files, read, ", ".join(["file_name string", "position long", *(f"{n} string" for n in names)]))
     return texts.select(*LOAD_ORDER, *(F.col(field.name).try_cast(field.dataType) for field in schema))

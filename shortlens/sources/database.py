@@ -4,6 +4,7 @@ import contextlib
 import string
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
@@ -29,19 +30,20 @@ class Database:
     connections: int = 8
 
 
-@contextlib.contextmanager
-def session_database(spark: SparkSession, database: Database | None = None) -> Iterator[Database]:
-    """The given database, else the one in the session's settings, else an empty embedded one for this block only."""
-    settings = {
+def configured_database(spark: SparkSession) -> Database | None:
+    """The database that the session's settings name, if any."""
+    options = {
         name.removeprefix(SETTINGS_PREFIX): value
         for name, value in spark.conf.getAll.items()
         if name.startswith(SETTINGS_PREFIX)
     }
-    if database or "url" in settings:
-        yield database or Database(settings.pop("url"), settings)
-    else:
-        with embedded_database(spark) as embedded:
-            yield embedded
+    return Database(options.pop("url"), options) if "url" in options else None
+
+
+def session_database(spark: SparkSession, database: Database | None = None) -> AbstractContextManager[Database]:
+    """The given database, else the configured one, else an empty embedded one that lasts for the ``with`` block."""
+    database = database or configured_database(spark)
+    return contextlib.nullcontext(database) if database else embedded_database(spark)
 
 
 @contextlib.contextmanager

@@ -8,7 +8,7 @@ import io
 import itertools
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -47,10 +47,19 @@ def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
+class _Reader(io.BufferedReader):
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        """Refuse a position before the start as ordinary files do, which ``zipfile`` relies on for tiny archives."""
+        try:
+            return super().seek(offset, whence)
+        except pa.ArrowInvalid as error:
+            raise io.UnsupportedOperation(str(error)) from error
+
+
 def open_file(path: str) -> io.BufferedReader:
     """Open a qualified path for buffered, seekable reading."""
     file_system, inner = _resolve(path)
-    return io.BufferedReader(file_system.open_input_file(inner), BLOCK_BYTES)
+    return _Reader(file_system.open_input_file(inner), BLOCK_BYTES)
 
 
 def write_file(path: str, blocks: Iterable[bytes]) -> None:

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shortlens.session import build_session
-
-pytest.register_assert_rewrite("tests.helpers")
+from shortlens.sources.warehouse import Warehouse
+from tests.awkward_data import write_awkward_data
+from tests.helpers import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def data_folders(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The given sample, a folder of awkward values, and one whose tables are all empty."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": write_awkward_data(tmp_path_factory.mktemp("awkward")),
+        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture
+def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

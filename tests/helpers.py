@@ -95,14 +95,16 @@ def _alike(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
     """The same rows, each as often, in any order."""
-    found = sorted(rows(actual), key=_sort_key)
-    wanted = sorted(rows(expected) if isinstance(expected, DataFrame) else map(tuple, expected), key=_sort_key)
+    found, wanted = (
+        sorted(rows(side) if isinstance(side, DataFrame) else map(tuple, side), key=_sort_key)
+        for side in (actual, expected)
+    )
     for found_row, wanted_row in zip(found, wanted):
-        if len(found_row) != len(wanted_row) or not all(map(_alike, found_row, wanted_row)):
-            assert found_row == wanted_row
-    assert len(found) == len(wanted)
+        is_same = len(found_row) == len(wanted_row) and all(map(_alike, found_row, wanted_row))
+        assert is_same, f"found {found_row} in place of {wanted_row}"
+    assert len(found) == len(wanted), f"found {len(found)} rows in place of {len(wanted)}"
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
@@ -121,8 +123,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str | Path, sql: str) -> Non
     """The same column names, types and rows as DuckDB gives."""
     with connect(data_dir) as connection:
         stated = connection.sql(sql)
-        assert actual.columns == stated.columns
-        assert [_DUCKDB_TYPES.get(kind, kind.upper()) for _, kind in actual.dtypes] == list(map(str, stated.types))
+        found = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in actual.dtypes]
+        wanted = list(zip(stated.columns, map(str, stated.types)))
+        assert found == wanted, f"found the columns {found} in place of {wanted}"
         assert_rows(actual, stated.fetchall())
 
 
