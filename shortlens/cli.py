@@ -13,7 +13,7 @@ from shortlens.plans import catalog, exchange, loading, merging, monitoring, rep
 from shortlens.plans.transform import commit_base_tables, rebuild_enriched
 from shortlens.queries import inputs
 from shortlens.queries.index import QUERIES
-from shortlens.session import STREAMING_SETTINGS, build_session
+from shortlens.session import build_session
 from shortlens.sources.database import SETTINGS_PREFIX, configured_database
 from shortlens.sources.tables import small_table, stream_table
 from shortlens.sources.warehouse import Snapshot, Warehouse
@@ -207,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shortlens").setLevel(logging.INFO)
     rows = arguments.pop("rows")
-    spark = build_session(settings=STREAMING_SETTINGS if "every" in arguments else None)
+    spark = build_session()
     try:
         _show(command(spark, **arguments), rows)
     except loading.LoadRefused as refusal:

@@ -17,16 +17,13 @@ def train_duration_model(enriched: DataFrame, hold_out_every: int = 5) -> Traine
     Quality is the root mean squared error of ln(1 + days), beside that of predicting each dosage form's mean.
     """
     traits = {**product_traits("ndc_dosage_form"), "package": package_type()}
-    examples = (
-        enriched.where(fold("status") == "resolved")
-        .select(
-            "shortage_id",
-            days_until_update().alias("actual_days"),
-            (F.col("shortage_id") % hold_out_every == 0).alias("is_held_out"),
-            as_tokens(traits).alias("traits"),
-        )
-        .where(F.col("actual_days") >= 0)
+    resolved = enriched.where(fold("status") == "resolved").select(
+        "shortage_id",
+        days_until_update().alias("actual_days"),
+        (F.col("shortage_id") % hold_out_every == 0).alias("is_held_out"),
+        as_tokens(traits).alias("traits"),
     )
+    examples = materialize(resolved, "duration-examples").where(F.col("actual_days") >= 0)
     log_days = F.log1p("actual_days")
     cells = materialize(
         examples.groupBy("is_held_out", "traits")

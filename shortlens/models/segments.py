@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.functions.text import fold, is_current, is_filled
+from shortlens.operators.enrich import count_notices
 from shortlens.sources.scratch import materialize
 
 FEATURES = ("log_packages", "current_share", "branded_share")
@@ -18,8 +19,8 @@ def company_features(enriched: DataFrame) -> DataFrame:
         .groupBy(fold("company_name").alias("company_key"))
         .agg(
             F.log1p(F.count_distinct("package_ndc")).alias("log_packages"),
-            (F.count_if(is_current()) / F.count("*")).alias("current_share"),
-            (F.count_if(is_filled("brand_name")) / F.count("*")).alias("branded_share"),
+            (count_notices(enriched, is_current()) / count_notices(enriched)).alias("current_share"),
+            (count_notices(enriched, is_filled("brand_name")) / count_notices(enriched)).alias("branded_share"),
         )
     )
 

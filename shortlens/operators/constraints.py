@@ -100,24 +100,47 @@ def as_rejects(flagged: Mapping[str, DataFrame]) -> DataFrame:
     return stack({table: rejects(rows) for table, rows in flagged.items()})
 
 
-def violating_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of the four base tables that breaks a key, once, in the form of :func:`as_rejects`."""
-    return as_rejects({name: _flag_violations(name, tables) for name in schemas.BASE_TABLES if _has_keys(name)})
+def bad_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name, code, problem`` for every code that breaks a key of the four base tables; none if all is well.
 
-
-def _has_keys(table: str) -> bool:
-    return table in schemas.PRIMARY_KEYS or table in schemas.FOREIGN_KEYS
-
-
-def _flag_violations(table: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    rows, columns, problems = tables[table], tables[table].columns, []
+    Only codes are shuffled, and each task sends each of its codes once.
+    """
+    unfit = {
+        table: tables[table]
+        .groupBy(F.col(key).alias("code"))
+        .count()
+        .where(F.col("code").isNull() | (F.col("count") > 1))
+        .select("code", F.when(F.col("code").isNull(), NULL_KEY).otherwise(REPEATED_KEY).alias("problem"))
+        for table, key in schemas.PRIMARY_KEYS.items()
+    }
+    orphaned = {
+        child: stack({table: tables[table].select(F.col(key).alias("code")).dropna() for table in (child, parent)})
+        .groupBy("code")
+        .agg(F.when(F.every(F.col("table_name") == child), MISSING_PARENT).alias("problem"))
+        .dropna()
+        for child, (parent, key) in schemas.FOREIGN_KEYS.items()
+    }
+    return stack(unfit).unionByName(stack(orphaned))
+
+
+def violating_rows(tables: Mapping[str, DataFrame], bad: DataFrame) -> DataFrame:
+    """Every row that has one of the stored :func:`bad_codes`, once, in the form of :func:`as_rejects`."""
+    keyed = [table for table in schemas.BASE_TABLES if table in schemas.PRIMARY_KEYS | schemas.FOREIGN_KEYS]
+    return as_rejects({table: _flag_violations(table, tables[table], bad) for table in keyed})
+
+
+def _flag_violations(table: str, rows: DataFrame, bad: DataFrame) -> DataFrame:
+    def flag(flagged: DataFrame, key: str, problem: str) -> DataFrame:
+        codes = bad.where((F.col("table_name") == table) & (F.col("problem") == problem))
+        return lookup(flagged, codes.select("code", "problem").toDF(key, problem), key, rows.columns, keys_from=rows)
+
+    flagged, problems = rows, []
     if table in schemas.PRIMARY_KEYS:
         key = schemas.PRIMARY_KEYS[table]
-        repeated = rows.groupBy(key).agg((F.count("*") > 1).alias("_repeated")).where("_repeated")
-        rows = lookup(rows, repeated, key, columns)
-        problems.append(F.when(F.col(key).isNull(), NULL_KEY).when(F.col("_repeated"), REPEATED_KEY))
+        flagged = flag(flagged, key, REPEATED_KEY)
+        problems += [F.when(F.col(key).isNull(), NULL_KEY), F.col(REPEATED_KEY)]
     if table in schemas.FOREIGN_KEYS:
-        parent, key = schemas.FOREIGN_KEYS[table]
-        rows = lookup(rows, tables[parent].select(key, F.lit(True).alias("_known")).distinct(), key, columns)
-        problems.append(F.when(F.col(key).isNotNull() & F.col("_known").isNull(), MISSING_PARENT))
-    return rows.select(*columns, F.nullif(F.concat_ws(", ", *problems), F.lit("")).alias("problem"))
+        _, key = schemas.FOREIGN_KEYS[table]
+        flagged = flag(flagged, key, MISSING_PARENT)
+        problems += [F.col(MISSING_PARENT)]
+    return flagged.select(*rows.columns, F.nullif(F.concat_ws(", ", *problems), F.lit("")).alias("problem"))

@@ -10,6 +10,7 @@ from shortlens.functions.dates import COMPACT, ISO, days_active
 from shortlens.functions.ratios import exact_ratio, rounded_mean
 from shortlens.functions.text import fold, is_current, is_filled
 from shortlens.operators import reports
+from shortlens.operators.enrich import count_notices, notice_weight
 from shortlens.operators.views import per_name
 
 DETAIL_LIMITS = range(10, 101)
@@ -18,10 +19,10 @@ DETAIL_LIMITS = range(10, 101)
 def shortage_overview(enriched: DataFrame) -> DataFrame:
     """The key figures over notices of every status, in one row."""
     return enriched.agg(
-        F.count("*").alias("total_shortages"),
+        count_notices(enriched).alias("total_shortages"),
         reports.distinct_companies().alias("affected_manufacturers"),
         F.count_distinct("product_ndc").alias("affected_products"),
-        F.count(F.when(is_current(), 1)).alias("current_shortages"),
+        count_notices(enriched, is_current()).alias("current_shortages"),
     )
 
 
@@ -33,7 +34,9 @@ def manufacturer_leaderboard(enriched: DataFrame, limit: int = 15) -> DataFrame:
 def brand_counts(enriched: DataFrame) -> DataFrame:
     """Current branded and generic shortages, with or without a posting date."""
     return (
-        enriched.where(is_current()).groupBy(drug_type().alias("drug_type")).agg(F.count("*").alias("shortage_count"))
+        enriched.where(is_current())
+        .groupBy(drug_type().alias("drug_type"))
+        .agg(count_notices(enriched).alias("shortage_count"))
     )
 
 
@@ -41,7 +44,8 @@ def brand_share(enriched: DataFrame) -> DataFrame:
     """The branded and generic shares of current shortages, in percent to one decimal with halves to even."""
     branded = is_filled("brand_name")
     counts = enriched.where(is_current()).agg(
-        F.count_if(branded).alias("branded_count"), F.count_if(~branded).alias("generic_count")
+        count_notices(enriched, branded).alias("branded_count"),
+        count_notices(enriched, ~branded).alias("generic_count"),
     )
     total = F.col("branded_count") + F.col("generic_count")
     shares = {kind: F.bround(exact_ratio(F.col(f"{kind}_count") * 100, total), 1) for kind in ("branded", "generic")}
@@ -58,7 +62,7 @@ def product_type_counts(enriched: DataFrame) -> DataFrame:
     return per_name(
         enriched.where(is_current()),
         "product_type",
-        shortage_count=F.count("*"),
+        shortage_count=count_notices(enriched),
         manufacturers=reports.distinct_companies(),
     ).orderBy(F.desc("shortage_count"), "product_type")
 
@@ -85,7 +89,10 @@ def brand_duration(enriched: DataFrame, as_of: date | None = None, only_current:
         notices.where(F.col("initial_posting_date").isNotNull())
         .withColumn("age", days_active("initial_posting_date", as_of, (COMPACT, ISO)))
         .groupBy(drug_type(label="Branded").alias("drug_type"))
-        .agg(F.count("*").alias("shortage_count"), rounded_mean("age", decimals=1).alias("avg_days_active"))
+        .agg(
+            count_notices(enriched).alias("shortage_count"),
+            rounded_mean("age", notice_weight(enriched), decimals=1).alias("avg_days_active"),
+        )
     )
 
 
@@ -95,7 +102,7 @@ def package_vulnerability(enriched: DataFrame, only_current: bool = True) -> Dat
     return (
         notices.where(F.col("package_description").isNotNull())
         .groupBy(package_type().alias("package_type"))
-        .agg(F.count("*").alias("shortage_count"))
+        .agg(count_notices(enriched).alias("shortage_count"))
         .orderBy(F.desc("shortage_count"), "package_type")
     )
 
@@ -113,12 +120,13 @@ def shortage_cube(enriched: DataFrame) -> DataFrame:
         F.coalesce(fold("product_type"), F.lit("unknown")).alias("product_type"),
         fold("company_name").alias("company"),
         "package_ndc",
+        notice_weight(enriched).alias("weight"),
     )
     cells = (
         notices.groupingSets(
             [[*dimensions, "company"], [*dimensions, "package_ndc"]], *dimensions, "company", "package_ndc"
         )
-        .agg((F.count("*") * F.grouping("package_ndc")).alias("notices"))
+        .agg((F.sum("weight") * F.grouping("package_ndc")).alias("notices"))
         .groupBy(*dimensions, "company")
         .agg(F.sum("notices").alias("notices"), F.count("package_ndc").alias("packages"))
     )

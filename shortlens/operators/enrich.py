@@ -2,14 +2,30 @@
 
 A notice is *matched* if its package names a product. In the enriched table ``manufacturer`` is the directory's
 labeler, while ``company_name`` is the firm that reported the shortage.
+
+There are three ways to enrich, and each copes in its own way with a package that holds a third of the notices:
+
+* :func:`enrich_tally` counts alike notices first, so that the hot package shrinks to a few rows before any shuffle.
+  Views, reports and panels that need no single notice give the same result on a tally as on the notices.
+* :func:`enrich_shortages` keeps every notice and salts the hot packages.
+* :func:`enriched_table` sorts and numbers every notice, which cuts a hot package into slices like any other range.
+
+Leave out ``products`` when only package details are needed: Spark does not know that product codes are unique, so it
+would run that join even if none of its columns were used.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.operators.joins import fits_broadcast, lookup
-from shortlens.operators.ordering import assign_ids
+from shortlens.operators.ordering import SLICE, Slices
+
+# In a tally, the number of notices that a row stands for.
+TALLY = "notice_tally"
 
+# The notice columns that products have too, and their names in the enriched table.
 _NOTICE_NAMES = {"generic_name": "shortage_generic_name", "dosage_form": "shortage_dosage_form"}
 
 
@@ -18,26 +34,86 @@ def is_matched() -> Column:
     return F.col("product_ndc").isNotNull()
 
 
+def notice_weight(rows: DataFrame) -> Column:
+    """The number of notices that each row stands for: its ``TALLY``, or else one."""
+    return F.col(TALLY) if TALLY in rows.columns else F.lit(1)
+
+
+def count_notices(rows: DataFrame, condition: Column | None = None) -> Column:
+    """Aggregate number of the notices behind ``rows``, or of those that meet a condition."""
+    weight = notice_weight(rows)
+    return F.zeroifnull(F.sum(weight if condition is None else F.when(condition, weight)))
+
+
+def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per package and distinct values of the columns ``by``, with its number of notices as ``TALLY``."""
+    return rows.groupBy("package_ndc", *by).agg(count_notices(rows).alias(TALLY))
+
+
+def enrich_tally(
+    notices: DataFrame, packages: DataFrame, products: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """A :func:`tally` of the notices, with the directory's details.
+
+    Should a package still have very many rows, one per company, say, Spark's adaptive skew join splits them.
+    """
+    counted = tally(notices, by).withColumnsRenamed(_NOTICE_NAMES)
+    enriched = counted.join(_package_details(packages), "package_ndc", "left")
+    if products is None:
+        return enriched
+    return lookup(enriched, _product_details(products), "product_ndc", counted.drop(TALLY).columns, keys_from=packages)
+
+
 def enrich_shortages(
     notices: DataFrame, packages: DataFrame, products: DataFrame | None = None, row_id: str = "shortage_id"
 ) -> DataFrame:
-    """One row per notice, under its own ``row_id``, with null details where the directory has none.
+    """One row per notice, under its own ``row_id``, with null details where the directory has none."""
+    notices = notices.withColumnsRenamed(_NOTICE_NAMES)
+    enriched = _add_details(lambda details: lookup(notices, details, "package_ndc", [row_id]), packages, products)
+    return _led_by(enriched, notices.columns)
+
+
+def enriched_table(notices: DataFrame, packages: DataFrame, products: DataFrame | None = None) -> DataFrame:
+    """The enriched rows as they are stored: sorted and numbered anew, by package code and then by load order.
 
-    Leave out ``products`` when only package details are needed: Spark does not know that product codes are unique, so
-    it would run that join even if none of its columns were used.
+    Numbering and joining both go by package code, so they share one shuffle and one sort, and the rows only take on
+    their details afterwards.
     """
     notices = notices.withColumnsRenamed(_NOTICE_NAMES)
-    packages = packages.select(
+    slices = Slices.of(notices, ["package_ndc", "shortage_id"])
+    numbered = slices.number(notices, "shortage_id")
+
+    def join(details: DataFrame) -> DataFrame:
+        if fits_broadcast(details):
+            return numbered.join(details, "package_ndc", "left")
+        return numbered.join(slices.deal_matches(details), [SLICE, "package_ndc"], "left")
+
+    return _led_by(_add_details(join, packages, products).drop(SLICE), notices.columns)
+
+
+def _add_details(join: Callable[[DataFrame], DataFrame], packages: DataFrame, products: DataFrame | None) -> DataFrame:
+    """Have ``join`` attach a table with one row per package code to the notices."""
+    packages = _package_details(packages)
+    if products is None:
+        return join(packages)
+    products = _product_details(products)
+    if fits_broadcast(products):
+        return _led_by(join(packages).join(products, "product_ndc", "left"), packages.columns)
+    # Joining the two directory tables first lets the notices, the largest table, be shuffled only once.
+    return join(lookup(packages, products, "product_ndc", ["package_ndc"]))
+
+
+def _package_details(packages: DataFrame) -> DataFrame:
+    return packages.select(
         "package_ndc",
         "product_ndc",
         F.col("description").alias("package_description"),
         F.col("marketing_start_date").alias("package_marketing_start_date"),
     )
-    columns = [*notices.columns, *packages.columns[1:]]
-    if products is None:
-        return lookup(notices, packages, "package_ndc", [row_id]).select(*columns)
 
-    products = products.select(
+
+def _product_details(products: DataFrame) -> DataFrame:
+    return products.select(
         "product_ndc",
         F.col("generic_name").alias("ndc_generic_name"),
         F.col("labeler_name").alias("manufacturer"),
@@ -49,16 +125,7 @@ def enrich_shortages(
         "product_type",
         "application_number",
     )
-    if fits_broadcast(products):
-        enriched = lookup(notices, packages, "package_ndc", [row_id]).join(products, "product_ndc", "left")
-    else:
-        # Joining the two directory tables first lets the notices, the largest table, be shuffled only once.
-        directory = lookup(packages, products, "product_ndc", ["package_ndc"])
-        enriched = lookup(notices, directory, "package_ndc", [row_id])
-    return enriched.select(*columns, *products.columns[1:])
 
 
-def enriched_table(notices: DataFrame, packages: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """The enriched rows as they are stored: sorted and numbered anew, by package code and then by load order."""
-    enriched = enrich_shortages(notices, packages, products)
-    return assign_ids(enriched, "shortage_id", ["package_ndc", "shortage_id"], keys_from=notices)
+def _led_by(rows: DataFrame, first: Sequence[str]) -> DataFrame:
+    return rows.select(*first, *(name for name in rows.columns if name not in first))

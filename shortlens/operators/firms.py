@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shortlens.functions.text import fold, is_current, real_value
 from shortlens.operators.components import connected_components
+from shortlens.operators.enrich import count_notices, notice_weight
 from shortlens.operators.joins import lookup
 from shortlens.operators.similarity import nearest_names
 from shortlens.sources.scratch import materialize
@@ -66,14 +67,15 @@ def resolve_manufacturer_names(enriched: DataFrame, products: DataFrame, release
     name. ``match_basis`` says why the spelling belongs to the firm.
     """
     uses = materialize(_uses(enriched, products, release), "name-uses")
-    links = materialize(_typo_links(uses).unionByName(_renaming_links(uses, products, release)), "name-links")
-    members = connected_components(uses.select(F.col("core").alias("node")).distinct(), links.select("core", "target"))
+    cores = materialize(_cores(uses), "cores")
+    links = materialize(_typo_links(cores, uses).unionByName(_renaming_links(cores, products, release)), "name-links")
+    components = connected_components(cores.select(F.col("core").alias("node")), links.select("core", "target"))
     bases = links.groupBy("core").agg(F.min("basis").alias("basis"))
-    cores = members.toDF("core", "firm_key").join(bases, "core", "left")
+    members = components.toDF("core", "firm_key").join(bases, "core", "left")
 
     counts = ("release_product_count", "product_count", "notice_count")
     spellings = uses.groupBy("spelling", "core").agg(*(F.sum(name).alias(name) for name in counts))
-    spellings = materialize(lookup(spellings, cores, "core", ["spelling"]), "spellings")
+    spellings = materialize(lookup(spellings, members, "core", ["spelling"], keys_from=uses), "spellings")
     firms = spellings.groupBy("firm_key").agg(
         F.min(F.struct(*(-F.col(name) for name in counts), "spelling", "core")).alias("best")
     )
@@ -93,13 +95,15 @@ def resolve_manufacturer_names(enriched: DataFrame, products: DataFrame, release
 
 def firm_risk(enriched: DataFrame, identities: DataFrame) -> DataFrame:
     """Current exposure per resolved firm, so that a firm's risk is not scattered over its spellings."""
-    reported = (
+    firms = materialize(identities.select("spelling", "firm_key", "firm_name"), "firms")
+    reported = materialize(
         enriched.where(is_current())
         .groupBy(F.col("company_name").alias("spelling"), "package_ndc", "product_ndc")
-        .agg(F.count("*").alias("notices"))
+        .agg(count_notices(enriched).alias("notices")),
+        "reported",
     )
     return (
-        lookup(reported, identities.select("spelling", "firm_key", "firm_name"), "spelling", ["package_ndc"], "inner")
+        lookup(reported, firms, "spelling", ["package_ndc"], "inner")
         .groupBy("firm_key", "firm_name")
         .agg(
             F.count_distinct("spelling").alias("spellings"),
@@ -113,42 +117,68 @@ def firm_risk(enriched: DataFrame, identities: DataFrame) -> DataFrame:
 def _uses(enriched: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
     """How often each source uses each spelling with each labeler code, the first group of a product code."""
     sources = {
-        "notice_count": enriched.select("company_name", "product_ndc"),
-        "product_count": products.select("labeler_name", "product_ndc"),
-        "release_product_count": release.select("labeler_name", "product_ndc"),
+        "notice_count": enriched.select("company_name", "product_ndc", notice_weight(enriched).alias("times")),
+        "product_count": products.select("labeler_name", "product_ndc", F.lit(1)),
+        "release_product_count": release.select("labeler_name", "product_ndc", F.lit(1)),
     }
     mentions = reduce(DataFrame.union, (rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
     labeler_code = F.nullif(F.regexp_extract("product_ndc", r"\A0*([0-9]+)-", 1), F.lit(""))
     return (
         mentions.groupBy(F.col("company_name").alias("spelling"), labeler_code.alias("labeler_code"))
-        .agg(*(F.count_if(F.col("source") == name).alias(name) for name in sources))
+        .agg(*(F.sum(F.when(F.col("source") == name, F.col("times")).otherwise(0)).alias(name) for name in sources))
         .withColumn("core", F.explode(F.array_compact(F.array(core_name("spelling")))))
     )
 
 
-def _typo_links(uses: DataFrame) -> DataFrame:
-    """Link a core to the nearest core that is listed, or failing that reported, more often.
+def _cores(uses: DataFrame) -> DataFrame:
+    """Each core with the ``labeler_code`` it is mostly used with and its ``rank``: the lower, the better established.
+
+    A core is better established than another if it is listed, or failing that reported, more often.
+    """
+    listings = F.col("loaded") + F.col("released")
+    usage = F.when(F.col("labeler_code").isNotNull(), F.struct(listings, "notices", "labeler_code"))
+    return (
+        uses.groupBy("core", "labeler_code")
+        .agg(
+            F.sum("product_count").alias("loaded"),
+            F.sum("release_product_count").alias("released"),
+            F.sum("notice_count").alias("notices"),
+        )
+        .groupBy("core")
+        .agg(
+            F.max(usage)["labeler_code"].alias("labeler_code"),
+            F.struct((-F.sum(listings)).alias("listings"), (-F.sum("notices")).alias("notices")).alias("rank"),
+            (F.sum("loaded") > 0).alias("was_listed"),
+            (F.sum("released") > 0).alias("is_listed"),
+        )
+    )
+
+
+def _typo_links(cores: DataFrame, uses: DataFrame) -> DataFrame:
+    """Link a core to the nearest core that is better established.
 
     It is enough that the core's usual labeler code is also used with the target. Without that evidence, only a name
     that the directory never lists is taken for a typo, and only at one edit. Numbers in the names must agree.
     """
-    listings = F.col("product_count") + F.col("release_product_count")
-    codes = uses.groupBy("core", "labeler_code").agg(
-        F.sum(listings).alias("listings"), F.sum("notice_count").alias("notices")
-    )
-    usage = F.when(F.col("labeler_code").isNotNull(), F.struct("listings", "notices", "labeler_code"))
-    cores = codes.groupBy("core").agg(
-        F.struct((-F.sum("listings")).alias("listings"), (-F.sum("notices")).alias("notices")).alias("rank"),
-        F.max(usage)["labeler_code"].alias("labeler_code"),
+    is_unlisted = ~F.col("was_listed") & ~F.col("is_listed")
+    code_users = uses.select("core", "labeler_code").dropna().distinct()
+
+    # A listed core that leads all users of its code has no such evidence, so most real names need no search.
+    leaders = (
+        lookup(code_users, cores.select("core", "rank"), "core", ["labeler_code"], keys_from=uses)
+        .groupBy("labeler_code")
+        .agg(F.min(F.struct("rank", "core"))["core"].alias("leader"))
     )
+    suspects = lookup(cores, leaders, "labeler_code", ["core"]).where(is_unlisted | (F.col("core") != F.col("leader")))
     nearest = nearest_names(
-        cores.select(F.col("core").alias("name"), F.col("rank").alias("own_rank")),
+        materialize(suspects.select(F.col("core").alias("name"), F.col("rank").alias("own_rank")), "suspects"),
         cores.select(F.col("core").alias("target"), "rank"),
         prefer=["rank"],
         eligible=F.struct("rank", "target") < F.struct(F.col("own_rank").alias("rank"), F.col("name").alias("target")),
     )
-    target_codes = codes.select(F.col("core").alias("target"), "labeler_code", F.lit(True).alias("shares_code"))
-    is_unlisted_slip = (F.col("rank.listings") == 0) & (F.col("distance") == 1) & (F.length("core") >= _MIN_TYPO_LENGTH)
+
+    target_codes = code_users.select(F.col("core").alias("target"), "labeler_code", F.lit(True).alias("shares_code"))
+    is_unlisted_slip = is_unlisted & (F.col("distance") == 1) & (F.length("core") >= _MIN_TYPO_LENGTH)
     same_numbers = F.regexp_replace("core", "[^0-9]", "") == F.regexp_replace("target", "[^0-9]", "")
     return (
         nearest.withColumnRenamed("name", "core")
@@ -159,21 +189,17 @@ def _typo_links(uses: DataFrame) -> DataFrame:
     )
 
 
-def _renaming_links(uses: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
+def _renaming_links(cores: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
     """Link a core that the release drops to the new core that has taken over nearly all its surviving products."""
-    presence = uses.groupBy("core").agg(
-        (F.sum("product_count") > 0).alias("was_listed"), (F.sum("release_product_count") > 0).alias("is_listed")
-    )
-    dropped = presence.where(F.col("was_listed") & ~F.col("is_listed")).select("core")
-    new = presence.where(F.col("is_listed") & ~F.col("was_listed")).select(F.col("core").alias("target"))
+    dropped = cores.where(F.col("was_listed") & ~F.col("is_listed")).select("core")
+    new = cores.where(F.col("is_listed") & ~F.col("was_listed")).select(F.col("core").alias("target"))
     relisted = release.select("product_ndc", F.col("labeler_name").alias("new_name")).distinct()
+    # Stored, so that cores are worked out once per pair of spellings rather than once per product.
+    moves = materialize(products.join(relisted, "product_ndc").groupBy("labeler_name", "new_name").count(), "moves")
     return (
-        products.join(relisted, "product_ndc")
-        .groupBy("labeler_name", "new_name")
-        .count()
-        .groupBy(core_name("labeler_name").alias("core"), core_name("new_name").alias("target"))
+        moves.groupBy(core_name("labeler_name").alias("core"), core_name("new_name").alias("target"))
         .agg(F.sum("count").alias("moved"))
-        .withColumn("moved", F.when(F.col("target").isNotNull(), F.col("moved")))
+        .where(F.col("target").isNotNull())
         .groupBy("core")
         .agg(F.max_by("target", "moved").alias("target"), (F.max("moved") / F.sum("moved")).alias("share"))
         .where(F.col("share") >= _MIN_RENAMED_SHARE)

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.session import shuffle_partitions
+from shortlens.sources.scratch import materialize
+
+# A key is hot if it alone would fill this share of an average task.
+_HOT_TASK_SHARE = 0.25
 
 # Salts are hashed to tasks, so it takes many small ones per task to load all tasks alike.
 _SALTS_PER_TASK = 32
@@ -17,25 +21,42 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup(facts: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    details: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
     """The rows of ``facts.join(details, key, how)``, for an inner, left, left semi or left anti join.
 
-    Details that are small enough get broadcast, and the facts stay where they are. Beyond that size both sides are
-    shuffled, and the facts of each hot key are split by the hash of ``spread_by``: columns that tell them apart.
+    Details that are small enough get broadcast, and the facts stay where they are. Beyond that size this is a
+    :func:`salted_join`.
     """
     if fits_broadcast(details):
         return facts.join(details, key, how)
-    return salted_join(facts, details, key, spread_by, how)
+    return salted_join(facts, details, key, spread_by, how, keys_from)
 
 
-def salted_join(facts: DataFrame, details: DataFrame, key: str, spread_by: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join in which the facts of hot keys are spread evenly over the tasks.
+def salted_join(
+    facts: DataFrame,
+    details: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffle join that splits the facts of each hot key by ``spread_by``: columns that tell them apart.
 
     Only the details of hot keys are copied, once per salt. The salt depends on nothing but the row, so a task that is
     run again sends every row to the same place.
+
+    Finding the hot keys reads the key column once more. Where the facts are costly to compute, ``keys_from`` can name
+    a cheaper table in which the same keys are hot. It affects only how the work is spread, never the result.
     """
     tasks = shuffle_partitions(facts.sparkSession)
-    hot = F.broadcast(hot_keys(facts, key, tasks))
+    hot = F.broadcast(hot_keys(facts if keys_from is None else keys_from, key, tasks))
     salts = F.coalesce("_salts", F.lit(1))
     row_hash = F.xxhash64(*spread_by)
     # Null keys match nothing and can go anywhere.
@@ -46,11 +67,22 @@ def salted_join(facts: DataFrame, details: DataFrame, key: str, spread_by: Seque
 
 
 def hot_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:
-    """Keys with over a quarter of an average task's rows, each with a number of ``_salts`` in proportion to its rows.
+    """The hot keys, each with a number of ``_salts`` in proportion to its rows.
 
-    However many rows there are, fewer than ``4 * tasks`` keys can qualify, so the result is safe to broadcast.
+    However many rows there are, fewer than four keys per task can qualify, so the result is safe to broadcast.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     task_loads = F.col("count") / counts.agg(F.sum("count")).scalar() * tasks
     salts = F.ceil(task_loads * _SALTS_PER_TASK).alias("_salts")
-    return counts.select(key, salts).where(F.col("_salts") > _SALTS_PER_TASK / 4)
+    return counts.select(key, salts).where(F.col("_salts") > _SALTS_PER_TASK * _HOT_TASK_SHARE)
+
+
+def narrow_to(details: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+    """The details, less any that no fact refers to, if the details are large and the facts small enough to broadcast.
+
+    A small batch then costs one scan of a large directory instead of a shuffle of it.
+    """
+    if fits_broadcast(details) or not fits_broadcast(facts):
+        return details
+    keys = facts.select(key).distinct()
+    return materialize(details.join(F.broadcast(keys), key, "left_semi"), "narrowed")

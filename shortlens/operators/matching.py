@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlens.functions.text import name_key
 from shortlens.operators.similarity import nearest_names
+from shortlens.sources.scratch import materialize
 
 _WELL_FORMED = r"\A[0-9]+-[0-9]+-[0-9]+\z"
 
@@ -48,15 +49,17 @@ def recover_unmatched_codes(notices: DataFrame, packages: DataFrame) -> DataFram
 
 def match_companies_to_labelers(notices: DataFrame, products: DataFrame) -> DataFrame:
     """Each reporting company with the nearest labeler name within two edits. Exact matches skip the search."""
-    labelers = products.select(name_key("labeler_name").alias("target")).dropna().distinct()
-    companies = (
-        notices.groupBy(name_key("company_name").alias("name"))
-        .agg(F.count("*").alias("notice_count"))
-        .dropna()
-        .join(labelers.select(F.col("target").alias("name"), F.lit(True).alias("is_labeler")), "name", "left")
-    )
-    nearest = nearest_names(companies.where(F.col("is_labeler").isNull()).select("name"), labelers)
     is_labeler = F.col("is_labeler")
+    reported = notices.select(name_key("company_name").alias("name"), F.lit(False).alias("is_labeler"))
+    names = materialize(
+        reported.union(products.select(name_key("labeler_name"), F.lit(True)))
+        .groupBy("name")
+        .agg(F.count_if(~is_labeler).alias("notice_count"), F.bool_or(is_labeler).alias("is_labeler")),
+        "names",
+    ).dropna(subset="name")
+    companies = names.where(F.col("notice_count") > 0)
+    labelers = names.where(is_labeler).select(F.col("name").alias("target"))
+    nearest = nearest_names(companies.where(~is_labeler).select("name"), labelers)
     return companies.join(nearest, "name", "left").select(
         F.col("name").alias("company_key"),
         "notice_count",

@@ -6,10 +6,11 @@ executor was lost puts every row in the same slice and gives it the same number.
 """
 
 import itertools
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -17,6 +18,7 @@ from shortlens.session import shuffle_partitions
 
 SLICE = "_slice"
 
+# Smaller ranges are merged, so that a small table is not spread over many tasks.
 MIN_SLICE_ROWS = 2_000
 
 
@@ -49,16 +51,40 @@ class Slices:
         return cls(order_by, first_keys, sizes)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE``, found by binary search, and give every slice a partition of its own."""
-        key = F.struct(*self.order_by)
-        key_type = rows.select(*self.order_by).schema.toNullable()
+        """Add each row's ``SLICE``, and give every slice a partition of its own."""
+        return self._partition(self._search(rows, SLICE, self.order_by, operator.le))
+
+    def number(self, rows: DataFrame, name: str) -> DataFrame:
+        """:meth:`deal` the rows and number them 1..N, without gaps, in the column ``name``."""
+        offsets = F.from_json(F.lit(str([0, *itertools.accumulate(self.sizes)])), "array<long>")
+        place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self.order_by))
+        return self.deal(rows).withColumn(name, F.get(offsets, F.col(SLICE)) + place)
+
+    def deal_matches(self, details: DataFrame) -> DataFrame:
+        """Copy each row of another table to every slice that can hold its value of the first sort column.
+
+        Joining the result to dealt rows, on ``SLICE`` and that column, needs no further shuffle. Only a value that
+        lies on a cut is copied, so unique values give at most one extra row per slice.
+        """
+        key = self.order_by[:1]
+        spans = self._search(self._search(details, "_from", key, operator.lt), "_to", key, operator.le)
+        return self._partition(spans.select(*details.columns, F.explode(F.sequence("_from", "_to")).alias(SLICE)))
+
+    def _search(
+        self, rows: DataFrame, name: str, key: Sequence[str], precedes: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Add the last slice whose first key ``precedes`` the row's ``key``, or else slice 0, by binary search."""
+        key_type = rows.select(*key).schema.toNullable()
         first_keys = F.from_json(F.lit(f"[{','.join(self.first_keys)}]"), ArrayType(key_type))
-        count = max(len(self.sizes), 1)
-        rows = rows.withColumn(SLICE, F.lit(0))
-        for bit in reversed(range(max(count - 1, 1).bit_length())):
-            probe = F.col(SLICE) + (1 << bit)
-            rows = rows.withColumn(SLICE, F.when(F.get(first_keys, probe) <= key, probe).otherwise(F.col(SLICE)))
-        return rows.repartitionById(count, SLICE)
+        rows = rows.withColumn(name, F.lit(0))
+        for bit in reversed(range(max(len(self.sizes) - 1, 1).bit_length())):
+            probe = F.col(name) + (1 << bit)
+            is_reached = precedes(F.get(first_keys, probe), F.struct(*key))
+            rows = rows.withColumn(name, F.when(is_reached, probe).otherwise(F.col(name)))
+        return rows
+
+    def _partition(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(max(len(self.sizes), 1), SLICE)
 
 
 def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str], keys_from: DataFrame | None = None) -> DataFrame:
@@ -67,10 +93,7 @@ def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str], keys_from: D
     The sort keys are read once more beforehand. Where ``rows`` is costly to compute, ``keys_from`` can name a cheaper
     table with exactly the same keys.
     """
-    slices = Slices.of(rows if keys_from is None else keys_from, order_by)
-    offsets = F.from_json(F.lit(str([0, *itertools.accumulate(slices.sizes)])), "array<long>")
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order_by))
-    return slices.deal(rows).withColumn(name, F.get(offsets, F.col(SLICE)) + place).drop(SLICE)
+    return Slices.of(rows if keys_from is None else keys_from, order_by).number(rows, name).drop(SLICE)
 
 
 def rank_within(rows: DataFrame, name: str, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 Counting checks are offered as named aggregate expressions too, so that a monitor can take them all in one pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from shortlens import schemas
 from shortlens.functions.dates import is_malformed_date
 from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_blank, smallest_spelling
-from shortlens.operators.enrich import is_matched
+from shortlens.operators.enrich import count_notices, is_matched
 from shortlens.operators.profiling import DATE_COLUMNS, stack
 
 REQUIRED_COLUMNS = ("package_ndc", "company_name", "status")
@@ -21,13 +22,14 @@ PASS = "PASS"
 FAIL = "FAIL"
 
 
-def coverage_metrics() -> dict[str, Column]:
+def coverage_metrics(count_if: Callable[[Column], Column] = F.count_if) -> dict[str, Column]:
     """How many notices found a product."""
+    joined, unjoined = count_if(is_matched()), count_if(~is_matched())
     return {
-        "total_rows": F.count("*"),
-        "joined_rows": F.count_if(is_matched()),
-        "unjoined_rows": F.count_if(~is_matched()),
-        "join_success_pct": percent(F.count_if(is_matched()), F.count("*")),
+        "total_rows": joined + unjoined,
+        "joined_rows": joined,
+        "unjoined_rows": unjoined,
+        "join_success_pct": percent(joined, joined + unjoined),
     }
 
 
@@ -60,8 +62,8 @@ def non_empty_check(enriched: DataFrame) -> DataFrame:
     """Whether the transformation produced any rows."""
     return enriched.agg(
         F.lit(f"{schemas.ENRICHED}_status").alias("check_name"),
-        has_rows(F.count("*")).alias("result"),
-        F.count("*").alias("row_count"),
+        has_rows(count_notices(enriched)).alias("result"),
+        count_notices(enriched).alias("row_count"),
     )
 
 
@@ -72,7 +74,8 @@ def latest_update(enriched: DataFrame) -> DataFrame:
 
 def join_coverage(enriched: DataFrame) -> DataFrame:
     """All, matched and unmatched notices and the matched percentage, in one row."""
-    return enriched.agg(F.lit("ndc_join_coverage").alias("metric"), *named(coverage_metrics()))
+    metrics = coverage_metrics(partial(count_notices, enriched))
+    return enriched.agg(F.lit("ndc_join_coverage").alias("metric"), *named(metrics))
 
 
 def missing_values(enriched: DataFrame, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:

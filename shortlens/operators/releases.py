@@ -11,6 +11,7 @@ from shortlens.functions.dates import parse_date
 from shortlens.operators import flatten
 from shortlens.operators.constraints import NOTICE_KEY, NULL_KEY, as_rejects, screen_keys
 from shortlens.operators.joins import lookup
+from shortlens.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,7 @@ def rematch(notices: DataFrame, stored_packages: DataFrame, released_packages: D
     old, new = F.col("old_product_ndc"), F.col("new_product_ndc")
     before = stored_packages.select("package_ndc", F.col("product_ndc").alias("old_product_ndc"))
     after = released_packages.select("package_ndc", F.col("product_ndc").alias("new_product_ndc"))
-    changed = before.join(after, "package_ndc", "full").where(~old.eqNullSafe(new))
+    changed = materialize(before.join(after, "package_ndc", "full").where(~old.eqNullSafe(new)), "changed-packages")
     return lookup(notices, changed, "package_ndc", ["shortage_id"], "inner").select(
         "shortage_id",
         "package_ndc",

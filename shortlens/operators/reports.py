@@ -1,4 +1,4 @@
-"""The ten analysis reports over the enriched table.
+"""The ten analysis reports over the enriched table, or over a tally that has the columns they need.
 
 Ages run up to ``as_of``, which defaults to today. A notice whose posting date is not a valid yyyyMMdd is counted but
 has no age. Every ranking breaks its ties, so that a limit always keeps the same rows.
@@ -13,8 +13,7 @@ from shortlens.functions.classes import administration_route, drug_type, package
 from shortlens.functions.dates import days_active
 from shortlens.functions.ratios import percent, rounded_mean
 from shortlens.functions.text import fold, is_current, smallest_spelling
-from shortlens.operators.enrich import is_matched
-from shortlens.operators.joins import lookup
+from shortlens.operators.enrich import count_notices, is_matched, notice_weight
 from shortlens.operators.views import current_manufacturer_risk, multi_package_shortages, per_name
 
 
@@ -57,9 +56,9 @@ def brand_vs_generic(enriched: DataFrame, as_of: date | None = None) -> DataFram
         _current_with_age(enriched, as_of)
         .groupBy(drug_type().alias("drug_type"))
         .agg(
-            F.count("*").alias("shortage_count"),
+            count_notices(enriched).alias("shortage_count"),
             distinct_companies().alias("manufacturers_affected"),
-            rounded_mean("age").alias("avg_days_in_shortage"),
+            rounded_mean("age", notice_weight(enriched)).alias("avg_days_in_shortage"),
         )
         .orderBy(F.desc("shortage_count"), "drug_type")
     )
@@ -80,9 +79,9 @@ def product_type_duration(enriched: DataFrame, as_of: date | None = None) -> Dat
     return per_name(
         _current_with_age(enriched, as_of),
         "product_type",
-        current_shortages=F.count("*"),
+        current_shortages=count_notices(enriched),
         manufacturers=distinct_companies(),
-        avg_days_active=rounded_mean("age"),
+        avg_days_active=rounded_mean("age", notice_weight(enriched)),
         longest_active_days=F.max("age"),
     ).orderBy(F.desc("current_shortages"), "product_type")
 
@@ -92,7 +91,7 @@ def package_type_shortages(enriched: DataFrame) -> DataFrame:
     return (
         current_with(enriched, "package_description")
         .groupBy(package_type().alias("package_type"))
-        .agg(F.count("*").alias("shortage_count"), distinct_companies().alias("manufacturers"))
+        .agg(count_notices(enriched).alias("shortage_count"), distinct_companies().alias("manufacturers"))
         .orderBy(F.desc("shortage_count"), "package_type")
     )
 
@@ -102,7 +101,10 @@ def route_shortages(enriched: DataFrame) -> DataFrame:
     return (
         current_with(enriched, "route")
         .groupBy(administration_route().alias("administration_route"))
-        .agg(F.count("*").alias("shortage_count"), F.count_distinct("product_ndc").alias("products_affected"))
+        .agg(
+            count_notices(enriched).alias("shortage_count"),
+            F.count_distinct("product_ndc").alias("products_affected"),
+        )
         .orderBy(F.desc("shortage_count"), "administration_route")
     )
 
@@ -110,12 +112,12 @@ def route_shortages(enriched: DataFrame) -> DataFrame:
 def match_rate(enriched: DataFrame) -> DataFrame:
     """All, matched and unmatched notices, from a single pass. Always three rows."""
     counts = {
-        "Total Shortage Records": F.count("*"),
-        "Matched with NDC Data": F.count_if(is_matched()),
-        "Unmatched (No NDC Found)": F.count_if(~is_matched()),
+        "Total Shortage Records": count_notices(enriched),
+        "Matched with NDC Data": count_notices(enriched, is_matched()),
+        "Unmatched (No NDC Found)": count_notices(enriched, ~is_matched()),
     }
     return (
-        enriched.agg(F.count("*").alias("total"), *(count.alias(metric) for metric, count in counts.items()))
+        enriched.agg(count_notices(enriched).alias("total"), *(count.alias(name) for name, count in counts.items()))
         .unpivot("total", list(counts), "metric", "count")
         .select("metric", "count", percent("count", "total").alias("percentage"))
     )
@@ -126,7 +128,7 @@ def marketing_category_shortages(enriched: DataFrame) -> DataFrame:
     return per_name(
         enriched.where(is_current()),
         "marketing_category",
-        shortage_count=F.count("*"),
+        shortage_count=count_notices(enriched),
         manufacturers=distinct_companies(),
         products=F.count_distinct("product_ndc"),
     ).orderBy(F.desc("shortage_count"), "marketing_category")
@@ -170,7 +172,7 @@ def portfolio_shortage_rate(
     )
     portfolios = products.groupBy(fold("labeler_name").alias("labeler_key")).agg(F.count("*").alias("listed"))
     return (
-        lookup(affected, portfolios, "labeler_key", spread_by=["company_key"])
+        affected.join(portfolios, "labeler_key", "left")
         .groupBy("company_key")
         .agg(
             F.min("company_name").alias("company_name"),

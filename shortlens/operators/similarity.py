@@ -31,18 +31,19 @@ def nearest_names(
 
     Of equally near targets, the one that is lowest in the columns ``prefer``, and then in spelling, is taken.
     ``eligible`` may restrict the pairs by the columns of both sides, provided that it never admits a target while
-    refusing a more preferred one.
+    refusing a more preferred one. Both sides are read more than once, so they should be stored tables.
     """
     preference = [*prefer, "target"]
+    # Spark's size estimate does not allow for the signatures per name, so it must not choose to broadcast them.
+    probes = _signatures(names, "name", is_probe=True).drop("cuts").hint("merge")
     index = (
         _signatures(targets.select(*preference), "target", is_probe=False)
-        .repartition("signature")
+        .join(probes, "signature", "left_semi")
         .groupBy("signature", "cuts")
         .agg(F.min(F.struct(*preference)).alias("best"))
         .select("signature", "best.*")
     )
-    # Spark's size estimate does not allow for the signatures per name, so it must not choose to broadcast them.
-    met = _signatures(names, "name", is_probe=True).drop("cuts").join(index.hint("merge"), "signature")
+    met = probes.join(index, "signature")
     return (
         (met if eligible is None else met.where(eligible))
         .select("name", *preference)
@@ -57,7 +58,8 @@ def nearest_names(
 
 def _signatures(rows: DataFrame, column: str, is_probe: bool) -> DataFrame:
     """A target's length decides which kind of signature it gives. A probe gives each kind that its targets might."""
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), column)
+    # Few bytes of names make many signatures, so Spark must not be left to pack the names into few tasks.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(column))
     length, slack = F.length(column), MAX_EDITS if is_probe else 0
     ordinary = _deletion_signatures(spread.where(length <= _ORDINARY_LENGTH + slack), column)
     long = _chunk_signatures(spread.where(length > _ORDINARY_LENGTH - slack), column, is_probe)

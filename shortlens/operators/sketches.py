@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shortlens.functions.dates import days_until_update
 from shortlens.functions.text import fold
+from shortlens.operators.enrich import count_notices
 from shortlens.operators.reports import current_with
 
 QUANTILES = {"p25_days": 0.25, "p50_days": 0.5, "p75_days": 0.75, "p95_days": 0.95}
@@ -29,7 +30,7 @@ def approx_manufacturer_risk(enriched: DataFrame, precision_bits: int = 12) -> D
         current_with(enriched, "company_name")
         .groupBy(fold("company_name").alias("company_key"))
         .agg(
-            F.count("*").alias("notices"),
+            count_notices(enriched).alias("notices"),
             sketch("package_ndc").alias("packages"),
             sketch("product_ndc").alias("products"),
         )

@@ -100,7 +100,7 @@ def manufacturer_contact_sheet(notices: DataFrame, contacts: DataFrame) -> DataF
     )
     reachable = contacts.where(~is_blank("contact_info")).select("package_ndc", "contact_info").distinct()
     coverage = (
-        lookup(reachable, reported, "package_ndc", ["contact_info"], "inner")
+        lookup(reachable, reported, "package_ndc", ["contact_info"], "inner", keys_from=contacts)
         .groupBy("company_key", "contact_info")
         .agg(F.count("*").alias("package_count"))
     )

@@ -101,10 +101,26 @@ def notice_status_history(feed: DataFrame) -> DataFrame:
     """
     versions = feed.select(*NOTICE_KEY, parse_date("update_date").alias("day"), "record_no", fold("status"))
     versions = flatten.once_per_record(versions.toDF(*NOTICE_KEY, "day", "record_no", "status"))
-    versions = materialize(versions, "versions").dropna()
+    runs = materialize(_runs(materialize(versions, "versions").dropna()), "status-runs")
+    return (
+        runs.join(F.broadcast(_stitches(runs)), [SLICE, *NOTICE_KEY], "left")
+        .where((F.col("run") > 1) | ~F.col("continues").eqNullSafe(True))
+        .select(
+            *NOTICE_KEY,
+            (F.col("run") + F.zeroifnull("period_offset")).alias("period_no"),
+            "status",
+            F.col("day").alias("valid_from"),
+            F.coalesce("next_day", "later_day").alias("valid_to"),
+            (F.coalesce("next_place", "later_place", F.col("versions") + 1) - F.col("place")).alias("record_count"),
+        )
+    )
+
+
+def _runs(versions: DataFrame) -> DataFrame:
+    """The first version of each run of equal status, numbered within its notice and slice."""
     part = Window.partitionBy(SLICE, *NOTICE_KEY)
     in_order = part.orderBy("day", "record_no")
-    runs = (
+    return (
         Slices.of(versions, [*NOTICE_KEY, "day", "record_no"])
         .deal(versions)
         .withColumns(
@@ -123,18 +139,6 @@ def notice_status_history(feed: DataFrame) -> DataFrame:
             }
         )
     )
-    return (
-        runs.join(F.broadcast(_stitches(runs)), [SLICE, *NOTICE_KEY], "left")
-        .where((F.col("run") > 1) | ~F.col("continues").eqNullSafe(True))
-        .select(
-            *NOTICE_KEY,
-            (F.col("run") + F.zeroifnull("period_offset")).alias("period_no"),
-            "status",
-            F.col("day").alias("valid_from"),
-            F.coalesce("next_day", "later_day").alias("valid_to"),
-            (F.coalesce("next_place", "later_place", F.col("versions") + 1) - F.col("place")).alias("record_count"),
-        )
-    )
 
 
 def _stitches(runs: DataFrame) -> DataFrame:

@@ -7,7 +7,6 @@ or reduce both sides to distinct values before joining them.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,23 +37,26 @@ class WideModel:
         """``record_no``, ``package_ndc`` and the given notice columns, once per record."""
         return flatten.once_per_record(self.notices.select("record_no", "package_ndc", *columns))
 
+    def join(self, notices: DataFrame, packages: DataFrame, how: str = "left") -> DataFrame:
+        """Join rows derived from the two sides by package, splitting the packages that are hot among the notices."""
+        spread_by = flatten.RECORD_NO if "record_no" in notices.columns else notices.columns
+        return lookup(notices, packages, "package_ndc", spread_by, how, keys_from=self.notices)
+
     def rows(self) -> DataFrame:
         """The wide rows themselves: every record with each listing of its package, or with nulls."""
         records = self.records(*schemas.WIDE_NOTICE.names[1:])
-        joined = lookup(records, self.packages, "package_ndc", flatten.RECORD_NO)
-        return joined.select(*records.columns, *self.packages.drop("package_ndc").columns)
+        return self.join(records, self.packages).select(*records.columns, *self.packages.drop("package_ndc").columns)
 
     def weighted(self, *columns: Column | str) -> DataFrame:
         """:meth:`records` with ``is_unmatched`` and ``weight``, the number of wide rows that each stands for."""
         listings = self.packages.groupBy("package_ndc").agg(F.count("*").alias("weight"))
-        return lookup(self.records(*columns), listings, "package_ndc", flatten.RECORD_NO).withColumns(
+        return self.join(self.records(*columns), listings).withColumns(
             {"is_unmatched": F.col("weight").isNull(), "weight": F.coalesce("weight", F.lit(1))}
         )
 
     def with_listings(self, summary: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join a summary of notices, by package, to the distinct values of some package columns."""
-        listings = self.packages.select("package_ndc", *columns).distinct()
-        return lookup(summary, listings, "package_ndc", summary.columns, how)
+        return self.join(summary, self.packages.select("package_ndc", *columns).distinct(), how)
 
 
 def _is_current() -> Column:
@@ -69,7 +71,7 @@ def unmatched_shortages(model: WideModel) -> DataFrame:
     """The notices whose package the release does not list."""
     records = model.records("generic_name", "company_name")
     listed = model.packages.select("package_ndc").distinct()
-    return lookup(records, listed, "package_ndc", flatten.RECORD_NO, "left_anti").select(*records.columns)
+    return model.join(records, listed, "left_anti").select(*records.columns)
 
 
 def match_flag_counts(model: WideModel) -> DataFrame:
@@ -90,14 +92,16 @@ def value_counts(model: WideModel, limits: Mapping[str, int | None] = PROFILED_C
         .groupBy("column_name", "value")
         .agg(F.sum("weight").alias("row_count"))
     )
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value"))
-
-    def most_frequent(limit: int | None) -> DataFrame:
-        rows = counts.where(F.col("column_name").isin([name for name in limits if limits[name] == limit]))
+    limit = F.coalesce(*(F.when(F.col("column_name") == name, most) for name, most in limits.items())).cast("int")
+    # In a column without a limit, each value competes only with itself.
+    rivals = Window.partitionBy("column_name", F.when(limit.isNull(), F.col("value")))
+    return (
+        counts.withColumn("rank", F.row_number().over(rivals.orderBy(F.desc("row_count"), "value")))
         # With a constant bound on the rank, each task passes on only its own leaders.
-        return rows if limit is None else rows.withColumn("rank", rank).where(F.col("rank") <= limit).drop("rank")
-
-    return reduce(DataFrame.unionByName, map(most_frequent, dict.fromkeys(limits.values())))
+        .where(F.col("rank") <= max(most or 1 for most in limits.values()))
+        .where(limit.isNull() | (F.col("rank") <= limit))
+        .drop("rank")
+    )
 
 
 def status_by_top_manufacturer(model: WideModel, top: int = 10) -> DataFrame:
@@ -139,7 +143,7 @@ def shortage_durations(model: WideModel, formats: Sequence[str] = ALL_FORMATS) -
         parse_date("initial_posting_date", formats).alias("posted_on"),
         parse_date("update_date", formats).alias("updated_on"),
     )
-    return lookup(dated, model.packages.select("package_ndc", "product_ndc"), "package_ndc", flatten.RECORD_NO).select(
+    return model.join(dated, model.packages.select("package_ndc", "product_ndc")).select(
         "record_no",
         "product_ndc",
         "posted_on",

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from shortlens import schemas
 from shortlens.operators import flatten
-from shortlens.operators.constraints import violating_rows
-from shortlens.operators.quality import table_row_counts
+from shortlens.operators.constraints import bad_codes, violating_rows
+from shortlens.operators.profiling import stack
 from shortlens.operators.releases import screen_release
 from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files, receive_feeds, staging_folders
 from shortlens.plans.transform import commit_base_tables, commit_enriched
@@ -86,9 +86,13 @@ def _audit_and_commit(warehouse: Warehouse, load: Load, objections: Sequence[str
     refusal = warehouse.begin()
 
     def count_violations() -> dict[str, int]:
-        return dict(refusal.write(VIOLATING_ROWS, violating_rows(staged)).groupBy("table_name").count().collect())
+        bad = materialize(bad_codes(staged), "bad-codes")
+        if bad.isEmpty() and not objections:
+            return {}
+        return _rows_per_table(refusal.write(VIOLATING_ROWS, violating_rows(staged, bad)))
 
-    audit = run_together(warehouse.spark, {"staged": partial(row_counts, load.draft), "violating": count_violations})
+    with scratch_scope(load.spark):
+        audit = run_together(load.spark, {"staged": partial(row_counts, load.draft), "violating": count_violations})
     reasons = [*objections, *(f"{count} rows of {table} break a key" for table, count in audit["violating"].items())]
     published = row_counts(refusal.commit() if reasons else commit_base_tables(load))
     summary = small_table(
@@ -106,8 +110,12 @@ def _audit_and_commit(warehouse: Warehouse, load: Load, objections: Sequence[str
 
 def row_counts(snapshot: Snapshot) -> dict[str, int]:
     """The stored rows of each base table; 0 for one that does not exist yet."""
-    stored = {table: snapshot.table(table) for table in schemas.BASE_TABLES if table in snapshot.tables}
-    return dict.fromkeys(schemas.BASE_TABLES, 0) | (dict(table_row_counts(stored).collect()) if stored else {})
+    stored = {table: snapshot.table(table).select() for table in schemas.BASE_TABLES if table in snapshot.tables}
+    return dict.fromkeys(schemas.BASE_TABLES, 0) | (_rows_per_table(stack(stored)) if stored else {})
+
+
+def _rows_per_table(stacked: DataFrame) -> dict[str, int]:
+    return dict(stacked.groupBy("table_name").count().collect())
 
 
 def tables_from_feeds(directory_feed: DataFrame, shortage_feed: DataFrame) -> dict[str, DataFrame]:

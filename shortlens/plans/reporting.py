@@ -1,6 +1,6 @@
 """Storing reports, dashboard panels and exports for their readers.
 
-``enriched`` is read once per output, so it should be a stored table, such as that of a warehouse snapshot. A rerun
+``enriched`` may be read once per output, so it should be a stored table, such as that of a warehouse snapshot. A rerun
 replaces all of a job's outputs at once.
 """
 
@@ -9,13 +9,36 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shortlens.operators import dashboards, flatten, reports
+from shortlens.operators.enrich import tally
 from shortlens.operators.profiling import stack
 from shortlens.operators.wide import WideModel
+from shortlens.sources.scratch import materialize, scratch_scope
 from shortlens.sources.warehouse import Snapshot, Warehouse
 
 DETAILS = "shortage_details"
 WIDE_JOIN = "wide_shortages"
 
+_PANELS = {
+    "overview": dashboards.shortage_overview,
+    "manufacturer": dashboards.manufacturer_leaderboard,
+    "brand": dashboards.brand_counts,
+    "brand_share": dashboards.brand_share,
+    "product_type": dashboards.product_type_counts,
+    "route": dashboards.route_counts,
+}
+_PANEL_COLUMNS = ("status", "company_name", "product_ndc", "brand_name", "product_type", "route")
+
+# All that the headline panels read of the enriched table.
+HEADLINE_COLUMNS = (
+    "status",
+    "company_name",
+    "initial_posting_date",
+    "package_ndc",
+    "package_description",
+    "product_ndc",
+    "brand_name",
+)
+
 
 def run_reports(enriched: DataFrame, products: DataFrame, output: Warehouse, as_of: date | None = None) -> Snapshot:
     """Store each of the ten reports as a table of its name."""
@@ -23,17 +46,10 @@ def run_reports(enriched: DataFrame, products: DataFrame, output: Warehouse, as_
 
 
 def refresh_dashboard(enriched: DataFrame, output: Warehouse) -> Snapshot:
-    """Store the panels of the main dashboard."""
-    return output.publish(
-        {
-            "overview": dashboards.shortage_overview(enriched),
-            "manufacturer": dashboards.manufacturer_leaderboard(enriched),
-            "brand": dashboards.brand_counts(enriched),
-            "brand_share": dashboards.brand_share(enriched),
-            "product_type": dashboards.product_type_counts(enriched),
-            "route": dashboards.route_counts(enriched),
-        }
-    )
+    """Store the panels of the main dashboard. All come from one tally, so ``enriched`` is read only once."""
+    with scratch_scope(output.spark):
+        counted = materialize(tally(enriched, _PANEL_COLUMNS), "panel-tally")
+        return output.publish({name: panel(counted) for name, panel in _PANELS.items()})
 
 
 def refresh_headlines(enriched: DataFrame, output: Warehouse, as_of: date | None = None) -> Snapshot:

@@ -20,6 +20,8 @@ from shortlens.sources.warehouse import Snapshot, Warehouse
 EXTRACTION_REPORT = "extraction_report"
 QUARANTINED_FILES = "quarantined_files"
 
+FeedReader = Callable[[DataFrame, StructType], Delivery]
+
 
 def extract_downloads(folder: str, output: Warehouse) -> DataFrame:
     """Unpack every ZIP archive below a folder, and publish a report of each member's size, checksum and path.
@@ -44,9 +46,7 @@ def landed_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
     )
 
 
-def receive_feeds(
-    spark: SparkSession, landing: str, read: Callable[[DataFrame, StructType], Delivery]
-) -> dict[str, Delivery]:
+def receive_feeds(spark: SparkSession, landing: str, read: FeedReader) -> dict[str, Delivery]:
     """Read both feeds of a landing folder side by side. A missing subfolder is an error before anything is read."""
     files = {feed: landed_files(spark, landing, feed) for feed in schemas.FEED_RECORDS}
     return run_together(spark, {feed: partial(read, files[feed], schemas.FEED_RECORDS[feed]) for feed in files})
@@ -57,6 +57,13 @@ def quarantined_files(deliveries: Mapping[str, Delivery]) -> DataFrame:
     return stack({feed: delivery.quarantine for feed, delivery in deliveries.items()}, "feed")
 
 
+def read_landed_feed(landing: str, feed: str, read: FeedReader, output: Warehouse) -> DataFrame:
+    """One feed's typed records. The files that had to be skipped are published in ``output``, each with the reason."""
+    delivery = read(landed_files(output.spark, landing, feed), schemas.FEED_RECORDS[feed])
+    output.publish({QUARANTINED_FILES: quarantined_files({feed: delivery})})
+    return delivery.records
+
+
 def _read_for_staging(files: DataFrame, schema: StructType) -> Delivery:
     """Staging files are text, so flags are passed on as delivered and it is left to the loader to read them."""
     fields = [StructField(field.name, StringType()) if field.dataType == BooleanType() else field for field in schema]

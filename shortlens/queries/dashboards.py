@@ -14,7 +14,7 @@ from shortlens.sources.scratch import materialize
 
 def shortage_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key figures over all notices: total, companies, products and current."""
-    return dashboards.shortage_overview(inputs.with_packages(spark, data_dir))
+    return dashboards.shortage_overview(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 SHORTAGE_OVERVIEW_SQL = f"""
@@ -26,7 +26,7 @@ FROM {sql.ENRICHED}
 
 def manufacturer_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen companies with the most packages in shortage now."""
-    return dashboards.manufacturer_leaderboard(inputs.with_packages(spark, data_dir))
+    return dashboards.manufacturer_leaderboard(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 MANUFACTURER_LEADERBOARD_SQL = f"FROM ({views.CURRENT_MANUFACTURER_RISK_SQL}) ORDER BY 2 DESC, 1 LIMIT 15"
@@ -34,7 +34,7 @@ MANUFACTURER_LEADERBOARD_SQL = f"FROM ({views.CURRENT_MANUFACTURER_RISK_SQL}) OR
 
 def brand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current branded and generic shortages, whatever their dates."""
-    return dashboards.brand_counts(inputs.enriched(spark, data_dir))
+    return dashboards.brand_counts(inputs.product_tally(spark, data_dir, "status"))
 
 
 BRAND_COUNTS_SQL = f"""
@@ -44,7 +44,7 @@ SELECT {sql.DRUG_TYPE} AS drug_type, count(*) AS shortage_count FROM {sql.CURREN
 
 def brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branded and generic shares of current shortages."""
-    return dashboards.brand_share(inputs.enriched(spark, data_dir))
+    return dashboards.brand_share(inputs.product_tally(spark, data_dir, "status"))
 
 
 BRAND_SHARE_SQL = f"""
@@ -57,7 +57,7 @@ FROM {sql.CURRENT_NOTICES}
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current shortages per route class."""
-    return dashboards.route_counts(inputs.enriched(spark, data_dir))
+    return dashboards.route_counts(inputs.product_tally(spark, data_dir, "status"))
 
 
 ROUTE_COUNTS_SQL = f"SELECT * EXCLUDE (products_affected) FROM ({reports.ROUTE_SHORTAGES_SQL})"
@@ -65,7 +65,7 @@ ROUTE_COUNTS_SQL = f"SELECT * EXCLUDE (products_affected) FROM ({reports.ROUTE_S
 
 def product_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current shortages and companies per product type, whatever their dates."""
-    return dashboards.product_type_counts(inputs.enriched(spark, data_dir))
+    return dashboards.product_type_counts(inputs.product_tally(spark, data_dir, "company_name", "status"))
 
 
 PRODUCT_TYPE_COUNTS_SQL = f"""
@@ -115,7 +115,7 @@ BRAND_DURATION_SQL = _brand_duration_sql(sql.CURRENT_NOTICES)
 
 def package_vulnerability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shortages of any status per package type."""
-    return dashboards.package_vulnerability(inputs.with_packages(spark, data_dir), only_current=False)
+    return dashboards.package_vulnerability(inputs.package_tally(spark, data_dir), only_current=False)
 
 
 PACKAGE_VULNERABILITY_SQL = f"""
@@ -124,15 +124,10 @@ FROM {sql.ENRICHED} WHERE package_description IS NOT NULL GROUP BY 1 ORDER BY 2
 """
 
 
-def _panel_snapshot(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    shared = ("status", "company_name", "package_ndc", "product_ndc", "brand_name")
-    return materialize(inputs.enriched(spark, data_dir).select(*shared, *columns), "enriched")
-
-
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main dashboard's panels from one snapshot, and give their figures as ``panel, label, value``."""
-    enriched = _panel_snapshot(spark, data_dir, "product_type", "route")
-    stored = reporting.refresh_dashboard(enriched, inputs.empty_warehouse(spark))
+    tally = inputs.product_tally(spark, data_dir, "company_name", "status")
+    stored = reporting.refresh_dashboard(tally, inputs.empty_warehouse(spark))
     panels = {"overview": stored.table("overview").unpivot([], None, "label", "value")}
     for name in ("manufacturer", "brand", "product_type", "route"):
         panel = stored.table(name)
@@ -151,7 +146,7 @@ UNION ALL SELECT 'route', * FROM ({ROUTE_COUNTS_SQL})
 
 def headline_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the riskiest companies, branded against generic duration and vulnerable package types, as one listing."""
-    enriched = _panel_snapshot(spark, data_dir, "initial_posting_date", "package_description")
+    enriched = materialize(inputs.enriched(spark, data_dir).select(*reporting.HEADLINE_COLUMNS), "enriched")
     stored = reporting.refresh_headlines(enriched, inputs.empty_warehouse(spark), inputs.AS_OF)
     no_age = F.lit(None).cast("double")
     panels = {
@@ -179,7 +174,7 @@ UNION ALL SELECT true, 'manufacturer', company_name, current_affected_packages,
 
 def shortage_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current shortages by brand class, package type and product type, with all subtotals."""
-    return dashboards.shortage_cube(inputs.enriched(spark, data_dir))
+    return dashboards.shortage_cube(inputs.product_tally(spark, data_dir, "company_name", "status"))
 
 
 SHORTAGE_CUBE_SQL = f"""

@@ -12,7 +12,7 @@ from shortlens.queries import inputs
 
 def approx_manufacturer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct packages and products in shortage, per company and overall."""
-    return sketches.approx_manufacturer_risk(inputs.with_packages(spark, data_dir))
+    return sketches.approx_manufacturer_risk(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +41,4 @@ def product_shortage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame
 
 def manufacturer_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies in four risk profiles, by breadth of shortages, share still current and share branded."""
-    return segments.manufacturer_risk_segments(inputs.enriched(spark, data_dir))
+    return segments.manufacturer_risk_segments(inputs.product_tally(spark, data_dir, "company_name", "status"))

@@ -46,7 +46,7 @@ def read_zipped_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed shortage records straight out of the ZIP archives, with where each came from."""
     feed = schemas.SHORTAGE_FEED
     landing = inputs.restore_files(spark, data_dir, "feed_archives", [feed])
-    return read_zipped_feed(list_files(spark, f"{landing}/{feed}"), schemas.FEED_RECORDS[feed]).records.select(
+    return staging.read_landed_feed(landing, feed, read_zipped_feed, inputs.empty_warehouse(spark)).select(
         *ORIGIN,
         "package_ndc",
         "generic_name",
@@ -64,7 +64,7 @@ def read_directory_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed product records out of whole-file JSON documents whose fields are loosely typed or absent."""
     feed = schemas.DIRECTORY_FEED
     landing = inputs.restore_files(spark, data_dir, "feed_documents", [feed])
-    return read_feed(list_files(spark, f"{landing}/{feed}"), schemas.FEED_RECORDS[feed]).records.select(
+    return staging.read_landed_feed(landing, feed, read_feed, inputs.empty_warehouse(spark)).select(
         "file_name",
         "position",
         "product_ndc",

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlens import schemas
-from shortlens.operators.enrich import enrich_shortages
+from shortlens.operators.enrich import enrich_shortages, enrich_tally
 from shortlens.operators.profiling import stack
+from shortlens.plans.transform import commit_enriched
 from shortlens.sources.files import land_files
 from shortlens.sources.scratch import scratch_folder
 from shortlens.sources.tables import read_table, table_path
-from shortlens.sources.warehouse import Load, Warehouse
+from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
 # The day up to which the queries count open shortages, so that their results do not change from day to day.
 AS_OF = date(2026, 1, 1)
@@ -58,6 +59,16 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_shortages(notices(spark, data_dir), packages(spark, data_dir), products(spark, data_dir))
 
 
+def package_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """The loaded notices counted per package and the columns ``by``, with package details."""
+    return enrich_tally(notices(spark, data_dir), packages(spark, data_dir), by=by)
+
+
+def product_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    """The loaded notices counted per package and the columns ``by``, with package and product details."""
+    return enrich_tally(notices(spark, data_dir), packages(spark, data_dir), products(spark, data_dir), by)
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -71,6 +82,11 @@ def link_base_tables(warehouse: Warehouse, data_dir: str) -> Load:
     return load
 
 
+def transformed(spark: SparkSession, data_dir: str) -> Snapshot:
+    """A new warehouse of the four loaded tables, with the enriched table stored and its views published."""
+    return commit_enriched(link_base_tables(empty_warehouse(spark), data_dir))
+
+
 def restore_files(spark: SparkSession, data_dir: str, table: str, kinds: Iterable[str]) -> str:
     """Restore a table of whole files in a new scratch folder, with a subfolder for each wanted feed or target table.
 

@@ -63,7 +63,7 @@ FROM (SELECT *, (
 
 def manufacturer_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies and labelers that shared products link into supply families, with each family's current exposure."""
-    return families.manufacturer_families(inputs.enriched(spark, data_dir))
+    return families.manufacturer_families(inputs.product_tally(spark, data_dir, "company_name", "status"))
 
 
 MANUFACTURER_FAMILIES_SQL = f"""
@@ -90,10 +90,13 @@ FROM members JOIN totals USING (family_name)
 def resolve_manufacturer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a company or labeler with the real firm it means, despite typos, legal forms and renamings."""
     return firms.resolve_manufacturer_names(
-        inputs.with_packages(spark, data_dir), inputs.products(spark, data_dir), inputs.directory_feed(spark, data_dir)
+        inputs.package_tally(spark, data_dir, "company_name"),
+        inputs.products(spark, data_dir),
+        inputs.directory_feed(spark, data_dir),
     )
 
 
 def resolved_manufacturer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current exposure per real firm rather than per spelling."""
-    return firms.firm_risk(inputs.with_packages(spark, data_dir), resolve_manufacturer_names(spark, data_dir))
+    tally = inputs.package_tally(spark, data_dir, "company_name", "status")
+    return firms.firm_risk(tally, resolve_manufacturer_names(spark, data_dir))

@@ -10,7 +10,7 @@ from shortlens.operators import constraints, flatten, profiling, quality
 from shortlens.operators.enrich import enriched_table
 from shortlens.operators.views import VIEWS
 from shortlens.plans import monitoring
-from shortlens.plans.transform import commit_enriched, rebuild_enriched
+from shortlens.plans.transform import rebuild_enriched
 from shortlens.queries import inputs
 from shortlens.queries import shared_sql as sql
 
@@ -29,7 +29,7 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 def non_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether enriching the notices gives any rows."""
-    return quality.non_empty_check(inputs.with_packages(spark, data_dir))
+    return quality.non_empty_check(inputs.package_tally(spark, data_dir))
 
 
 NON_EMPTY_CHECK_SQL = f"""
@@ -48,7 +48,7 @@ LATEST_UPDATE_SQL = f"FROM {sql.ENRICHED} SELECT metric: 'latest_update_date', m
 
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many notices find a product, in one row."""
-    return quality.join_coverage(inputs.with_packages(spark, data_dir))
+    return quality.join_coverage(inputs.package_tally(spark, data_dir))
 
 
 JOIN_COVERAGE_SQL = f"""
@@ -115,9 +115,8 @@ FROM {sql.RENUMBERED} WHERE product_ndc IS NULL ORDER BY 1 DESC LIMIT 15
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the loaded tables, run every health and quality check on the result, and give the stored report."""
-    snapshot = commit_enriched(inputs.link_base_tables(inputs.empty_warehouse(spark), data_dir))
     try:
-        report = monitoring.run_monitoring(snapshot, inputs.empty_warehouse(spark))
+        report = monitoring.run_monitoring(inputs.transformed(spark, data_dir), inputs.empty_warehouse(spark))
     except monitoring.ChecksFailed as failure:
         log.warning("%s", failure)
         report = failure.report

@@ -24,7 +24,7 @@ FROM {sql.ENRICHED}
 
 def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten companies with the most packages in shortage now."""
-    return reports.top_manufacturers(inputs.with_packages(spark, data_dir))
+    return reports.top_manufacturers(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 TOP_MANUFACTURERS_SQL = f"FROM ({views.CURRENT_MANUFACTURER_RISK_SQL}) ORDER BY 2 DESC, 1 LIMIT 10"
@@ -45,7 +45,7 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 
 def top_multi_package_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen products with the most packages affected by shortages."""
-    return reports.top_multi_package_products(inputs.with_packages(spark, data_dir))
+    return reports.top_multi_package_products(inputs.package_tally(spark, data_dir, "company_name", "generic_name"))
 
 
 TOP_MULTI_PACKAGE_PRODUCTS_SQL = f"""
@@ -69,7 +69,7 @@ GROUP BY lower(product_type) ORDER BY 2 DESC, 1
 
 def package_type_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The package types with the most current shortages."""
-    return reports.package_type_shortages(inputs.with_packages(spark, data_dir))
+    return reports.package_type_shortages(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 PACKAGE_TYPE_SHORTAGES_SQL = f"""
@@ -81,7 +81,7 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 
 def route_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes of administration with the most current shortages."""
-    return reports.route_shortages(inputs.enriched(spark, data_dir))
+    return reports.route_shortages(inputs.product_tally(spark, data_dir, "status"))
 
 
 ROUTE_SHORTAGES_SQL = f"""
@@ -94,7 +94,7 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many notices the directory explains and how many it does not."""
-    return reports.match_rate(inputs.with_packages(spark, data_dir))
+    return reports.match_rate(inputs.package_tally(spark, data_dir))
 
 
 MATCH_RATE_SQL = f"""
@@ -107,7 +107,7 @@ FROM (SELECT unnest(['Total Shortage Records', 'Matched with NDC Data', 'Unmatch
 
 def marketing_category_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of approval with the most current shortages."""
-    return reports.marketing_category_shortages(inputs.enriched(spark, data_dir))
+    return reports.marketing_category_shortages(inputs.product_tally(spark, data_dir, "company_name", "status"))
 
 
 MARKETING_CATEGORY_SHORTAGES_SQL = f"""
@@ -135,7 +135,8 @@ FROM (SELECT company_name, shortage_generic_name, brand_name, manufacturer, shor
 
 def portfolio_shortage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most affected companies' products in shortage, against their labelers' whole portfolio."""
-    return reports.portfolio_shortage_rate(inputs.enriched(spark, data_dir), inputs.products(spark, data_dir))
+    tally = inputs.product_tally(spark, data_dir, "company_name", "status")
+    return reports.portfolio_shortage_rate(tally, inputs.products(spark, data_dir))
 
 
 PORTFOLIO_SHORTAGE_RATE_SQL = f"""

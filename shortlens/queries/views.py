@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortlens import schemas
 from shortlens.operators import views
-from shortlens.plans.catalog import MANUFACTURER_SCORECARD, register_views
-from shortlens.plans.transform import commit_enriched
+from shortlens.plans.catalog import MANUFACTURER_SCORECARD
 from shortlens.queries import inputs
 from shortlens.queries import shared_sql as sql
 
 
 def build_enriched_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every notice with its package and product details, publish the views, and give the stored table."""
-    return commit_enriched(inputs.link_base_tables(inputs.empty_warehouse(spark), data_dir)).table(schemas.ENRICHED)
+    return inputs.transformed(spark, data_dir).table(schemas.ENRICHED)
 
 
 BUILD_ENRICHED_SHORTAGES_SQL = f"FROM {sql.RENUMBERED}"
@@ -35,7 +34,7 @@ GROUP BY package_ndc, lower(shortage_generic_name), lower(company_name), lower(t
 
 def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose shortages affect more than one package."""
-    return views.multi_package_shortages(inputs.with_packages(spark, data_dir))
+    return views.multi_package_shortages(inputs.package_tally(spark, data_dir, "company_name", "generic_name"))
 
 
 MULTI_PACKAGE_SHORTAGES_SQL = f"""
@@ -49,7 +48,7 @@ HAVING product_ndc IS NOT NULL AND affected_packages >= 2
 
 def manufacturer_risk_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's affected packages and products over all time, and its packages in shortage now."""
-    return views.manufacturer_risk_analysis(inputs.with_packages(spark, data_dir))
+    return views.manufacturer_risk_analysis(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 MANUFACTURER_RISK_ANALYSIS_SQL = f"""
@@ -65,7 +64,7 @@ GROUP BY company HAVING company IS NOT NULL
 
 def current_manufacturer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The packages and products that each company has in shortage now."""
-    return views.current_manufacturer_risk(inputs.with_packages(spark, data_dir))
+    return views.current_manufacturer_risk(inputs.package_tally(spark, data_dir, "company_name", "status"))
 
 
 CURRENT_MANUFACTURER_RISK_SQL = f"""
@@ -79,7 +78,7 @@ GROUP BY company HAVING company IS NOT NULL
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched table and its views by name, and combine them in SQL into a manufacturer scorecard."""
-    register_views(inputs.enriched(spark, data_dir))
+    inputs.transformed(spark, data_dir)
     return spark.sql(MANUFACTURER_SCORECARD)
 
 

@@ -20,14 +20,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Stream state has one entry per record or key and never expires, so it belongs on disk rather than on the heap.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -36,8 +28,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks over which the session spreads a shuffle, before it merges the small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:

@@ -4,6 +4,7 @@ A compressed document cannot be split, so the task that holds one does as little
 cuts it into record texts. These are dealt out over the cluster in small blocks and only then parsed into columns.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -23,6 +24,9 @@ ORIGIN = ("file_name", "member_name", "position")
 
 _RECORDS_PER_BLOCK = 256
 
+# Records are passed on this many at a time, so a shorter file is known to be sound before any of them goes out.
+_RECORDS_HELD = 4096
+
 _RecordReader = Callable[[str], Iterator[tuple[str, int, str]]]
 
 
@@ -66,11 +70,13 @@ def _archive_records(path: str) -> Iterator[tuple[str, int, str]]:
 
 def _read_delivery(files: DataFrame, schema: StructType, read_records: _RecordReader) -> Delivery:
     def scan(file_name: str, path: str) -> Iterator[tuple]:
+        position = None
         try:
-            for member_name, position, record in read_records(path):
-                yield file_name, member_name, position, record, None, None
+            for held in itertools.batched(read_records(path), _RECORDS_HELD):
+                for member_name, position, record in held:
+                    yield file_name, member_name, position, record, None, None
         except BrokenFile as error:
-            yield file_name, None, None, None, path, str(error)
+            yield file_name, None, position, None, path, str(error)
 
     texts = read_each(
         files, scan, "file_name string, member_name string, position long, record string, path string, problem string"
@@ -78,11 +84,13 @@ def _read_delivery(files: DataFrame, schema: StructType, read_records: _RecordRe
     blocks = texts.repartition("file_name", "member_name", F.floor(F.col("position") / _RECORDS_PER_BLOCK))
     scanned = materialize(parse_records(blocks, schema), "feed-records")
 
-    # Damage may only show at a file's end, after some of its records have gone out, so they are taken back here.
-    is_broken = F.col("problem").isNotNull()
-    quarantine = materialize(scanned.where(is_broken).select("file_name", "path", "problem"), "broken-files")
-    records = scanned.where(~is_broken).select(*ORIGIN, *schema.names)
-    return Delivery(lookup(records, quarantine, "file_name", spread_by=ORIGIN, how="left_anti"), quarantine)
+    broken = scanned.where(F.col("problem").isNotNull())
+    records = scanned.where(F.col("problem").isNull()).select(*ORIGIN, *schema.names)
+    # A broken file has a position only if it was so long that some records had gone out. They are taken back here.
+    recalled = broken.where(F.col("position").isNotNull()).select("file_name")
+    if recalled.count():
+        records = lookup(records, materialize(recalled, "recalled-files"), "file_name", ORIGIN, "left_anti")
+    return Delivery(records, broken.select("file_name", "path", "problem"))
 
 
 def parse_records(texts: DataFrame, schema: StructType) -> DataFrame:

@@ -16,7 +16,7 @@ from shortlens.functions.text import fold, is_current
 from shortlens.operators import quality
 from shortlens.operators.constraints import NOTICE_KEY
 from shortlens.operators.enrich import enrich_shortages, is_matched
-from shortlens.operators.joins import lookup
+from shortlens.operators.joins import lookup, narrow_to
 from shortlens.operators.profiling import DATE_COLUMNS
 from shortlens.sources.scratch import materialize
 from shortlens.sources.warehouse import Load, Warehouse
@@ -44,7 +44,8 @@ def enrich_notices(
     """Append each record once, with its directory details."""
 
     def append(batch: DataFrame, load: Load) -> None:
-        enriched = enrich_shortages(batch, packages, products, row_id="record_no")
+        named = narrow_to(packages, batch, "package_ndc")
+        enriched = enrich_shortages(batch, named, narrow_to(products, named, "product_ndc"), row_id="record_no")
         details = ("product_ndc", "package_description", "manufacturer", "brand_name", "route")
         load.append(ENRICHED_RECORDS, enriched.select(*batch.columns, *details, is_matched().alias("is_matched")))
 
@@ -92,7 +93,8 @@ def track_manufacturer_risk(
         replaced = load.draft.table(STANDING_NOTICES).join(changed.select(*NOTICE_KEY), list(NOTICE_KEY), "left_semi")
         touched = materialize(changed.unionByName(replaced).select("company_key").dropna().distinct(), "companies")
         load.upsert(STANDING_NOTICES, changed, NOTICE_KEY)
-        affected = lookup(load.draft.table(STANDING_NOTICES), touched, "company_key", NOTICE_KEY, "left_semi")
+        stored = load.draft.table(STANDING_NOTICES)
+        affected = materialize(lookup(stored, touched, "company_key", NOTICE_KEY, "left_semi"), "affected-notices")
         untouched = load.draft.table(LIVE_RISK).join(touched, "company_key", "left_anti")
         load.write(LIVE_RISK, untouched.unionByName(_exposure(affected, packages)))
 
@@ -102,8 +104,9 @@ def track_manufacturer_risk(
 def _exposure(standing: DataFrame, packages: DataFrame) -> DataFrame:
     """Count standing notices per company. One that is not current has a null ``company_key``."""
     reported = standing.where(F.col("company_key").isNotNull()).groupBy("company_key", "package_ndc").count()
+    named = narrow_to(packages.select("package_ndc", "product_ndc"), standing, "package_ndc")
     return (
-        lookup(reported, packages.select("package_ndc", "product_ndc"), "package_ndc", ["company_key"])
+        lookup(reported, named, "package_ndc", ["company_key"], keys_from=standing)
         .groupBy("company_key")
         .agg(
             F.sum("count").alias("current_notices"),
@@ -122,7 +125,7 @@ def monitor_quality(
     counts = {"total_rows": coverage["total_rows"], "joined_rows": coverage["joined_rows"], **problems}
 
     def add(batch: DataFrame, load: Load) -> None:
-        enriched = enrich_shortages(batch, packages, row_id="record_no")
+        enriched = enrich_shortages(batch, narrow_to(packages, batch, "package_ndc"), row_id="record_no")
         days = enriched.groupBy(utc_day("landed_at").alias("landing_day")).agg(*quality.named(counts))
         if DAILY_QUALITY in load.draft.tables:
             both = days.union(load.draft.table(DAILY_QUALITY).select(*days.columns))

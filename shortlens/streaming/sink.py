@@ -1,13 +1,24 @@
 """Writing a stream to a warehouse exactly once."""
 
-from collections.abc import Callable
+import contextlib
+import threading
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shortlens.sources.scratch import materialize, scratch_scope
 from shortlens.sources.warehouse import Load, Warehouse
 
+# Stream state has one entry per record or key and never expires, so it belongs on disk rather than on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_settings_lock = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame, output: Warehouse, name: str, apply: Callable[[DataFrame, Load], None], every: str | None = None
@@ -31,10 +42,25 @@ def start_stream(
         load.draft.stream_batches[name] = batch_no
         load.commit()
 
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{output.root}/_streams/{name}")
-        .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(commit_batch)
-        .start()
-    )
+    with _state_on_disk(stream.sparkSession):
+        return (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{output.root}/_streams/{name}")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .foreachBatch(commit_batch)
+            .start()
+        )
+
+
+@contextlib.contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, just while a starting stream takes its copy of them."""
+    with _settings_lock:
+        unset = _STATE_SETTINGS.keys() - spark.conf.getAll.keys()
+        for name in unset:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

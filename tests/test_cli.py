@@ -18,7 +18,7 @@ DOCUMENTS = {
 
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda settings: spark)
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def run_command(*arguments, status=0):
         assert cli.main(list(map(str, arguments))) == status
