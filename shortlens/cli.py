@@ -9,13 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlens import schemas
+from shortlens.frames import small_table
+from shortlens.operators.collation import without_accents
 from shortlens.plans import catalog, exchange, loading, merging, monitoring, reporting, staging
 from shortlens.plans.transform import commit_base_tables, rebuild_enriched
 from shortlens.queries import inputs
 from shortlens.queries.index import QUERIES
 from shortlens.session import build_session
 from shortlens.sources.database import SETTINGS_PREFIX, configured_database
-from shortlens.sources.tables import small_table, stream_table
+from shortlens.sources.tables import stream_table
 from shortlens.sources.warehouse import Snapshot, Warehouse
 from shortlens.streaming import documents, notices
 
@@ -38,10 +40,12 @@ _ARGUMENTS = {
     "data_dir": {"help": "folder that holds each input table as <name>.parquet"},
     "statement": {"help": "Spark SQL over the warehouse's tables and views"},
     "name": {"help": "a query that the queries command lists", "choices": QUERIES, "metavar": "name"},
+    "table": {"help": "name of a table in the warehouse"},
     "live_table": {"help": "the table to keep up to date", "choices": _LIVE_TABLES},
     "as_of": {"help": "day up to which open shortages age, as yyyy-mm-dd (default: today)", "type": date.fromisoformat},
     "load_id": {"help": "name for this load; give it again to resume the load after a stop"},
     "limit": {"help": "rows of the detail list, from 10 to 100", "type": int},
+    "ignore_accents": {"help": "group names without regard to accents as well as case", "action": "store_true"},
     "min_join_pct": {"help": "fail if fewer than this percentage of notices match a product", "type": float},
     "every": {"help": "keep running at this interval, such as '1 minute' (default: work off what has arrived)"},
     "rows": {"help": "rows to show", "type": int},
@@ -86,17 +90,28 @@ def merge(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
     return merging.merge_notices(target, shortage_feed)
 
 
-def reports(spark: SparkSession, warehouse: str, output: str, as_of: date | None = None) -> Snapshot:
+def reports(
+    spark: SparkSession, warehouse: str, output: str, as_of: date | None = None, ignore_accents: bool = False
+) -> Snapshot:
     """Store the ten analysis reports."""
     enriched, products = map(Warehouse(spark, warehouse).snapshot().table, (schemas.ENRICHED, schemas.PRODUCTS))
+    if ignore_accents:
+        enriched, products = without_accents(enriched), without_accents(products)
     return reporting.run_reports(enriched, products, Warehouse(spark, output), as_of)
 
 
 def dashboards(
-    spark: SparkSession, warehouse: str, output: str, as_of: date | None = None, limit: int = 50
+    spark: SparkSession,
+    warehouse: str,
+    output: str,
+    as_of: date | None = None,
+    limit: int = 50,
+    ignore_accents: bool = False,
 ) -> Snapshot:
     """Store the panels of both dashboards and the CSV download of the detail list."""
     enriched, target = Warehouse(spark, warehouse).table(schemas.ENRICHED), Warehouse(spark, output)
+    if ignore_accents:
+        enriched = without_accents(enriched)
     reporting.export_details(enriched, target, as_of, limit)
     reporting.refresh_dashboard(enriched, target)
     return reporting.refresh_headlines(enriched, target, as_of)
@@ -140,6 +155,13 @@ def stream_notices(
     return target.snapshot()
 
 
+def compact(spark: SparkSession, warehouse: str, table: str) -> Snapshot:
+    """Rewrite a table that a stream has built from many batches as one folder. Stop the stream first."""
+    load = Warehouse(spark, warehouse).begin()
+    load.write(table, load.draft.table(table), load.draft.tables[table].file_format)
+    return load.commit()
+
+
 def sql(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Answer a SQL statement over the tables and views of a warehouse or of any job's output folder."""
     catalog.attach(Warehouse(spark, warehouse).snapshot())
@@ -167,6 +189,7 @@ _COMMANDS = (
     export_database,
     stream_documents,
     stream_notices,
+    compact,
     sql,
     query,
 )

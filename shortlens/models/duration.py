@@ -8,7 +8,7 @@ from shortlens.functions.classes import package_type
 from shortlens.functions.dates import days_until_update
 from shortlens.functions.text import fold
 from shortlens.models.traits import Trained, as_tokens, fit, product_traits, with_baseline
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 def train_duration_model(enriched: DataFrame, hold_out_every: int = 5) -> Trained:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortlens.functions.classes import PACKAGE_RULES, package_type
 from shortlens.models.traits import Trained, as_tokens, fit, product_traits, with_baseline
 from shortlens.operators.supply import mark_short_packages
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 # Products whose code ends in one of these are held out.
 HELD_OUT_DIGITS = ("0", "5")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shortlens.functions.text import fold, is_current, is_filled
 from shortlens.operators.enrich import count_notices
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 FEATURES = ("log_packages", "current_share", "branded_share")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.operators.joins import fits_broadcast, salted_join
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlens import schemas
+from shortlens.frames import stack
 from shortlens.operators.joins import lookup
-from shortlens.operators.profiling import stack
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shortlens.functions.text import is_current, name_key
 from shortlens.operators.components import connected_components
 from shortlens.operators.joins import lookup
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 def manufacturer_families(enriched: DataFrame) -> DataFrame:

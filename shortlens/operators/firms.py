@@ -19,7 +19,7 @@ from shortlens.operators.components import connected_components
 from shortlens.operators.enrich import count_notices, notice_weight
 from shortlens.operators.joins import lookup
 from shortlens.operators.similarity import nearest_names
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 # Legal forms that may end a firm's name, without their full stops.
 LEGAL_FORMS = (

@@ -60,9 +60,9 @@ def packages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return unnest_packaging(records, keep).select(*keep, *schemas.PACKAGE.names)
 
 
-def packages_wide(records: DataFrame) -> DataFrame:
+def packages_wide(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Packages with their end of marketing, leaving out those of records without a product code."""
-    return unnest_packaging(records).where(F.col("product_ndc").isNotNull()).select(*schemas.WIDE_PACKAGE.names)
+    return _project(unnest_packaging(records, keep), keep, schemas.WIDE_PACKAGE).where(F.col("product_ndc").isNotNull())
 
 
 def shortages_wide(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

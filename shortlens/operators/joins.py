@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlens.scratch import materialize
 from shortlens.session import shuffle_partitions
-from shortlens.sources.scratch import materialize
 
 # A key is hot if it alone would fill this share of an average task.
 _HOT_TASK_SHARE = 0.25
@@ -55,15 +55,44 @@ def salted_join(
     Finding the hot keys reads the key column once more. Where the facts are costly to compute, ``keys_from`` can name
     a cheaper table in which the same keys are hot. It affects only how the work is spread, never the result.
     """
-    tasks = shuffle_partitions(facts.sparkSession)
-    hot = F.broadcast(hot_keys(facts if keys_from is None else keys_from, key, tasks))
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = hot_keys(facts if keys_from is None else keys_from, key, shuffle_partitions(facts.sparkSession))
+    salted = _split(facts, hot, key, spread_by, "_salt")
+    return salted.join(_copy(details, hot, key, "_salt"), [key, "_salt"], how).drop("_salt")
+
+
+def left_join_many(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` for a left join in which a key may be hot on either side, or on both.
+
+    Each side is split by its id and copied once per salt of the other, so a key's pairs form a grid of small cells.
+    """
+    if fits_broadcast(right):
+        return left.join(right, key, "left")
+    tasks = shuffle_partitions(left.sparkSession)
+    hot_left, hot_right = hot_keys(left if keys_from is None else keys_from, key, tasks), hot_keys(right, key, tasks)
+    rows = _copy(_split(left, hot_left, key, [left_id], "_row"), hot_right, key, "_column")
+    columns = _copy(_split(right, hot_right, key, [right_id], "_column"), hot_left, key, "_row")
+    return (
+        rows.join(columns.withColumn("_found", F.lit(True)), [key, "_row", "_column"], "left")
+        .join(F.broadcast(hot_right), key, "left")
+        # A key that is hot on the right has a match, even if one of its cells happens to be empty.
+        .where(F.col("_found") | F.col("_salts").isNull())
+        .drop("_row", "_column", "_found", "_salts")
+    )
+
+
+def _split(rows: DataFrame, hot: DataFrame, key: str, spread_by: Sequence[str], name: str) -> DataFrame:
+    """Give each row one of its key's salts. Null keys match nothing and can go anywhere."""
     row_hash = F.xxhash64(*spread_by)
-    # Null keys match nothing and can go anywhere.
-    salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, salts))
-    salted = facts.join(hot, key, "left").withColumn("_salt", salt).drop("_salts")
-    copied = details.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
+    salt = F.when(F.col(key).isNull(), row_hash).otherwise(F.pmod(row_hash, F.coalesce("_salts", F.lit(1))))
+    return rows.join(F.broadcast(hot), key, "left").withColumn(name, salt).drop("_salts")
+
+
+def _copy(rows: DataFrame, hot: DataFrame, key: str, name: str) -> DataFrame:
+    """Repeat each row for every one of its key's salts."""
+    salts = F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)
+    return rows.join(F.broadcast(hot), key, "left").withColumn(name, F.explode(salts)).drop("_salts")
 
 
 def hot_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:

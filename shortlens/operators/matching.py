@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shortlens.functions.text import name_key
 from shortlens.operators.similarity import nearest_names
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 _WELL_FORMED = r"\A[0-9]+-[0-9]+-[0-9]+\z"
 

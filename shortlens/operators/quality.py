@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlens import schemas
+from shortlens.frames import named, stack
 from shortlens.functions.dates import is_malformed_date
 from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_blank, smallest_spelling
 from shortlens.operators.enrich import count_notices, is_matched
-from shortlens.operators.profiling import DATE_COLUMNS, stack
+from shortlens.operators.profiling import DATE_COLUMNS
 
 REQUIRED_COLUMNS = ("package_ndc", "company_name", "status")
 
@@ -43,11 +44,6 @@ def invalid_date_metrics(columns: Sequence[str] = DATE_COLUMNS) -> dict[str, Col
     return {f"invalid_{name}": F.count_if(is_malformed_date(name)) for name in columns}
 
 
-def named(metrics: Mapping[str, Column]) -> list[Column]:
-    """The expressions under their names, ready for ``agg``."""
-    return [metric.alias(name) for name, metric in metrics.items()]
-
-
 def has_rows(row_count: Column) -> Column:
     """'PASS' for a count above zero, else 'FAIL'."""
     return F.when(row_count > 0, PASS).otherwise(FAIL)

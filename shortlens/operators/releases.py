@@ -11,7 +11,7 @@ from shortlens.functions.dates import parse_date
 from shortlens.operators import flatten
 from shortlens.operators.constraints import NOTICE_KEY, NULL_KEY, as_rejects, screen_keys
 from shortlens.operators.joins import lookup
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 @dataclass(frozen=True)

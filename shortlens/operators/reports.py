@@ -9,12 +9,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlens.frames import named
 from shortlens.functions.classes import administration_route, drug_type, package_type
 from shortlens.functions.dates import days_active
 from shortlens.functions.ratios import percent, rounded_mean
 from shortlens.functions.text import fold, is_current, smallest_spelling
 from shortlens.operators.enrich import count_notices, is_matched, notice_weight
+from shortlens.operators.joins import lookup
 from shortlens.operators.views import current_manufacturer_risk, multi_package_shortages, per_name
+from shortlens.scratch import materialize
 
 
 def distinct_companies() -> Column:
@@ -117,7 +120,7 @@ def match_rate(enriched: DataFrame) -> DataFrame:
         "Unmatched (No NDC Found)": count_notices(enriched, ~is_matched()),
     }
     return (
-        enriched.agg(count_notices(enriched).alias("total"), *(count.alias(name) for name, count in counts.items()))
+        enriched.agg(count_notices(enriched).alias("total"), *named(counts))
         .unpivot("total", list(counts), "metric", "count")
         .select("metric", "count", percent("count", "total").alias("percentage"))
     )
@@ -165,14 +168,15 @@ def portfolio_shortage_rate(
     That avoids pairing each notice with its labeler's whole portfolio. Products without a labeler count only as being
     in shortage, so the rate can exceed 100.
     """
-    affected = (
+    affected = materialize(
         current_with(enriched, "company_name")
         .groupBy(fold("company_name").alias("company_key"), fold("manufacturer").alias("labeler_key"))
-        .agg(smallest_spelling("company_name").alias("company_name"), F.count_distinct("product_ndc").alias("short"))
+        .agg(smallest_spelling("company_name").alias("company_name"), F.count_distinct("product_ndc").alias("short")),
+        "affected-labelers",
     )
     portfolios = products.groupBy(fold("labeler_name").alias("labeler_key")).agg(F.count("*").alias("listed"))
     return (
-        affected.join(portfolios, "labeler_key", "left")
+        lookup(affected, portfolios, "labeler_key", spread_by=["company_key"])
         .groupBy("company_key")
         .agg(
             F.min("company_name").alias("company_name"),

@@ -1,14 +1,21 @@
 """Current shortages against the whole directory: what is hit, what is left, and whom to ask."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens.functions.classes import package_type
+from shortlens.functions.dates import as_of_date, parse_date
+from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_blank, is_current, real_value
 from shortlens.operators import flatten
 from shortlens.operators.joins import lookup
 from shortlens.operators.ordering import rank_within
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
+
+# Products that agree in these columns, ignoring case, are the same drug and can stand in for one another.
+_DRUG = ("generic_name", "dosage_form", "route")
 
 
 def _mark_short(rows: DataFrame, short: DataFrame, key: str) -> DataFrame:
@@ -41,21 +48,80 @@ def package_type_shortage_rate(notices: DataFrame, packages: DataFrame) -> DataF
     return per_type.withColumns({"shortage_rate": rate, "relative_risk": F.try_divide(rate, overall_rate)})
 
 
-def drug_supply_cover(notices: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
-    """For each drug (ingredient, form and route) in shortage, the products and labelers that remain unaffected."""
-    drug = ("generic_name", "dosage_form", "route")
+def _drug_products(notices: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
+    """The products that name their ingredients, with ``is_short`` and with the drug's columns in lower case."""
+    marked = mark_short_products(notices, packages, products.where(F.col("generic_name").isNotNull()))
+    return marked.withColumns({name: fold(name) for name in _DRUG})
+
+
+def _supply_per_drug(notices: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
     return (
-        mark_short_products(notices, packages, products.where(F.col("generic_name").isNotNull()))
-        .groupBy(*(fold(name).alias(name) for name in drug), fold("labeler_name").alias("labeler"))
+        _drug_products(notices, packages, products)
+        .groupBy(*_DRUG, fold("labeler_name").alias("labeler"))
         .agg(F.count("*").alias("listed"), F.count_if("is_short").alias("short"))
-        .groupBy(*drug)
+        .groupBy(*_DRUG)
         .agg(
             F.sum("listed").alias("products"),
             F.sum("short").alias("short_products"),
             F.count("labeler").alias("labelers"),
             F.count(F.when(F.col("short") == 0, F.col("labeler"))).alias("unaffected_labelers"),
         )
-        .where(F.col("short_products") > 0)
+    )
+
+
+def drug_supply_cover(notices: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
+    """For each drug (ingredient, form and route) in shortage, the products and labelers that remain unaffected."""
+    return _supply_per_drug(notices, packages, products).where(F.col("short_products") > 0)
+
+
+def supplier_concentration(notices: DataFrame, packages: DataFrame, products: DataFrame) -> DataFrame:
+    """Drugs by their number of labelers: how many are short, and how many of those have no unaffected labeler left."""
+    is_short = F.col("short_products") > 0
+    return (
+        _supply_per_drug(notices, packages, products)
+        .groupBy("labelers")
+        .agg(
+            F.count("*").alias("drugs"),
+            F.count_if(is_short).alias("short_drugs"),
+            F.count_if(is_short & (F.col("unaffected_labelers") == 0)).alias("uncovered_drugs"),
+        )
+        .withColumn("short_pct", percent("short_drugs", "drugs"))
+        .withColumn("uncovered_pct", percent("uncovered_drugs", "drugs"))
+    )
+
+
+def delisting_watch(
+    notices: DataFrame,
+    packages: DataFrame,
+    products: DataFrame,
+    release: DataFrame,
+    as_of: date | None = None,
+    horizon_days: int = 180,
+) -> DataFrame:
+    """The drugs in shortage that are about to lose some of their unaffected products too.
+
+    A product is *dropped* if the new release no longer lists it, and *ending* if its first record there stops
+    marketing it within ``horizon_days`` of ``as_of``. No ``remaining_products`` means that nothing will be left.
+    """
+    relisted = release.groupBy("product_ndc").agg(
+        F.min_by(parse_date("marketing_end_date"), "record_no").alias("ends_on"), F.lit(True).alias("is_relisted")
+    )
+    is_short = F.col("is_short")
+    is_ending = ~is_short & (F.col("ends_on") <= F.date_add(as_of_date(as_of), horizon_days))
+    leaving = F.col("dropped_products") + F.col("ending_products")
+    return (
+        _drug_products(notices, packages, products)
+        .join(relisted, "product_ndc", "left")
+        .groupBy(*_DRUG)
+        .agg(
+            F.count_if(is_short).alias("short_products"),
+            F.count_if(~is_short).alias("unaffected_products"),
+            F.count_if(~is_short & F.col("is_relisted").isNull()).alias("dropped_products"),
+            F.count_if(is_ending).alias("ending_products"),
+            F.min(F.when(is_ending, F.col("ends_on"))).alias("first_end_date"),
+        )
+        .where((F.col("short_products") > 0) & (leaving > 0))
+        .withColumn("remaining_products", F.col("unaffected_products") - leaving)
     )
 
 

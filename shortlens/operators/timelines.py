@@ -1,4 +1,4 @@
-"""Shortages over time: monthly flows, unbroken episodes and status history."""
+"""Shortages over time: monthly flows and surges, unbroken episodes and status history."""
 
 from datetime import date
 
@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens.functions.dates import as_of_date, days_between, parse_date
-from shortlens.functions.text import fold, is_current
+from shortlens.functions.text import LIST_SEPARATOR, fold, is_current
 from shortlens.operators import flatten
 from shortlens.operators.constraints import NOTICE_KEY
 from shortlens.operators.ordering import SLICE, Slices
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 def _spans(notices: DataFrame, *keys: str) -> DataFrame:
@@ -60,6 +60,35 @@ def monthly_shortage_trend(notices: DataFrame) -> DataFrame:
     )
 
 
+def shortage_surges(notices: DataFrame, baseline_months: int = 12, min_score: float = 3.0) -> DataFrame:
+    """Per therapeutic category and month with new shortages, whether there were far more than usual.
+
+    Notices that share package and posting day count once. ``expected`` is the mean of the ``baseline_months`` before,
+    quiet ones included, and is null until the category has that much history. ``score`` is the excess in standard
+    deviations of a Poisson count, on the square-root scale, which keeps a quiet category from alarming at one notice.
+    """
+    categories = F.array_distinct(F.split(fold("therapeutic_category"), LIST_SEPARATOR))
+    months = (
+        notices.select("package_ndc", parse_date("initial_posting_date").alias("day"), categories.alias("categories"))
+        .withColumn("category", F.explode(F.array_remove("categories", "")))
+        .select("category", "package_ndc", "day")
+        .distinct()
+        .groupBy("category", F.trunc("day", "month").alias("month_start"))
+        .agg(F.count("day").alias("new_shortages"))
+        .where(F.col("new_shortages") > 0)
+    )
+    # A category has one row per month, so the calendar bounds its window.
+    month_no = F.year("month_start") * 12 + F.month("month_start")
+    in_order = Window.partitionBy("category").orderBy(month_no)
+    recent = F.zeroifnull(F.sum("new_shortages").over(in_order.rangeBetween(-baseline_months, -1)))
+    has_history = month_no - F.min(month_no).over(in_order) >= baseline_months
+    return (
+        months.withColumn("expected", F.when(has_history, recent / baseline_months))
+        .withColumn("score", 2 * (F.sqrt("new_shortages") - F.sqrt("expected")))
+        .withColumn("is_surge", (F.col("score") >= min_score).eqNullSafe(True))
+    )
+
+
 def package_shortage_episodes(notices: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each package's runs of consecutive days in shortage. Current notices last through ``as_of``.
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlens.frames import named
 from shortlens.functions.text import fold, is_current, smallest_spelling
 from shortlens.operators.enrich import is_matched
 
@@ -17,7 +18,7 @@ def per_name(rows: DataFrame, name: str, **measures: Column) -> DataFrame:
     return (
         rows.where(F.col(name).isNotNull())
         .groupBy(fold(name))
-        .agg(smallest_spelling(name).alias(name), *(measure.alias(alias) for alias, measure in measures.items()))
+        .agg(smallest_spelling(name).alias(name), *named(measures))
         .select(name, *measures)
     )
 

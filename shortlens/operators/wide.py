@@ -12,51 +12,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens import schemas
+from shortlens.frames import named
 from shortlens.functions.dates import ALL_FORMATS, days_between, days_until_update, parse_date
 from shortlens.operators import flatten
-from shortlens.operators.joins import lookup
+from shortlens.operators.joins import left_join_many, lookup
 
 # Column -> how many of its most frequent values are of interest; None for all of them.
 PROFILED_COLUMNS = {"status": None, "therapeutic_category": 10, "dosage_form": 10, "company_name": 10}
 
+_NOTICE_VALUES = tuple(name for name in schemas.WIDE_NOTICE.names if name != "package_ndc")
+_PACKAGE_VALUES = tuple(name for name in schemas.WIDE_PACKAGE.names if name != "package_ndc")
+
 
 @dataclass(frozen=True)
 class WideModel:
-    """The two sides of the wide join."""
+    """The two sides of the wide join, and the ways of bringing them together."""
 
     notices: DataFrame
     """``record_no`` and the wide notice columns, redeliveries included."""
     packages: DataFrame
+    """``listed_in``, the number of the directory record, and the wide package columns."""
 
     @classmethod
     def of(cls, shortage_feed: DataFrame, directory_feed: DataFrame) -> "WideModel":
         """Build the model from the records of both feeds."""
-        return cls(flatten.shortages_wide(shortage_feed, flatten.RECORD_NO), flatten.packages_wide(directory_feed))
+        packages = flatten.packages_wide(directory_feed, flatten.RECORD_NO).withColumnRenamed("record_no", "listed_in")
+        return cls(flatten.shortages_wide(shortage_feed, flatten.RECORD_NO), packages)
 
     def records(self, *columns: Column | str) -> DataFrame:
         """``record_no``, ``package_ndc`` and the given notice columns, once per record."""
         return flatten.once_per_record(self.notices.select("record_no", "package_ndc", *columns))
 
-    def join(self, notices: DataFrame, packages: DataFrame, how: str = "left") -> DataFrame:
-        """Join rows derived from the two sides by package, splitting the packages that are hot among the notices."""
-        spread_by = flatten.RECORD_NO if "record_no" in notices.columns else notices.columns
-        return lookup(notices, packages, "package_ndc", spread_by, how, keys_from=self.notices)
-
-    def rows(self) -> DataFrame:
-        """The wide rows themselves: every record with each listing of its package, or with nulls."""
-        records = self.records(*schemas.WIDE_NOTICE.names[1:])
-        return self.join(records, self.packages).select(*records.columns, *self.packages.drop("package_ndc").columns)
+    def rows(self, notice_columns: Sequence[Column | str] = _NOTICE_VALUES) -> DataFrame:
+        """The wide rows themselves: :meth:`records` with each listing of their package, or with nulls."""
+        records = self.records(*notice_columns)
+        joined = left_join_many(records, self.packages, "package_ndc", "record_no", "listed_in", keys_from=self.notices)
+        return joined.select(*records.columns, *_PACKAGE_VALUES)
 
     def weighted(self, *columns: Column | str) -> DataFrame:
         """:meth:`records` with ``is_unmatched`` and ``weight``, the number of wide rows that each stands for."""
         listings = self.packages.groupBy("package_ndc").agg(F.count("*").alias("weight"))
-        return self.join(self.records(*columns), listings).withColumns(
-            {"is_unmatched": F.col("weight").isNull(), "weight": F.coalesce("weight", F.lit(1))}
-        )
+        joined = lookup(self.records(*columns), listings, "package_ndc", flatten.RECORD_NO, keys_from=self.notices)
+        return joined.withColumns({"is_unmatched": F.col("weight").isNull(), "weight": F.coalesce("weight", F.lit(1))})
 
     def with_listings(self, summary: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join a summary of notices, by package, to the distinct values of some package columns."""
-        return self.join(summary, self.packages.select("package_ndc", *columns).distinct(), how)
+        listings = self.packages.select("package_ndc", *columns).distinct()
+        return lookup(summary, listings, "package_ndc", summary.columns, how, keys_from=self.notices)
 
 
 def _is_current() -> Column:
@@ -70,8 +72,14 @@ def _top(rows: DataFrame, measure: str, limit: int | None, *tie_breakers: str) -
 def unmatched_shortages(model: WideModel) -> DataFrame:
     """The notices whose package the release does not list."""
     records = model.records("generic_name", "company_name")
-    listed = model.packages.select("package_ndc").distinct()
-    return model.join(records, listed, "left_anti").select(*records.columns)
+    return model.with_listings(records, how="left_anti").select(*records.columns)
+
+
+def wide_shape(model: WideModel) -> DataFrame:
+    """``row_count`` and ``column_count`` of the wide rows, without building them."""
+    return model.weighted().agg(
+        F.zeroifnull(F.sum("weight")).alias("row_count"), F.lit(len(model.rows().columns)).alias("column_count")
+    )
 
 
 def match_flag_counts(model: WideModel) -> DataFrame:
@@ -139,17 +147,9 @@ def status_crosstab(model: WideModel, top: int = 10, statuses: Sequence[str] | N
 
 def shortage_durations(model: WideModel, formats: Sequence[str] = ALL_FORMATS) -> DataFrame:
     """Each wide row's parsed posting and update dates, and the days from one to the other."""
-    dated = model.records(
-        parse_date("initial_posting_date", formats).alias("posted_on"),
-        parse_date("update_date", formats).alias("updated_on"),
-    )
-    return model.join(dated, model.packages.select("package_ndc", "product_ndc")).select(
-        "record_no",
-        "product_ndc",
-        "posted_on",
-        "updated_on",
-        days_between("posted_on", "updated_on").alias("duration_days"),
-    )
+    dates = {"posted_on": parse_date("initial_posting_date", formats), "updated_on": parse_date("update_date", formats)}
+    duration = days_between("posted_on", "updated_on").alias("duration_days")
+    return model.rows(named(dates)).select("record_no", "product_ndc", *dates, duration)
 
 
 def duration_summary(model: WideModel, formats: Sequence[str] = ALL_FORMATS) -> DataFrame:

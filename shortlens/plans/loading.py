@@ -6,18 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shortlens import schemas
+from shortlens.frames import small_table, stack
 from shortlens.operators import flatten
 from shortlens.operators.constraints import bad_codes, violating_rows
-from shortlens.operators.profiling import stack
 from shortlens.operators.releases import screen_release
 from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files, receive_feeds, staging_folders
 from shortlens.plans.transform import commit_base_tables, commit_enriched
+from shortlens.scratch import materialize, scratch_scope
 from shortlens.session import run_together
 from shortlens.sources.csv_files import LOAD_ORDER, read_staged_csv
 from shortlens.sources.feeds import ORIGIN, read_zipped_feed
 from shortlens.sources.files import list_files
-from shortlens.sources.scratch import materialize, scratch_scope
-from shortlens.sources.tables import small_table
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
 # Rows that cleaning took out of a load that went through.

@@ -7,7 +7,7 @@ from shortlens.operators import releases
 from shortlens.operators.timelines import notice_status_history
 from shortlens.plans.loading import REJECTED_ROWS
 from shortlens.plans.transform import commit_base_tables
-from shortlens.sources.scratch import scratch_scope
+from shortlens.scratch import scratch_scope
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
 # Base table -> the same rows with what the last merge did to each. The two share their files.

@@ -9,12 +9,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlens import schemas
+from shortlens import schemas, storage
+from shortlens.frames import small_table
 from shortlens.operators import quality
 from shortlens.operators.views import VIEWS
 from shortlens.session import run_together
-from shortlens.sources import storage
-from shortlens.sources.tables import small_table
 from shortlens.sources.warehouse import Snapshot, Warehouse
 
 REPORT = "monitoring_report"

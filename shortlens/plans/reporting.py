@@ -8,11 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from shortlens.frames import stack
 from shortlens.operators import dashboards, flatten, reports
 from shortlens.operators.enrich import tally
-from shortlens.operators.profiling import stack
 from shortlens.operators.wide import WideModel
-from shortlens.sources.scratch import materialize, scratch_scope
+from shortlens.scratch import materialize, scratch_scope
 from shortlens.sources.warehouse import Snapshot, Warehouse
 
 DETAILS = "shortage_details"
@@ -77,7 +77,7 @@ def export_wide_model(shortage_feed: DataFrame, directory_feed: DataFrame, outpu
     return output.publish(
         {
             "wide_products": flatten.products_wide(directory_feed),
-            "wide_packages": model.packages,
+            "wide_packages": flatten.packages_wide(directory_feed),
             "wide_notices": flatten.once_per_record(model.notices).drop("record_no"),
             "wide_contacts": flatten.contacts_distinct(shortage_feed),
             WIDE_JOIN: model.rows(),

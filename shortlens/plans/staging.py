@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from shortlens import schemas
+from shortlens.frames import stack
 from shortlens.operators import flatten
-from shortlens.operators.profiling import stack
+from shortlens.scratch import scratch_scope
 from shortlens.session import run_together
 from shortlens.sources.archives import extract_archives
 from shortlens.sources.feeds import Delivery, read_feed
 from shortlens.sources.files import list_files
-from shortlens.sources.scratch import scratch_scope
 from shortlens.sources.warehouse import Snapshot, Warehouse
 
 EXTRACTION_REPORT = "extraction_report"

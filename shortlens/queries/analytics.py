@@ -1,4 +1,4 @@
-"""Analyses that go beyond the standard reports: trends, supply cover and statistical tests."""
+"""Analyses that go beyond the standard reports: trends, supply cover, early warnings and statistical tests."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,14 @@ _MARKED_PRODUCTS = f"""(
     SELECT *, EXISTS (FROM {sql.CURRENT_NOTICES} AS notice WHERE notice.product_ndc = raw_ndc.product_ndc) AS is_short
     FROM raw_ndc)"""
 
+_DRUG = "lower(generic_name) AS generic_name, lower(dosage_form) AS dosage_form, lower(route) AS route"
+
+_SUPPLY_PER_DRUG = f"""(
+    SELECT {_DRUG}, count(*) AS products, count(*) FILTER (is_short) AS short_products,
+           count(DISTINCT lower(labeler_name)) AS labelers,
+           labelers - count(DISTINCT lower(labeler_name)) FILTER (is_short) AS unaffected_labelers
+    FROM {_MARKED_PRODUCTS} WHERE generic_name IS NOT NULL GROUP BY 1, 2, 3)"""
+
 
 def monthly_shortage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the shortages that began, ended and stayed open."""
@@ -34,6 +42,28 @@ FROM months
 """
 
 
+def shortage_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each therapeutic category's new shortages per month against the year before, with unusual surges marked."""
+    return timelines.shortage_surges(inputs.notices(spark, data_dir))
+
+
+SHORTAGE_SURGES_SQL = f"""
+WITH months AS (
+    SELECT category, date_trunc('month', posted_on)::DATE AS month_start, count(*) AS new_shortages
+    FROM (SELECT DISTINCT unnest(split(lower(therapeutic_category), ', ')) AS category, package_ndc,
+                 {sql.POSTED_ON} AS posted_on
+          FROM raw_drug_shortages)
+    WHERE category <> '' AND posted_on IS NOT NULL GROUP BY 1, 2
+), compared AS (
+    SELECT *, (SELECT if(max(gap) >= 12, sum(if(gap BETWEEN 1 AND 12, n, 0)) / 12, NULL)
+               FROM (SELECT date_diff('month', other.month_start, own.month_start) AS gap, other.new_shortages AS n
+                     FROM months AS other WHERE other.category = own.category)) AS expected
+    FROM months AS own
+)
+SELECT *, 2 * (sqrt(new_shortages) - sqrt(expected)) AS score, coalesce(score >= 3, false) AS is_surge FROM compared
+"""
+
+
 def package_shortage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each package's overlapping notices merged into unbroken shortage episodes."""
     return timelines.package_shortage_episodes(inputs.notices(spark, data_dir), inputs.AS_OF)
@@ -73,17 +103,44 @@ FROM listed GROUP BY 1
 
 def drug_supply_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each drug in shortage, the equivalent products and labelers that remain unaffected."""
-    return supply.drug_supply_cover(
-        inputs.notices(spark, data_dir), inputs.packages(spark, data_dir), inputs.products(spark, data_dir)
-    )
+    return supply.drug_supply_cover(*inputs.notices_and_directory(spark, data_dir))
+
 
+DRUG_SUPPLY_COVER_SQL = f"FROM {_SUPPLY_PER_DRUG} WHERE short_products > 0"
 
-DRUG_SUPPLY_COVER_SQL = f"""
-SELECT lower(generic_name) AS generic_name, lower(dosage_form) AS dosage_form, lower(route) AS route,
-       count(*) AS products, count(*) FILTER (is_short) AS short_products,
-       count(DISTINCT lower(labeler_name)) AS labelers,
-       labelers - count(DISTINCT lower(labeler_name)) FILTER (is_short) AS unaffected_labelers
-FROM {_MARKED_PRODUCTS} WHERE generic_name IS NOT NULL GROUP BY 1, 2, 3 HAVING short_products > 0
+
+def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often drugs are short, and left without any unaffected source, by the number of labelers that list them."""
+    return supply.supplier_concentration(*inputs.notices_and_directory(spark, data_dir))
+
+
+SUPPLIER_CONCENTRATION_SQL = f"""
+SELECT labelers, count(*) AS drugs, count(nullif(short_products, 0)) AS short_drugs,
+       {sql.count_where("short_products > 0 AND unaffected_labelers = 0")} AS uncovered_drugs,
+       {sql.percent("short_drugs", "drugs")} AS short_pct, {sql.percent("uncovered_drugs", "drugs")} AS uncovered_pct
+FROM {_SUPPLY_PER_DRUG} GROUP BY 1
+"""
+
+
+def delisting_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drugs in shortage whose unaffected products the new release drops or stops marketing within half a year."""
+    release = inputs.directory_feed(spark, data_dir)
+    return supply.delisting_watch(*inputs.notices_and_directory(spark, data_dir), release, inputs.AS_OF)
+
+
+DELISTING_WATCH_SQL = f"""
+WITH products AS (
+    SELECT loaded.*, {sql.parsed("marketing_end_date")} AS ends_on,
+           CASE WHEN is_short THEN 'short' WHEN record_no IS NULL THEN 'dropped'
+                WHEN ends_on - {sql.TODAY} <= 180 THEN 'ending' ELSE 'remaining' END AS fate
+    FROM {_MARKED_PRODUCTS} AS loaded LEFT JOIN {sql.RELEASE_PRODUCTS} USING (product_ndc)
+)
+SELECT {_DRUG}, count(*) FILTER (is_short) AS short_products, count(*) - short_products AS unaffected_products,
+       count(*) FILTER (fate = 'dropped') AS dropped_products, count(*) FILTER (fate = 'ending') AS ending_products,
+       min(ends_on) FILTER (fate = 'ending') AS first_end_date,
+       count(*) FILTER (fate = 'remaining') AS remaining_products
+FROM products WHERE generic_name IS NOT NULL
+GROUP BY 1, 2, 3 HAVING short_products > 0 AND remaining_products < unaffected_products
 """
 
 
@@ -159,9 +216,7 @@ FROM spells WHERE resolves GROUP BY 1, 2, 3
 
 def portfolio_size_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether labelers with larger portfolios have proportionally more products in shortage."""
-    return statistics.portfolio_size_correlation(
-        inputs.notices(spark, data_dir), inputs.packages(spark, data_dir), inputs.products(spark, data_dir)
-    )
+    return statistics.portfolio_size_correlation(*inputs.notices_and_directory(spark, data_dir))
 
 
 PORTFOLIO_SIZE_CORRELATION_SQL = f"""

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlens.frames import stack
 from shortlens.functions.dates import COMPACT, ISO
 from shortlens.operators import dashboards
-from shortlens.operators.profiling import stack
 from shortlens.plans import reporting
 from shortlens.queries import inputs, reports, views
 from shortlens.queries import shared_sql as sql
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 def shortage_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,7 @@ def shortage_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_shortage_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which kinds of products fall into shortage, store the held-out quality, and score every product."""
-    trained = train_product_risk_model(
-        inputs.notices(spark, data_dir), inputs.packages(spark, data_dir), inputs.products(spark, data_dir)
-    )
+    trained = train_product_risk_model(*inputs.notices_and_directory(spark, data_dir))
     return publish_predictions(trained, inputs.empty_warehouse(spark), "product_risk")
 
 

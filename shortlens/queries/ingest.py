@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlens import schemas
-from shortlens.operators.profiling import fill_profile, stack
+from shortlens.frames import stack
+from shortlens.operators.profiling import fill_profile
 from shortlens.plans import loading, staging
 from shortlens.queries import inputs
 from shortlens.queries import shared_sql as sql
+from shortlens.scratch import materialize, scratch_folder
 from shortlens.sources.feeds import ORIGIN, read_feed, read_zipped_feed
 from shortlens.sources.files import land_files, list_files
-from shortlens.sources.scratch import materialize, scratch_folder
 from shortlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)

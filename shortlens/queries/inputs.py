@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlens import schemas
+from shortlens.frames import stack
 from shortlens.operators.enrich import enrich_shortages, enrich_tally
-from shortlens.operators.profiling import stack
 from shortlens.plans.transform import commit_enriched
+from shortlens.scratch import scratch_folder
 from shortlens.sources.files import land_files
-from shortlens.sources.scratch import scratch_folder
 from shortlens.sources.tables import read_table, table_path
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
@@ -34,6 +34,11 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.PRODUCTS)
 
 
+def notices_and_directory(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The loaded notices, packages and products."""
+    return notices(spark, data_dir), packages(spark, data_dir), products(spark, data_dir)
+
+
 def base_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The four loaded tables by name."""
     return {table: read_table(spark, data_dir, table) for table in schemas.BASE_TABLES}
@@ -56,7 +61,7 @@ def with_packages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded notices with their package and product details."""
-    return enrich_shortages(notices(spark, data_dir), packages(spark, data_dir), products(spark, data_dir))
+    return enrich_shortages(*notices_and_directory(spark, data_dir))
 
 
 def package_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
@@ -66,7 +71,7 @@ def package_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
 
 def product_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     """The loaded notices counted per package and the columns ``by``, with package and product details."""
-    return enrich_tally(notices(spark, data_dir), packages(spark, data_dir), products(spark, data_dir), by)
+    return enrich_tally(*notices_and_directory(spark, data_dir), by=by)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

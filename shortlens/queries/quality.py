@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlens import schemas
+from shortlens.frames import stack
 from shortlens.functions.dates import COMPACT, ISO, US
 from shortlens.operators import constraints, flatten, profiling, quality
 from shortlens.operators.enrich import enriched_table
@@ -146,7 +147,7 @@ def warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = monitoring.warehouse_health(warehouse.snapshot())
     rebuild_enriched(warehouse)
     transformed = monitoring.warehouse_health(warehouse.snapshot())
-    return profiling.stack({"loaded": loaded, "transformed": transformed}, "stage")
+    return stack({"loaded": loaded, "transformed": transformed}, "stage")
 
 
 WAREHOUSE_HEALTH_SQL = f"""
@@ -161,7 +162,7 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated product and package codes that would make loading the directory release fail."""
     feed = inputs.directory_feed(spark, data_dir)
     offered = {schemas.PRODUCTS: feed, schemas.PACKAGES: flatten.packages(feed, flatten.RECORD_NO)}
-    return profiling.stack(
+    return stack(
         {table: constraints.primary_key_violations(offered[table], key) for table, key in schemas.PRIMARY_KEYS.items()}
     )
 
@@ -183,7 +184,7 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         child: constraints.foreign_key_violations(tables[child], tables[parent], key, own_keys[child])
         for child, (parent, key) in schemas.FOREIGN_KEYS.items()
     }
-    return profiling.stack(orphans, "child_table")
+    return stack(orphans, "child_table")
 
 
 FOREIGN_KEY_VIOLATIONS_SQL = """
@@ -201,7 +202,7 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     offered = flatten.base_rows(*feeds, flatten.RECORD_NO)
     for table in schemas.GENERATED_IDS:
         offered[table] = flatten.once_per_record(offered[table].select(*flatten.RECORD_NO, *schemas.MAX_WIDTHS[table]))
-    return profiling.stack(
+    return stack(
         {table: constraints.length_violations(offered[table], widths) for table, widths in schemas.MAX_WIDTHS.items()}
     )
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlens import schemas
+from shortlens.frames import stack
 from shortlens.operators import releases
 from shortlens.operators.joins import lookup
-from shortlens.operators.profiling import stack
 from shortlens.operators.quality import table_row_counts
 from shortlens.plans import loading, merging
 from shortlens.queries import inputs

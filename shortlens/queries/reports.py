@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shortlens.frames import stack
 from shortlens.operators import reports
-from shortlens.operators.profiling import stack, table_shape
+from shortlens.operators.profiling import table_shape
 from shortlens.plans.reporting import run_reports
 from shortlens.queries import inputs, views
 from shortlens.queries import shared_sql as sql
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 
 
 def classify_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlens.operators import wide
+from shortlens.frames import stack
+from shortlens.operators import flatten, wide
+from shortlens.operators.profiling import table_shape
 from shortlens.plans.reporting import WIDE_JOIN, export_wide_model
 from shortlens.queries import inputs
 from shortlens.queries import shared_sql as sql
 
+_REGULAR_STATUSES = ("Current", "Resolved", "Discontinued")
+
 
 def _model(spark: SparkSession, data_dir: str) -> wide.WideModel:
     return wide.WideModel.of(inputs.shortage_feed(spark, data_dir), inputs.directory_feed(spark, data_dir))
@@ -29,6 +33,25 @@ def wide_model_export(spark: SparkSession, data_dir: str) -> DataFrame:
 WIDE_MODEL_EXPORT_SQL = f"SELECT record_no, nullif(COLUMNS(* EXCLUDE (record_no)), '') FROM {sql.WIDE_ROWS}"
 
 
+def wide_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of the wide model's products, notices and joined rows, to size an export beforehand."""
+    model = _model(spark, data_dir)
+    return stack(
+        {
+            "wide_products": table_shape(flatten.products_wide(inputs.directory_feed(spark, data_dir))),
+            "wide_notices": table_shape(flatten.once_per_record(model.notices).drop("record_no")),
+            WIDE_JOIN: wide.wide_shape(model),
+        }
+    )
+
+
+WIDE_TABLE_SHAPES_SQL = f"""
+SELECT 'wide_products' AS table_name, count(*) AS row_count, 15 AS column_count FROM ndc_feed
+UNION ALL SELECT 'wide_notices', count(*), 15 FROM {sql.FEED_NOTICES}
+UNION ALL SELECT 'wide_shortages', count(*), 20 FROM {sql.WIDE_ROWS}
+"""
+
+
 def unmatched_feed_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shortage record whose package the directory release does not know."""
     return wide.unmatched_shortages(_model(spark, data_dir))
@@ -83,6 +106,17 @@ FROM grid LEFT JOIN kept USING (company_name, status) GROUP BY 1, 2
 """
 
 
+def status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten companies with the most wide rows, with a column for each of the three regular statuses."""
+    return wide.status_crosstab(_model(spark, data_dir), statuses=_REGULAR_STATUSES)
+
+
+STATUS_CROSSTAB_SQL = f"""
+SELECT company_name, coalesce(COLUMNS(* EXCLUDE (company_name)), 0)::BIGINT
+FROM (PIVOT ({STATUS_BY_TOP_MANUFACTURER_SQL}) ON status IN {_REGULAR_STATUSES} USING sum(row_count))
+"""
+
+
 def shortage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wide row's parsed posting and update dates and the days between them."""
     return wide.shortage_durations(_model(spark, data_dir))

@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlens.sources.storage import locate
+from shortlens.storage import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from shortlens.sources import storage
+from shortlens import storage
 from shortlens.sources.files import BLOCK_BYTES, escape_name, open_file, read_each, write_file
 
 _MAX_NAME_LENGTH = 200

@@ -14,10 +14,10 @@ from pyspark.sql.types import BooleanType, DataType, StringType, StructField, St
 
 from shortlens import schemas
 from shortlens.operators.joins import lookup
+from shortlens.scratch import materialize
 from shortlens.sources.archives import BrokenFile, file_members, measure_member, open_archive
 from shortlens.sources.documents import split_records
 from shortlens.sources.files import open_file, read_each
-from shortlens.sources.scratch import materialize
 
 # Where a record came from. Sorting by these columns gives source order.
 ORIGIN = ("file_name", "member_name", "position")

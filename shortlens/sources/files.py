@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shortlens import storage
 from shortlens.session import shuffle_partitions
-from shortlens.sources import storage
 
 BLOCK_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096

@@ -1,11 +1,6 @@
 """Input tables: a data folder holds each as ``<name>.parquet``, either one file or a folder of them."""
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from shortlens import schemas
 
@@ -25,10 +20,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, "{" + name + "}")
     return spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """A job's few summary rows as a DataFrame; ``columns`` is a DDL string."""
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

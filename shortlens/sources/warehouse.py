@@ -20,8 +20,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shortlens import storage
 from shortlens.session import run_together
-from shortlens.sources import storage
 from shortlens.sources.csv_files import read_csv, write_csv
 from shortlens.sources.files import escape_name
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shortlens import schemas
+from shortlens.frames import stack
 from shortlens.operators import flatten
-from shortlens.operators.profiling import stack
 from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files
 from shortlens.session import run_together
 from shortlens.sources.feeds import read_feed

@@ -1,7 +1,7 @@
 """Tables that are kept up to date from the stream of shortage records.
 
 Records arrive weeks late and more than once, and all must count, so no stream sets a watermark. State is partitioned
-by record or by key and is aggregated before the shuffle; a hot package costs one row per task.
+either by record number, or by a key that is aggregated before the shuffle, so a hot package loads no task unduly.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlens.frames import named
 from shortlens.functions.dates import parse_date, utc_day
 from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_current
@@ -18,7 +19,7 @@ from shortlens.operators.constraints import NOTICE_KEY
 from shortlens.operators.enrich import enrich_shortages, is_matched
 from shortlens.operators.joins import lookup, narrow_to
 from shortlens.operators.profiling import DATE_COLUMNS
-from shortlens.sources.scratch import materialize
+from shortlens.scratch import materialize
 from shortlens.sources.warehouse import Load, Warehouse
 from shortlens.streaming.sink import start_stream
 
@@ -44,8 +45,8 @@ def enrich_notices(
     """Append each record once, with its directory details."""
 
     def append(batch: DataFrame, load: Load) -> None:
-        named = narrow_to(packages, batch, "package_ndc")
-        enriched = enrich_shortages(batch, named, narrow_to(products, named, "product_ndc"), row_id="record_no")
+        needed = narrow_to(packages, batch, "package_ndc")
+        enriched = enrich_shortages(batch, needed, narrow_to(products, needed, "product_ndc"), row_id="record_no")
         details = ("product_ndc", "package_description", "manufacturer", "brand_name", "route")
         load.append(ENRICHED_RECORDS, enriched.select(*batch.columns, *details, is_matched().alias("is_matched")))
 
@@ -104,9 +105,9 @@ def track_manufacturer_risk(
 def _exposure(standing: DataFrame, packages: DataFrame) -> DataFrame:
     """Count standing notices per company. One that is not current has a null ``company_key``."""
     reported = standing.where(F.col("company_key").isNotNull()).groupBy("company_key", "package_ndc").count()
-    named = narrow_to(packages.select("package_ndc", "product_ndc"), standing, "package_ndc")
+    needed = narrow_to(packages.select("package_ndc", "product_ndc"), standing, "package_ndc")
     return (
-        lookup(reported, named, "package_ndc", ["company_key"], keys_from=standing)
+        lookup(reported, needed, "package_ndc", ["company_key"], keys_from=standing)
         .groupBy("company_key")
         .agg(
             F.sum("count").alias("current_notices"),
@@ -126,7 +127,7 @@ def monitor_quality(
 
     def add(batch: DataFrame, load: Load) -> None:
         enriched = enrich_shortages(batch, narrow_to(packages, batch, "package_ndc"), row_id="record_no")
-        days = enriched.groupBy(utc_day("landed_at").alias("landing_day")).agg(*quality.named(counts))
+        days = enriched.groupBy(utc_day("landed_at").alias("landing_day")).agg(*named(counts))
         if DAILY_QUALITY in load.draft.tables:
             both = days.union(load.draft.table(DAILY_QUALITY).select(*days.columns))
             days = both.groupBy("landing_day").agg(*(F.sum(name).alias(name) for name in counts))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlens.sources.scratch import materialize, scratch_scope
+from shortlens.scratch import materialize, scratch_scope
 from shortlens.sources.warehouse import Load, Warehouse
 
 # Stream state has one entry per record or key and never expires, so it belongs on disk rather than on the heap.

@@ -14,7 +14,8 @@ from tests.helpers import write_data_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",

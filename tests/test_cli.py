@@ -6,7 +6,7 @@ import pytest
 
 from shortlens import cli
 from shortlens.sources.warehouse import Warehouse
-from tests.helpers import rows, write_files, zipped
+from tests.helpers import assert_rows, records, rows, table, write_files, zipped
 
 DOCUMENTS = {
     "ndc": json.dumps({"results": [{"product_ndc": "1-1", "finished": True, "packaging": [{"package_ndc": "1-1-1"}]}]}),
@@ -55,6 +55,36 @@ def test_documents_are_streamed_from_a_landing_folder(spark, run, tmp_path):
     ]
 
 
+def test_an_adopted_warehouse_is_merged_into_and_reported_on(spark, run, data_folders, tmp_path):
+    data_dir, warehouse, output = data_folders["awkward"], tmp_path / "warehouse", tmp_path / "output"
+    run("adopt", data_dir, warehouse)
+    run("transform", warehouse)
+    assert "notice_status_history" in run("merge", data_dir, warehouse)
+    run("reports", warehouse, output, "--ignore-accents")
+    run("dashboards", warehouse, output, "--ignore-accents", "--limit", 10)
+
+    stored = Warehouse(spark, str(output))
+    for ranking in ("top_manufacturers", "manufacturer", "headline_manufacturer"):
+        assert sum(row.company_name.lower() in ("acme", "ácme") for row in stored.table(ranking).collect()) == 1
+    assert len(stored.table("shortage_details").collect()) == 10
+
+
+def test_a_stream_carries_on_after_its_table_is_compacted(spark, run, tmp_path):
+    output = Warehouse(spark, str(tmp_path / "output"))
+
+    def stream(*versions):
+        feed = table(spark, "shortage_feed", records("record_no package_ndc", *versions))
+        feed.write.mode("append").parquet(f"{tmp_path}/shortage_feed.parquet")
+        run("stream-notices", "package_status", tmp_path, tmp_path / "warehouse", output.root)
+
+    stream((1, "p"), (2, "q"))
+    stream((3, "p"))
+    run("compact", output.root, "package_status")
+    assert len(output.snapshot().folders) == 1
+    stream((4, "q"))
+    assert_rows(output.table("package_status").select("package_ndc", "record_no"), [("p", 3), ("q", 4)])
+
+
 def test_queries_are_listed_and_run_by_name(run, data_folders):
     assert "match_rate: How many notices" in run("queries")
     assert "Matched with NDC Data" in run("query", "match_rate", data_folders["awkward"])

@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlens import schemas
+from shortlens.frames import small_table
 from shortlens.models.duration import train_duration_model
 from shortlens.models.product_risk import train_product_risk_model
 from shortlens.models.segments import FEATURES, manufacturer_risk_segments
 from shortlens.operators import sketches
 from shortlens.queries import estimates, inputs
 from shortlens.queries import shared_sql as sql
-from shortlens.sources.tables import small_table
 from tests.helpers import assert_rows, read_records, rows, sql_rows, table
 
 
@@ -120,9 +120,7 @@ def test_risk_scores_rank_better_than_dosage_form_and_are_calibrated(spark, data
         ),
         columns=["product_ndc", "label", "held_out", "form"],
     )
-    trained = train_product_risk_model(
-        inputs.notices(spark, data_dir), inputs.packages(spark, data_dir), inputs.products(spark, data_dir)
-    )
+    trained = train_product_risk_model(*inputs.notices_and_directory(spark, data_dir))
     found = sorted(rows(trained.predictions))
     assert [list(row[:3]) for row in found] == products.iloc[:, :3].values.tolist()
     products["score"] = [row[3] for row in found]

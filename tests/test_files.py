@@ -11,13 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shortlens import schemas
+from shortlens.frames import small_table
 from shortlens.plans.staging import extract_downloads
 from shortlens.sources.archives import BrokenFile, measure_member, open_archive
 from shortlens.sources.csv_files import read_csv, read_staged_csv, write_csv
 from shortlens.sources.documents import split_records
 from shortlens.sources.feeds import read_feed, read_zipped_feed
 from shortlens.sources.files import escape_name, list_files, unescape_name
-from shortlens.sources.tables import small_table
 from tests.helpers import assert_rows, rows, write_files, zipped
 
 JSON_VALUES = st.recursive(

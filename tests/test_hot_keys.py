@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shortlens.operators.joins import fits_broadcast, hot_keys, lookup, salted_join
+from shortlens.operators.enrich import enriched_table
+from shortlens.operators.joins import fits_broadcast, hot_keys, left_join_many, lookup, narrow_to, salted_join
 from shortlens.operators.ordering import Slices, assign_ids, rank_within
-from shortlens.queries import releases
-from shortlens.sources.scratch import materialize
+from shortlens.queries import inputs, releases, views
+from shortlens.scratch import materialize
 from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, plan, rows, settings, write_data_folder
 
 ROWS = 24_000
@@ -53,6 +54,31 @@ def test_details_are_broadcast_only_within_the_size_limit(spark, facts, details)
         assert "SortMergeJoin" in plan(lookup(facts, details, "code", ["id"]))
 
 
+def test_misjudging_the_hot_keys_changes_no_row(facts, details):
+    misled = salted_join(facts, details, "code", ["id"], "left", keys_from=details.where("detail < 3"))
+    assert_rows(misled, facts.join(details, "code", "left"))
+
+
+def test_a_key_that_is_hot_on_the_right_is_spread_too(spark, facts, details):
+    with settings(spark, FIXED_PARTITIONS):
+        joined = left_join_many(details, facts, "code", "detail", "id")
+        assert_rows(joined, details.join(facts, "code", "left"))
+        assert largest_share(joined) < 0.2
+
+
+def test_keys_that_are_hot_on_both_sides_pair_up_exactly_once(spark, facts):
+    left, right = facts.where("id % 100 = 0"), facts.where("id % 200 = 0").withColumnRenamed("id", "other")
+    with settings(spark, NO_BROADCAST):
+        assert_rows(left_join_many(left, right, "code", "id", "other"), left.join(right, "code", "left"))
+
+
+def test_large_details_are_narrowed_only_to_facts_within_the_size_limit(spark, facts, details):
+    few = materialize(details.where("detail BETWEEN 5 AND 9").coalesce(1), "few")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2000"}):
+        assert_rows(narrow_to(facts, few, "code"), facts.where("code IN ('5', '6', '8', '9')"))
+        assert narrow_to(facts, details, "code") is facts
+
+
 def test_only_hot_keys_are_split(facts):
     assert [code for code, _ in rows(hot_keys(facts, "code", tasks=8))] == ["500"]
 
@@ -77,6 +103,28 @@ def test_slices_hold_the_rows_that_were_counted_however_these_arrive(facts):
     assert [count for _, count in sorted(rows(dealt))] == slices.sizes
 
 
+def test_thousands_of_slices_are_searched_correctly(spark):
+    slices = Slices(["id"], [f'{{"id":{first}}}' for first in range(0, 9000, 3)], [3] * 3000)
+    dealt = slices.deal(spark.range(9000)).coalesce(4)
+    assert_rows(dealt, [(number, number // 3) for number in range(9000)])
+
+
+def test_the_enriched_table_spreads_a_hot_package_over_slices(spark, tmp_path):
+    rng = random.Random(0)
+    codes = [None, "", *(f"{number}-é" for number in range(900))]
+    notices = [rng.choice([None, "500-é", rng.choice(codes)]) for _ in range(ROWS)]
+    data_dir = write_data_folder(
+        tmp_path,
+        raw_drug_shortages=[{"shortage_id": -place, "package_ndc": code} for place, code in enumerate(notices)],
+        raw_ndc_packaging=[{"package_ndc": code, "product_ndc": code[:1] or None} for code in [*codes[1:800], "last"]],
+        raw_ndc=[{"product_ndc": digit, "labeler_name": f"Labeler {digit}"} for digit in "12345"],
+    )
+    with settings(spark, NO_BROADCAST):
+        enriched = enriched_table(*inputs.notices_and_directory(spark, data_dir))
+        assert_matches_sql(enriched, data_dir, views.BUILD_ENRICHED_SHORTAGES_SQL)
+        assert largest_share(enriched) < 0.2
+
+
 def test_ranks_run_on_across_slices(facts):
     grouped = facts.fillna("none")
     expected = grouped.withColumn("rank", F.row_number().over(Window.partitionBy("code").orderBy("id")))

@@ -7,12 +7,13 @@ from pathlib import Path
 import pytest
 
 from shortlens import schemas
+from shortlens.frames import small_table
 from shortlens.operators import flatten
 from shortlens.operators.views import VIEWS
 from shortlens.plans import exchange, loading, merging, monitoring, reporting, staging, transform
 from shortlens.queries import inputs
 from shortlens.sources.database import SETTINGS_PREFIX, embedded_database, read_jdbc, session_database
-from shortlens.sources.tables import small_table
+from shortlens.sources.feeds import read_zipped_feed
 from shortlens.sources.warehouse import Warehouse
 from tests.helpers import assert_rows, rows, settings, table, write_files, zipped
 
@@ -72,6 +73,12 @@ def test_a_stopped_refresh_publishes_nothing_and_reruns_give_the_same_rows(spark
     assert contents(loading.full_refresh(landing, warehouse)) == stored
 
 
+def test_reading_one_feed_publishes_its_skipped_files(landing, output):
+    assert staging.read_landed_feed(landing, "shortages", read_zipped_feed, output).count() == 2
+    ((feed, file_name, _, problem),) = rows(output.table(staging.QUARANTINED_FILES))
+    assert (feed, file_name) == ("shortages", "b.zip") and problem.startswith("unreadable archive")
+
+
 def test_loading_twice_adds_no_rows(warehouse, tmp_path):
     folder = write_files(tmp_path / "staging", STAGED)
     loading.load_staged(folder, warehouse)

@@ -5,12 +5,12 @@ import random
 import pytest
 
 from shortlens import schemas
+from shortlens.frames import small_table
 from shortlens.operators import firms
 from shortlens.operators.components import connected_components
 from shortlens.operators.enrich import enrich_shortages
 from shortlens.operators.similarity import nearest_names
 from shortlens.queries import matching
-from shortlens.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import assert_rows, read_records, rows, table
 

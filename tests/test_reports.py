@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.operators import dashboards, quality, reports, views
-from shortlens.operators.enrich import enriched_table
-from shortlens.sources.scratch import materialize
+from shortlens.operators.collation import without_accents
+from shortlens.operators.enrich import enrich_tally, enriched_table
+from shortlens.scratch import materialize
 from tests.helpers import assert_rows, records, rows, table
 
 AS_OF = date(2024, 3, 1)
@@ -89,6 +90,8 @@ EXPECTED = [
     (quality.unmatched_sample, {}, [(9, "9999-999-99", "omega", "Corvo", "Current"), (1, None, "psi", None, None)]),
 ]
 
+ON_TALLIES = [case for case in EXPECTED if case[0].__module__ != quality.__name__]
+
 
 @pytest.fixture(scope="module")
 def products(spark):
@@ -106,6 +109,25 @@ def test_result_is_as_worked_out(enriched, operator, options, expected):
     assert_rows(operator(enriched, **options), expected)
 
 
+@pytest.fixture(scope="module")
+def tally(spark, products):
+    notices, packages = table(spark, schemas.NOTICES, NOTICES), table(spark, schemas.PACKAGES, PACKAGES)
+    by = ["generic_name", "company_name", "status", "initial_posting_date"]
+    return materialize(enrich_tally(notices, packages, products, by), "tally")
+
+
+@pytest.mark.parametrize(("operator", "options", "expected"), ON_TALLIES, ids=[case[0].__name__ for case in ON_TALLIES])
+def test_a_tally_gives_the_same_result(tally, operator, options, expected):
+    assert_rows(operator(tally, **options), expected)
+
+
+def test_accents_count_unless_they_are_to_be_ignored(enriched, products):
+    accented = enriched.replace("ACME", "ÁCME", "company_name").replace("Acme Labs", "Acmé Labs", "manufacturer")
+    assert views.current_manufacturer_risk(accented).count() == 4
+    ((company, *figures),) = rows(reports.portfolio_shortage_rate(without_accents(accented), without_accents(products)))
+    assert company in ("Acme", "ÁCME") and figures == [3, 5, 60.0]
+
+
 def test_a_repeated_notice_is_listed_once(enriched):
     assert views.current_package_shortages(enriched).count() == 6
 

@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shortlens.frames import small_table
 from shortlens.plans.staging import QUARANTINED_FILES
 from shortlens.queries import inputs, streams
-from shortlens.sources.tables import small_table, stream_table
+from shortlens.sources.tables import stream_table
 from shortlens.sources.warehouse import Load
 from shortlens.streaming import documents, notices
 from tests.helpers import arrow_table, assert_matches_sql, assert_rows, read_records, records, rows, write_files
@@ -81,6 +82,14 @@ def test_a_newer_version_moves_or_withdraws_a_notice_and_a_late_one_does_not(spa
     assert risk_after((5, "p", "d", "01/03/2026", "B", "Resolved")) == ["z"]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, data_folders, warehouse):
+    before = spark.conf.getAll
+    stream = notices.track_package_status(stream_table(spark, data_folders["awkward"], "shortage_feed"), warehouse)
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_each_announced_document_is_ingested_once(spark, warehouse, tmp_path, monkeypatch):
     # The cut-off document is made up for the test.
     body = json.dumps({"results": [{"product_ndc": "1-1", "packaging": [{}, None, {}]}]})

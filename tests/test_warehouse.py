@@ -3,8 +3,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from shortlens.sources import scratch
-from shortlens.sources.tables import small_table
+from shortlens import scratch
+from shortlens.frames import small_table
 from shortlens.sources.warehouse import ConcurrentLoad, MissingTable, Warehouse
 from tests.helpers import assert_rows, rows, settings
 
