@@ -14,9 +14,9 @@ from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files, receiv
 from shortlens.plans.transform import commit_base_tables, commit_enriched
 from shortlens.scratch import materialize, scratch_scope
 from shortlens.session import run_together
-from shortlens.sources.csv_files import LOAD_ORDER, read_staged_csv
 from shortlens.sources.feeds import ORIGIN, read_zipped_feed
 from shortlens.sources.files import list_files
+from shortlens.sources.staged import LOAD_ORDER, read_staged_csv
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
 # Rows that cleaning took out of a load that went through.
@@ -67,17 +67,15 @@ def create_tables(warehouse: Warehouse) -> None:
 def load_staged(staging: str, warehouse: Warehouse) -> DataFrame:
     """Load staging CSV files as :func:`refresh_tables` loads frames. Every table needs at least one file."""
     spark = warehouse.spark
-    files = {table: list_files(spark, folder) for table, folder in staging_folders(spark, staging).items()}
-    lacks_files = run_together(spark, {table: listed.isEmpty for table, listed in files.items()})
-    create_tables(warehouse)
-    load = warehouse.begin()
-
-    def write(table: str) -> None:
-        load.write(table, staged_table(files[table], table))
-
+    folders = staging_folders(spark, staging)
     with scratch_scope(spark):
-        run_together(spark, {table: partial(write, table) for table in files})
-    return _audit_and_commit(warehouse, load, [f"{table} has no file" for table in files if lacks_files[table]])
+        files = run_together(spark, {table: partial(list_files, spark, folder) for table, folder in folders.items()})
+        objections = [f"{table} has no file" for table, listed in files.items() if listed.isEmpty()]
+        tables = run_together(spark, {table: partial(staged_table, listed, table) for table, listed in files.items()})
+        create_tables(warehouse)
+        load = warehouse.begin()
+        load.write_all(tables)
+    return _audit_and_commit(warehouse, load, objections)
 
 
 def _audit_and_commit(warehouse: Warehouse, load: Load, objections: Sequence[str] = ()) -> DataFrame:

@@ -48,7 +48,7 @@ def landed_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
 
 def receive_feeds(spark: SparkSession, landing: str, read: FeedReader) -> dict[str, Delivery]:
     """Read both feeds of a landing folder side by side. A missing subfolder is an error before anything is read."""
-    files = {feed: landed_files(spark, landing, feed) for feed in schemas.FEED_RECORDS}
+    files = run_together(spark, {feed: partial(landed_files, spark, landing, feed) for feed in schemas.FEED_RECORDS})
     return run_together(spark, {feed: partial(read, files[feed], schemas.FEED_RECORDS[feed]) for feed in files})
 
 

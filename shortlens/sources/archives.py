@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from shortlens import storage
-from shortlens.sources.files import BLOCK_BYTES, escape_name, open_file, read_each, write_file
+from shortlens.sources.files import BUFFER_BYTES, escape_name, open_file, read_each, write_file
 
 _MAX_NAME_LENGTH = 200
 
@@ -55,7 +55,7 @@ def file_members(archive: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo]:
 def member_blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
     """A member's unpacked bytes, a block at a time. The checksum is verified with the last block."""
     with archive.open(member) as stream:
-        while block := stream.read(BLOCK_BYTES):
+        while block := stream.read(BUFFER_BYTES):
             yield block
 
 
@@ -95,7 +95,7 @@ def extract_archives(files: DataFrame, folder: str) -> DataFrame:
                 yield file_name, name, "extracted", *measured[name], target, None
 
     return read_each(
-        files,
+        files.select("file_name", "path"),
         extract,
         "file_name string, member_name string, status string, size_bytes long, sha256 string, path string, "
         "problem string",

@@ -1,19 +1,10 @@
 """CSV in the RFC 4180 dialect: a header, doubled quotes, line breaks inside quotes, and backslashes as plain text."""
 
-import csv
-import io
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shortlens.sources.files import open_file, read_each
-
-# Where a staged row came from. Sorting by these columns gives load order.
-LOAD_ORDER = ("file_name", "position")
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -22,7 +13,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A file with quoted line breaks is read by a single task, so none is allowed to grow large.
+# Spark reads a file with quoted line breaks in a single task, so none is allowed to grow large.
 _ROWS_PER_FILE = 1_000_000
 
 
@@ -34,25 +25,3 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, folders: Sequence[str], schema: StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote."""
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(list(folders))
-
-
-def read_staged_csv(files: DataFrame, schema: StructType) -> DataFrame:
-    """Read listed CSV files of any origin, giving the ``LOAD_ORDER`` columns and then the schema's.
-
-    Each file's own header says where its columns are, which Spark's positional CSV source cannot do. Absent and empty
-    fields are null, surplus ones are ignored, and empty lines are skipped.
-    """
-    names = schema.names
-
-    def read(file_name: str, path: str) -> Iterator[tuple]:
-        csv.field_size_limit(sys.maxsize)
-        with io.TextIOWrapper(open_file(path), encoding="utf-8-sig", newline="") as stream:
-            records = filter(None, csv.reader(stream))
-            header = next(records, [])
-            places = [header.index(name) if name in header else sys.maxsize for name in names]
-            for position, fields in enumerate(records):
-                width = len(fields)
-                yield file_name, position, *[(place < width and fields[place]) or None for place in places]
-
-    texts = read_each(files, read, ", ".join(["file_name string", "position long", *(f"{n} string" for n in names)]))
-    return texts.select(*LOAD_ORDER, *(F.col(field.name).try_cast(field.dataType) for field in schema))

@@ -1,7 +1,7 @@
 """Typed feed records out of landed JSON documents and ZIP archives.
 
 A compressed document cannot be split, so the task that holds one does as little as possible: it streams the file and
-cuts it into record texts. These are dealt out over the cluster in small blocks and only then parsed into columns.
+cuts it into record texts. These are dealt out over the cluster in small bundles and only then parsed into columns.
 """
 
 import itertools
@@ -16,18 +16,20 @@ from shortlens import schemas
 from shortlens.operators.joins import lookup
 from shortlens.scratch import materialize
 from shortlens.sources.archives import BrokenFile, file_members, measure_member, open_archive
+from shortlens.sources.blocks import BLOCK_BYTES, oversized_blocks
 from shortlens.sources.documents import split_records
 from shortlens.sources.files import open_file, read_each
+from shortlens.sources.pieces import cut_documents, piece_records
 
 # Where a record came from. Sorting by these columns gives source order.
 ORIGIN = ("file_name", "member_name", "position")
 
-_RECORDS_PER_BLOCK = 256
+_RECORDS_PER_BUNDLE = 256
 
 # Records are passed on this many at a time, so a shorter file is known to be sound before any of them goes out.
 _RECORDS_HELD = 4096
 
-_RecordReader = Callable[[str], Iterator[tuple[str, int, str]]]
+_RecordReader = Callable[..., Iterator[tuple[str, int, str]]]
 
 
 @dataclass(frozen=True)
@@ -40,19 +42,23 @@ class Delivery:
     """``file_name, path, problem`` for every other file."""
 
 
-def read_feed(files: DataFrame, schema: StructType) -> Delivery:
-    """Read listed JSON documents. Their records have an empty ``member_name``."""
-    return _read_delivery(files, schema, _document_records)
+def read_feed(files: DataFrame, schema: StructType, block_bytes: int = BLOCK_BYTES) -> Delivery:
+    """Read listed JSON documents, an oversized one in many tasks. Their records have an empty ``member_name``."""
+    parts, blocks = files.select("file_name", "path"), oversized_blocks(files, block_bytes)
+    if blocks is not None:
+        parts = parts.join(cut_documents(blocks), "file_name", "left")
+    return _read_delivery(parts, schema, _document_records)
 
 
 def read_zipped_feed(files: DataFrame, schema: StructType) -> Delivery:
     """Read the ``.json`` members of listed ZIP archives without unpacking them to disk."""
-    return _read_delivery(files, schema, _archive_records)
+    return _read_delivery(files.select("file_name", "path"), schema, _archive_records)
 
 
-def _document_records(path: str) -> Iterator[tuple[str, int, str]]:
+def _document_records(path: str, piece: dict | None = None, first: int | None = None) -> Iterator[tuple[str, int, str]]:
     with open_file(path) as stream:
-        for position, record in enumerate(split_records(stream)):
+        records = piece_records(stream, **piece) if piece else split_records(stream)
+        for position, record in enumerate(records, first or 0):
             yield "", position, record
 
 
@@ -68,21 +74,21 @@ def _archive_records(path: str) -> Iterator[tuple[str, int, str]]:
                     yield member.filename, position, record
 
 
-def _read_delivery(files: DataFrame, schema: StructType, read_records: _RecordReader) -> Delivery:
-    def scan(file_name: str, path: str) -> Iterator[tuple]:
+def _read_delivery(parts: DataFrame, schema: StructType, read_records: _RecordReader) -> Delivery:
+    def scan(file_name: str, path: str, *part: object) -> Iterator[tuple]:
         position = None
         try:
-            for held in itertools.batched(read_records(path), _RECORDS_HELD):
+            for held in itertools.batched(read_records(path, *part), _RECORDS_HELD):
                 for member_name, position, record in held:
                     yield file_name, member_name, position, record, None, None
         except BrokenFile as error:
             yield file_name, None, position, None, path, str(error)
 
     texts = read_each(
-        files, scan, "file_name string, member_name string, position long, record string, path string, problem string"
+        parts, scan, "file_name string, member_name string, position long, record string, path string, problem string"
     )
-    blocks = texts.repartition("file_name", "member_name", F.floor(F.col("position") / _RECORDS_PER_BLOCK))
-    scanned = materialize(parse_records(blocks, schema), "feed-records")
+    bundles = texts.repartition("file_name", "member_name", F.floor(F.col("position") / _RECORDS_PER_BUNDLE))
+    scanned = materialize(parse_records(bundles, schema), "feed-records")
 
     broken = scanned.where(F.col("problem").isNotNull())
     records = scanned.where(F.col("problem").isNull()).select(*ORIGIN, *schema.names)

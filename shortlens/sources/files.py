@@ -19,9 +19,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shortlens import storage
+from shortlens.scratch import materialize
 from shortlens.session import shuffle_partitions
 
-BLOCK_BYTES = 1 << 20
+LISTING = "file_name string, path string, size long"
+
+BUFFER_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
 
 # Hadoop's names for the stores that Arrow knows by another.
@@ -59,7 +62,7 @@ class _Reader(io.BufferedReader):
 def open_file(path: str) -> io.BufferedReader:
     """Open a qualified path for buffered, seekable reading."""
     file_system, inner = _resolve(path)
-    return _Reader(file_system.open_input_file(inner), BLOCK_BYTES)
+    return _Reader(file_system.open_input_file(inner), BUFFER_BYTES)
 
 
 def write_file(path: str, blocks: Iterable[bytes]) -> None:
@@ -88,40 +91,42 @@ def unescape_name(stored: str) -> str:
     return name if escape_name(name) == stored else stored
 
 
-def _list_folder(folder: str) -> Iterator[tuple[str, str]]:
+def _list_folder(folder: str) -> Iterator[tuple[str, str, int]]:
     file_system, inner = _resolve(folder)
     for entry in file_system.get_file_info(pyarrow.fs.FileSelector(inner, recursive=True)):
         parts = posixpath.relpath(entry.path, inner).split("/")
         if entry.is_file and not any(part.startswith((".", "_")) for part in parts):
-            yield "/".join(map(unescape_name, parts)), "/".join([folder, *parts])
+            yield "/".join(map(unescape_name, parts)), "/".join([folder, *parts]), entry.size
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visible file below a folder, empty ones included: its relative ``file_name`` and its full ``path``."""
+    """Every visible file below a folder, empty ones included: its relative ``file_name``, full ``path`` and ``size``.
+
+    The listing is stored, so every later step and every repeated task sees the same files.
+    """
     if not storage.exists(spark, folder):
         raise FileNotFoundError(folder)
     start = spark.range(1, numPartitions=1).select(F.lit(storage.qualify(spark, folder)).alias("folder"))
-    return expand_rows(start, _list_folder, "file_name string, path string")
+    return materialize(expand_rows(start, _list_folder, LISTING), "listing")
 
 
-def read_each(files: DataFrame, read: Callable[[str, str], Iterable[tuple]], columns: str) -> DataFrame:
-    """Spread listed files over the cluster and give the rows that ``read(file_name, path)`` yields for each."""
-    spread = files.select("file_name", "path").repartition(shuffle_partitions(files.sparkSession), "file_name")
-    return expand_rows(spread, read, columns)
+def read_each(parts: DataFrame, read: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """Spread files, or parts of them, over the cluster and give the rows that ``read`` yields for each one's values."""
+    return expand_rows(parts.repartition(shuffle_partitions(parts.sparkSession), *parts.columns), read, columns)
 
 
 def land_files(deliveries: DataFrame, folder: str, content: str) -> DataFrame:
     """Restore a table of whole files, ``file_name`` and the text or bytes in ``content``, as files in a folder.
 
-    The files are written when the returned receipts, ``file_name, path``, are.
+    The files are written when the returned listing of them is.
     """
     folder = storage.qualify(deliveries.sparkSession, folder)
     storage.make_folder(deliveries.sparkSession, folder)
 
-    def land(file_name: str, data: bytes) -> Iterator[tuple[str, str]]:
+    def land(file_name: str, data: bytes) -> Iterator[tuple[str, str, int]]:
         path = f"{folder}/{escape_name(file_name)}"
         write_file(path, [data])
-        yield file_name, path
+        yield file_name, path, len(data)
 
     files = deliveries.select("file_name", F.col(content).cast("binary"))
-    return expand_rows(files, land, "file_name string, path string")
+    return expand_rows(files, land, LISTING)

@@ -1,7 +1,8 @@
 """Ingesting JSON downloads as they land.
 
-The stream carries only *arrivals*, ``feed, file_name, path``, and tasks then read the files themselves. Arrivals can
-come from :func:`watch_landing` or from any other announcement of new files, such as a store's event queue.
+The stream carries only *arrivals*: ``feed, file_name, path`` and, if known, ``size``. Tasks then read the files
+themselves. Arrivals can come from :func:`watch_landing` or from any other announcement of new files, such as a store's
+event queue.
 """
 
 from functools import partial
@@ -34,7 +35,7 @@ def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 10_0
         .load(f"{landing}/*")
     )
     folder, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-2, -1))
-    return files.select(folder.alias("feed"), name.alias("file_name"), "path")
+    return files.select(folder.alias("feed"), name.alias("file_name"), "path", F.col("length").alias("size"))
 
 
 def ingest_documents(arrivals: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -14,10 +14,11 @@ from shortlens import schemas
 from shortlens.frames import small_table
 from shortlens.plans.staging import extract_downloads
 from shortlens.sources.archives import BrokenFile, measure_member, open_archive
-from shortlens.sources.csv_files import read_csv, read_staged_csv, write_csv
+from shortlens.sources.csv_files import read_csv, write_csv
 from shortlens.sources.documents import split_records
 from shortlens.sources.feeds import read_feed, read_zipped_feed
 from shortlens.sources.files import escape_name, list_files, unescape_name
+from shortlens.sources.staged import read_staged_csv
 from tests.helpers import assert_rows, rows, write_files, zipped
 
 JSON_VALUES = st.recursive(
@@ -94,7 +95,7 @@ def test_a_storage_error_is_never_taken_for_damage(tmp_path):
 
 def test_listing_shows_empty_files_but_not_hidden_ones(spark, tmp_path):
     folder = write_files(tmp_path / "a b", {"x 100%.json": "", "sub/y.json": "1", "_SUCCESS": "", ".hidden/z": "1"})
-    assert sorted(name for name, _ in rows(list_files(spark, folder))) == ["sub/y.json", "x 100%.json"]
+    assert sorted(name for name, *_ in rows(list_files(spark, folder))) == ["sub/y.json", "x 100%.json"]
     with pytest.raises(FileNotFoundError):
         list_files(spark, f"{folder}/missing")
 

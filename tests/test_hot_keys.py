@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shortlens.operators.enrich import enriched_table
+from shortlens import schemas
+from shortlens.operators.enrich import enrich_tally, enriched_table
 from shortlens.operators.joins import fits_broadcast, hot_keys, left_join_many, lookup, narrow_to, salted_join
 from shortlens.operators.ordering import Slices, assign_ids, rank_within
 from shortlens.queries import inputs, releases, views
 from shortlens.scratch import materialize
-from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, plan, rows, settings, write_data_folder
+from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, plan, rows, settings, table, write_data_folder
 
 ROWS = 24_000
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}
@@ -79,6 +80,19 @@ def test_large_details_are_narrowed_only_to_facts_within_the_size_limit(spark, f
         assert narrow_to(facts, details, "code") is facts
 
 
+def test_a_package_that_is_still_hot_in_a_tally_is_split_at_run_time(spark, facts):
+    notices = facts.selectExpr("code AS package_ndc", "string(id) AS company_name")
+    packages = table(spark, schemas.PACKAGES, [{"package_ndc": str(code), "product_ndc": "1"} for code in range(600)])
+    at_this_size = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+    }
+    with settings(spark, NO_BROADCAST | at_this_size):
+        enriched = enrich_tally(notices, packages, by=["company_name"])
+        assert len(enriched.collect()) == ROWS
+        assert "skew=true" in plan(enriched)
+
+
 def test_only_hot_keys_are_split(facts):
     assert [code for code, _ in rows(hot_keys(facts, "code", tasks=8))] == ["500"]
 
