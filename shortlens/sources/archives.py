@@ -11,9 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from shortlens import storage
-from shortlens.sources.files import BUFFER_BYTES, escape_name, open_file, read_each, write_file
-
-_MAX_NAME_LENGTH = 200
+from shortlens.sources.files import BUFFER_BYTES, MAX_NAME_LENGTH, escape_name, open_file, read_each, write_file
 
 _SIGNS_OF_DAMAGE = (
     zipfile.BadZipFile,
@@ -70,7 +68,7 @@ def measure_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> tuple[i
 
 def _stored_name(name: str) -> str:
     escaped = escape_name(name)
-    return escaped if len(escaped) <= _MAX_NAME_LENGTH else hashlib.sha256(escaped.encode()).hexdigest()
+    return escaped if len(escaped) <= MAX_NAME_LENGTH else hashlib.sha256(escaped.encode()).hexdigest()
 
 
 def extract_archives(files: DataFrame, folder: str) -> DataFrame:

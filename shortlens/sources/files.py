@@ -27,6 +27,10 @@ LISTING = "file_name string, path string, size long"
 BUFFER_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
 
+# File systems limit a name's length. A longer one is restored as a chain of folders, with this mark at each break.
+MAX_NAME_LENGTH = 200
+_NAME_BREAK = "%+/+"
+
 # Hadoop's names for the stores that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -38,7 +42,7 @@ def expand_rows(rows: DataFrame, expand: Callable[..., Iterable[tuple]], columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         produced = (out for batch in batches for row in batch.to_pylist() for out in expand(*row.values()))
-        while chunk := list(itertools.islice(produced, _ROWS_PER_BATCH)):
+        for chunk in itertools.batched(produced, _ROWS_PER_BATCH):
             yield pa.record_batch([list(values) for values in zip(*chunk)], schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
@@ -94,9 +98,10 @@ def unescape_name(stored: str) -> str:
 def _list_folder(folder: str) -> Iterator[tuple[str, str, int]]:
     file_system, inner = _resolve(folder)
     for entry in file_system.get_file_info(pyarrow.fs.FileSelector(inner, recursive=True)):
-        parts = posixpath.relpath(entry.path, inner).split("/")
-        if entry.is_file and not any(part.startswith((".", "_")) for part in parts):
-            yield "/".join(map(unescape_name, parts)), "/".join([folder, *parts]), entry.size
+        relative = posixpath.relpath(entry.path, inner)
+        names = relative.replace(_NAME_BREAK, "").split("/")
+        if entry.is_file and not any(name.startswith((".", "_")) for name in names):
+            yield "/".join(map(unescape_name, names)), f"{folder}/{relative}", entry.size
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +129,8 @@ def land_files(deliveries: DataFrame, folder: str, content: str) -> DataFrame:
     storage.make_folder(deliveries.sparkSession, folder)
 
     def land(file_name: str, data: bytes) -> Iterator[tuple[str, str, int]]:
-        path = f"{folder}/{escape_name(file_name)}"
+        stretches = map("".join, itertools.batched(escape_name(file_name), MAX_NAME_LENGTH))
+        path = f"{folder}/{_NAME_BREAK.join(stretches)}"
         write_file(path, [data])
         yield file_name, path, len(data)
 

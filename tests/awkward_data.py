@@ -75,6 +75,7 @@ def _bodies(results: list) -> dict[str, str]:
         "a": whole,
         "_b é:*%41": _document(results[::-1], indent=2, ensure_ascii=False),
         "no/records": _document([]),
+        "薬" * 22 + "._" * 150: _document(results[:2]),
         "empty": "",
         "cut": whole[:-20],
         "trailing": whole + " {}",
