@@ -18,7 +18,7 @@ from shortlens.queries.index import QUERIES
 from shortlens.session import build_session
 from shortlens.sources.database import SETTINGS_PREFIX, configured_database
 from shortlens.sources.tables import stream_table
-from shortlens.sources.warehouse import Snapshot, Warehouse
+from shortlens.sources.warehouse import MissingTable, Snapshot, Warehouse
 from shortlens.streaming import documents, notices
 
 log = logging.getLogger(__name__)
@@ -84,10 +84,8 @@ def transform(spark: SparkSession, warehouse: str) -> Snapshot:
 
 def merge(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
     """Merge a data folder's directory release and shortage feed into the warehouse, and store the status history."""
-    target, shortage_feed = Warehouse(spark, warehouse), inputs.shortage_feed(spark, data_dir)
-    merging.store_status_history(target, shortage_feed)
-    merging.merge_directory(target, inputs.directory_feed(spark, data_dir))
-    return merging.merge_notices(target, shortage_feed)
+    feeds = inputs.directory_feed(spark, data_dir), inputs.shortage_feed(spark, data_dir)
+    return merging.merge_feeds(Warehouse(spark, warehouse), *feeds)
 
 
 def reports(
@@ -220,7 +218,7 @@ def _show(result: DataFrame | Snapshot, rows: int) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and give the exit status: 1 for a refused load or a failed check."""
+    """Run one command and give the exit status: 1 for a refused load, a failed check or a missing input."""
     arguments = vars(_parser().parse_args(argv))
     command = arguments.pop("command")
     if command is None:
@@ -241,4 +239,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         _show(failure.report, rows)
         log.error("%s", failure)
         return 1
+    except (FileNotFoundError, MissingTable) as missing:
+        log.error("%s", missing)
+        return 1
     return 0

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them publishes anything."""
+"""Functions from DataFrames to DataFrames.
+
+Most only build a plan. Those that need an intermediate result more than once store it in scratch space first, and so
+start Spark jobs when they are called. None changes a warehouse.
+"""

@@ -10,15 +10,18 @@ from shortlens.frames import small_table, stack
 from shortlens.operators import flatten
 from shortlens.operators.constraints import bad_codes, violating_rows
 from shortlens.operators.releases import screen_release
-from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files, receive_feeds, staging_folders
+from shortlens.plans.staging import QUARANTINED_FILES, list_landing, quarantined_files, receive_feeds, staging_folders
 from shortlens.plans.transform import commit_base_tables, commit_enriched
 from shortlens.scratch import materialize, scratch_scope
 from shortlens.session import run_together
-from shortlens.sources.feeds import ORIGIN, read_zipped_feed
+from shortlens.sources.feeds import ORIGIN, Delivery, read_zipped_feed
 from shortlens.sources.files import list_files
 from shortlens.sources.staged import LOAD_ORDER, read_staged_csv
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
+# The downloads from which the last full refresh was made.
+LANDED_FILES = "landed_files"
+
 # Rows that cleaning took out of a load that went through.
 REJECTED_ROWS = "rejected_rows"
 
@@ -29,7 +32,7 @@ _SUMMARY = "table_name string, staged_rows long, violating_rows long, committed
 
 
 class LoadRefused(Exception):
-    """A load was not committed, and the base tables are as they were. ``summary`` has one row per table."""
+    """A load was not committed, and the base tables are as they were. ``summary`` shows what was wrong."""
 
     def __init__(self, reasons: Sequence[str], summary: DataFrame) -> None:
         super().__init__("; ".join(reasons))
@@ -133,15 +136,30 @@ def cleaned_directory(directory_feed: DataFrame) -> dict[str, DataFrame]:
 def full_refresh(landing: str, warehouse: Warehouse, load_id: str | None = None) -> Snapshot:
     """Go from landed ZIP archives to the base tables, the enriched table and its views, in one commit.
 
-    Broken archives and rows with null or repeated codes are quarantined. Any other failure ends the run with nothing
-    published, and a run with the same ``load_id`` then picks up the tables that were finished.
+    Broken archives and rows with null or repeated codes are quarantined. If that leaves no products or no notices to
+    replace the stored ones, :class:`LoadRefused` is raised. Any other failure also ends the run with nothing
+    published. A run with the same ``load_id`` then reads the same files and keeps the tables that were finished.
     """
     spark = warehouse.spark
-    load = warehouse.begin(load_id)
+    before, load = warehouse.snapshot(), warehouse.begin(load_id)
+    with scratch_scope(spark):
+        files = load.write(LANDED_FILES, list_landing(spark, landing))
+        _write_base_tables(load, receive_feeds(files, read_zipped_feed))
+    objections = [
+        f"{table} would lose all its rows"
+        for table in (schemas.PRODUCTS, schemas.NOTICES)
+        if table in before.tables and load.draft.table(table).isEmpty() and not before.table(table).isEmpty()
+    ]
+    if objections:
+        raise LoadRefused(objections, load.draft.table(QUARANTINED_FILES))
+    return commit_enriched(load)
+
+
+def _write_base_tables(load: Load, deliveries: Mapping[str, Delivery]) -> None:
     clean = partial(flatten.normalize_nulls, skip=ORIGIN)
 
-    def write_directory(records: DataFrame) -> None:
-        release = screen_release(records, ORIGIN, clean)
+    def write_directory() -> None:
+        release = screen_release(deliveries[schemas.DIRECTORY_FEED].records, ORIGIN, clean)
         load.write_all(
             {schemas.PRODUCTS: release.products, schemas.PACKAGES: release.packages, REJECTED_ROWS: release.rejected}
         )
@@ -149,18 +167,15 @@ def full_refresh(landing: str, warehouse: Warehouse, load_id: str | None = None)
     def write_numbered(table: str, rows: DataFrame) -> None:
         load.write(table, flatten.as_table(rows, table, ORIGIN))
 
-    with scratch_scope(spark):
-        deliveries = receive_feeds(spark, landing, read_zipped_feed)
-        records = deliveries[schemas.SHORTAGE_FEED].records
-        notices = clean(flatten.shortages(records, ORIGIN))
-        contacts = clean(flatten.contacts(records, ORIGIN)).dropna(subset="contact_info")
-        run_together(
-            spark,
-            {
-                "directory": partial(write_directory, deliveries[schemas.DIRECTORY_FEED].records),
-                "notices": partial(write_numbered, schemas.NOTICES, notices),
-                "contacts": partial(write_numbered, schemas.CONTACTS, contacts),
-                "quarantine": partial(load.write, QUARANTINED_FILES, quarantined_files(deliveries)),
-            },
-        )
-    return commit_enriched(load)
+    records = deliveries[schemas.SHORTAGE_FEED].records
+    notices = clean(flatten.shortages(records, ORIGIN))
+    contacts = clean(flatten.contacts(records, ORIGIN)).dropna(subset="contact_info")
+    run_together(
+        load.spark,
+        {
+            "directory": write_directory,
+            "notices": partial(write_numbered, schemas.NOTICES, notices),
+            "contacts": partial(write_numbered, schemas.CONTACTS, contacts),
+            "quarantine": partial(load.write, QUARANTINED_FILES, quarantined_files(deliveries)),
+        },
+    )

@@ -1,5 +1,8 @@
 """Updating the warehouse in place of replacing it. Merging the same input again changes no stored row."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shortlens import schemas
@@ -19,16 +22,7 @@ STATUS_HISTORY = "notice_status_history"
 
 def merge_directory(warehouse: Warehouse, directory_feed: DataFrame) -> Snapshot:
     """Merge a release into products and packages. Delisted entries stay, so that old notices keep their match."""
-    load = warehouse.begin()
-    with scratch_scope(warehouse.spark):
-        release = releases.screen_release(directory_feed)
-        incoming = {schemas.PRODUCTS: release.products, schemas.PACKAGES: release.packages}
-        merged = {
-            MERGE_LOGS[table]: releases.upsert(load.draft.table(table), rows, schemas.PRIMARY_KEYS[table])
-            for table, rows in incoming.items()
-        }
-        load.write_all({**merged, REJECTED_ROWS: release.rejected})
-    return _commit_merged(load, *incoming)
+    return _commit_together(warehouse, partial(_write_directory, directory_feed))
 
 
 def merge_notices(warehouse: Warehouse, shortage_feed: DataFrame) -> Snapshot:
@@ -36,23 +30,54 @@ def merge_notices(warehouse: Warehouse, shortage_feed: DataFrame) -> Snapshot:
 
     Versions that lack either, stored ones included, move to a quarantine table that later merges only add to.
     """
+    return _commit_together(warehouse, partial(_write_notices, shortage_feed))
+
+
+def merge_feeds(warehouse: Warehouse, directory_feed: DataFrame, shortage_feed: DataFrame) -> Snapshot:
+    """Do both merges and store the status history, in one commit and with one rebuild of the enriched table."""
+    return _commit_together(
+        warehouse,
+        partial(_write_directory, directory_feed),
+        partial(_write_notices, shortage_feed),
+        lambda load: load.write(STATUS_HISTORY, notice_status_history(shortage_feed)),
+    )
+
+
+def store_status_history(warehouse: Warehouse, shortage_feed: DataFrame) -> DataFrame:
+    """Replace the history table with the status periods of all feed versions, and give it as stored."""
+    with scratch_scope(warehouse.spark):
+        return warehouse.publish({STATUS_HISTORY: notice_status_history(shortage_feed)}).table(STATUS_HISTORY)
+
+
+def _commit_together(warehouse: Warehouse, *writes: Callable[[Load], object]) -> Snapshot:
     load = warehouse.begin()
+    with scratch_scope(warehouse.spark):
+        for write in writes:
+            write(load)
+    return commit_base_tables(load)
+
+
+def _write_directory(directory_feed: DataFrame, load: Load) -> None:
+    release = releases.screen_release(directory_feed)
+    incoming = {schemas.PRODUCTS: release.products, schemas.PACKAGES: release.packages}
+    merged = {
+        MERGE_LOGS[table]: releases.upsert(load.draft.table(table), rows, schemas.PRIMARY_KEYS[table])
+        for table, rows in incoming.items()
+    }
+    load.write_all({**merged, REJECTED_ROWS: release.rejected})
+    for table in incoming:
+        _serve_from_log(load, table)
+
+
+def _write_notices(shortage_feed: DataFrame, load: Load) -> None:
     stored = load.draft.table(schemas.NOTICES)
     keyless = releases.keyless_versions(releases.notice_versions(stored, shortage_feed))
     if KEYLESS_NOTICES in load.draft.tables:
         keyless = keyless.union(load.draft.table(KEYLESS_NOTICES)).distinct()
     merged = releases.merge_notices(stored, shortage_feed)
     load.write_all({MERGE_LOGS[schemas.NOTICES]: merged, KEYLESS_NOTICES: keyless})
-    return _commit_merged(load, schemas.NOTICES)
+    _serve_from_log(load, schemas.NOTICES)
 
 
-def _commit_merged(load: Load, *tables: str) -> Snapshot:
-    for table in tables:
-        load.link(table, load.draft.tables[MERGE_LOGS[table]].folders[0], schemas.TABLES[table])
-    return commit_base_tables(load)
-
-
-def store_status_history(warehouse: Warehouse, shortage_feed: DataFrame) -> DataFrame:
-    """Replace the history table with the status periods of all feed versions, and give it as stored."""
-    with scratch_scope(warehouse.spark):
-        return warehouse.publish({STATUS_HISTORY: notice_status_history(shortage_feed)}).table(STATUS_HISTORY)
+def _serve_from_log(load: Load, table: str) -> None:
+    load.link(table, load.draft.tables[MERGE_LOGS[table]].folders[0], schemas.TABLES[table])

@@ -1,13 +1,13 @@
 """From landed downloads to staging files. A landing folder has one subfolder per feed, ``ndc`` and ``shortages``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from shortlens import schemas
+from shortlens import schemas, storage
 from shortlens.frames import stack
 from shortlens.operators import flatten
 from shortlens.scratch import scratch_scope
@@ -29,27 +29,35 @@ def extract_downloads(folder: str, output: Warehouse) -> DataFrame:
     The output of unpacking a landing folder can itself be given to :func:`stage_feeds` as a landing folder.
     """
     load = output.begin()
-    archives = list_files(output.spark, folder)
-    load.write(EXTRACTION_REPORT, extract_archives(archives, load.new_folder("members")))
+    with scratch_scope(output.spark):
+        load.write(EXTRACTION_REPORT, extract_archives(list_files(output.spark, folder), load.new_folder("members")))
     return load.commit().table(EXTRACTION_REPORT)
 
 
-def landed_files(spark: SparkSession, landing: str, feed: str) -> DataFrame:
-    """A feed's files: those in its subfolder, or the JSON members that were last extracted from such a subfolder."""
-    unpacked = Warehouse(spark, landing).snapshot()
-    if EXTRACTION_REPORT not in unpacked.tables:
-        return list_files(spark, f"{landing}/{feed}")
-    return (
-        unpacked.table(EXTRACTION_REPORT)
-        .where(F.col("file_name").startswith(f"{feed}/") & F.col("member_name").endswith(".json"))
-        .select(F.concat_ws("/", "file_name", "member_name").alias("file_name"), "path")
-    )
-
+def list_landing(spark: SparkSession, landing: str, feeds: Sequence[str] = schemas.FEEDS) -> DataFrame:
+    """``feed, file_name, path, size`` of the files in the feeds' subfolders. A missing subfolder is an error.
 
-def receive_feeds(spark: SparkSession, landing: str, read: FeedReader) -> dict[str, Delivery]:
-    """Read both feeds of a landing folder side by side. A missing subfolder is an error before anything is read."""
-    files = run_together(spark, {feed: partial(landed_files, spark, landing, feed) for feed in schemas.FEED_RECORDS})
-    return run_together(spark, {feed: partial(read, files[feed], schemas.FEED_RECORDS[feed]) for feed in files})
+    For the output of :func:`extract_downloads`, these are the JSON members last extracted from such subfolders.
+    """
+    unpacked = Warehouse(spark, landing).snapshot()
+    if EXTRACTION_REPORT in unpacked.tables:
+        members = unpacked.table(EXTRACTION_REPORT).where(F.col("member_name").endswith(".json"))
+        full_name = F.concat_ws("/", "file_name", "member_name")
+        files = members.select(full_name.alias("file_name"), "path", F.col("size_bytes").alias("size"))
+    else:
+        for feed in feeds:
+            storage.require(spark, f"{landing}/{feed}")
+        files = list_files(spark, landing)
+    subfolder, name = (F.get(F.split("file_name", "/", 2), part) for part in (0, 1))
+    return files.where(subfolder.isin(*feeds)).select(subfolder.alias("feed"), name.alias("file_name"), "path", "size")
+
+
+def receive_feeds(files: DataFrame, read: FeedReader) -> dict[str, Delivery]:
+    """Read both feeds' files side by side, given a listing with the column ``feed``."""
+    reads = {
+        feed: partial(read, files.where(F.col("feed") == feed), schema) for feed, schema in schemas.FEED_RECORDS.items()
+    }
+    return run_together(files.sparkSession, reads)
 
 
 def quarantined_files(deliveries: Mapping[str, Delivery]) -> DataFrame:
@@ -59,7 +67,7 @@ def quarantined_files(deliveries: Mapping[str, Delivery]) -> DataFrame:
 
 def read_landed_feed(landing: str, feed: str, read: FeedReader, output: Warehouse) -> DataFrame:
     """One feed's typed records. The files that had to be skipped are published in ``output``, each with the reason."""
-    delivery = read(landed_files(output.spark, landing, feed), schemas.FEED_RECORDS[feed])
+    delivery = read(list_landing(output.spark, landing, [feed]), schemas.FEED_RECORDS[feed])
     output.publish({QUARANTINED_FILES: quarantined_files({feed: delivery})})
     return delivery.records
 
@@ -73,7 +81,7 @@ def _read_for_staging(files: DataFrame, schema: StructType) -> Delivery:
 def stage_feeds(landing: str, staging: Warehouse) -> Snapshot:
     """Flatten landed JSON documents into the four staging CSV outputs, keeping repeats and null codes."""
     with scratch_scope(staging.spark):
-        deliveries = receive_feeds(staging.spark, landing, _read_for_staging)
+        deliveries = receive_feeds(list_landing(staging.spark, landing), _read_for_staging)
         rows = flatten.base_rows(deliveries[schemas.DIRECTORY_FEED].records, deliveries[schemas.SHORTAGE_FEED].records)
         load = staging.begin()
         writes = {

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 def etl_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole refresh from ZIP archives, and give the main columns of the stored enriched table."""
-    landing = inputs.restore_files(spark, data_dir, "feed_archives", schemas.FEED_RECORDS)
+    landing = inputs.restore_files(spark, data_dir, "feed_archives", schemas.FEEDS)
     snapshot = loading.full_refresh(landing, inputs.empty_warehouse(spark))
     return snapshot.table(schemas.ENRICHED).select(
         "shortage_id",
@@ -99,7 +99,7 @@ FROM {sql.DOCUMENT_RECORDS} WHERE feed = 'ndc'
 
 def stage_feeds_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten both JSON feeds into the four staging CSV outputs, and give each written column's rows and values."""
-    landing = inputs.restore_files(spark, data_dir, "feed_documents", schemas.FEED_RECORDS)
+    landing = inputs.restore_files(spark, data_dir, "feed_documents", schemas.FEEDS)
     staged = staging.stage_feeds(landing, inputs.empty_warehouse(spark))
     return stack({name: fill_profile(staged.table(name)) for name in schemas.STAGING_OUTPUTS.values()}, "output_name")
 

@@ -21,7 +21,7 @@ def _latest_sql(key: str) -> str:
 
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON downloads as they land, each exactly once, and give the ledger of loaded and broken files."""
-    landing = inputs.restore_files(spark, data_dir, "feed_documents", schemas.FEED_RECORDS)
+    landing = inputs.restore_files(spark, data_dir, "feed_documents", schemas.FEEDS)
     arrivals = spark.readStream.schema(f"feed string, {LISTING}").parquet(f"{landing}/receipts")
     output = inputs.empty_warehouse(spark)
     documents.ingest_documents(arrivals, output).awaitTermination()

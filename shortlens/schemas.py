@@ -23,6 +23,7 @@ BASE_TABLES = (PRODUCTS, PACKAGES, NOTICES, CONTACTS)
 
 DIRECTORY_FEED = "ndc"
 SHORTAGE_FEED = "shortages"
+FEEDS = (DIRECTORY_FEED, SHORTAGE_FEED)
 
 TEXT_LIST = ArrayType(StringType())
 

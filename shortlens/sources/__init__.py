@@ -4,6 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The file helpers of this package are the only Python that runs inside tasks. They travel with the task, so executors
-# need no copy of the library.
+# The file helpers of this package run inside tasks. They travel with the task, so executors need no copy of them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -109,8 +109,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The listing is stored, so every later step and every repeated task sees the same files.
     """
-    if not storage.exists(spark, folder):
-        raise FileNotFoundError(folder)
+    storage.require(spark, folder)
     start = spark.range(1, numPartitions=1).select(F.lit(storage.qualify(spark, folder)).alias("folder"))
     return materialize(expand_rows(start, _list_folder, LISTING), "listing")
 

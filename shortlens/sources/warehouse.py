@@ -72,7 +72,7 @@ class Snapshot:
     def table(self, name: str) -> DataFrame:
         """Read a table, or raise :class:`MissingTable`."""
         if name not in self.tables:
-            raise MissingTable(name)
+            raise MissingTable(f"The warehouse has no table {name}")
         return self.tables[name].read(self.spark)
 
     @property

@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless there is a file or folder at ``path``."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"There is nothing at {path}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)

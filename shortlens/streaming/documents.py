@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shortlens import schemas
 from shortlens.frames import stack
 from shortlens.operators import flatten
-from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files
+from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files, receive_feeds
 from shortlens.session import run_together
 from shortlens.sources.feeds import read_feed
 from shortlens.sources.warehouse import Load, Warehouse
@@ -43,18 +43,12 @@ def ingest_documents(arrivals: DataFrame, output: Warehouse, every: str | None =
 
     A file that is announced again is not read again.
     """
-    wanted = arrivals.where(F.col("feed").isin(*schemas.FEED_RECORDS)).dropDuplicates(["feed", "file_name"])
+    wanted = arrivals.where(F.col("feed").isin(*schemas.FEEDS)).dropDuplicates(["feed", "file_name"])
     return start_stream(wanted, output, INGESTED_FILES, _ingest, every)
 
 
 def _ingest(arrivals: DataFrame, load: Load) -> None:
-    deliveries = run_together(
-        load.spark,
-        {
-            feed: partial(read_feed, arrivals.where(F.col("feed") == feed), schema)
-            for feed, schema in schemas.FEED_RECORDS.items()
-        },
-    )
+    deliveries = receive_feeds(arrivals, read_feed)
     source = ["feed", "file_name"]
     records = {feed: delivery.records.withColumn("feed", F.lit(feed)) for feed, delivery in deliveries.items()}
     new_rows = {

@@ -1,11 +1,13 @@
 """Tables that are kept up to date from the stream of shortage records.
 
-Records arrive weeks late and more than once, and all must count, so no stream sets a watermark. State is partitioned
-either by record number, or by a key that is aggregated before the shuffle, so a hot package loads no task unduly.
+Records arrive weeks late and more than once, and all must count, so no stream sets a watermark. State is kept per
+record or per key, and rows are reduced before they are shuffled to it, so a hot package loads no task unduly.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,19 @@ DAILY_QUALITY = "daily_quality"
 
 
 def _first_deliveries(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return records.select("record_no", *columns).dropDuplicates(["record_no"])
+    """Each record once, in the batch that first brings it.
+
+    A stream drops duplicates only after its shuffle, which would send a flood of copies to a single task. So each task
+    first thins out the copies among its own rows.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_places = np.unique(batch["record_no"], return_index=True)
+            yield batch.take(first_places)
+
+    wanted = records.select("record_no", *columns)
+    return wanted.mapInArrow(thin_out, wanted.schema).dropDuplicates(["record_no"])
 
 
 def _version(*values: Column | str) -> Column:

@@ -85,6 +85,13 @@ def test_a_stream_carries_on_after_its_table_is_compacted(spark, run, tmp_path):
     assert_rows(output.table("package_status").select("package_ndc", "record_no"), [("p", 3), ("q", 4)])
 
 
+def test_a_missing_input_is_reported_in_one_line(run, tmp_path, caplog):
+    run("refresh", tmp_path / "landing", tmp_path / "warehouse", status=1)
+    run("reports", tmp_path / "warehouse", tmp_path / "output", status=1)
+    missing = [f"There is nothing at {tmp_path}/landing/ndc", "The warehouse has no table shortages_with_ndc"]
+    assert caplog.messages == missing
+
+
 def test_queries_are_listed_and_run_by_name(run, data_folders):
     assert "match_rate: How many notices" in run("queries")
     assert "Matched with NDC Data" in run("query", "match_rate", data_folders["awkward"])

@@ -86,6 +86,7 @@ def test_a_package_that_is_still_hot_in_a_tally_is_split_at_run_time(spark, fact
     at_this_size = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
     with settings(spark, NO_BROADCAST | at_this_size):
         enriched = enrich_tally(notices, packages, by=["company_name"])

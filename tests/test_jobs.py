@@ -73,6 +73,23 @@ def test_a_stopped_refresh_publishes_nothing_and_reruns_give_the_same_rows(spark
     assert contents(loading.full_refresh(landing, warehouse)) == stored
 
 
+def test_a_resumed_refresh_reads_the_files_that_the_stopped_one_saw(landing, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(loading, "receive_feeds", lambda *_: 1 / 0)
+        loading.full_refresh(landing, warehouse, "nightly")
+    write_files(Path(landing), {"shortages/later.zip": zipped(("a.json", '{"results": [{}]}'))})
+    assert loading.full_refresh(landing, warehouse, "nightly").table(schemas.NOTICES).count() == 2
+
+
+def test_a_broken_download_cannot_empty_a_loaded_table(landing, loaded):
+    before = loaded.snapshot()
+    write_files(Path(landing), {"ndc/a.zip": "a made-up error page in place of the archive"})
+    with pytest.raises(loading.LoadRefused, match="^raw_ndc would lose all its rows$") as refusal:
+        loading.full_refresh(landing, loaded)
+    assert_rows(refusal.value.summary.select("feed", "file_name"), [("ndc", "a.zip"), ("shortages", "b.zip")])
+    assert loaded.snapshot() == before
+
+
 def test_reading_one_feed_publishes_its_skipped_files(landing, output):
     assert staging.read_landed_feed(landing, "shortages", read_zipped_feed, output).count() == 2
     ((feed, file_name, _, problem),) = rows(output.table(staging.QUARANTINED_FILES))

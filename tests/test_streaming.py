@@ -82,6 +82,15 @@ def test_a_newer_version_moves_or_withdraws_a_notice_and_a_late_one_does_not(spa
     assert risk_after((5, "p", "d", "01/03/2026", "B", "Resolved")) == ["z"]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, data_folders, warehouse, tmp_path):
+    deliver(tmp_path, [{"record_no": max(number, 29_990)} for number in range(30_000)])
+    feed, packages = stream_table(spark, str(tmp_path), "shortage_feed"), inputs.packages(spark, data_folders["empty"])
+    stream = notices.monitor_quality(feed, packages, warehouse)
+    stream.awaitTermination()
+    assert rows(warehouse.table(notices.DAILY_QUALITY).select("total_rows")) == [(10,)]
+    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, data_folders, warehouse):
     before = spark.conf.getAll
     stream = notices.track_package_status(stream_table(spark, data_folders["awkward"], "shortage_feed"), warehouse)
