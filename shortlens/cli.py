@@ -128,12 +128,12 @@ def export_wide(spark: SparkSession, data_dir: str, output: str) -> Snapshot:
 
 
 def export_database(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Publish the base tables to the SQL database that the session's settings name."""
+    """Publish the base tables and the enriched table to the SQL database that the session's settings name."""
     database = configured_database(spark)
     if database is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url to the database's JDBC address")
     snapshot = Warehouse(spark, warehouse).snapshot()
-    return exchange.publish_to_database({table: snapshot.table(table) for table in schemas.BASE_TABLES}, database)
+    return exchange.publish_to_database({table: snapshot.table(table) for table in schemas.WAREHOUSE_TABLES}, database)
 
 
 def stream_documents(spark: SparkSession, landing: str, output: str, every: str | None = None) -> Snapshot:

@@ -12,6 +12,7 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlens.frames import small_table
 from shortlens.functions.text import fold, is_filled
 from shortlens.operators.joins import lookup
 
@@ -29,6 +30,15 @@ class Trained:
     quality: DataFrame
     """One row each for the ``predictor`` 'model' and 'baseline', measured on the held-out examples."""
 
+    @property
+    def effects(self) -> DataFrame:
+        """What the model has learned: each ``trait`` value with its ``coefficient``. Higher means longer or riskier."""
+        learned = []
+        if self.model is not None:
+            encoder, learner = self.model.stages
+            learned = zip(encoder.vocabulary, learner.coefficients.toArray().tolist(), strict=True)
+        return small_table(self.predictions.sparkSession, learned, "trait string, coefficient double")
+
 
 def product_traits(dosage_form: str) -> dict[str, Column]:
     """The product features, given the name of the column that holds the product's dosage form."""

@@ -1,4 +1,4 @@
-"""Storing what a model predicts together with how well it does."""
+"""Storing what a model predicts together with how well it does and what it has learned."""
 
 import logging
 
@@ -11,8 +11,13 @@ log = logging.getLogger(__name__)
 
 
 def publish_predictions(trained: Trained, output: Warehouse, name: str) -> DataFrame:
-    """Store the predictions as ``name`` and the held-out quality, beside the baseline's, as ``<name>_quality``."""
-    snapshot = output.publish({name: trained.predictions, f"{name}_quality": trained.quality})
+    """Store the predictions as ``name`` and give them as stored.
+
+    Beside them go ``<name>_quality``, the held-out quality against the baseline's, and ``<name>_effects``.
+    """
+    snapshot = output.publish(
+        {name: trained.predictions, f"{name}_quality": trained.quality, f"{name}_effects": trained.effects}
+    )
     if log.isEnabledFor(logging.INFO):
         for row in snapshot.table(f"{name}_quality").collect():
             log.info("Held-out quality of %s: %s", name, row.asDict())

@@ -18,11 +18,9 @@ from shortlens.sources.warehouse import Snapshot, Warehouse
 
 REPORT = "monitoring_report"
 
-EXPECTED_TABLES = (*schemas.BASE_TABLES, schemas.ENRICHED)
-
 # Check -> the lowest and highest value that passes. Other checks only inform, unless the caller sets limits for them.
 DEFAULT_LIMITS = {
-    "tables_present": (len(EXPECTED_TABLES), math.inf),
+    "tables_present": (len(schemas.WAREHOUSE_TABLES), math.inf),
     "views_present": (len(VIEWS), math.inf),
     f"rows_{schemas.ENRICHED}": (1, math.inf),
 }
@@ -53,7 +51,7 @@ def tables_present(snapshot: Snapshot) -> list[str]:
     """The expected tables that the snapshot names and whose files are there."""
     return [
         name
-        for name in EXPECTED_TABLES
+        for name in schemas.WAREHOUSE_TABLES
         if name in snapshot.tables
         and all(storage.exists(snapshot.spark, folder) for folder in snapshot.tables[name].folders)
     ]

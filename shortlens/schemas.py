@@ -20,6 +20,7 @@ ENRICHED = "shortages_with_ndc"
 
 # Parents stand before their children.
 BASE_TABLES = (PRODUCTS, PACKAGES, NOTICES, CONTACTS)
+WAREHOUSE_TABLES = (*BASE_TABLES, ENRICHED)
 
 DIRECTORY_FEED = "ndc"
 SHORTAGE_FEED = "shortages"

@@ -15,8 +15,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 2**34) -> DataFrame:
-    """Read a table's files as they arrive, about ``bytes_per_batch`` of them at a time."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = None) -> DataFrame:
+    """Read a table's files as they arrive.
+
+    A backlog is one batch unless ``bytes_per_batch`` is given, since every batch has to be joined to the directory.
+    """
+    limit = {} if bytes_per_batch is None else {"maxBytesPerTrigger": bytes_per_batch}
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return spark.readStream.schema(schemas.TABLES[name]).options(**limit).parquet(pattern)

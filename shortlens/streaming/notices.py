@@ -119,7 +119,7 @@ def track_manufacturer_risk(
 def _exposure(standing: DataFrame, packages: DataFrame) -> DataFrame:
     """Count standing notices per company. One that is not current has a null ``company_key``."""
     reported = standing.where(F.col("company_key").isNotNull()).groupBy("company_key", "package_ndc").count()
-    needed = narrow_to(packages.select("package_ndc", "product_ndc"), standing, "package_ndc")
+    needed = narrow_to(packages, standing, "package_ndc").select("package_ndc", "product_ndc")
     return (
         lookup(reported, needed, "package_ndc", ["company_key"], keys_from=standing)
         .groupBy("company_key")

@@ -5,8 +5,9 @@ import json
 import pytest
 
 from shortlens import cli
+from shortlens.sources.database import SETTINGS_PREFIX, embedded_database, read_jdbc
 from shortlens.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, records, rows, table, write_files, zipped
+from tests.helpers import assert_rows, records, rows, settings, table, write_files, zipped
 
 DOCUMENTS = {
     "ndc": json.dumps({"results": [{"product_ndc": "1-1", "finished": True, "packaging": [{"package_ndc": "1-1-1"}]}]}),
@@ -55,7 +56,7 @@ def test_documents_are_streamed_from_a_landing_folder(spark, run, tmp_path):
     ]
 
 
-def test_an_adopted_warehouse_is_merged_into_and_reported_on(spark, run, data_folders, tmp_path):
+def test_an_adopted_warehouse_is_merged_reported_on_and_exported(spark, run, data_folders, tmp_path):
     data_dir, warehouse, output = data_folders["awkward"], tmp_path / "warehouse", tmp_path / "output"
     run("adopt", data_dir, warehouse)
     run("transform", warehouse)
@@ -68,6 +69,11 @@ def test_an_adopted_warehouse_is_merged_into_and_reported_on(spark, run, data_fo
         assert sum(row.company_name.lower() in ("acme", "ácme") for row in stored.table(ranking).collect()) == 1
     assert len(stored.table("shortage_details").collect()) == 10
 
+    with embedded_database(spark) as database, settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        run("export-database", warehouse)
+        exported = read_jdbc(spark, database, "SELECT * FROM shortages_with_ndc")
+        assert_rows(exported, Warehouse(spark, str(warehouse)).table("shortages_with_ndc"))
+
 
 def test_a_stream_carries_on_after_its_table_is_compacted(spark, run, tmp_path):
     output = Warehouse(spark, str(tmp_path / "output"))

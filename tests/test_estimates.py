@@ -139,6 +139,17 @@ def test_risk_scores_without_short_or_without_training_products(spark, codes, sc
     assert [row[-1] for row in rows(trained.predictions)] == [score] * len(codes)
 
 
+def test_the_trait_that_sets_short_products_apart_has_the_greatest_effect(spark):
+    forms = {f"1-{number}": "Tablet" if number % 3 else "Injection" for number in range(60)}
+    trained = train_product_risk_model(
+        table(spark, schemas.NOTICES, [{"package_ndc": code, "status": "Current"} for code in list(forms)[::3]]),
+        table(spark, schemas.PACKAGES, [{"package_ndc": code, "product_ndc": code} for code in forms]),
+        table(spark, schemas.PRODUCTS, [{"product_ndc": code, "dosage_form": form} for code, form in forms.items()]),
+    )
+    ranked = [trait for trait, _ in rows(trained.effects.orderBy("coefficient"))]
+    assert (ranked[0], ranked[-1]) == ("form=tablet", "form=injection")
+
+
 def test_segments_are_tight_and_each_company_is_in_its_nearest(spark, data_folders):
     result = estimates.manufacturer_risk_segments(spark, data_folders["sample"])
     features = f"""SELECT lower(company_name), ln(1 + count(DISTINCT package_ndc)),

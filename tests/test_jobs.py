@@ -181,7 +181,7 @@ def test_health_looks_for_the_files_themselves(loaded, tmp_path):
     load = loaded.begin()
     load.link(schemas.CONTACTS, str(tmp_path / "gone"), schemas.TABLES[schemas.CONTACTS])
     present = {row[0] for row in rows(monitoring.warehouse_health(load.commit()))}
-    assert present == {*monitoring.EXPECTED_TABLES, *VIEWS} - {schemas.CONTACTS}
+    assert present == {*schemas.WAREHOUSE_TABLES, *VIEWS} - {schemas.CONTACTS}
 
 
 def csv_files(snapshot, name):

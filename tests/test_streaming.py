@@ -1,5 +1,6 @@
 """The streams must end up with the batch result, whatever the batches and wherever they were stopped."""
 
+import itertools
 import json
 from pathlib import Path
 
@@ -13,7 +14,16 @@ from shortlens.queries import inputs, streams
 from shortlens.sources.tables import stream_table
 from shortlens.sources.warehouse import Load
 from shortlens.streaming import documents, notices
-from tests.helpers import arrow_table, assert_matches_sql, assert_rows, read_records, records, rows, write_files
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    read_records,
+    records,
+    rows,
+    settings,
+    write_files,
+)
 
 STREAMS = {
     notices.ENRICHED_RECORDS: (
@@ -82,6 +92,18 @@ def test_a_newer_version_moves_or_withdraws_a_notice_and_a_late_one_does_not(spa
     assert risk_after((5, "p", "d", "01/03/2026", "B", "Resolved")) == ["z"]
 
 
+def test_a_backlog_can_be_worked_off_in_small_batches(spark, data_folders, warehouse, tmp_path):
+    data_dir = data_folders["sample"]
+    for part in itertools.batched(read_records(data_dir, "shortage_feed"), 1400):
+        deliver(tmp_path, list(part))
+    feed = stream_table(spark, str(tmp_path), "shortage_feed", bytes_per_batch=1)
+    # Each batch fits this limit and the packages do not, so they are narrowed to the batch.
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "65k"}):
+        notices.track_manufacturer_risk(feed, inputs.packages(spark, data_dir), warehouse).awaitTermination()
+    assert warehouse.snapshot().stream_batches == {notices.LIVE_RISK: 2}
+    assert_matches_sql(warehouse.table(notices.LIVE_RISK), data_dir, streams.STREAM_MANUFACTURER_RISK_SQL)
+
+
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, data_folders, warehouse, tmp_path):
     deliver(tmp_path, [{"record_no": max(number, 29_990)} for number in range(30_000)])
     feed, packages = stream_table(spark, str(tmp_path), "shortage_feed"), inputs.packages(spark, data_folders["empty"])
