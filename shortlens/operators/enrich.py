@@ -19,7 +19,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlens.operators.joins import fits_broadcast, lookup
+from shortlens.operators.joins import fits_broadcast, lookup, narrow_to
 from shortlens.operators.ordering import SLICE, Slices
 
 # In a tally, the number of notices that a row stands for.
@@ -91,6 +91,11 @@ def enriched_table(notices: DataFrame, packages: DataFrame, products: DataFrame
     return _led_by(_add_details(join, packages, products).drop(SLICE), notices.columns)
 
 
+def add_products(few: DataFrame, products: DataFrame) -> DataFrame:
+    """Add product details to a few stored notices that have their package details, without shuffling the products."""
+    return lookup(few, _product_details(narrow_to(products, few, "product_ndc")), "product_ndc", few.columns)
+
+
 def _add_details(join: Callable[[DataFrame], DataFrame], packages: DataFrame, products: DataFrame | None) -> DataFrame:
     """Have ``join`` attach a table with one row per package code to the notices."""
     packages = _package_details(packages)

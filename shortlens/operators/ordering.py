@@ -50,9 +50,13 @@ class Slices:
                 sizes.append(size)
         return cls(order_by, first_keys, sizes)
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``SLICE``."""
+        return self._search(rows, SLICE, self.order_by, operator.le)
+
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE``, and give every slice a partition of its own."""
-        return self._partition(self._search(rows, SLICE, self.order_by, operator.le))
+        """:meth:`locate` the rows, and give every slice a partition of its own."""
+        return self._partition(self.locate(rows))
 
     def number(self, rows: DataFrame, name: str) -> DataFrame:
         """:meth:`deal` the rows and number them 1..N, without gaps, in the column ``name``."""
@@ -99,20 +103,22 @@ def assign_ids(rows: DataFrame, name: str, order_by: Sequence[str], keys_from: D
 def rank_within(rows: DataFrame, name: str, group_by: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Number the rows of each group from 1, however large the group. Group keys must not be null.
 
-    ``rows`` is read three times, so it should be a stored table.
+    ``rows`` is read several times, so it should be a stored table.
     """
-    sliced = Slices.of(rows, [*group_by, *order_by]).deal(rows)
+    slices = Slices.of(rows, [*group_by, *order_by])
     earlier_slices = Window.partitionBy(*group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a slice can have begun in an earlier one, so this has at most one row per slice.
     carried = (
-        sliced.groupBy(SLICE, *group_by)
+        slices.locate(rows)
+        .groupBy(SLICE, *group_by)
         .count()
         .select(SLICE, *group_by, F.sum("count").over(earlier_slices).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
     place = F.row_number().over(Window.partitionBy(SLICE, *group_by).orderBy(*order_by))
     return (
-        sliced.withColumn(name, place.cast("long"))
+        slices.deal(rows)
+        .withColumn(name, place.cast("long"))
         .join(F.broadcast(carried), [SLICE, *group_by], "left")
         .select(*rows.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))
     )

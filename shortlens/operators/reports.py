@@ -137,25 +137,29 @@ def marketing_category_shortages(enriched: DataFrame) -> DataFrame:
     ).orderBy(F.desc("shortage_count"), "marketing_category")
 
 
-def longest_current_shortages(enriched: DataFrame, as_of: date | None = None, limit: int = 50) -> DataFrame:
-    """The oldest current, matched notices. ``manufacturer`` is the reporting company, ``ndc_labeler`` the labeler."""
+def oldest_current(enriched: DataFrame, as_of: date | None = None, limit: int = 50) -> DataFrame:
+    """The oldest current, matched notices with their ``days_active``. Choosing them takes no product details."""
     return (
         current_with(enriched, "product_ndc")
         .withColumn("days_active", days_active("initial_posting_date", as_of))
         .orderBy(F.desc_nulls_last("days_active"), "shortage_id")
         .limit(limit)
-        .select(
-            F.col("company_name").alias("manufacturer"),
-            F.col("shortage_generic_name").alias("generic_name"),
-            "brand_name",
-            F.col("manufacturer").alias("ndc_labeler"),
-            F.col("shortage_dosage_form").alias("dosage_form"),
-            F.col("route").alias("administration_route"),
-            "package_description",
-            "product_type",
-            F.col("initial_posting_date").alias("posted_date"),
-            "days_active",
-        )
+    )
+
+
+def longest_current_shortages(enriched: DataFrame, as_of: date | None = None, limit: int = 50) -> DataFrame:
+    """The oldest current, matched notices. ``manufacturer`` is the reporting company, ``ndc_labeler`` the labeler."""
+    return oldest_current(enriched, as_of, limit).select(
+        F.col("company_name").alias("manufacturer"),
+        F.col("shortage_generic_name").alias("generic_name"),
+        "brand_name",
+        F.col("manufacturer").alias("ndc_labeler"),
+        F.col("shortage_dosage_form").alias("dosage_form"),
+        F.col("route").alias("administration_route"),
+        "package_description",
+        "product_type",
+        F.col("initial_posting_date").alias("posted_date"),
+        "days_active",
     )
 
 

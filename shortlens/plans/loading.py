@@ -53,10 +53,12 @@ def refresh_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame], load_i
 def staged_table(files: DataFrame, table: str) -> DataFrame:
     """Listed staging CSV files as the rows of a base table: with real nulls, and numbered in load order."""
     rows = flatten.normalize_nulls(read_staged_csv(files, schemas.STAGED[table]), skip=LOAD_ORDER)
-    if table in schemas.GENERATED_IDS:
-        # Numbering reads its input more than once, and the files should be parsed only once.
-        rows = materialize(rows, table)
-    return flatten.as_table(rows, table, LOAD_ORDER)
+    return _as_table(rows, table, LOAD_ORDER)
+
+
+def _as_table(rows: DataFrame, table: str, load_order: Sequence[str]) -> DataFrame:
+    """Numbering reads its input more than once, so rows that get an id are stored first."""
+    return flatten.as_table(materialize(rows, table) if table in schemas.GENERATED_IDS else rows, table, load_order)
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -123,7 +125,7 @@ def tables_from_feeds(directory_feed: DataFrame, shortage_feed: DataFrame) -> di
     offered = flatten.base_rows(directory_feed, shortage_feed, flatten.RECORD_NO)
     for table in schemas.GENERATED_IDS:
         offered[table] = flatten.once_per_record(offered[table])
-    builds = {table: partial(flatten.as_table, rows, table, flatten.RECORD_NO) for table, rows in offered.items()}
+    builds = {table: partial(_as_table, rows, table, flatten.RECORD_NO) for table, rows in offered.items()}
     return run_together(directory_feed.sparkSession, builds)
 
 

@@ -76,7 +76,7 @@ FROM {sql.CURRENT_NOTICES} WHERE product_type IS NOT NULL GROUP BY lower(product
 
 def shortage_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail list of the fifty longest-running current shortages."""
-    return dashboards.shortage_details(inputs.enriched(spark, data_dir), inputs.AS_OF)
+    return dashboards.shortage_details(inputs.oldest_enriched(spark, data_dir), inputs.AS_OF)
 
 
 SHORTAGE_DETAILS_SQL = f"""
@@ -88,7 +88,7 @@ FROM ({reports.LONGEST_CURRENT_SHORTAGES_SQL})
 def shortage_details_export(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
     """Export the detail list, of 10 to 100 rows, as one CSV file and give it as read back."""
     output = inputs.empty_warehouse(spark)
-    return reporting.export_details(inputs.enriched(spark, data_dir), output, inputs.AS_OF, limit)
+    return reporting.export_details(inputs.oldest_enriched(spark, data_dir, limit), output, inputs.AS_OF, limit)
 
 
 SHORTAGE_DETAILS_EXPORT_SQL = f"""

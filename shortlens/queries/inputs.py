@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.frames import stack
-from shortlens.operators.enrich import enrich_shortages, enrich_tally
+from shortlens.operators.enrich import add_products, enrich_shortages, enrich_tally
+from shortlens.operators.reports import oldest_current
 from shortlens.plans.transform import commit_enriched
-from shortlens.scratch import scratch_folder
+from shortlens.scratch import materialize, scratch_folder
 from shortlens.sources.files import land_files
 from shortlens.sources.tables import read_table, table_path
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
@@ -64,6 +65,12 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_shortages(*notices_and_directory(spark, data_dir))
 
 
+def oldest_enriched(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """The notices of the longest-running shortages, with all details. Products are looked up for just these."""
+    oldest = materialize(oldest_current(with_packages(spark, data_dir), AS_OF, limit), "oldest")
+    return add_products(oldest, products(spark, data_dir))
+
+
 def package_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     """The loaded notices counted per package and the columns ``by``, with package details."""
     return enrich_tally(notices(spark, data_dir), packages(spark, data_dir), by=by)

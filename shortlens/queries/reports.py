@@ -121,7 +121,7 @@ GROUP BY lower(marketing_category) ORDER BY 2 DESC, 1
 
 def longest_current_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty longest-running current shortages with their directory details."""
-    return reports.longest_current_shortages(inputs.enriched(spark, data_dir), inputs.AS_OF)
+    return reports.longest_current_shortages(inputs.oldest_enriched(spark, data_dir), inputs.AS_OF)
 
 
 LONGEST_CURRENT_SHORTAGES_SQL = f"""

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shortlens.operators.enrich import enriched_table
+from shortlens.operators.similarity import nearest_names
 from shortlens.queries import inputs
 from shortlens.queries.index import QUERIES
 from tests.helpers import NO_BROADCAST, plan, settings
@@ -51,6 +52,12 @@ def test_frequent_values_are_cut_down_before_they_meet_in_a_window(spark, data_f
     assert re.search("WindowGroupLimit .* Partial", plan(QUERIES["notice_value_counts"](spark, data_folders["sample"])))
 
 
+def test_names_are_spread_over_all_tasks_before_they_become_signatures(spark, data_folders):
+    labelers = inputs.products(spark, data_folders["sample"]).select("labeler_name").distinct()
+    steps = plan(nearest_names(labelers.toDF("name"), labelers.toDF("target")))
+    assert steps.count("REPARTITION_BY_NUM") == steps.count("FileScan")
+
+
 def test_the_enriched_table_shuffles_and_sorts_each_side_once(spark, data_folders):
     notices, packages, _ = inputs.notices_and_directory(spark, data_folders["sample"])
     steps = plan(enriched_table(notices, packages))
