@@ -4,8 +4,8 @@
     <root>/_commits/<version>.json        the folders that make up each table in that version
 
 Readers go by the newest commit, so they see all of a load or none of it, and a rerun replaces earlier output without
-pulling files from under a running query. Nothing is deleted here: folders outside :attr:`Snapshot.folders` can be
-left to the store's retention rules.
+pulling files from under a running query. Nothing is deleted here: a table's folders outside :attr:`Snapshot.folders`
+can be left to the store's retention rules.
 """
 
 import dataclasses

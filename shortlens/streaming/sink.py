@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shortlens import storage
 from shortlens.scratch import materialize, scratch_scope
 from shortlens.sources.warehouse import Load, Warehouse
 
@@ -29,6 +30,10 @@ def start_stream(
     keeps its checkpoint in ``output`` and must be its only writer. It runs at the interval ``every``, such as
     '1 minute', or by default works off what has arrived and ends.
     """
+    checkpoint = f"{output.root}/_streams/{name}"
+    if name in output.snapshot().stream_batches:
+        # Without its checkpoint the stream would count from zero again, and new batches would pass for repeated ones.
+        storage.require(output.spark, checkpoint)
 
     def commit_batch(batch: DataFrame, batch_no: int) -> None:
         load = output.begin()
@@ -45,7 +50,7 @@ def start_stream(
     with _state_on_disk(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{output.root}/_streams/{name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(commit_batch)
             .start()

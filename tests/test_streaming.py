@@ -22,6 +22,7 @@ from tests.helpers import (
     records,
     rows,
     settings,
+    table,
     write_files,
 )
 
@@ -113,6 +114,27 @@ def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, data_folders
     assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_a_stream_that_has_lost_its_checkpoint_does_not_start(spark, data_folders, warehouse):
+    load = warehouse.begin()
+    load.draft.stream_batches[notices.PACKAGE_STATUS] = 3
+    load.commit()
+    with pytest.raises(FileNotFoundError, match="_streams/package_status"):
+        notices.track_package_status(stream_table(spark, data_folders["awkward"], "shortage_feed"), warehouse)
+
+
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, warehouse, tmp_path):
+    deliver(tmp_path, [{"record_no": 1, "package_ndc": "p"}])
+    stream = notices.track_package_status(stream_table(spark, str(tmp_path), "shortage_feed"), warehouse, "1 second")
+    try:
+        stream.processAllAvailable()
+        later = table(spark, "shortage_feed", [{"record_no": 2, "package_ndc": "p"}])
+        later.write.mode("append").parquet(f"{tmp_path}/shortage_feed.parquet")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(warehouse.table(notices.PACKAGE_STATUS).select("package_ndc", "record_no")) == [("p", 2)]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, data_folders, warehouse):
     before = spark.conf.getAll
     stream = notices.track_package_status(stream_table(spark, data_folders["awkward"], "shortage_feed"), warehouse)
