@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from shortlens.functions.classes import package_type
 from shortlens.functions.dates import days_until_update
 from shortlens.functions.text import fold
-from shortlens.models.traits import Trained, as_tokens, fit, product_traits, with_baseline
+from shortlens.models.traits import Trained, cell_columns, count_cells, fit, product_traits, with_baseline
+from shortlens.operators.joins import lookup
 from shortlens.scratch import materialize
 
 
@@ -20,27 +21,15 @@ def train_duration_model(enriched: DataFrame, hold_out_every: int = 5) -> Traine
     resolved = enriched.where(fold("status") == "resolved").select(
         "shortage_id",
         days_until_update().alias("actual_days"),
-        (F.col("shortage_id") % hold_out_every == 0).alias("is_held_out"),
-        as_tokens(traits).alias("traits"),
+        *cell_columns(traits, "shortage_id", F.col("shortage_id") % hold_out_every == 0),
     )
     examples = materialize(resolved, "duration-examples").where(F.col("actual_days") >= 0)
-    log_days = F.log1p("actual_days")
-    cells = materialize(
-        examples.groupBy("is_held_out", "traits")
-        .agg(F.count("*").alias("weight"), F.avg(log_days).alias("label"), F.var_pop(log_days).alias("spread"))
-        .withColumn("form", F.col("traits")[list(traits).index("form")]),
-        "duration-cells",
-    )
-    model = fit(cells, LinearRegression(solver="normal"), prior_examples=5)
-
-    def predict(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("model", F.lit(None).cast("double"))
-        return model.transform(rows).withColumn("model", F.greatest("prediction", F.lit(0.0)))
+    cells = count_cells(examples, F.log1p("actual_days"))
+    model, cells, effects = fit(cells, LinearRegression(solver="normal"), F.greatest("prediction", F.lit(0.0)))
 
     squared_error = F.col("spread") + (F.col("label") - F.col("estimate")) ** 2
     quality = (
-        predict(with_baseline(cells))
+        with_baseline(cells)
         .unpivot(["weight", "label", "spread"], ["model", "baseline"], "predictor", "estimate")
         .groupBy("predictor")
         .agg(
@@ -48,7 +37,7 @@ def train_duration_model(enriched: DataFrame, hold_out_every: int = 5) -> Traine
             F.sqrt(F.sum(F.col("weight") * squared_error) / F.sum("weight")).alias("log_days_rmse"),
         )
     )
-    predictions = predict(examples.where("is_held_out")).select(
+    predictions = lookup(examples.where("is_held_out"), cells.select("cell", "model"), "cell", ["shortage_id"]).select(
         "shortage_id", "actual_days", F.expm1("model").alias("predicted_days")
     )
-    return Trained(model, predictions, quality)
+    return Trained(model, predictions, quality, effects)

@@ -2,18 +2,21 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens.functions.classes import PACKAGE_RULES, package_type
-from shortlens.models.traits import Trained, as_tokens, fit, product_traits, with_baseline
+from shortlens.models.traits import Trained, cell_columns, count_cells, fit, product_traits, with_baseline
+from shortlens.operators.joins import lookup
+from shortlens.operators.ordering import SLICE, Slices
 from shortlens.operators.supply import mark_short_packages
 from shortlens.scratch import materialize
 
 # Products whose code ends in one of these are held out.
 HELD_OUT_DIGITS = ("0", "5")
 
-_SCORE_DECIMALS = 6
+# Keeps the log odds finite where no product, or every product, is short.
+_LEAST_SHARE = 1e-6
 
 
 def train_product_risk_model(notices: DataFrame, packages: DataFrame, products: DataFrame) -> Trained:
@@ -37,44 +40,47 @@ def train_product_risk_model(notices: DataFrame, packages: DataFrame, products:
         products.join(packaging, "product_ndc", "left").select(
             "product_ndc",
             F.col("is_short").eqNullSafe(True).alias("is_short"),
-            F.substring("product_ndc", -1, 1).isin(*HELD_OUT_DIGITS).alias("is_held_out"),
-            as_tokens(traits).alias("traits"),
+            *cell_columns(traits, "product_ndc", F.substring("product_ndc", -1, 1).isin(*HELD_OUT_DIGITS)),
         ),
         "risk-examples",
     )
-    cells = materialize(
-        examples.groupBy("is_held_out", "traits", F.col("is_short").cast("double").alias("label"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("form", F.col("traits")[list(traits).index("form")]),
-        "risk-cells",
-    )
-    model = fit(cells, LogisticRegression(family="binomial", tol=1e-5), prior_examples=2)
+    cells = count_cells(examples, F.col("is_short").cast("double"), "is_short")
+    learner = LogisticRegression(family="binomial", tol=1e-5)
+    model, cells, effects = fit(cells, learner, vector_to_array("probability")[1], _log_odds)
+
+    scores = with_baseline(cells).unpivot(["weight", "label"], ["model", "baseline"], "predictor", "score")
+    risks = cells.groupBy("cell").agg(F.max("model").alias("risk_score"))
+    predictions = lookup(examples, risks, "cell", ["product_ndc"]).drop("cell", "traits", "fold")
+    return Trained(model, predictions, area_under_curve(scores), effects)
 
-    def score(rows: DataFrame) -> DataFrame:
-        if model is None:
-            return rows.withColumn("model", F.lit(None).cast("double"))
-        return model.transform(rows).withColumn("model", vector_to_array("probability")[1])
 
-    scores = score(with_baseline(cells)).unpivot(["weight", "label"], ["model", "baseline"], "predictor", "score")
-    predictions = score(examples).select("product_ndc", "is_short", "is_held_out", F.col("model").alias("risk_score"))
-    return Trained(model, predictions, _area_under_curve(scores))
+def _log_odds(share: Column) -> Column:
+    return F.log((share + _LEAST_SHARE) / (1 - share + _LEAST_SHARE))
 
 
-def _area_under_curve(scores: DataFrame) -> DataFrame:
-    """Per predictor, the chance that a short product outscores another, ties counting half.
+def area_under_curve(scores: DataFrame) -> DataFrame:
+    """Per ``predictor``, the chance that a short product has a higher ``score`` than another, ties counting half.
 
-    Rounding the scores bounds the window to a million rows.
+    The distinct scores are cut into slices. A product outscores those before it in its slice and all in earlier ones.
     """
-    levels = scores.groupBy("predictor", F.round("score", _SCORE_DECIMALS).alias("score")).agg(
+    short, others = F.col("short"), F.col("others")
+    levels = scores.groupBy("predictor", "score").agg(
         F.sum(F.col("weight") * F.col("label")).alias("short"),
         F.sum(F.col("weight") * (1 - F.col("label"))).alias("others"),
     )
-    outscored = F.sum("others").over(Window.partitionBy("predictor").orderBy("score")) - F.col("others") / 2
+    levels = materialize(levels, "score-levels")
+    in_slice = F.sum(others).over(Window.partitionBy(SLICE, "predictor").orderBy("score")) - others / 2
+    in_earlier_slices = F.sum(others).over(Window.partitionBy("predictor").orderBy(SLICE)) - others
     return (
-        levels.withColumn("wins", F.col("short") * outscored)
+        Slices.of(levels, ["predictor", "score"])
+        .deal(levels)
+        .withColumn("wins", short * in_slice)
+        .groupBy("predictor", SLICE)
+        .agg(*(F.sum(name).alias(name) for name in ("wins", "short", "others")))
+        .withColumn("wins", F.col("wins") + short * in_earlier_slices)
         .groupBy("predictor")
         .agg(
-            (F.sum("short") + F.sum("others")).cast("long").alias("held_out_examples"),
-            F.try_divide(F.sum("wins"), F.sum("short") * F.sum("others")).alias("roc_auc"),
+            (F.sum(short) + F.sum(others)).cast("long").alias("held_out_examples"),
+            F.try_divide(F.sum("wins"), F.sum(short) * F.sum(others)).alias("roc_auc"),
         )
     )

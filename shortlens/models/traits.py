@@ -2,46 +2,45 @@
 
 All features are categorical, so examples with equal traits collapse into one weighted *cell*. Training and evaluation
 read the cells, and the examples themselves are passed over only twice: to count them and to score them.
+
+A trait enters a model as one number, its *signal*: how far the smoothed mean label of its value lies from that of all
+training examples. So a trait may have any number of values, and none is left out. A training example takes its signals
+from the other folds, or a trait with many rare values would merely echo the labels.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Estimator, Model
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlens.frames import small_table
 from shortlens.functions.text import fold, is_filled
 from shortlens.operators.joins import lookup
+from shortlens.scratch import materialize
+
+_FOLDS = 10
 
-# The most trait values that get a coefficient of their own. Rarer ones fall back on the intercept.
-_MAX_FEATURES = 2000
+# A value's mean is drawn towards the overall mean as if by this many examples.
+_PRIOR_EXAMPLES = 2
 
 
 @dataclass(frozen=True)
 class Trained:
     """The outcome of training."""
 
-    model: PipelineModel | None
+    model: Model | None
     """None if there was nothing to train on."""
     predictions: DataFrame
     quality: DataFrame
     """One row each for the ``predictor`` 'model' and 'baseline', measured on the held-out examples."""
-
-    @property
-    def effects(self) -> DataFrame:
-        """What the model has learned: each ``trait`` value with its ``coefficient``. Higher means longer or riskier."""
-        learned = []
-        if self.model is not None:
-            encoder, learner = self.model.stages
-            learned = zip(encoder.vocabulary, learner.coefficients.toArray().tolist(), strict=True)
-        return small_table(self.predictions.sparkSession, learned, "trait string, coefficient double")
+    effects: DataFrame
+    """What the model has learned: each ``trait`` value with its ``coefficient``. Higher means longer or riskier."""
 
 
 def product_traits(dosage_form: str) -> dict[str, Column]:
-    """The product features, given the name of the column that holds the product's dosage form."""
+    """The product features, the form first, given the name of the column that holds the product's dosage form."""
     return {
         "form": fold(dosage_form),
         "route": fold("route"),
@@ -52,28 +51,76 @@ def product_traits(dosage_form: str) -> dict[str, Column]:
     }
 
 
-def as_tokens(traits: Mapping[str, Column]) -> Column:
-    """The traits as a list of 'name=value' texts; a bare name stands for null."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
+def cell_columns(traits: Mapping[str, Column], key: str, is_held_out: Column) -> list[Column]:
+    """An example's ``is_held_out``, its ``traits`` as 'name=value' texts, its ``fold`` and the ``cell`` of all three.
+
+    A bare name stands for null. The held-out examples are a fold of their own.
+    """
+    tokens = F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()))
+    own_fold = F.when(is_held_out, _FOLDS).otherwise(F.pmod(F.hash(key), F.lit(_FOLDS)))
+    parts = [is_held_out.alias("is_held_out"), tokens.alias("traits"), own_fold.alias("fold")]
+    return [*parts, F.unhex(F.md5(F.to_json(F.struct(*parts)))).alias("cell")]
 
 
-def fit(cells: DataFrame, learner: Estimator, prior_examples: float) -> PipelineModel | None:
-    """Fit a linear learner to the training cells' ``traits``, ``label`` and ``weight``.
+def count_cells(examples: DataFrame, label: Column, *by: str) -> DataFrame:
+    """Per cell and values of ``by``: the examples as ``weight``, their mean ``label`` and its variance, ``spread``."""
+    measures = F.count("*").alias("weight"), F.avg(label).alias("label"), F.var_pop(label).alias("spread")
+    return materialize(examples.groupBy("cell", "is_held_out", "traits", "fold", *by).agg(*measures), "cells")
 
-    The ridge penalty is fixed in terms of examples, so it restrains rare trait values and fades as the data grows.
-    """
-    training = cells.where(~F.col("is_held_out"))
-    examples = training.agg(F.sum("weight")).first()[0]
+
+def fit(
+    cells: DataFrame, learner: Estimator, estimate: Column, link: Callable[[Column], Column] = lambda mean: mean
+) -> tuple[Model | None, DataFrame, DataFrame]:
+    """Fit a linear learner to the training cells. Gives it, every cell with its ``estimate`` as ``model``, and the
+    effects. ``link`` takes a mean label to the learner's scale."""
+    total = F.sum(F.col("label") * F.col("weight"))
+    examples, overall = cells.where(~F.col("is_held_out")).agg(F.sum("weight"), total / F.sum("weight")).first()
     if not examples:
-        return None
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=_MAX_FEATURES)
-    learner.setParams(weightCol="weight", regParam=prior_examples / examples, standardization=False)
-    return Pipeline(stages=[encoder, learner]).fit(training)
+        nothing = F.lit(None).cast("double")
+        no_effects = cells.limit(0).select(F.lit("").alias("trait"), nothing.alias("coefficient"))
+        return None, cells.withColumn("model", nothing), no_effects
+
+    values = cells.select("*", F.posexplode("traits").alias("place", "trait"))
+    signals = materialize(_signals(values, F.lit(overall), link), "signals")
+    own_signal = F.struct("place", F.col("by_fold")[F.col("fold")].alias("signal"))
+    features = (
+        lookup(values.select("cell", "fold", "trait"), signals, "trait", ["cell"])
+        .groupBy("cell")
+        .agg(array_to_vector(F.sort_array(F.collect_set(own_signal))["signal"]).alias("features"))
+    )
+    described = materialize(cells.join(features, "cell"), "features")
+    learner.setParams(weightCol="weight", regParam=1 / examples, standardization=False)
+    model = learner.fit(described.where(~F.col("is_held_out")))
+
+    coefficient = F.lit(model.coefficients.toArray().tolist())[F.col("place")] * F.col("signal")
+    scored = materialize(model.transform(described).select(*cells.columns, estimate.alias("model")), "scored-cells")
+    return model, scored, signals.select("trait", coefficient.alias("coefficient"))
+
+
+def _signals(values: DataFrame, overall: Column, link: Callable[[Column], Column]) -> DataFrame:
+    """Each trait value's ``signal`` by all training examples, and ``by_fold`` by those outside each of its folds."""
+
+    def signal(total: Column, examples: Column) -> Column:
+        return link((total + _PRIOR_EXAMPLES * overall) / (examples + _PRIOR_EXAMPLES)) - link(overall)
+
+    weight = F.when(F.col("is_held_out"), 0).otherwise(F.col("weight"))
+    in_others = (F.sum(name).over(Window.partitionBy("trait")) - F.col(name) for name in ("total", "examples"))
+    return (
+        values.groupBy("place", "trait", "fold")
+        .agg(F.sum(weight * F.col("label")).alias("total"), F.sum(weight).alias("examples"))
+        .withColumn("outside", signal(*in_others))
+        .groupBy("place", "trait")
+        .agg(
+            signal(F.sum("total"), F.sum("examples")).alias("signal"),
+            F.map_from_entries(F.collect_list(F.struct("fold", "outside"))).alias("by_fold"),
+        )
+    )
 
 
 def with_baseline(cells: DataFrame) -> DataFrame:
-    """The held-out cells with ``baseline``: the mean training label of their ``form``, or else of all forms."""
+    """The held-out cells with ``baseline``: the mean training label of their form, or else of all forms."""
+    cells = cells.withColumn("form", F.col("traits")[0])
     training = cells.where(~F.col("is_held_out"))
     mean = (F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).alias("baseline")
-    held_out = lookup(cells.where("is_held_out"), training.groupBy("form").agg(mean), "form", ["traits"])
+    held_out = lookup(cells.where("is_held_out"), training.groupBy("form").agg(mean), "form", ["cell"])
     return held_out.withColumn("baseline", F.coalesce("baseline", training.agg(mean).scalar()))

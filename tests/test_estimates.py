@@ -1,7 +1,9 @@
 """Sketches against exact counts, and models against held-out data."""
 
 import bisect
+import random
 from collections import Counter
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -11,11 +13,14 @@ from pyspark.sql import functions as F
 from shortlens import schemas
 from shortlens.frames import small_table
 from shortlens.models.duration import train_duration_model
+from shortlens.models.product_risk import area_under_curve as distributed_area
 from shortlens.models.product_risk import train_product_risk_model
 from shortlens.models.segments import FEATURES, manufacturer_risk_segments
 from shortlens.operators import sketches
+from shortlens.operators.enrich import enrich_shortages
 from shortlens.queries import estimates, inputs
 from shortlens.queries import shared_sql as sql
+from shortlens.scratch import materialize
 from tests.helpers import assert_rows, read_records, rows, sql_rows, table
 
 
@@ -105,7 +110,7 @@ def test_held_out_durations_do_not_reach_the_model(spark, data_folders):
 
 
 def area_under_curve(labels, scores):
-    ranks, short = pd.Series(list(scores)).round(6).rank(), np.array(labels, bool)
+    ranks, short = pd.Series(list(scores)).rank(), np.array(labels, bool)
     return (ranks[short].mean() - (short.sum() + 1) / 2) / (~short).sum()
 
 
@@ -132,6 +137,39 @@ def test_risk_scores_rank_better_than_dosage_form_and_are_calibrated(spark, data
     assert {name: area for name, _, area in rows(trained.quality)} == pytest.approx(areas, abs=1e-4)
 
 
+def test_both_models_hold_up_with_thousands_of_trait_values(spark):
+    """The dosage form decides, and the routes, of which there are as many, are noise."""
+    rng = random.Random(0)
+    levels = [rng.random() for _ in range(3000)]
+    forms = {f"1-{number}": rng.randrange(3000) for number in range(30_000)}
+    products = [{"product_ndc": code, "dosage_form": str(form)} for code, form in forms.items()]
+    short = [code for code, form in forms.items() if rng.random() < levels[form]]
+    notices = [{"package_ndc": code, "status": "Current"} for code in short]
+    for number, (code, form) in enumerate(forms.items()):
+        ended = date(2000, 1, 1) + timedelta(np.exp(1 + 5 * levels[form] + rng.gauss(0, 0.5)))
+        dates = {"initial_posting_date": "20000101", "update_date": ended.isoformat()}
+        notices.append({"shortage_id": number, "package_ndc": code, "status": "Resolved", **dates})
+    tables = (
+        table(spark, schemas.NOTICES, notices),
+        table(spark, schemas.PACKAGES, [{"package_ndc": code, "product_ndc": code} for code in forms]),
+        table(spark, schemas.PRODUCTS, [product | {"route": str(rng.randrange(3000))} for product in products]),
+    )
+    tables = [materialize(rows, "input") for rows in tables]
+    errors = {name: error for name, _, error in rows(train_duration_model(enrich_shortages(*tables)).quality)}
+    areas = {name: area for name, _, area in rows(train_product_risk_model(*tables).quality)}
+    assert errors["model"] <= 1.02 * errors["baseline"]
+    assert areas["model"] >= areas["baseline"] - 0.02
+
+
+def test_the_area_under_the_curve_tells_close_scores_apart_across_slices(spark):
+    rng = random.Random(0)
+    scores = [0.5 + rng.randrange(9000) * 1e-12 for _ in range(20_000)]
+    labels = [float(rng.random() < (score - 0.5) * 1e8) for score in scores]
+    given = small_table(spark, zip(labels, scores), "label double, score double")
+    given = given.selectExpr("*", "1 weight", "'m' predictor")
+    assert_rows(distributed_area(given), [("m", 20_000, float(area_under_curve(labels, scores)))])
+
+
 @pytest.mark.parametrize(("codes", "score"), [(["1-1", "1-2", "1-5"], 0.0), (["1-0", "1-5"], None)])
 def test_risk_scores_without_short_or_without_training_products(spark, codes, score):
     products = table(spark, schemas.PRODUCTS, [{"product_ndc": code} for code in codes])
