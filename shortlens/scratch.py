@@ -10,7 +10,8 @@ import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shortlens.storage import locate
 
@@ -69,3 +70,10 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counting(rows: DataFrame, label: str, condition: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize` rows, and count on the way those that meet a condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(condition).alias("rows")), label)
+    return stored, seen.get["rows"]

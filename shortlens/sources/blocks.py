@@ -2,6 +2,8 @@
 
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ BLOCK_BYTES = 16 << 20
 _SEARCH_BYTES = 4096
 
 
-def oversized_blocks(files: DataFrame, block_bytes: int) -> DataFrame | None:
-    """``file_name, path, start, end`` for the blocks of each file that is more than one task's share of the bytes.
+def size_limit(files: DataFrame, block_bytes: int) -> int | None:
+    """The size above which a file is more than a block, and more than one task's share of the bytes.
 
     Gives None if there is no such file, or if the listing does not tell sizes.
     """
@@ -21,7 +23,13 @@ def oversized_blocks(files: DataFrame, block_bytes: int) -> DataFrame | None:
         return None
     total, largest = files.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
     limit = max(block_bytes, total // shuffle_partitions(files.sparkSession))
-    if largest <= limit:
+    return limit if largest > limit else None
+
+
+def oversized_blocks(files: DataFrame, block_bytes: int) -> DataFrame | None:
+    """``file_name, path, start, end`` for the blocks of each file above the :func:`size_limit`; None without one."""
+    limit = size_limit(files, block_bytes)
+    if limit is None:
         return None
     size, start = F.col("size"), F.col("start")
     return (
@@ -31,6 +39,31 @@ def oversized_blocks(files: DataFrame, block_bytes: int) -> DataFrame | None:
     )
 
 
+def with_pieces(files: DataFrame, pieces: DataFrame | None) -> DataFrame:
+    """The parts to read: a listing's files, of which those that have a ``piece`` in ``pieces`` appear once for each."""
+    parts = files.select(*(name for name in ("file_name", "path", "size") if name in files.columns))
+    if pieces is None:
+        return parts
+    size = F.coalesce(F.col("piece.end") - F.col("piece.start"), "size")
+    return parts.join(pieces, "file_name", "left").withColumn("size", size)
+
+
+def find_bytes(text: bytes, wanted: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets at which any of the wanted bytes stands, and which one does."""
+    table = bytearray(256)
+    for byte in wanted:
+        table[byte] = True
+    places = np.flatnonzero(np.frombuffer(text.translate(table), bool))
+    return places, np.frombuffer(text, np.uint8)[places]
+
+
+def text_between(text: bytes | np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
+    """Stretches of a block, in ascending order, as strings. Raises ``ArrowInvalid`` unless all are UTF-8."""
+    cuts = np.append(np.column_stack([starts, ends]), len(text))
+    with_gaps = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(text)])
+    return with_gaps.take(np.arange(0, len(with_gaps), 2)).cast(pa.string())
+
+
 def read_block(stream: BinaryIO, start: int, end: int, delimiter: bytes) -> bytes:
     """A block's bytes, with both its ends moved just past the next delimiter. The stream is left at the block's end."""
     first, last = (_past(stream, offset, delimiter) if offset else 0 for offset in (start, end))

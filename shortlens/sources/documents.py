@@ -1,98 +1,97 @@
-"""Cutting a feed document, ``{"results": [record, ...]}``, into its records without holding it in memory."""
+"""Finding the records of a feed document, ``{"results": [record, ...]}``, without parsing them.
+
+Only quotes, brackets and commas are looked at, a whole block at a time. The document is valid if what stands around the
+records is, which is checked here, and if every record is, which Spark finds out when it parses them.
+"""
 
-import io
 import json
-import re
 from collections.abc import Iterator
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
+
+import numpy as np
+import pyarrow as pa
 
 from shortlens.sources.archives import BrokenFile
+from shortlens.sources.blocks import find_bytes, text_between
 
-_SPACE = re.compile(r"[ \t\r\n]*")
-
-# A value that ends or fails this near the end of the buffer may just be cut off by it.
-_MARGIN = 32
-
-
-class _Cursor:
-    """Steps through a text stream, leaving each JSON value to the standard decoder."""
-
-    def __init__(self, stream: io.TextIOBase, block_chars: int) -> None:
-        self._stream, self._block_chars = stream, block_chars
-        self._decode = json.JSONDecoder().raw_decode
-        self._text, self._at = "", 0
-
-    def _refill(self) -> bool:
-        more = self._stream.read(max(self._block_chars, len(self._text) - self._at))
-        if more:
-            self._text, self._at = self._text[self._at :] + more, 0
-        return bool(more)
-
-    def peek(self) -> str:
-        """The next character that is not white space; empty at the end."""
-        while True:
-            self._at = _SPACE.match(self._text, self._at).end()
-            if self._at < len(self._text) or not self._refill():
-                return self._text[self._at : self._at + 1]
-
-    def take(self, *expected: str) -> str:
-        """Step over one of the expected punctuation marks."""
-        found = self.peek()
-        if found not in expected:
-            raise ValueError(f"expected {' or '.join(expected)} but found {found or 'the end'}")
-        self._at += 1
-        return found
-
-    def value(self) -> str:
-        """Step over the next value and give its text."""
-        self.peek()
-        while True:
-            try:
-                end = self._decode(self._text, self._at)[1]
-            except json.JSONDecodeError as error:
-                cut_off = error.pos + _MARGIN > len(self._text) or error.msg.startswith("Unterminated")
-                if not (cut_off and self._refill()):
-                    raise ValueError(error.msg) from error
-            else:
-                if end + _MARGIN <= len(self._text) or not self._refill():
-                    start, self._at = self._at, end
-                    return self._text[start:end]
-
-    def entries(self, opening: str, closing: str) -> Iterator[None]:
-        """Pause before each entry of an array or object; the caller steps over the entry."""
-        self.take(opening)
-        if self.peek() == closing:
-            self.take(closing)
-            return
-        yield
-        while self.take(",", closing) == ",":
-            yield
-
-
-def split_records(stream: BinaryIO, block_chars: int = 1 << 20) -> Iterator[str]:
-    """The JSON text of each element of the top-level ``results`` array.
-
-    Raises :class:`BrokenFile`, possibly after some records, unless the stream is one valid JSON object with exactly
-    one such array.
+INVALID_JSON = "invalid JSON"
+
+# Records lie inside the document's object and its results array.
+RECORD_DEPTH = 2
+
+_NESTING = np.zeros(256, np.int8)
+_NESTING[list(b"{[")], _NESTING[list(b"]}")] = 1, -1
+
+
+class Outline(NamedTuple):
+    """The quotes, brackets and commas of some JSON text, and the state that follows each."""
+
+    text: bytes
+    places: np.ndarray
+    marks: np.ndarray
+    in_string: np.ndarray
+    depths: np.ndarray
+
+    @classmethod
+    def of(cls, text: bytes, in_string: bool = False, depth: int = 0) -> "Outline":
+        """Outline text that starts in the given state, and not within an escape."""
+        places, marks = find_bytes(text.replace(b"\\\\", b"__").replace(b'\\"', b"__"), b'"[]{},')
+        quoted = np.logical_xor.accumulate(marks == ord('"')) ^ in_string
+        return cls(text, places, marks, quoted, depth + np.cumsum(_NESTING[marks] * ~quoted))
+
+    def at_record_depth(self, wanted: bytes) -> np.ndarray:
+        """The numbers of the wanted marks that open, or divide, a value of the document's object."""
+        found = np.flatnonzero((self.depths == RECORD_DEPTH) & ~self.in_string)
+        return found[np.isin(self.marks[found], list(wanted))]
+
+    def opens_results(self, mark: int) -> bool:
+        """Whether a mark opens an array whose key is ``results``."""
+        if mark < 2 or self.marks[mark - 2 : mark + 1].tobytes() != b'""[':
+            return False
+        try:
+            return json.loads(self.text[self.places[mark - 2] : self.places[mark - 1] + 1]) == "results"
+        except ValueError:
+            return False
+
+
+def split_records(stream: BinaryIO, block_bytes: int = 4 << 20) -> Iterator[pa.StringArray]:
+    """The texts of the elements of the top-level ``results`` array, a block at a time.
+
+    Raises :class:`BrokenFile`, possibly after some records, unless the rest of the stream is one valid JSON object
+    with exactly one such array.
     """
-    cursor = _Cursor(io.TextIOWrapper(stream, encoding="utf-8-sig", newline=""), block_chars)
-    results_are_arrays = []
+    head, text, is_first = b"", b"", True
+    while more := stream.read(max(block_bytes, len(text))):
+        text += more
+        outline = Outline.of(text, depth=RECORD_DEPTH - 1 if head else 0)
+        opening = 0 if head else next(filter(outline.opens_results, outline.at_record_depth(b"[")), None)
+        if opening is None:
+            continue
+        closing = opening + np.flatnonzero(outline.depths[opening:] < RECORD_DEPTH)[:1]
+        commas = outline.at_record_depth(b",")
+        commas = commas[(commas > opening) & (commas < closing.min(initial=len(outline.marks)))]
+        cuts = outline.places[np.concatenate([[opening], commas, closing])]
+        head = head or text[: cuts[0]]
+        if not is_first or len(commas) or text[cuts[0] + 1 : cuts[-1]].strip(b" \t\r\n"):
+            is_first = False
+            try:
+                yield text_between(text, cuts[:-1] + 1, cuts[1:])
+            except pa.ArrowInvalid as error:
+                raise BrokenFile(INVALID_JSON) from error
+        if len(closing):
+            text = b"[" + text[cuts[-1] :] + stream.read()
+            break
+        text = b"[" + text[cuts[-1] + 1 :]
+    _check_envelope(head + text)
+
+
+def _check_envelope(text: bytes) -> None:
+    def refuse(constant: str) -> None:
+        raise ValueError(constant)
+
     try:
-        for _ in cursor.entries("{", "}"):
-            key = json.loads(cursor.value())
-            if not isinstance(key, str):
-                raise ValueError("expected a quoted key")
-            cursor.take(":")
-            if key == "results":
-                results_are_arrays.append(cursor.peek() == "[")
-            if key == "results" and results_are_arrays[-1]:
-                for _ in cursor.entries("[", "]"):
-                    yield cursor.value()
-            else:
-                cursor.value()
-        if cursor.peek():
-            raise ValueError("text follows the document")
+        entries = json.loads(text.decode("utf-8-sig"), object_pairs_hook=tuple, parse_constant=refuse, parse_int=str)
     except (ValueError, RecursionError) as error:
-        raise BrokenFile(f"invalid JSON: {error}") from error
-    if results_are_arrays != [True]:
+        raise BrokenFile(INVALID_JSON) from error
+    if not isinstance(entries, tuple) or [value for key, value in entries if key == "results"] != [[]]:
         raise BrokenFile("no single top-level results array")

@@ -1,35 +1,34 @@
 """Typed feed records out of landed JSON documents and ZIP archives.
 
-A compressed document cannot be split, so the task that holds one does as little as possible: it streams the file and
-cuts it into record texts. These are dealt out over the cluster in small bundles and only then parsed into columns.
+Files are packed into tasks by size. A task finds the records in a file's bytes, and Spark parses them in the same
+stage. Only what is too large for one task is treated differently: a document is divided into pieces and an archive
+into its members, and the records of an oversized member, which can only be inflated from its start, are dealt out.
 """
 
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from shortlens import schemas
 from shortlens.operators.joins import lookup
-from shortlens.scratch import materialize
+from shortlens.scratch import materialize, materialize_counting
 from shortlens.sources.archives import BrokenFile, file_members, measure_member, open_archive
-from shortlens.sources.blocks import BLOCK_BYTES, oversized_blocks
-from shortlens.sources.documents import split_records
-from shortlens.sources.files import open_file, read_each
+from shortlens.sources.blocks import BLOCK_BYTES, oversized_blocks, size_limit, with_pieces
+from shortlens.sources.documents import INVALID_JSON, split_records
+from shortlens.sources.files import open_file, read_each, read_each_in_batches
 from shortlens.sources.pieces import cut_documents, piece_records
+from shortlens.sources.records import parse_records
 
 # Where a record came from. Sorting by these columns gives source order.
 ORIGIN = ("file_name", "member_name", "position")
 
-_RECORDS_PER_BUNDLE = 256
-
-# Records are passed on this many at a time, so a shorter file is known to be sound before any of them goes out.
-_RECORDS_HELD = 4096
+_TEXTS = "file_name string, path string, member_name string, position long, record string, problem string"
 
-_RecordReader = Callable[..., Iterator[tuple[str, int, str]]]
+_RECORDS_PER_BUNDLE = 256
 
 
 @dataclass(frozen=True)
@@ -44,86 +43,82 @@ class Delivery:
 
 def read_feed(files: DataFrame, schema: StructType, block_bytes: int = BLOCK_BYTES) -> Delivery:
     """Read listed JSON documents, an oversized one in many tasks. Their records have an empty ``member_name``."""
-    parts, blocks = files.select("file_name", "path"), oversized_blocks(files, block_bytes)
-    if blocks is not None:
-        parts = parts.join(cut_documents(blocks), "file_name", "left")
-    return _read_delivery(parts, schema, _document_records)
+    blocks = oversized_blocks(files, block_bytes)
+    parts = with_pieces(files, None if blocks is None else cut_documents(blocks))
+    return _parse_delivery(_record_texts(parts, _document_records), schema)
 
 
-def read_zipped_feed(files: DataFrame, schema: StructType) -> Delivery:
+def read_zipped_feed(files: DataFrame, schema: StructType, block_bytes: int = BLOCK_BYTES) -> Delivery:
     """Read the ``.json`` members of listed ZIP archives without unpacking them to disk."""
-    return _read_delivery(files.select("file_name", "path"), schema, _archive_records)
+    archives, limit = with_pieces(files, None), size_limit(files, block_bytes)
+    if limit is None:
+        return _parse_delivery(_record_texts(archives, _archive_records), schema)
+    is_oversized = F.col("size") > limit
+    members = read_each(archives.where(is_oversized), _members, "file_name string, path string, member int, size long")
+    parts = archives.where(~is_oversized).unionByName(materialize(members, "members"), allowMissingColumns=True)
+    bundle = "file_name", "member_name", F.floor(F.col("position") / _RECORDS_PER_BUNDLE)
+    dealt = _record_texts(parts.where(is_oversized), _archive_records).repartition(*bundle)
+    return _parse_delivery(_record_texts(parts.where(~is_oversized), _archive_records).union(dealt), schema)
+
+
+def _numbered(member_name: str, blocks: Iterable[pa.Array], position: int = 0) -> Iterator[dict]:
+    """Each block is held back until the next has been read, so a short document that is broken gives no records."""
+    held = None
+    for records in filter(len, blocks):
+        if held:
+            yield held
+        held = {"record": records, "member_name": member_name, "position": position + np.arange(len(records))}
+        position += len(records)
+    if held:
+        yield held
+
+
+def _document_records(path: str, piece: dict | None = None, position: int | None = None) -> Iterator[dict]:
+    with open_file(path) as stream:
+        yield from _numbered("", [piece_records(stream, **piece)] if piece else split_records(stream), position or 0)
 
 
-def _document_records(path: str, piece: dict | None = None, first: int | None = None) -> Iterator[tuple[str, int, str]]:
-    with open_file(path) as stream:
-        records = piece_records(stream, **piece) if piece else split_records(stream)
-        for position, record in enumerate(records, first or 0):
-            yield "", position, record
+def _members(file_name: str, path: str) -> Iterator[tuple]:
+    """An archive's members by number. One that cannot be opened stays whole, to be reported when it is read."""
+    try:
+        with open_archive(path) as archive:
+            sizes = {number: member.compress_size for number, member in enumerate(archive.infolist())}
+    except BrokenFile:
+        sizes = {None: 0}
+    return ((file_name, path, number, size) for number, size in sizes.items())
 
 
-def _archive_records(path: str) -> Iterator[tuple[str, int, str]]:
+def _archive_records(path: str, only_member: int | None = None) -> Iterator[dict]:
     with open_archive(path) as archive:
         documents = {member for name, member in file_members(archive).items() if name.endswith(".json")}
-        for member in archive.infolist():
-            if member not in documents:
+        for member in archive.infolist() if only_member is None else [archive.infolist()[only_member]]:
+            if member in documents:
+                with archive.open(member) as stream:
+                    yield from _numbered(member.filename, split_records(stream))
+            else:
                 measure_member(archive, member)
-                continue
-            with archive.open(member) as stream:
-                for position, record in enumerate(split_records(stream)):
-                    yield member.filename, position, record
 
 
-def _read_delivery(parts: DataFrame, schema: StructType, read_records: _RecordReader) -> Delivery:
-    def scan(file_name: str, path: str, *part: object) -> Iterator[tuple]:
-        position = None
+def _record_texts(parts: DataFrame, read_records: Callable[..., Iterator[dict]]) -> DataFrame:
+    def scan(file_name: str, path: str, *part: object) -> Iterator[dict]:
+        source = {"file_name": file_name, "path": path}
         try:
-            for held in itertools.batched(read_records(path, *part), _RECORDS_HELD):
-                for member_name, position, record in held:
-                    yield file_name, member_name, position, record, None, None
+            yield from (records | source for records in read_records(path, *part))
         except BrokenFile as error:
-            yield file_name, None, position, None, path, str(error)
-
-    texts = read_each(
-        parts, scan, "file_name string, member_name string, position long, record string, path string, problem string"
-    )
-    bundles = texts.repartition("file_name", "member_name", F.floor(F.col("position") / _RECORDS_PER_BUNDLE))
-    scanned = materialize(parse_records(bundles, schema), "feed-records")
-
-    broken = scanned.where(F.col("problem").isNotNull())
-    records = scanned.where(F.col("problem").isNull()).select(*ORIGIN, *schema.names)
-    # A broken file has a position only if it was so long that some records had gone out. They are taken back here.
-    recalled = broken.where(F.col("position").isNotNull()).select("file_name")
-    if recalled.count():
-        records = lookup(records, materialize(recalled, "recalled-files"), "file_name", ORIGIN, "left_anti")
-    return Delivery(records, broken.select("file_name", "path", "problem"))
-
-
-def parse_records(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Replace the JSON column ``record`` by the schema's fields, allowing for the feeds' loose typing.
-
-    Text fields take any value, nested ones as their JSON text. A lone value in place of a text list becomes a list of
-    one. Any other value of the wrong kind is null, as is every field of a record that is no object.
-    """
-    is_text = {field.name: isinstance(field.dataType, StringType) for field in schema}
-    loose = StructType([StructField(name, StringType() if text else VariantType()) for name, text in is_text.items()])
-    record = F.col("record")
-    fields = {
-        field.name: record[field.name] if is_text[field.name] else _coerce(record[field.name], field.dataType)
-        for field in schema
-    }
-    return texts.withColumn("record", F.from_json(record, loose)).withColumns(fields).drop("record")
-
-
-def _coerce(value: Column, wanted: DataType) -> Column:
-    if isinstance(wanted, BooleanType):
-        return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast(wanted))
-    if wanted == schemas.TEXT_LIST:
-        text = value.try_cast("string")
-        return F.coalesce(value.try_cast(wanted), F.when(text.isNotNull(), F.array(text)))
-
-    def element(item: Column) -> Column:
-        fields = (F.try_variant_get(item, f"$.{name}", "string").alias(name) for name in wanted.elementType.names)
-        return F.when(item.isNotNull() & ~F.is_variant_null(item), F.struct(*fields))
-
-    return F.transform(value.try_cast("array<variant>"), element)
+            yield {"problem": pa.array([str(error)])} | source
+
+    return read_each_in_batches(parts, scan, _TEXTS)
+
+
+def _parse_delivery(texts: DataFrame, schema: StructType) -> Delivery:
+    problem = F.coalesce("problem", F.when(~F.col("is_valid"), INVALID_JSON))
+    is_broken = F.col("problem").isNotNull()
+    parsed = parse_records(texts, schema).withColumn("problem", problem)
+    scanned, problems = materialize_counting(parsed, "feed-records", is_broken)
+
+    records = scanned.where(~is_broken).select(*ORIGIN, *schema.names)
+    quarantine = scanned.where(is_broken).groupBy("file_name", "path").agg(F.min("problem").alias("problem"))
+    if problems:
+        quarantine = materialize(quarantine, "quarantine")
+        records = lookup(records, quarantine.select("file_name"), "file_name", ORIGIN, "left_anti")
+    return Delivery(records, quarantine)

@@ -4,22 +4,25 @@ Spark's file sources load a whole file into one value and pass over empty ones.
 task's memory, and an empty one must be reported, so tasks here receive paths and stream the bytes themselves.
 """
 
+import collections
 import io
 import itertools
+import math
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shortlens import storage
-from shortlens.scratch import materialize
+from shortlens.scratch import materialize_counting
 from shortlens.session import shuffle_partitions
 
 LISTING = "file_name string, path string, size long"
@@ -27,6 +30,14 @@ LISTING = "file_name string, path string, size long"
 BUFFER_BYTES = 1 << 20
 _ROWS_PER_BATCH = 4096
 
+# A listing task hands its remaining subfolders on once it has seen this many entries, a folder counting for several.
+_ENTRIES_PER_TASK = 10_000
+_ENTRIES_PER_FOLDER = 200
+
+# Opening a file takes about as long as reading this much of it.
+_OPENING_BYTES = 1 << 13
+_TASKS_PER_LANE = 64
+
 # File systems limit a name's length. A longer one is restored as a chain of folders, with this mark at each break.
 MAX_NAME_LENGTH = 200
 _NAME_BREAK = "%+/+"
@@ -95,28 +106,84 @@ def unescape_name(stored: str) -> str:
     return name if escape_name(name) == stored else stored
 
 
-def _list_folder(folder: str) -> Iterator[tuple[str, str, int]]:
-    file_system, inner = _resolve(folder)
-    for entry in file_system.get_file_info(pyarrow.fs.FileSelector(inner, recursive=True)):
-        relative = posixpath.relpath(entry.path, inner)
-        names = relative.replace(_NAME_BREAK, "").split("/")
-        if entry.is_file and not any(name.startswith((".", "_")) for name in names):
-            yield "/".join(map(unescape_name, names)), f"{folder}/{relative}", entry.size
+def _list_folder(prefix: str, folder: str) -> Iterator[tuple[str, str, int | None]]:
+    """A folder's files, and those below it as far as the task's share goes. Folders left over have a null size."""
+    waiting, seen = collections.deque([(prefix, folder)]), 0
+    while waiting and seen < _ENTRIES_PER_TASK:
+        prefix, folder = waiting.popleft()
+        file_system, inner = _resolve(folder)
+        for entry in file_system.get_file_info(pyarrow.fs.FileSelector(inner)):
+            seen += 1 if entry.is_file else _ENTRIES_PER_FOLDER
+            relative, path = prefix + entry.base_name, f"{folder}/{entry.base_name}"
+            names = relative.replace(_NAME_BREAK, "").split("/")
+            if names[-1].startswith((".", "_")):
+                continue
+            if entry.is_file:
+                yield "/".join(map(unescape_name, names)), path, entry.size
+            elif entry.type == pyarrow.fs.FileType.Directory:
+                waiting.append((f"{relative}/", path))
+    yield from ((prefix, folder, None) for prefix, folder in waiting)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every visible file below a folder, empty ones included: its relative ``file_name``, full ``path`` and ``size``.
 
-    The listing is stored, so every later step and every repeated task sees the same files.
+    The subfolders of a large tree are listed by many tasks. The listing is stored, so every later step and every
+    repeated task sees the same files.
     """
     storage.require(spark, folder)
-    start = spark.range(1, numPartitions=1).select(F.lit(storage.qualify(spark, folder)).alias("folder"))
-    return materialize(expand_rows(start, _list_folder, LISTING), "listing")
+    start = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(storage.qualify(spark, folder)))
+    found = expand_rows(start.toDF("prefix", "folder"), _list_folder, LISTING)
+    levels, is_folder = [], F.col("size").isNull()
+    while True:
+        found, folders_left = materialize_counting(found, "listing", is_folder)
+        levels.append(found.where(~is_folder))
+        if not folders_left:
+            return reduce(DataFrame.union, levels)
+        found = read_each(found.where(is_folder).drop("size"), _list_folder, LISTING)
+
+
+def pack_by_size(parts: DataFrame) -> DataFrame:
+    """Deal files, or parts of them, to tasks so that each gets about the same ``size``; that column is dropped.
+
+    Parts are hashed to lanes of some tasks each. In a lane they are lined up, largest first, and the line is cut into
+    equal stretches. Where no size is known, parts count alike.
+    """
+    tasks, names = shuffle_partitions(parts.sparkSession), parts.drop("size").columns
+    lanes = math.ceil(tasks / _TASKS_PER_LANE)
+    lane, width = F.pmod(F.xxhash64(*names), F.lit(lanes)), tasks // lanes
+    cost = (F.zeroifnull("size") if "size" in parts.columns else F.lit(0)) + _OPENING_BYTES
+    line = Window.partitionBy(lane).orderBy(cost.desc(), *names)
+    whole_line = line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = (F.sum(cost).over(line) - cost / 2) / F.sum(cost).over(whole_line)
+    task = (lane * width + F.floor(middle * width)).cast("int")
+    return parts.withColumn("_task", task).repartitionById(lanes * width, "_task").select(*names)
 
 
 def read_each(parts: DataFrame, read: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
-    """Spread files, or parts of them, over the cluster and give the rows that ``read`` yields for each one's values."""
-    return expand_rows(parts.repartition(shuffle_partitions(parts.sparkSession), *parts.columns), read, columns)
+    """:func:`pack_by_size`, and give the rows that ``read`` yields for each part's values."""
+    return expand_rows(pack_by_size(parts), read, columns)
+
+
+def read_each_in_batches(parts: DataFrame, read: Callable[..., Iterable[dict]], columns: str) -> DataFrame:
+    """:func:`read_each` for a reader that yields many rows at once, as columns by name.
+
+    The first is an array. Others may be a single value for all rows, and those that are left out are null.
+    """
+    schema = StructType.fromDDL(columns)
+    arrow_schema = to_arrow_schema(schema)
+
+    def as_array(values: object, kind: pa.DataType, rows: int) -> pa.Array:
+        is_single = values is None or isinstance(values, str | int)
+        return pa.repeat(pa.scalar(values, kind), rows) if is_single else pa.array(values, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for given in (given for batch in batches for part in batch.to_pylist() for given in read(*part.values())):
+            if rows := len(next(iter(given.values()))):
+                arrays = [as_array(given.get(field.name), field.type, rows) for field in arrow_schema]
+                yield pa.record_batch(arrays, schema=arrow_schema)
+
+    return pack_by_size(parts).mapInArrow(run, schema)
 
 
 def land_files(deliveries: DataFrame, folder: str, content: str) -> DataFrame:

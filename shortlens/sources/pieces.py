@@ -1,41 +1,26 @@
 """Cutting an oversized feed document between its records, without any task reading all of it.
 
 Every block counts its quotes and brackets. Running sums then tell a block whether it starts inside a string and how
-deeply nested, from which it finds its first comma between two records. A *piece* runs from one such comma to the next.
-
-Each piece is then checked as a document of its own. If all pass, the whole document is valid and they hold exactly its
-records. If not, it is broken or was cut outside ``results``, and is left to be read whole.
+deeply nested, from which it finds its commas between two records. A *piece* runs from one block's first such comma to
+the next block's. Each piece is read as a document of its own, and the whole is valid if all of them are.
 """
 
-import contextlib
 import io
-import re
-import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlens.scratch import materialize
-from shortlens.sources.archives import BrokenFile
 from shortlens.sources.blocks import read_block
-from shortlens.sources.documents import split_records
+from shortlens.sources.documents import Outline, split_records
 from shortlens.sources.files import open_file, read_each
 
-# Records lie inside the document's object and its results array.
-_RECORD_DEPTH = 2
-_NESTING = {b"{": 1, b"[": 1, b"]": -1, b"}": -1}
-
-_ESCAPE = re.compile(rb"\\.")
-_ESCAPE_OR_MARK = re.compile(rb'\\.|[][{}",]')
-
-# A piece is held in memory. A document with a longer stretch between two cuts is streamed whole instead.
-_MAX_PIECE_BYTES = 128 << 20
-
 
 def cut_documents(blocks: DataFrame) -> DataFrame:
-    """``file_name, piece, position`` for the pieces of each sound document, given its blocks.
+    """``file_name, piece, position`` for the pieces of each document, given its blocks.
 
     ``piece`` has the arguments of :func:`piece_records`, and ``position`` is the number of records before it.
     """
@@ -50,63 +35,52 @@ def cut_documents(blocks: DataFrame) -> DataFrame:
         .withColumn("in_string", F.zeroifnull(F.sum("quotes").over(earlier)) % 2 == 1)
         .select(*blocks.columns, "in_string", F.zeroifnull(F.sum(nesting).over(earlier)).alias("depth"))
     )
+    in_results = F.last("in_results", ignorenulls=True).over(in_order)
     next_start = F.lead("start").over(in_order)
-    pieces = (
-        read_each(states, _find_cut, place)
-        .withColumn("end", F.max("end").over(document))
-        .where(F.col("start").isNotNull())
-        .withColumns({"end": F.coalesce(next_start, "end"), "is_last": next_start.isNull()})
-    )
-    counted = materialize(read_each(pieces, _count_records, f"{place}, is_last boolean, records long"), "pieces")
-    position = F.zeroifnull(F.sum("records").over(earlier))
     return (
-        counted.withColumns({"position": position, "is_sound": F.every(F.col("records").isNotNull()).over(document)})
-        .where("is_sound")
-        .select("file_name", F.struct("start", "end", "is_last").alias("piece"), "position")
+        read_each(states, _find_cuts, f"{place}, block long, commas long, in_results boolean")
+        .withColumns({"end": F.max("end").over(document), "in_results": in_results})
+        .where("start = 0 OR (in_results AND commas > 0)")
+        .withColumn("position", F.zeroifnull(F.sum("commas").over(earlier) + 1))
+        .where("start = 0 OR block > 0")
+        .select(
+            "file_name",
+            F.struct("start", F.coalesce(next_start, "end").alias("end"), next_start.isNull().alias("is_last")),
+            "position",
+        )
+        .toDF("file_name", "piece", "position")
     )
 
 
-def piece_records(stream: BinaryIO, start: int, end: int, is_last: bool) -> list[str]:
+def piece_records(stream: BinaryIO, start: int, end: int, is_last: bool) -> pa.StringArray:
     """The JSON text of a piece's records. Stand-in records take the place of what lies before and after it."""
-    last_stand_in = f'"{uuid.uuid4()}"'
-    opening = '{"results":[0,' if start else ""
-    closing = "" if is_last else last_stand_in + "]}"
+    opening, closing = b'{"results":[0,' if start else b"", b"" if is_last else b"0]}"
     stream.seek(start)
-    records = list(split_records(io.BytesIO(opening.encode() + stream.read(end - start) + closing.encode())))
-    if closing and (not records or records.pop() != last_stand_in):
-        raise BrokenFile("the piece does not end after a record")
-    return records[1:] if opening else records
+    blocks = split_records(io.BytesIO(opening + stream.read(end - start) + closing))
+    records = pa.chunked_array(blocks, pa.string()).combine_chunks()
+    return records[bool(opening) : len(records) - bool(closing)]
 
 
 def _count_marks(file_name: str, path: str, start: int, end: int) -> Iterator[tuple]:
     with open_file(path) as stream:
-        stretches = _ESCAPE.sub(b"", read_block(stream, start, end, b",")).split(b'"')
-    either_side = b"".join(stretches[::2]), b"".join(stretches[1::2])
-    nestings = (sum(text.count(mark) * step for mark, step in _NESTING.items()) for text in either_side)
-    yield file_name, path, start, end, len(stretches) - 1, *nestings
+        text = read_block(stream, start, end, b",") + b","
+    outside, inside = Outline.of(text), Outline.of(text, in_string=True)
+    yield file_name, path, start, end, int(outside.in_string[-1]), outside.depths[-1], inside.depths[-1]
 
 
-def _find_cut(file_name: str, path: str, start: int, end: int, in_string: bool, depth: int) -> Iterator[tuple]:
-    """The block with ``start`` moved to where its first piece begins, or null if none begins in it."""
-    if not start:
-        yield file_name, path, start, end
-        return
+def _find_cuts(file_name: str, path: str, start: int, end: int, in_string: bool, depth: int) -> Iterator[tuple]:
+    """For each value of the document's object that the block has a part of: where it is first divided there, by how
+    many commas, and, if it opens in the block, whether it is the results array."""
     with open_file(path) as stream:
-        text = read_block(stream, start, end, b",")
-        offset = stream.tell() - len(text)
-    for mark in _ESCAPE_OR_MARK.finditer(text):
-        in_string ^= mark[0] == b'"'
-        depth += 0 if in_string else _NESTING.get(mark[0], 0)
-        if mark[0] == b"," and depth == _RECORD_DEPTH and not in_string:
-            yield file_name, path, offset + mark.end(), end
-            return
-    yield file_name, path, None, end
-
-
-def _count_records(file_name: str, path: str, start: int, end: int, is_last: bool) -> Iterator[tuple]:
-    """The piece with its number of records, or null if it cannot be read by itself."""
-    records = None
-    if end - start <= _MAX_PIECE_BYTES:
-        with open_file(path) as stream, contextlib.suppress(BrokenFile):
-            records = len(piece_records(stream, start, end, is_last))
-    yield file_name, path, start, end, is_last, records
+        outline = Outline.of(read_block(stream, start, end, b","), in_string, depth)
+        past = stream.tell() - len(outline.text) + outline.places + 1
+    openings, commas = outline.at_record_depth(b"[{"), outline.at_record_depth(b",")
+    inherited, *opened = np.split(commas, commas.searchsorted(openings))
+    if not start:
+        yield file_name, path, 0, end, start, 0, False
+    if len(inherited):
+        yield file_name, path, past[inherited[0]], end, start, len(inherited), None
+    for opening, own in zip(openings, opened):
+        cut = past[own[0] if len(own) else opening]
+        yield file_name, path, cut, end, start, len(own), outline.opens_results(opening)
+    yield file_name, path, end, end, start, 0, None

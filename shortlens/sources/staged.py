@@ -1,110 +1,165 @@
 """Staging CSV files of any origin.
 
 Each file's own header says where its columns are, which Spark's positional CSV source cannot allow for. Nor can that
-source share a file with quoted line breaks between tasks. Here an oversized file is divided at line ends, and a first
-pass finds out which of its blocks begin inside a quoted field.
+source share a file with quoted line breaks between tasks. Here files are packed into tasks by size and cut into fields
+a whole block at a time, with array operations. An oversized file is divided at line ends, and a first pass finds out
+which of its blocks begin inside a quoted field.
 """
 
-import collections
-import csv
-import io
-import itertools
-import sys
-from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+import codecs
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shortlens.sources.blocks import BLOCK_BYTES, oversized_blocks, read_block
-from shortlens.sources.files import open_file, read_each
+from shortlens.sources.blocks import BLOCK_BYTES, find_bytes, oversized_blocks, read_block, text_between, with_pieces
+from shortlens.sources.files import open_file, read_each, read_each_in_batches
 
 # Where a staged row came from. Sorting by these columns gives load order.
 LOAD_ORDER = ("file_name", "block_start", "position")
 
+_HEADER_BYTES, _READ_BYTES = 1 << 12, 4 << 20
+_QUOTE, _LINE_FEED, _RETURN = b'"\n\r'
+
 
 def read_staged_csv(files: DataFrame, schema: StructType, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Read listed CSV files, giving the ``LOAD_ORDER`` columns and then the schema's.
 
-    Absent and empty fields are null, surplus ones are ignored, and empty lines are skipped.
+    Records end with LF or CRLF. Absent and empty fields are null, surplus ones are ignored, and empty lines skipped.
     """
     names = schema.names
 
-    def read(file_name: str, path: str, block: dict | None = None) -> Iterator[tuple]:
-        with io.TextIOWrapper(open_file(path), encoding="utf-8-sig", newline="") as lines:
-            records = filter(None, _reader(lines))
-            header = next(records, [])
-            places = [header.index(name) if name in header else sys.maxsize for name in names]
-            start = block["start"] if block else 0
-            for position, fields in enumerate(_block_records(path, **block) if block else records):
-                width = len(fields)
-                yield file_name, start, position, *[(place < width and fields[place]) or None for place in places]
-
-    parts, blocks = files.select("file_name", "path"), oversized_blocks(files, block_bytes)
-    if blocks is not None:
-        parts = parts.join(_with_starting_states(blocks), "file_name", "left")
+    def read(file_name: str, path: str, piece: dict | None = None) -> Iterator[dict]:
+        start, end = (piece["start"], piece["end"]) if piece else (0, None)
+        with open_file(path) as stream:
+            header, data_start = _header(stream)
+            places = {name: header.index(name) for name in names if name in header}
+            for offset, records in _blocks_of_records(stream, max(start, data_start), end, _READ_BYTES):
+                origin = {"position": offset + records.ends, "file_name": file_name, "block_start": start}
+                yield origin | {name: records.column(place) for name, place in places.items()}
+
+    blocks = oversized_blocks(files, block_bytes)
+    parts = with_pieces(files, None if blocks is None else _cut_files(blocks))
     columns = ["file_name string", "block_start long", "position long", *(f"{name} string" for name in names)]
-    texts = read_each(parts, read, ", ".join(columns))
+    texts = read_each_in_batches(parts, read, ", ".join(columns))
     return texts.select(*LOAD_ORDER, *(F.col(field.name).try_cast(field.dataType) for field in schema))
 
 
-def _with_starting_states(blocks: DataFrame) -> DataFrame:
-    """``file_name, block``, where ``block`` has the arguments of :func:`_block_records`.
+class _Layout(NamedTuple):
+    """Which commas, line feeds and quotes of some text are syntax rather than content."""
+
+    separators: np.ndarray
+    ends_record: np.ndarray
+    quotes: np.ndarray
+    ends_in_quotes: bool
+
+    @classmethod
+    def of(cls, text: bytes) -> "_Layout":
+        """Lay out text that starts with a record.
+
+        Only an odd run of quotes changes the state. After a separator it flips it. Elsewhere it ends a quoted field,
+        or else is plain text, so either way what follows is outside quotes.
+        """
+        places, marks = find_bytes(text, b'",\n')
+        quotes = places[marks == _QUOTE]
+        firsts = np.flatnonzero(np.diff(quotes, prepend=-2) > 1)
+        lengths = np.diff(firsts, append=len(quotes))
+        starts_field = np.isin(np.frombuffer(b"\n" + text, np.uint8)[quotes[firsts]], list(b",\n"))
+        is_odd = lengths % 2 == 1
+        flips = np.cumsum(is_odd & starts_field)
+        inside = np.append(False, (flips - np.maximum.accumulate(flips * (is_odd & ~starts_field))) % 2 == 1)
+
+        content = np.where(inside[:-1], lengths // 2, np.where(starts_field, (lengths - 1) // 2, lengths))
+        is_syntax = np.arange(len(quotes)) >= np.repeat(firsts + content, lengths)
+        is_separator = (marks != _QUOTE) & ~inside[quotes[firsts].searchsorted(places)]
+        return cls(places[is_separator], marks[is_separator] == _LINE_FEED, quotes[is_syntax], bool(inside[-1]))
+
+
+class _Records(NamedTuple):
+    """The fields of a block, and for each record its first field, its number of fields and the offset past its end."""
+
+    fields: pa.StringArray
+    is_empty: np.ndarray
+    firsts: np.ndarray
+    widths: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, text: bytes, layout: _Layout) -> "_Records":
+        """The records that end within the text, without those that are empty lines."""
+        data, separators = np.frombuffer(text, np.uint8), layout.separators
+        is_line_feed = layout.ends_record & (separators < len(data))
+        follows_return = is_line_feed & (data[np.maximum(separators - 1, 0)] == _RETURN)
+        starts, ends = np.append(0, separators + 1)[:-1], separators - follows_return
+        lasts = np.flatnonzero(layout.ends_record)
+        widths = np.diff(lasts, prepend=-1)
+        is_filled = (widths > 1) | (ends > starts)[lasts]
+        lasts, widths = lasts[is_filled], widths[is_filled]
+        starts, ends = (places - layout.quotes.searchsorted(places) for places in (starts, ends))
+        fields = text_between(np.delete(data, layout.quotes), starts, ends)
+        return cls(fields, starts == ends, lasts - widths + 1, widths, separators[lasts] + 1)
+
+    def column(self, place: int) -> pa.StringArray:
+        """Each record's field at a place; null if it is absent or empty."""
+        field = self.firsts + np.minimum(place, self.widths - 1)
+        return self.fields.take(pa.array(field, mask=(place >= self.widths) | self.is_empty[field]))
+
+
+def _blocks_of_records(stream: BinaryIO, start: int, end: int | None, size: int) -> Iterator[tuple[int, _Records]]:
+    """The records from ``start`` to ``end``, or to the end of the file, in blocks. Each comes with its offset."""
+    end, text = stream.seek(0, 2) if end is None else end, b""
+    stream.seek(min(start, end))
+    while (left := end - stream.tell()) > 0:
+        text += stream.read(min(max(size, len(text)), left))
+        layout = _Layout.of(text)
+        if stream.tell() == end:
+            closed = np.append(layout.separators, len(text)), np.append(layout.ends_record, True)
+            layout = _Layout(*closed, layout.quotes, False)
+        yield start, _Records.of(text, layout)
+        used = int(layout.separators[layout.ends_record].max(initial=-1)) + 1
+        start, text = start + used, text[used:]
+
+
+def _header(stream: BinaryIO) -> tuple[list[str], int]:
+    """A file's column names, and the offset past them."""
+    start = len(codecs.BOM_UTF8) * (stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8)
+    for offset, records in _blocks_of_records(stream, start, None, _HEADER_BYTES):
+        if len(records.ends):
+            return records.fields.slice(records.firsts[0], records.widths[0]).to_pylist(), offset + int(records.ends[0])
+    return [], stream.tell()
+
+
+def _cut_files(blocks: DataFrame) -> DataFrame:
+    """``file_name, piece``, where a piece runs from the first record that starts in one block to that of the next.
 
     A block either keeps the quoting state that it starts in, flips it, or ends in the same state whichever way it
     starts. So a block's state is what the last of the third kind left, changed by the flips since.
     """
-    columns = "file_name string, start long, end long, is_blank boolean, from_outside int, from_inside int"
-    earlier = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    columns = "file_name string, block long, end long, cuts array<long>, from_outside int, from_inside int"
+    in_order = Window.partitionBy("file_name").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
     settled = F.last(F.when(from_outside == from_inside, from_outside - flips), ignorenulls=True).over(earlier)
-    block = F.struct(
-        "start",
-        "end",
-        ((F.zeroifnull(settled) + flips) % 2 == 1).alias("in_quotes"),
-        (F.count_if(~F.col("is_blank")).over(earlier) == 0).alias("has_header"),
-    )
+    start = F.col("cuts")[((F.zeroifnull(settled) + flips) % 2).cast("int")]
+    end = F.coalesce(F.lead("start").over(in_order), "end").alias("end")
     return (
         read_each(blocks, _try_both_states, columns)
         .withColumn("flips", F.count_if(from_outside > from_inside).over(earlier))
-        .select("file_name", block.alias("block"))
+        .withColumns({"start": start, "end": F.max("end").over(Window.partitionBy("file_name"))})
+        .where(F.col("start").isNotNull())
+        .select("file_name", F.struct("start", end).alias("piece"))
     )
 
 
 def _try_both_states(file_name: str, path: str, start: int, end: int) -> Iterator[tuple]:
-    """Whether a block ends inside quotes, as 0 or 1, if it starts outside and if it starts inside."""
-
-    def ends_in_quotes(text: Iterable[str]) -> int:
-        # An added empty line reads as an empty record, unless an open field swallows it.
-        (last,) = collections.deque(_reader(itertools.chain(text, ["\n"])), maxlen=1)
-        return int(last != [])
-
+    """Where a block's first record starts, and whether the block ends in quotes, if it starts outside and inside."""
     with open_file(path) as stream:
-        lines = _block_lines(stream, start, end)
-    is_blank = not any(line.strip("\r\n") for line in lines)
-    yield file_name, start, end, is_blank, ends_in_quotes(lines), ends_in_quotes(['"', *lines])
-
-
-def _block_records(path: str, start: int, end: int, in_quotes: bool, has_header: bool) -> Iterator[list[str]]:
-    """The data records that begin in a block. The last one may run on into the blocks after it."""
-    with open_file(path) as stream:
-        lines = ['"'] * in_quotes + _block_lines(stream, start, end)
-        reader = _reader(itertools.chain(lines, io.TextIOWrapper(stream, encoding="utf-8", newline="")))
-        skips_first = in_quotes or has_header
-        while reader.line_num < len(lines):
-            fields = next(reader, None)
-            if fields and skips_first:
-                skips_first = False
-            elif fields:
-                yield fields
-
-
-def _block_lines(stream: BinaryIO, start: int, end: int) -> list[str]:
-    text = read_block(stream, start, end, b"\n").decode("utf-8" if start else "utf-8-sig")
-    return io.StringIO(text, newline="").readlines()
-
-
-def _reader(lines: Iterable[str]) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    return csv.reader(lines)
+        text = read_block(stream, start, end, b"\n").removeprefix(b"" if start else codecs.BOM_UTF8)
+        offset = stream.tell() - len(text)
+    outside, inside = _Layout.of(text), _Layout.of(b'"' + text)
+    cuts = [offset, next(iter((offset + inside.separators[inside.ends_record]).tolist()), None)]
+    yield file_name, start, end, cuts, int(outside.ends_in_quotes), int(inside.ends_in_quotes)

@@ -27,7 +27,7 @@ def _members(content: bytes) -> dict[str, bytes] | None:
 
 def _results(body: bytes) -> list | None:
     try:
-        document = json.loads(body)
+        document = json.loads(body, parse_constant=int)
     except ValueError:
         return None
     results = document.get("results") if isinstance(document, dict) else None

@@ -8,11 +8,12 @@ import zipfile
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shortlens import schemas
@@ -134,3 +135,19 @@ def plan(frame: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         frame.explain()
     return text.getvalue()
+
+
+@contextlib.contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """The physical plans of all that is written to Parquet or CSV in the block, by any thread."""
+    plans = []
+
+    def noting(write):
+        def note_and_write(writer, *arguments, **options):
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+            return write(writer, *arguments, **options)
+
+        return note_and_write
+
+    with mock.patch.multiple(DataFrameWriter, parquet=noting(DataFrameWriter.parquet), csv=noting(DataFrameWriter.csv)):
+        yield plans

@@ -1,5 +1,6 @@
 """Reading and writing landed files. Every damaged file here is made up for the tests."""
 
+import csv
 import io
 import json
 import random
@@ -9,6 +10,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.frames import small_table
@@ -17,12 +19,12 @@ from shortlens.sources.archives import BrokenFile, measure_member, open_archive
 from shortlens.sources.csv_files import read_csv, write_csv
 from shortlens.sources.documents import split_records
 from shortlens.sources.feeds import read_feed, read_zipped_feed
-from shortlens.sources.files import escape_name, list_files, unescape_name
+from shortlens.sources.files import escape_name, list_files, pack_by_size, unescape_name
 from shortlens.sources.staged import read_staged_csv
-from tests.helpers import assert_rows, rows, write_files, zipped
+from tests.helpers import assert_rows, plans_written, rows, write_files, zipped
 
 JSON_VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text(max_size=60),
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text(max_size=60),
     lambda values: st.lists(values) | st.dictionaries(st.sampled_from(["results", "a", '"]}']), values),
     max_leaves=12,
 )
@@ -31,8 +33,9 @@ REPEATABLE = settings(deadline=None, derandomize=True, database=None, max_exampl
 
 def split(text, block_chars):
     try:
-        return [json.loads(record) for record in split_records(io.BytesIO(text.encode()), block_chars)]
-    except BrokenFile:
+        blocks = split_records(io.BytesIO(text.encode()), block_chars)
+        return [json.loads(record) for block in blocks for record in block.to_pylist()]
+    except (BrokenFile, ValueError):
         return None
 
 
@@ -58,8 +61,8 @@ def test_a_damaged_document_is_judged_as_the_standard_parser_does(results, place
 
 def test_records_come_out_before_the_document_is_read():
     stream = io.BytesIO(json.dumps({"results": [{"n": number} for number in range(100_000)]}).encode())
-    records = split_records(stream, block_chars=1000)
-    assert next(records) == '{"n": 0}'
+    records = split_records(stream, block_bytes=1000)
+    assert next(records)[0].as_py() == '{"n": 0}'
     assert stream.tell() < 20_000
 
 
@@ -127,6 +130,89 @@ def test_loosely_typed_fields_take_their_declared_types(spark, tmp_path):
     ]
 
 
+def deliver_products(spark, folder, form, bodies):
+    """The same documents as plain files, or each in an archive."""
+    files = {name: zipped(("a.json", body)) if form == "zip" else body for name, body in bodies.items()}
+    read = read_zipped_feed if form == "zip" else read_feed
+    return read(list_files(spark, write_files(folder, files)), schemas.FEED_RECORDS[schemas.DIRECTORY_FEED])
+
+
+@pytest.mark.parametrize("form", ["json", "zip"])
+def test_repeated_keys_and_numbers_lose_nothing(spark, tmp_path, form):
+    body = r"""{"results": [
+        {"packaging": [{"package_ndc": "4-1", "x": 1, "x": 2}, {"package_ndc": "4-2"}]},
+        {"packaging": [{"package_ndc": "0", "package_ndc": "4-3"}, 7, null, "{", {"package_ndc": 4.40}], "route": 1.0},
+        {"generic_name": 20240101.0, "brand_name": 1.50, "route": [1E3, -0], "packaging": [{"package_ndc": -2.50e-3}]},
+        {"generic_name": "a: 1.50, \"b\": 2.0\\", "brand_name": {"dose": [1.50, 2]}, "route": ""},
+        {"generic_name": "first", "generic_name": 123456789012345678901234567890}
+    ]}"""
+    delivery = deliver_products(spark, tmp_path, form, {"a": body})
+    found = delivery.records.orderBy("position").select("generic_name", "brand_name", "route", "packaging.package_ndc")
+    assert rows(found) == [
+        (None, None, None, ["4-1", "4-2"]),
+        (None, None, ["1.0"], ["4-3", None, None, None, "4.40"]),
+        ("20240101.0", "1.50", ["1E3", "-0"], ["-2.50e-3"]),
+        ('a: 1.50, "b": 2.0\\', '{"dose":[1.50,2]}', [""], None),
+        ("123456789012345678901234567890", None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("form", ["json", "zip"])
+def test_one_invalid_value_anywhere_quarantines_the_whole_file(spark, tmp_path, form):
+    values = ["NaN", "Infinity", "-Infinity", "'a'", "01.5", "1.", "{} {}", "{1.5: 2}", "[1,]"]
+    values += ['"\t"', r'"\q"', "tru", ""]
+    places = ['{"results": [{}, %s]}', '{"results": [{"x": {"y": %s}}, {}]}', '{"meta": %s, "results": [{}]}']
+    places += ['{"results": [{"%s": %%s}]}' % name for name in ("brand_name", "route", "finished")]
+    places += ['{"results": [{"packaging": [{"package_ndc": %s}]}]}']
+    bodies = {f"{n}-{m}": place % value for n, value in enumerate(values) for m, place in enumerate(places)}
+    bodies["bytes"] = b'{"results": [{"x": "\xff"}]}'
+    delivery = deliver_products(spark, tmp_path, form, bodies | {"sound": '{"results": [{"brand_name": "NaN"}]}'})
+    assert_rows(delivery.quarantine.drop("path"), [(name, "invalid JSON") for name in bodies])
+    assert rows(delivery.records.select("file_name", "brand_name")) == [("sound", "NaN")]
+
+
+@pytest.mark.parametrize("form", ["json", "zip"])
+def test_the_records_of_ordinary_files_are_parsed_where_they_are_read(spark, tmp_path, form):
+    with plans_written() as plans:
+        deliver_products(spark, tmp_path, form, {"a": '{"results": [{}]}'})
+    (parsing,) = (steps for steps in plans if "from_json" in steps)
+    assert "Exchange" not in parsing.partition("MapInArrow")[0]
+
+
+def test_files_are_packed_into_tasks_by_size(spark):
+    sizes = [8_000_000] * 4 + [100_000] * 300
+    packed = pack_by_size(small_table(spark, enumerate(sizes), "file int, size long"))
+    tasks = rows(packed.groupBy(F.spark_partition_id()).agg(F.collect_list("file")))
+    assert max(sum(sizes[file] for file in files) for _, files in tasks) < 1.05 * max(sizes)
+
+
+def test_a_wide_tree_is_listed_by_many_tasks(spark, tmp_path):
+    names = [f"{year}/{day}/a.json" for year in range(60) for day in range(2)] + ["top.json"]
+    listing = list_files(spark, write_files(tmp_path, dict.fromkeys(names, "")))
+    assert_rows(listing.select("file_name"), zip(names))
+    assert len(listing.inputFiles()) > 4
+
+
+def test_csv_fields_are_those_that_the_standard_reader_finds(spark, tmp_path):
+    rng = random.Random(0)
+    marks = ['"', '""', ",", ',"', '"\n', "\n", "\r\n", "\\", " ", "é", "a"]
+    bodies = {f"{n:03}": "b,x,a\n" + "".join(rng.choices(marks, k=rng.randrange(40))) for n in range(400)}
+    expected = [
+        (name, record["a"] or None, record["b"] or None, None)
+        for name, body in bodies.items()
+        for record in csv.DictReader(io.StringIO(body, newline=""))
+    ]
+    schema = small_table(spark, [], "a string, b string, c string").schema
+    found = read_staged_csv(list_files(spark, write_files(tmp_path, bodies)), schema)
+    assert rows(found.orderBy("file_name", "position").select("file_name", *"abc")) == expected
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.csv": "package_ndc,contact_info\r\n1\r2,a\rb\r\n\r,c\r", "empty.csv": ""})
+    found = read_staged_csv(list_files(spark, folder), schemas.CONTACT).orderBy("position")
+    assert rows(found.select(*schemas.CONTACT.names)) == [("1\r2", "a\rb"), ("\r", "c\r")]
+
+
 def test_members_are_extracted_unchanged_and_only_inside_the_output(warehouse, tmp_path):
     members = {"../../up.txt": b"up", "/abs/x.gz": b"\x00\xff", "a": b"", "a/b": b"nested", "n" * 400: b"long"}
     half_good = zipped(("first.txt", "fine"), ("second.txt", "checked"), compression=zipfile.ZIP_STORED)

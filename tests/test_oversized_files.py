@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.sources.blocks import oversized_blocks
-from shortlens.sources.feeds import read_feed
+from shortlens.sources.feeds import read_feed, read_zipped_feed
 from shortlens.sources.files import list_files
 from shortlens.sources.pieces import cut_documents
 from shortlens.sources.staged import LOAD_ORDER, read_staged_csv
-from tests.helpers import assert_rows, rows, write_files
+from tests.helpers import assert_rows, rows, write_files, zipped
 
 NOTICE_RECORD = schemas.FEED_RECORDS[schemas.SHORTAGE_FEED]
 
@@ -78,3 +78,26 @@ def test_a_sound_document_is_cut_in_every_block(spark, tmp_path):
     blocks = oversized_blocks(list_files(spark, write_files(tmp_path, {"big.json": body})), len(body) // 40 + 1)
     lengths = cut_documents(blocks).select(F.col("piece.end") - F.col("piece.start"))
     assert [length for (length,) in rows(lengths)] == pytest.approx([len(body) / 40] * 40, rel=0.1)
+
+
+def test_a_long_stretch_without_records_does_not_keep_the_rest_from_being_cut(spark, tmp_path):
+    records = tricky_records(random.Random(0), 1000)
+    body = json.dumps({"before": records, "results": records})
+    blocks = oversized_blocks(list_files(spark, write_files(tmp_path, {"big.json": body})), len(body) // 40 + 1)
+    assert cut_documents(blocks).count() >= 20
+
+
+def test_an_oversized_archive_is_shared_by_member_and_still_counts_whole_or_not_at_all(spark, tmp_path):
+    rng = random.Random(0)
+    members = [(f"{n}.json", json.dumps({"results": tricky_records(rng, 2000 if n == 3 else 20)})) for n in range(9)]
+    archives = {
+        "sound.zip": zipped(("0.json", "replaced by the next member"), *members, ("about.txt", "")),
+        "broken.zip": zipped(*members, ("last.json", '{"results": [NaN]}')),
+        "cut.zip": zipped(*members)[:-9],
+        "small.zip": zipped(members[0]),
+    }
+    files = list_files(spark, write_files(tmp_path, archives))
+    whole, divided = read_zipped_feed(files, NOTICE_RECORD), read_zipped_feed(files, NOTICE_RECORD, block_bytes=1000)
+    assert divided.records.count() == 2180
+    assert_rows(divided.records, whole.records)
+    assert_rows(divided.quarantine, whole.quarantine)
