@@ -1,20 +1,26 @@
 """One identity per real firm, out of all the ways in which notices and the directory spell its name.
 
-Spellings are tied together in three steps, each of which errs on the side of keeping firms apart:
+A spelling without case, accents and punctuation is a *firm name*, and that without its legal form a *core*. Firm
+names are tied together by evidence, and each step errs on the side of keeping firms apart:
 
-1. Case, accents, punctuation and the legal form are dropped, which leaves a *core* name.
-2. A core is a typo of the nearest better-established core within two edits, if the evidence allows.
+1. A name belongs to the nearest better-established name, with a core within two edits, among those that are used
+   with one of its labeler codes.
+2. Failing that, a name that the directory never lists belongs to the one firm with its core, or else to the one listed
+   firm that is a single edit away, provided that both have to do with the same drug.
 3. A labeler was renamed if the new release drops its name and lists its products under one that is new.
 
-Reporting another labeler's product, or taking over a few products, does not make two firms one.
+A name that fits two firms equally well is left alone. Reporting another labeler's product, or taking over a few
+products, does not make two firms one, and neither do equal cores under different labeler codes.
 """
 
+import re
+import unicodedata
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlens.functions.text import fold, is_current, real_value
+from shortlens.functions.text import fold, is_current, name_key, real_value
 from shortlens.operators.components import connected_components
 from shortlens.operators.enrich import count_notices, notice_weight
 from shortlens.operators.joins import lookup
@@ -42,47 +48,63 @@ LEGAL_FORMS = (
     "sa",
 )
 
-# Accented Latin letters, and the plain letters that replace them.
-_ACCENTED = "àáâãäåçèéêëìíîïñòóôõöøùúûüýÿ"
-_PLAIN = "aaaaaaceeeeiiiinoooooouuuuyy"
+# Every small Latin letter that Unicode describes as a plain one with a mark, such as é, č or ł, and that plain letter.
+_PLAIN_LETTERS = {
+    letter: described[1].lower()
+    for letter in map(chr, range(0xC0, 0x1F00))
+    if (described := re.fullmatch(r"LATIN SMALL LETTER (?:DOTLESS )?(\w)(?: WITH .*)?", unicodedata.name(letter, "")))
+}
 
-# Shorter names are too often one edit apart by chance.
-_MIN_TYPO_LENGTH = 8
+# Signs and letters that are written out in plain text.
+_WRITTEN_OUT = {"&": " and ", "ß": "ss", "æ": "ae", "œ": "oe", "þ": "th", "ð": "d"}
 
 # The share of a labeler's surviving products that must have moved to the new name.
 _MIN_RENAMED_SHARE = 0.8
 
 
-def core_name(spelling: Column | str) -> Column:
-    """A name without case, accents, punctuation and legal form; null for a blank name or a stand-in for null."""
-    plain = F.translate(fold(real_value(spelling)), _ACCENTED + ".'", _PLAIN)
-    words = F.trim(F.regexp_replace(F.replace(plain, F.lit("&"), F.lit(" and ")), r"[^\p{L}\p{M}\p{N}]+", " "))
-    return F.nullif(F.regexp_replace(words, rf"( and)?( ({'|'.join(LEGAL_FORMS)})){{1,3}}\z", ""), F.lit(""))
+def plain_name(spelling: Column | str) -> Column:
+    """A name without case, accents and punctuation; null for a blank name or a stand-in for null."""
+    plain = F.translate(fold(real_value(spelling)), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    for sign, letters in _WRITTEN_OUT.items():
+        plain = F.replace(plain, F.lit(sign), F.lit(letters))
+    words = F.regexp_replace(F.regexp_replace(plain, r"[.'\u0300-\u036F]", ""), r"[^\p{L}\p{M}\p{N}]+", " ")
+    return F.nullif(F.trim(words), F.lit(""))
+
+
+def core_name(plain: Column | str) -> Column:
+    """A :func:`plain_name` without the legal forms at its end, however many. Its first word always stays."""
+    return F.regexp_replace(plain, rf"(?:(?: and)? (?:{'|'.join(LEGAL_FORMS)})(?![^ ]))++\z", "")
 
 
 def resolve_manufacturer_names(enriched: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
     """One row per ``spelling`` of a company or labeler, with the firm it means and how often it is used.
 
-    ``firm_name`` is the firm's most used spelling in the newest source that has one. ``firm_key`` is its smallest core
-    name. ``match_basis`` says why the spelling belongs to the firm.
+    ``firm_name`` is the firm's most used spelling in the newest source that has one. ``firm_key`` is its smallest
+    plain name. ``match_basis`` says why the spelling belongs to the firm.
     """
     uses = materialize(_uses(enriched, products, release), "name-uses")
-    cores = materialize(_cores(uses), "cores")
-    links = materialize(_typo_links(cores, uses).unionByName(_renaming_links(cores, products, release)), "name-links")
-    components = connected_components(cores.select(F.col("core").alias("node")), links.select("core", "target"))
-    bases = links.groupBy("core").agg(F.min("basis").alias("basis"))
-    members = components.toDF("core", "firm_key").join(bases, "core", "left")
+    names = materialize(_names(uses), "firm-names")
+    by_code = materialize(_code_links(names, uses), "code-links")
+    links = by_code.union(_unlisted_links(names, uses, by_code)).union(_renaming_links(names, products, release))
+    links = materialize(links, "name-links")
+    components = connected_components(names.select(F.col("plain").alias("node")), links.select("plain", "parent"))
+    bases = links.groupBy("plain").agg(F.min("basis").alias("basis"))
+    members = components.toDF("plain", "firm_key").join(bases, "plain", "left")
 
     counts = ("release_product_count", "product_count", "notice_count")
-    spellings = uses.groupBy("spelling", "core").agg(*(F.sum(name).alias(name) for name in counts))
-    spellings = materialize(lookup(spellings, members, "core", ["spelling"], keys_from=uses), "spellings")
+    spellings = uses.groupBy("spelling", "plain").agg(*(F.sum(name).alias(name) for name in counts))
+    spellings = lookup(spellings, members, "plain", ["spelling"], keys_from=uses).withColumn("core", core_name("plain"))
+    spellings = materialize(spellings, "spellings")
+    former_core = F.when(F.col("basis") == "renamed", F.col("core"))
     firms = spellings.groupBy("firm_key").agg(
-        F.min(F.struct(*(-F.col(name) for name in counts), "spelling", "core")).alias("best")
+        F.min(F.struct(*(-F.col(name) for name in counts), "spelling", "core")).alias("best"),
+        F.min(former_core).alias("former_core"),
     )
     match_basis = (
         F.when(F.col("spelling") == F.col("best.spelling"), "preferred")
         .when(F.col("core") == F.col("best.core"), "same_core")
-        .otherwise(F.coalesce("basis", F.lit("typo")))
+        .when(F.col("core") == F.coalesce(former_core, "former_core"), "renamed")
+        .otherwise("typo")
     )
     return lookup(spellings, firms, "firm_key", ["spelling"]).select(
         "spelling",
@@ -115,95 +137,126 @@ def firm_risk(enriched: DataFrame, identities: DataFrame) -> DataFrame:
 
 
 def _uses(enriched: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
-    """How often each source uses each spelling with each labeler code, the first group of a product code."""
+    """How often each source uses each spelling with each drug and labeler code, the first group of a code."""
+    reported = "company_name", F.coalesce("product_ndc", "package_ndc"), "shortage_generic_name"
+    listed = "labeler_name", "product_ndc", "generic_name", F.lit(1)
     sources = {
-        "notice_count": enriched.select("company_name", "product_ndc", notice_weight(enriched).alias("times")),
-        "product_count": products.select("labeler_name", "product_ndc", F.lit(1)),
-        "release_product_count": release.select("labeler_name", "product_ndc", F.lit(1)),
+        "notice_count": enriched.select(*reported, notice_weight(enriched)),
+        "product_count": products.select(*listed),
+        "release_product_count": release.select(*listed),
     }
-    mentions = reduce(DataFrame.union, (rows.withColumn("source", F.lit(name)) for name, rows in sources.items()))
-    labeler_code = F.nullif(F.regexp_extract("product_ndc", r"\A0*([0-9]+)-", 1), F.lit(""))
+    mentions = reduce(DataFrame.union, (rows.select("*", F.lit(name)) for name, rows in sources.items()))
+    labeler_code = F.nullif(F.regexp_extract("code", r"\A *0*([0-9]+)-", 1), F.lit("")).alias("labeler_code")
+    drug = name_key(real_value("drug"))
     return (
-        mentions.groupBy(F.col("company_name").alias("spelling"), labeler_code.alias("labeler_code"))
+        mentions.toDF("spelling", "code", "drug", "times", "source")
+        .groupBy("spelling", labeler_code, F.when(drug.isNotNull(), F.xxhash64(drug)).alias("drug"))
         .agg(*(F.sum(F.when(F.col("source") == name, F.col("times")).otherwise(0)).alias(name) for name in sources))
-        .withColumn("core", F.explode(F.array_compact(F.array(core_name("spelling")))))
+        .withColumn("plain", F.explode(F.array_compact(F.array(plain_name("spelling")))))
     )
 
 
-def _cores(uses: DataFrame) -> DataFrame:
-    """Each core with the ``labeler_code`` it is mostly used with and its ``rank``: the lower, the better established.
-
-    A core is better established than another if it is listed, or failing that reported, more often.
-    """
-    listings = F.col("loaded") + F.col("released")
-    usage = F.when(F.col("labeler_code").isNotNull(), F.struct(listings, "notices", "labeler_code"))
+def _names(uses: DataFrame) -> DataFrame:
+    """Each ``plain`` name with its ``core``, the ``digits`` in that, and its ``rank``: the lower, the better
+    established. A name is better established than another if it is listed, or failing that reported, more often."""
+    loaded, released = F.sum("product_count"), F.sum("release_product_count")
+    rank = F.struct((-loaded - released).alias("listings"), (-F.sum("notice_count")).alias("notices"), "plain")
     return (
-        uses.groupBy("core", "labeler_code")
-        .agg(
-            F.sum("product_count").alias("loaded"),
-            F.sum("release_product_count").alias("released"),
-            F.sum("notice_count").alias("notices"),
-        )
-        .groupBy("core")
-        .agg(
-            F.max(usage)["labeler_code"].alias("labeler_code"),
-            F.struct((-F.sum(listings)).alias("listings"), (-F.sum("notices")).alias("notices")).alias("rank"),
-            (F.sum("loaded") > 0).alias("was_listed"),
-            (F.sum("released") > 0).alias("is_listed"),
-        )
+        uses.groupBy("plain")
+        .agg(rank.alias("rank"), (loaded > 0).alias("was_listed"), (released > 0).alias("is_listed"))
+        .withColumns({"core": core_name("plain"), "digits": F.regexp_replace("plain", "[^0-9]", "")})
     )
 
 
-def _typo_links(cores: DataFrame, uses: DataFrame) -> DataFrame:
-    """Link a core to the nearest core that is better established.
+def _is_listed() -> Column:
+    return F.col("was_listed") | F.col("is_listed")
+
+
+def _code_links(names: DataFrame, uses: DataFrame) -> DataFrame:
+    """Link a name to the nearest better-established user of one of its labeler codes. Their numbers must agree.
 
-    It is enough that the core's usual labeler code is also used with the target. Without that evidence, only a name
-    that the directory never lists is taken for a typo, and only at one edit. Numbers in the names must agree.
+    A firm may report the products of others. So two listed names are linked only by a code that both are listed under,
+    and two unlisted ones only within one edit. Of equally near names, one that is listed under the code comes first,
+    and then that of the code which is used more. If that leaves a tie, the ``parent`` is null.
     """
-    is_unlisted = ~F.col("was_listed") & ~F.col("is_listed")
-    code_users = uses.select("core", "labeler_code").dropna().distinct()
-
-    # A listed core that leads all users of its code has no such evidence, so most real names need no search.
-    leaders = (
-        lookup(code_users, cores.select("core", "rank"), "core", ["labeler_code"], keys_from=uses)
-        .groupBy("labeler_code")
-        .agg(F.min(F.struct("rank", "core"))["core"].alias("leader"))
-    )
-    suspects = lookup(cores, leaders, "labeler_code", ["core"]).where(is_unlisted | (F.col("core") != F.col("leader")))
+    listings = F.sum("product_count") + F.sum("release_product_count")
+    codes = uses.dropna(subset="labeler_code").groupBy("plain", "labeler_code")
+    codes = codes.agg((listings > 0).alias("is_holder"), (listings + F.sum("notice_count")).alias("times"))
+    users = materialize(lookup(codes, names, "plain", ["labeler_code"], keys_from=uses), "code-users")
+
+    # A name that leads all users of its code has nobody to follow, so most real names need no search.
+    leaders = users.groupBy("labeler_code").agg(F.min("rank").alias("leader"))
+    wanted_kinds = F.when(~_is_listed(), F.lit([True, False])).when(F.col("is_holder"), F.lit([True]))
+    followers = lookup(users, leaders, "labeler_code", ["plain"]).where("rank != leader")
+    followers = followers.withColumn("is_holder", F.explode(wanted_kinds))
+    scope = ["labeler_code", "digits", "is_holder"]
     nearest = nearest_names(
-        materialize(suspects.select(F.col("core").alias("name"), F.col("rank").alias("own_rank")), "suspects"),
-        cores.select(F.col("core").alias("target"), "rank"),
+        materialize(followers.selectExpr("core AS name", "plain", "rank AS own_rank", "times", *scope), "followers"),
+        users.selectExpr("core AS target", "rank", *scope),
         prefer=["rank"],
-        eligible=F.struct("rank", "target") < F.struct(F.col("own_rank").alias("rank"), F.col("name").alias("target")),
+        eligible=F.col("rank") < F.col("own_rank"),
+        within=scope,
     )
-
-    target_codes = code_users.select(F.col("core").alias("target"), "labeler_code", F.lit(True).alias("shares_code"))
-    is_unlisted_slip = is_unlisted & (F.col("distance") == 1) & (F.length("core") >= _MIN_TYPO_LENGTH)
-    same_numbers = F.regexp_replace("core", "[^0-9]", "") == F.regexp_replace("target", "[^0-9]", "")
+    best = F.min(F.struct("distance", ~F.col("is_holder"), -F.col("times"), "rank"))
+    last_of_its_equals = F.max(F.struct(-F.col("distance"), "is_holder", "times", "rank"))
     return (
-        nearest.withColumnRenamed("name", "core")
-        .join(cores, "core")
-        .join(target_codes, ["target", "labeler_code"], "left")
-        .where(same_numbers & (F.col("shares_code") | is_unlisted_slip))
-        .select("core", "target", F.lit("typo").alias("basis"))
+        nearest.where("distance < 2 OR rank.listings != 0")
+        .groupBy("plain")
+        .agg(best.alias("best"), last_of_its_equals.alias("rival"))
+        .select(
+            "plain",
+            F.when(F.col("best.rank") == F.col("rival.rank"), F.col("best.rank.plain")).alias("parent"),
+            F.when(F.col("best.distance") == 0, "same_core").otherwise("typo").alias("basis"),
+        )
+    )
+
+
+def _unlisted_links(names: DataFrame, uses: DataFrame, by_code: DataFrame) -> DataFrame:
+    """Link the names that the directory never lists, and about which no labeler code tells anything."""
+    free = names.join(by_code, "plain", "left_anti")
+    firms_per_core = free.groupBy("core").agg(F.count_if(_is_listed()).alias("firms"))
+    cores = names.groupBy("core", "digits").agg(F.min("rank").alias("first"), F.bool_or(_is_listed()).alias("is_known"))
+    parent = F.when(F.zeroifnull("firms") <= 1, F.col("first.plain")).alias("parent")
+    cores = cores.join(firms_per_core, "core", "left").select("core", "digits", "is_known", parent)
+    cores = materialize(cores, "cores")
+    strays = materialize(lookup(free.where(~_is_listed()).select("plain", "core"), cores, "core", ["plain"]), "strays")
+
+    # The search runs with two opposite preferences, which agree only if just one target is nearest.
+    both_ways = F.explode(F.array(F.lit(0), F.lit(-1))).alias("way")
+    targets = cores.where("is_known").select(F.col("core").alias("target"), "digits", "parent", both_ways)
+    slips = (
+        nearest_names(
+            strays.where("plain = parent").select(F.col("core").alias("name"), "plain", "digits", both_ways),
+            targets.withColumn("order", F.xxhash64("target").bitwiseXOR(F.col("way"))),
+            prefer=["order", "parent"],
+            within=["digits", "way"],
+        )
+        .where("distance = 1")
+        .groupBy("plain", "parent")
+        .count()
+        .where("count = 2")
     )
+    drugs = uses.select("plain", "drug").dropna().distinct()
+    confirmed = slips.join(drugs, "plain").join(drugs.toDF("parent", "drug"), ["parent", "drug"], "left_semi")
+    same_core = strays.where("plain != parent").select("plain", "parent", F.lit("same_core"))
+    return same_core.union(confirmed.select("plain", "parent", F.lit("typo")).distinct())
 
 
-def _renaming_links(cores: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
-    """Link a core that the release drops to the new core that has taken over nearly all its surviving products."""
-    dropped = cores.where(F.col("was_listed") & ~F.col("is_listed")).select("core")
-    new = cores.where(F.col("is_listed") & ~F.col("was_listed")).select(F.col("core").alias("target"))
+def _renaming_links(names: DataFrame, products: DataFrame, release: DataFrame) -> DataFrame:
+    """Link a name that the release drops to the new name that has taken over nearly all its surviving products."""
+    dropped = names.where(F.col("was_listed") & ~F.col("is_listed")).select("plain")
+    new = names.where(F.col("is_listed") & ~F.col("was_listed")).select(F.col("plain").alias("parent"))
     relisted = release.select("product_ndc", F.col("labeler_name").alias("new_name")).distinct()
-    # Stored, so that cores are worked out once per pair of spellings rather than once per product.
+    # Stored, so that plain names are worked out once per pair of spellings rather than once per product.
     moves = materialize(products.join(relisted, "product_ndc").groupBy("labeler_name", "new_name").count(), "moves")
     return (
-        moves.groupBy(core_name("labeler_name").alias("core"), core_name("new_name").alias("target"))
+        moves.groupBy(plain_name("labeler_name").alias("plain"), plain_name("new_name").alias("parent"))
         .agg(F.sum("count").alias("moved"))
-        .where(F.col("target").isNotNull())
-        .groupBy("core")
-        .agg(F.max_by("target", "moved").alias("target"), (F.max("moved") / F.sum("moved")).alias("share"))
+        .where(F.col("parent").isNotNull())
+        .groupBy("plain")
+        .agg(F.max_by("parent", "moved").alias("parent"), (F.max("moved") / F.sum("moved")).alias("share"))
         .where(F.col("share") >= _MIN_RENAMED_SHARE)
-        .join(dropped, "core")
-        .join(new, "target")
-        .select("core", "target", F.lit("renamed").alias("basis"))
+        .join(dropped, "plain")
+        .join(new, "parent")
+        .select("plain", "parent", F.lit("renamed"))
     )

@@ -3,19 +3,22 @@
 Every name gives a bounded number of *signatures* of its whole text, such that names within two edits always share
 one. Names meet by an equi-join on the signature, and only those that meet are compared.
 
-* For names of ordinary length, a signature is what remains after deleting up to two characters.
+* For names of ordinary length, a signature is what remains after deleting up to two characters. Targets that give the
+  same signature by the same cuts are equally good for any name that meets them there. Only the most preferred of them
+  enters the join, so a crowd of near-identical names does not multiply rows.
 * That would be too many for very long names. These are cut into a fixed number of chunks, of which two edits can
-  touch only two, and a signature is what remains after blanking a pair of chunks.
-
-Targets that give the same signature by the same cuts are equally good for any name that meets them there. Only the
-most preferred of them enters the join, so a crowd of near-identical names does not multiply rows.
+  touch only two, and a signature is what remains after blanking a pair of chunks. Where many targets share such a
+  signature, they differ only in the blanked chunks, and the search starts over among them with just that text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlens.operators.joins import lookup
+from shortlens.scratch import materialize, materialize_counting
 from shortlens.session import shuffle_partitions
 
 MAX_EDITS = 2
@@ -23,96 +26,127 @@ MAX_EDITS = 2
 _ORDINARY_LENGTH = 64
 _CHUNKS = 16
 
+# A name is compared with at most this many targets per signature of chunks. Beyond that they are searched again.
+_CROWD = 4
+
 
 def nearest_names(
-    names: DataFrame, targets: DataFrame, prefer: Sequence[str] = (), eligible: Column | None = None
+    names: DataFrame,
+    targets: DataFrame,
+    prefer: Sequence[str] = (),
+    eligible: Column | None = None,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """``name, target, distance`` for each ``name`` that has a ``target`` within two edits.
+    """Each row of ``names`` whose ``name`` has a ``target`` within two edits, with the nearest and its ``distance``.
 
-    Of equally near targets, the one that is lowest in the columns ``prefer``, and then in spelling, is taken.
-    ``eligible`` may restrict the pairs by the columns of both sides, provided that it never admits a target while
-    refusing a more preferred one. Both sides are read more than once, so they should be stored tables.
+    Of equally near targets, the one that is lowest in the columns ``prefer``, and then in spelling, is taken, and
+    those columns come with it. Only targets that agree with the name in the columns ``within`` count. ``eligible`` may
+    restrict the pairs further by the columns of both sides, provided that it never admits a target while refusing a
+    more preferred one. Both sides are read more than once, so they should be stored tables.
     """
     preference = [*prefer, "target"]
-    # Spark's size estimate does not allow for the signatures per name, so it must not choose to broadcast them.
-    probes = _signatures(names, "name", is_probe=True).drop("cuts").hint("merge")
-    index = (
-        _signatures(targets.select(*preference), "target", is_probe=False)
-        .join(probes, "signature", "left_semi")
-        .groupBy("signature", "cuts")
-        .agg(F.min(F.struct(*preference)).alias("best"))
-        .select("signature", "best.*")
-    )
-    met = probes.join(index, "signature")
+    met = candidate_pairs(names, targets, prefer, within)
     return (
         (met if eligible is None else met.where(eligible))
-        .select("name", *preference)
         .distinct()
         .withColumn("distance", F.levenshtein("name", "target", MAX_EDITS))
-        .groupBy("name")
+        .groupBy(*names.columns)
         .agg(F.min(F.when(F.col("distance") >= 0, F.struct("distance", *preference))).alias("nearest"))
         .where(F.col("nearest").isNotNull())
-        .select("name", "nearest.target", "nearest.distance")
+        .select(*names.columns, *(f"nearest.{name}" for name in (*preference, "distance")))
     )
 
 
-def _signatures(rows: DataFrame, column: str, is_probe: bool) -> DataFrame:
-    """A target's length decides which kind of signature it gives. A probe gives each kind that its targets might."""
-    # Few bytes of names make many signatures, so Spark must not be left to pack the names into few tasks.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(column))
-    length, slack = F.length(column), MAX_EDITS if is_probe else 0
-    ordinary = _deletion_signatures(spread.where(length <= _ORDINARY_LENGTH + slack), column)
-    long = _chunk_signatures(spread.where(length > _ORDINARY_LENGTH - slack), column, is_probe)
-    return ordinary.unionByName(long)
+def candidate_pairs(
+    names: DataFrame, targets: DataFrame, prefer: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs that :func:`nearest_names` chooses from, with repeats. Their number per name is bounded."""
+    preference = [*prefer, "target"]
+    scope = F.xxhash64(F.lit(0), *within).alias("scope")
+    probes = names.select("*", scope, F.col("name").alias("text"))
+    index = targets.select(*preference, scope, F.col("target").alias("text"))
+    meetings = _meetings(probes, index, preference)
+    return reduce(DataFrame.union, (met.select(*names.columns, *preference) for met in meetings))
+
+
+def _meetings(probes: DataFrame, index: DataFrame, preference: Sequence[str]) -> Iterator[DataFrame]:
+    """Join probes and targets of one ``scope`` whose ``text`` may be within two edits."""
+    # A target's length decides which kind of signature it gives. A probe gives each kind that its targets might.
+    length = F.length("text")
+    # Spark's size estimate does not allow for the signatures per name, so it must not choose to broadcast them.
+    deleted = _deletion_signatures(probes.where(length <= _ORDINARY_LENGTH + MAX_EDITS)).drop("cuts").hint("merge")
+    yield deleted.join(
+        _deletion_signatures(index.where(length <= _ORDINARY_LENGTH))
+        .join(deleted, "signature", "left_semi")
+        .groupBy("signature", "cuts")
+        .agg(F.min(F.struct(*preference)).alias("best"))
+        .select("signature", "best.*"),
+        "signature",
+    )
+
+    probes, index = probes.where(length > _ORDINARY_LENGTH - MAX_EDITS), index.where(length > _ORDINARY_LENGTH)
+    if probes.isEmpty():
+        return
+    probes, index = _blanked(probes, drift=1), _blanked(index, drift=0)
+    is_crowded = F.col("count") > _CROWD
+    wanted = index.groupBy("scope").count().join(probes.select("scope").distinct().hint("merge"), "scope")
+    scopes, crowds = materialize_counting(wanted, "signatures", is_crowded)
+
+    def in_scopes(rows: DataFrame, condition: Column) -> DataFrame:
+        return lookup(rows, scopes.where(condition).select("scope"), "scope", ["text"], "left_semi")
+
+    yield lookup(probes, materialize(in_scopes(index, ~is_crowded).drop("text"), "sparse"), "scope", ["text"], "inner")
+    if crowds:
+        crowded = (materialize(in_scopes(rows, is_crowded), "crowded") for rows in (probes, index))
+        yield from _meetings(*crowded, preference)
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Few bytes of names make many signatures, so Spark must not be left to pack the names into few tasks."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64("scope", "text"))
 
 
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
 
-def _deletion_signatures(rows: DataFrame, column: str) -> DataFrame:
+def _deletion_signatures(rows: DataFrame) -> DataFrame:
     def without(text: Column, position: Column) -> Column:
         return F.when(position == 0, text).otherwise(F.overlay(text, F.lit(""), position, 1))
 
     # Positions count from 1; position 0 deletes nothing.
     later, earlier = F.col("later"), F.col("earlier")
     return (
-        rows.withColumn("later", _each(0, F.length(column)))
-        .withColumn("rest", without(F.col(column), later))
+        _spread(rows)
+        .withColumn("later", _each(0, F.length("text")))
+        .withColumn("rest", without(F.col("text"), later))
         .withColumn("earlier", _each(0, F.greatest(later - 1, F.lit(0))))
         .select(
-            *rows.columns,
-            F.xxhash64(without(F.col("rest"), earlier)).alias("signature"),
+            *rows.drop("scope", "text").columns,
+            F.xxhash64("scope", without(F.col("rest"), earlier)).alias("signature"),
             (later * (_ORDINARY_LENGTH + MAX_EDITS) + earlier).alias("cuts"),
         )
     )
 
 
-def _chunk_signatures(rows: DataFrame, column: str, is_probe: bool) -> DataFrame:
-    """Chunks are laid out on the target. A probe tries each blanked chunk as one shorter, as long and one longer."""
-    text, drift = F.col(column), 1 if is_probe else 0
-    earlier, later = F.col("earlier"), F.col("later")
+def _blanked(rows: DataFrame, drift: int) -> DataFrame:
+    """A row for each pair of chunks: their content is the new ``text``, and all the rest goes into the ``scope``.
+
+    Chunks are laid out on the target. A probe tries each blanked chunk as up to ``drift`` shorter and longer.
+    """
+    text, earlier, later = F.col("text"), F.col("earlier"), F.col("later")
     shift, total_shift = F.col("earlier_growth"), F.col("earlier_growth") + F.col("later_growth")
     target_length = F.length(text) - total_shift
-
-    def chunks(first: Column, end: Column, moved_by: Column) -> Column:
-        start, stop = (F.floor(target_length.cast("long") * chunk / _CHUNKS).cast("int") for chunk in (first, end))
-        return F.substring(text, start + moved_by + 1, stop - start)
-
-    kept = [
-        chunks(F.lit(0), earlier, F.lit(0)),
-        chunks(earlier + 1, later, shift),
-        chunks(later + 1, F.lit(_CHUNKS), total_shift),
-    ]
+    edges = ((F.lit(0), 0), (earlier, 0), (earlier + 1, shift), (later, shift), (later + 1, total_shift))
+    cuts = [F.floor(target_length.cast("long") * chunk / _CHUNKS).cast("int") + moved_by for chunk, moved_by in edges]
+    parts = [F.substring(text, start + 1, end - start) for start, end in zip(cuts, [*cuts[1:], F.length(text)])]
+    scope = F.xxhash64("scope", target_length, earlier, later, *parts[::2])
     return (
-        rows.withColumn("later", _each(1, _CHUNKS - 1))
+        _spread(rows)
+        .withColumn("later", _each(1, _CHUNKS - 1))
         .withColumn("earlier", _each(0, later - 1))
         .withColumn("earlier_growth", _each(-drift, drift))
         .withColumn("later_growth", _each(-drift, drift))
-        # Blanked chunks may differ by more than an edit each, so these targets cannot stand in for one another.
-        .select(
-            *rows.columns,
-            F.xxhash64(target_length, earlier, later, *kept).alias("signature"),
-            F.xxhash64(text).alias("cuts"),
-        )
+        .withColumns({"scope": scope, "text": F.concat(*parts[1::2])})
+        .select(*rows.columns)
     )

@@ -90,7 +90,7 @@ FROM members JOIN totals USING (family_name)
 def resolve_manufacturer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a company or labeler with the real firm it means, despite typos, legal forms and renamings."""
     return firms.resolve_manufacturer_names(
-        inputs.package_tally(spark, data_dir, "company_name"),
+        inputs.package_tally(spark, data_dir, "company_name", "generic_name"),
         inputs.products(spark, data_dir),
         inputs.directory_feed(spark, data_dir),
     )

@@ -9,7 +9,7 @@ from shortlens.frames import small_table
 from shortlens.operators import firms
 from shortlens.operators.components import connected_components
 from shortlens.operators.enrich import enrich_shortages
-from shortlens.operators.similarity import nearest_names
+from shortlens.operators.similarity import candidate_pairs, nearest_names
 from shortlens.queries import matching
 from tests import brute_force
 from tests.helpers import assert_rows, read_records, rows, table
@@ -35,6 +35,35 @@ def test_nearest_names_equal_those_of_comparing_all_pairs(spark, lengths):
     assert_rows(found, [(name, target, distance) for name, (distance, target) in nearest.items() if distance <= 2])
 
 
+def look_alikes(count, seed, stem_length=88):
+    """Long names that differ only in a few letters at two places."""
+    rng = random.Random(seed)
+    stem = ("international pharmaceutical manufacturing and distribution " * 20)[:stem_length]
+    return {stem[:9] + rng.choice("abc") + stem[9:] + "".join(rng.choices("abcdefghij", k=5)) for _ in range(count)}
+
+
+def search_sides(spark, names, targets):
+    return small_table(spark, zip(names), "name string"), small_table(spark, zip(targets), "target string")
+
+
+@pytest.mark.parametrize(("count", "stem_length"), [(200, 88), (12, 600)])
+def test_a_crowd_of_long_names_gives_the_result_of_comparing_all_pairs(spark, count, stem_length):
+    rng, targets = random.Random(0), look_alikes(count, 1, stem_length)
+    names = {misspell(name, rng.randint(1, 3), "abc", rng) for name in sorted(targets)}
+    names, targets = search_sides(spark, names, targets)
+    pairs = names.crossJoin(targets).selectExpr("*", "levenshtein(name, target, 2) AS distance").where("distance >= 0")
+    expected = {name: (target, distance) for name, target, distance in rows(pairs.orderBy("distance", "target"))[::-1]}
+    assert_rows(nearest_names(names, targets), [(name, *nearest) for name, nearest in expected.items()])
+
+
+def test_twice_as_many_long_look_alikes_meet_about_twice_as_often(spark):
+    def meetings(count):
+        targets = look_alikes(count, 1)
+        return candidate_pairs(*search_sides(spark, {name[:-1] + "z" for name in targets}, targets)).count()
+
+    assert meetings(600) < 2.5 * meetings(300)
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     rng = random.Random(0)
     nodes = [f"n{number}" for number in rng.sample(range(900), 900)]
@@ -47,9 +76,28 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     assert_rows(found, brute_force.components(nodes, links).items())
 
 
+def resolve(spark, cases):
+    """Takes each product with its labeler as loaded and in the release, and the companies that report it.
+
+    A product's drug is named after the last digit of its code.
+    """
+    products, release = (
+        table(spark, name, [{"product_ndc": c, "generic_name": c[-1], "labeler_name": cases[c][side]} for c in cases])
+        for side, name in enumerate((schemas.PRODUCTS, "ndc_feed"))
+    )
+    packages = table(spark, schemas.PACKAGES, [{"package_ndc": f"{code}-1", "product_ndc": code} for code in cases])
+    reports = [
+        {"package_ndc": f"{code}-1", "generic_name": code[-1], "company_name": name, "status": "Current"}
+        for code, case in cases.items()
+        for name in case[2]
+    ]
+    notices = table(spark, schemas.NOTICES, [report | {"shortage_id": number} for number, report in enumerate(reports)])
+    enriched = enrich_shortages(notices, packages)
+    return enriched, firms.resolve_manufacturer_names(enriched, products, release)
+
+
 @pytest.fixture(scope="module")
 def resolved(spark):
-    """Each product with its labeler as loaded and in the release, and the companies that report it."""
     cases = {
         "0001-1": ("Acmeton Santé, Inc.", "Acmeton Santé, Inc.", ["ACMETON SANTE", "Acmton Santé, Inc.", "N/A"]),
         "0001-2": ("Acmeton Santé, Inc.", "Acmeton Santé, Inc.", ["Amceton Santé Inc", "Borealis Labs", " ", None]),
@@ -61,16 +109,31 @@ def resolved(spark):
         "0004-2": ("Oldname Pharma GmbH", "Zenitha Health AG", []),
         "0005-1": ("Soldoff Ltd.", "Corealis Labs LLC", ["Boraelis Labs"]),
     }
-    products, release = (
-        table(spark, name, [{"product_ndc": code, "labeler_name": case[side]} for code, case in cases.items()])
-        for side, name in enumerate((schemas.PRODUCTS, "ndc_feed"))
+    return resolve(spark, cases)
+
+
+def test_evidence_decides_between_similar_firms_and_doubt_leaves_a_name_alone(spark):
+    listed = {
+        "0001-1": ("Harlen Pharma Inc", ["Harlen Pharma Inc", "Varlen Pharma"]),
+        "0001-2": ("Harlen Pharma Inc", []),
+        "0002-1": ("Marlen Pharma Inc", ["Narlen Pharma Inc", "Harlen Pharma Inc", "Varlen Pharma"]),
+        "0003-1": ("Apex Inc", []),
+        "0004-1": ("Apex GmbH", ["Apex Ltd"]),
+        "0005-1": ("Léčiva Škoda Łódź Inc", ["Leciva Skoda Lodz", "Le\u0301civa Skoda Lodz Co. Pvt. Ltd. & Co. AG"]),
+        "0006-7": ("Zyx Inc", []),
+        "0007-1": ("Bystander", ["Apex", "Karlen Pharma", "Zyw"]),
+        "0007-7": ("Bystander", ["Zyxx"]),
+    }
+    _, identities = resolve(spark, {code: (name, name, reporters) for code, (name, reporters) in listed.items()})
+    assert_rows(
+        identities.where("spelling != firm_name").select("spelling", "firm_name"),
+        [
+            ("Narlen Pharma Inc", "Marlen Pharma Inc"),
+            ("Apex Ltd", "Apex GmbH"),
+            ("Zyxx", "Zyx Inc"),
+            *((spelling, "Léčiva Škoda Łódź Inc") for spelling in listed["0005-1"][1]),
+        ],
     )
-    packages = table(spark, schemas.PACKAGES, [{"package_ndc": f"{code}-1", "product_ndc": code} for code in cases])
-    reports = [{"package_ndc": f"{code}-1", "company_name": name} for code, case in cases.items() for name in case[2]]
-    numbered = [report | {"shortage_id": number, "status": "Current"} for number, report in enumerate(reports)]
-    notices = table(spark, schemas.NOTICES, numbered)
-    enriched = enrich_shortages(notices, packages)
-    return enriched, firms.resolve_manufacturer_names(enriched, products, release)
 
 
 def test_typos_legal_forms_and_renamings_resolve_but_distinct_firms_stay_apart(resolved):
