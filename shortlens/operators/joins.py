@@ -60,21 +60,28 @@ def salted_join(
     return salted.join(_copy(details, hot, key, "_salt"), [key, "_salt"], how).drop("_salt")
 
 
-def left_join_many(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, keys_from: DataFrame | None = None
+def join_many(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_by: Sequence[str],
+    right_by: Sequence[str],
+    how: str = "left",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """A :func:`lookup` for a left join in which a key may be hot on either side, or on both.
+    """A :func:`lookup` for a left or inner join in which a key may be hot on either side, or on both.
 
-    Each side is split by its id and copied once per salt of the other, so a key's pairs form a grid of small cells.
+    Each side is split by columns that tell its rows apart and copied once per salt of the other, so a key's pairs form
+    a grid of small cells.
     """
     if fits_broadcast(right):
-        return left.join(right, key, "left")
+        return left.join(right, key, how)
     tasks = shuffle_partitions(left.sparkSession)
     hot_left, hot_right = hot_keys(left if keys_from is None else keys_from, key, tasks), hot_keys(right, key, tasks)
-    rows = _copy(_split(left, hot_left, key, [left_id], "_row"), hot_right, key, "_column")
-    columns = _copy(_split(right, hot_right, key, [right_id], "_column"), hot_left, key, "_row")
+    rows = _copy(_split(left, hot_left, key, left_by, "_row"), hot_right, key, "_column")
+    columns = _copy(_split(right, hot_right, key, right_by, "_column"), hot_left, key, "_row")
     return (
-        rows.join(columns.withColumn("_found", F.lit(True)), [key, "_row", "_column"], "left")
+        rows.join(columns.withColumn("_found", F.lit(True)), [key, "_row", "_column"], how)
         .join(F.broadcast(hot_right), key, "left")
         # A key that is hot on the right has a match, even if one of its cells happens to be empty.
         .where(F.col("_found") | F.col("_salts").isNull())
@@ -101,7 +108,7 @@ def hot_keys(rows: DataFrame, key: str, tasks: int) -> DataFrame:
     However many rows there are, fewer than four keys per task can qualify, so the result is safe to broadcast.
     """
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-    task_loads = F.col("count") / counts.agg(F.sum("count")).scalar() * tasks
+    task_loads = F.col("count") / rows.agg(F.count(key)).scalar() * tasks
     salts = F.ceil(task_loads * _SALTS_PER_TASK).alias("_salts")
     return counts.select(key, salts).where(F.col("_salts") > _SALTS_PER_TASK * _HOT_TASK_SHARE)
 

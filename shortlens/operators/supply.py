@@ -10,7 +10,7 @@ from shortlens.functions.dates import as_of_date, parse_date
 from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_blank, is_current, real_value
 from shortlens.operators import flatten
-from shortlens.operators.joins import lookup
+from shortlens.operators.joins import join_many
 from shortlens.operators.ordering import rank_within
 from shortlens.scratch import materialize
 
@@ -166,7 +166,7 @@ def manufacturer_contact_sheet(notices: DataFrame, contacts: DataFrame) -> DataF
     )
     reachable = contacts.where(~is_blank("contact_info")).select("package_ndc", "contact_info").distinct()
     coverage = (
-        lookup(reachable, reported, "package_ndc", ["contact_info"], "inner", keys_from=contacts)
+        join_many(reachable, reported, "package_ndc", ["contact_info"], ["company_key"], "inner", keys_from=contacts)
         .groupBy("company_key", "contact_info")
         .agg(F.count("*").alias("package_count"))
     )

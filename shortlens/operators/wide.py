@@ -15,11 +15,13 @@ from shortlens import schemas
 from shortlens.frames import named
 from shortlens.functions.dates import ALL_FORMATS, days_between, days_until_update, parse_date
 from shortlens.operators import flatten
-from shortlens.operators.joins import left_join_many, lookup
+from shortlens.operators.joins import join_many, lookup
 
 # Column -> how many of its most frequent values are of interest; None for all of them.
 PROFILED_COLUMNS = {"status": None, "therapeutic_category": 10, "dosage_form": 10, "company_name": 10}
 
+REGULAR_STATUSES = ("Current", "Resolved", "Discontinued")
+
 _NOTICE_VALUES = tuple(name for name in schemas.WIDE_NOTICE.names if name != "package_ndc")
 _PACKAGE_VALUES = tuple(name for name in schemas.WIDE_PACKAGE.names if name != "package_ndc")
 
@@ -46,7 +48,7 @@ class WideModel:
     def rows(self, notice_columns: Sequence[Column | str] = _NOTICE_VALUES) -> DataFrame:
         """The wide rows themselves: :meth:`records` with each listing of their package, or with nulls."""
         records = self.records(*notice_columns)
-        joined = left_join_many(records, self.packages, "package_ndc", "record_no", "listed_in", keys_from=self.notices)
+        joined = join_many(records, self.packages, "package_ndc", ["record_no"], ["listed_in"], keys_from=self.notices)
         return joined.select(*records.columns, *_PACKAGE_VALUES)
 
     def weighted(self, *columns: Column | str) -> DataFrame:
@@ -58,7 +60,7 @@ class WideModel:
     def with_listings(self, summary: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Join a summary of notices, by package, to the distinct values of some package columns."""
         listings = self.packages.select("package_ndc", *columns).distinct()
-        return lookup(summary, listings, "package_ndc", summary.columns, how, keys_from=self.notices)
+        return join_many(summary, listings, "package_ndc", summary.columns, columns, how, keys_from=self.notices)
 
 
 def _is_current() -> Column:
@@ -72,7 +74,9 @@ def _top(rows: DataFrame, measure: str, limit: int | None, *tie_breakers: str) -
 def unmatched_shortages(model: WideModel) -> DataFrame:
     """The notices whose package the release does not list."""
     records = model.records("generic_name", "company_name")
-    return model.with_listings(records, how="left_anti").select(*records.columns)
+    listed = model.packages.select("package_ndc").distinct()
+    unlisted = lookup(records, listed, "package_ndc", flatten.RECORD_NO, "left_anti", keys_from=model.notices)
+    return unlisted.select(*records.columns)
 
 
 def wide_shape(model: WideModel) -> DataFrame:
@@ -139,10 +143,20 @@ def status_by_top_manufacturer(model: WideModel, top: int = 10) -> DataFrame:
     )
 
 
-def status_crosstab(model: WideModel, top: int = 10, statuses: Sequence[str] | None = None) -> DataFrame:
-    """The same grid with one column per status; by default, per status that occurs."""
-    grid = status_by_top_manufacturer(model, top)
-    return grid.groupBy("company_name").pivot("status", statuses and list(statuses)).agg(F.sum("row_count")).fillna(0)
+def status_crosstab(model: WideModel, top: int = 10, statuses: Sequence[str] = REGULAR_STATUSES) -> DataFrame:
+    """Wide rows of the ``top`` companies with a column for each of the ``statuses``, spelled exactly.
+
+    The column ``other`` has every other spelling and the missing status, so each row adds up to the company's total.
+    """
+    status, weight = F.col("status"), F.col("weight")
+    cells = {name: F.zeroifnull(F.sum(F.when(status == name, weight))) for name in statuses}
+    counts = (
+        model.weighted("company_name", "status")
+        .where(F.col("company_name").isNotNull())
+        .groupBy("company_name")
+        .agg(*named(cells), (F.sum(weight) - sum(cells.values())).alias("other"), F.sum(weight).alias("_total"))
+    )
+    return _top(counts, "_total", top, "company_name").drop("_total")
 
 
 def shortage_durations(model: WideModel, formats: Sequence[str] = ALL_FORMATS) -> DataFrame:

@@ -9,8 +9,6 @@ from shortlens.plans.reporting import WIDE_JOIN, export_wide_model
 from shortlens.queries import inputs
 from shortlens.queries import shared_sql as sql
 
-_REGULAR_STATUSES = ("Current", "Resolved", "Discontinued")
-
 
 def _model(spark: SparkSession, data_dir: str) -> wide.WideModel:
     return wide.WideModel.of(inputs.shortage_feed(spark, data_dir), inputs.directory_feed(spark, data_dir))
@@ -107,13 +105,14 @@ FROM grid LEFT JOIN kept USING (company_name, status) GROUP BY 1, 2
 
 
 def status_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten companies with the most wide rows, with a column for each of the three regular statuses."""
-    return wide.status_crosstab(_model(spark, data_dir), statuses=_REGULAR_STATUSES)
+    """The ten companies with the most wide rows, with a column for each regular status and one for all others."""
+    return wide.status_crosstab(_model(spark, data_dir))
 
 
 STATUS_CROSSTAB_SQL = f"""
-SELECT company_name, coalesce(COLUMNS(* EXCLUDE (company_name)), 0)::BIGINT
-FROM (PIVOT ({STATUS_BY_TOP_MANUFACTURER_SQL}) ON status IN {_REGULAR_STATUSES} USING sum(row_count))
+SELECT company_name, {", ".join(f"count(*) FILTER (status = '{name}') AS {name}" for name in wide.REGULAR_STATUSES)},
+       count(*) FILTER (status IS NULL OR status NOT IN {wide.REGULAR_STATUSES}) AS other
+FROM {sql.WIDE_ROWS} WHERE company_name IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10
 """
 
 

@@ -58,10 +58,10 @@ def twice_listed_model(spark):
     )
 
 
-def test_the_crosstab_has_a_column_for_every_spelling_of_a_status(spark):
+def test_the_crosstab_adds_up_whatever_the_spelling_of_a_status(spark):
     crosstab = wide.status_crosstab(twice_listed_model(spark))
-    assert crosstab.columns == ["company_name", "CURRENT", "Current"]
-    assert_rows(crosstab, [("A", 1, 2), ("B", 0, 1)])
+    assert crosstab.columns == ["company_name", "Current", "Resolved", "Discontinued", "other"]
+    assert_rows(crosstab, [("A", 2, 0, 0, 1), ("B", 1, 0, 0, 0)])
 
 
 def test_wide_listings_can_be_filtered_and_limited(spark):

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.operators.enrich import enrich_tally, enriched_table
-from shortlens.operators.joins import fits_broadcast, hot_keys, left_join_many, lookup, narrow_to, salted_join
+from shortlens.operators.joins import fits_broadcast, hot_keys, join_many, lookup, narrow_to, salted_join
 from shortlens.operators.ordering import Slices, assign_ids, rank_within
+from shortlens.operators.wide import WideModel
 from shortlens.queries import inputs, releases, views
 from shortlens.scratch import materialize
 from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, plan, rows, settings, table, write_data_folder
@@ -62,15 +63,27 @@ def test_misjudging_the_hot_keys_changes_no_row(facts, details):
 
 def test_a_key_that_is_hot_on_the_right_is_spread_too(spark, facts, details):
     with settings(spark, FIXED_PARTITIONS):
-        joined = left_join_many(details, facts, "code", "detail", "id")
+        joined = join_many(details, facts, "code", ["detail"], ["id"])
         assert_rows(joined, details.join(facts, "code", "left"))
         assert largest_share(joined) < 0.2
 
 
-def test_keys_that_are_hot_on_both_sides_pair_up_exactly_once(spark, facts):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_keys_that_are_hot_on_both_sides_pair_up_exactly_once(spark, facts, how):
     left, right = facts.where("id % 100 = 0"), facts.where("id % 200 = 0").withColumnRenamed("id", "other")
     with settings(spark, NO_BROADCAST):
-        assert_rows(left_join_many(left, right, "code", "id", "other"), left.join(right, "code", "left"))
+        assert_rows(join_many(left, right, "code", ["id"], ["other"], how), left.join(right, "code", how))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_code_with_a_third_of_all_listings_is_spread(spark, how):
+    code = F.expr("if(id % 3 = 0, 'N/A', string(id))").alias("package_ndc")
+    listings = materialize(spark.range(ROWS).select(code, F.col("id").alias("product_ndc")), "listings")
+    notices = listings.select("package_ndc").distinct()
+    with settings(spark, FIXED_PARTITIONS):
+        joined = WideModel(notices, listings).with_listings(notices, "product_ndc", how=how)
+        assert_rows(joined, listings)
+        assert largest_share(joined) < 0.2
 
 
 def test_large_details_are_narrowed_only_to_facts_within_the_size_limit(spark, facts, details):
