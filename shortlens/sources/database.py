@@ -1,7 +1,6 @@
 """SQL databases over JDBC. Rows move between executors and the database directly, on several connections."""
 
 import contextlib
-import string
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager
@@ -17,6 +16,10 @@ SETTINGS_PREFIX = "spark.shortlens.jdbc."
 
 BATCH_ROWS = 2000
 
+# Databases cannot compare unlimited text, so ranges go by so many of its first characters.
+_RANGE_CHARACTERS = 30
+_SAMPLES_PER_RANGE = 200
+
 # The SQL state with which Derby confirms that it has dropped a database.
 _DROPPED = "08006"
 
@@ -101,8 +104,8 @@ def write_jdbc(rows: DataFrame, database: Database, table: str, batch: int = BAT
 def read_jdbc(spark: SparkSession, database: Database, query: str, split_by: str | None = None) -> DataFrame:
     """The result of a query that the database runs, fetched in parallel if ``split_by`` names one of its columns.
 
-    A number column is split into ranges. A code column is split by its third character, which leading zeros no
-    longer dominate. Either way each row falls into exactly one part, whatever its value.
+    A number column is split into ranges of equal width, and a text column into ranges with equally many rows.
+    Either way each row falls into exactly one part, whatever its value.
     """
     source, options = f"({query}) fetched", {"fetchsize": str(BATCH_ROWS), **database.options}
     whole = spark.read.jdbc(database.url, source, properties=options)
@@ -110,10 +113,26 @@ def read_jdbc(spark: SparkSession, database: Database, query: str, split_by: str
         return whole
     column = quote_name(spark, database, split_by)
     if dict(whole.dtypes)[split_by] == "string":
-        parts = [f"{column} LIKE '__{digit}%'" for digit in string.digits]
-        rest = f"{column} IS NULL OR NOT ({' OR '.join(parts)})"
-        return spark.read.jdbc(database.url, source, predicates=[*parts, rest], properties=options)
+        parts = _text_ranges(spark, database, source, column)
+        return spark.read.jdbc(database.url, source, predicates=parts, properties=options) if parts else whole
     low, high = read_jdbc(spark, database, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {source}").first()
     if low is None:
         return whole
     return spark.read.jdbc(database.url, source, split_by, low, high, database.connections, properties=options)
+
+
+def _text_ranges(spark: SparkSession, database: Database, source: str, column: str) -> list[str]:
+    """Conditions that divide a query's rows evenly by a text column, going by a sample of its values.
+
+    Each range leaves out all earlier ones, so no row is lost or repeated however the database's collation orders the
+    bounds. Only plain values serve as bounds, because dialects differ in how others are quoted.
+    """
+    head = f"CAST({column} AS CHAR({_RANGE_CHARACTERS}))"
+    values = read_jdbc(spark, database, f"SELECT {head} AS head FROM {source}")
+    values = values.where(F.col("head").rlike(r"\A[\w -]+\z"))
+    sample = sorted(value for (value,) in values.orderBy(F.rand(0)).take(_SAMPLES_PER_RANGE * database.connections))
+    bounds = {sample[len(sample) * part // database.connections] for part in range(1, database.connections) if sample}
+    below = [f"{head} < '{bound}'" for bound in sorted(bounds)]
+    beyond = [f"NOT {condition}" for condition in below]
+    ranges = [" AND ".join([*beyond[:part], condition]) for part, condition in enumerate(below)]
+    return [*ranges, f"{column} IS NULL OR {' AND '.join(beyond)}"] if ranges else []
