@@ -44,6 +44,7 @@ _ARGUMENTS = {
     "live_table": {"help": "the table to keep up to date", "choices": _LIVE_TABLES},
     "as_of": {"help": "day up to which open shortages age, as yyyy-mm-dd (default: today)", "type": date.fromisoformat},
     "load_id": {"help": "name for this load; give it again to resume the load after a stop"},
+    "namespace": {"help": "catalog namespace in which this and later loads publish the tables and views"},
     "limit": {"help": "rows of the detail list, from 10 to 100", "type": int},
     "ignore_accents": {"help": "group names without regard to accents as well as case", "action": "store_true"},
     "min_join_pct": {"help": "fail if fewer than this percentage of notices match a product", "type": float},
@@ -52,9 +53,11 @@ _ARGUMENTS = {
 }
 
 
-def refresh(spark: SparkSession, landing: str, warehouse: str, load_id: str | None = None) -> Snapshot:
+def refresh(
+    spark: SparkSession, landing: str, warehouse: str, load_id: str | None = None, namespace: str | None = None
+) -> Snapshot:
     """Go from landed ZIP archives to the base tables, the enriched table and its views."""
-    return loading.full_refresh(landing, Warehouse(spark, warehouse), load_id)
+    return loading.full_refresh(landing, Warehouse(spark, warehouse, namespace), load_id)
 
 
 def extract(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -77,9 +80,9 @@ def adopt(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
     return commit_base_tables(inputs.link_base_tables(Warehouse(spark, warehouse), data_dir))
 
 
-def transform(spark: SparkSession, warehouse: str) -> Snapshot:
+def transform(spark: SparkSession, warehouse: str, namespace: str | None = None) -> Snapshot:
     """Rebuild the enriched table and publish its views."""
-    return rebuild_enriched(Warehouse(spark, warehouse))
+    return rebuild_enriched(Warehouse(spark, warehouse, namespace))
 
 
 def merge(spark: SparkSession, data_dir: str, warehouse: str) -> Snapshot:
@@ -118,7 +121,10 @@ def dashboards(
 def monitor(spark: SparkSession, warehouse: str, output: str, min_join_pct: float | None = None) -> DataFrame:
     """Run the health and quality checks and store the report. Exits with status 1 if one fails."""
     limits = {} if min_join_pct is None else {"join_success_pct": (min_join_pct, 100)}
-    return monitoring.run_monitoring(Warehouse(spark, warehouse).snapshot(), Warehouse(spark, output), limits)
+    snapshot = Warehouse(spark, warehouse).snapshot()
+    if not snapshot.namespace and schemas.ENRICHED in monitoring.tables_present(snapshot):
+        catalog.register_views(snapshot.table(schemas.ENRICHED))
+    return monitoring.run_monitoring(snapshot, Warehouse(spark, output), limits)
 
 
 def export_wide(spark: SparkSession, data_dir: str, output: str) -> Snapshot:
@@ -139,7 +145,7 @@ def export_database(spark: SparkSession, warehouse: str) -> DataFrame:
 def stream_documents(spark: SparkSession, landing: str, output: str, every: str | None = None) -> Snapshot:
     """Ingest JSON documents as they land."""
     target = Warehouse(spark, output)
-    documents.ingest_documents(documents.watch_landing(spark, landing), target, every).awaitTermination()
+    documents.ingest_landing(landing, target, every)
     return target.snapshot()
 
 
@@ -212,8 +218,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _show(result: DataFrame | Snapshot, rows: int) -> None:
     if isinstance(result, Snapshot):
-        places = [(name, table.file_format, table.folders[-1]) for name, table in sorted(result.tables.items())]
-        result = small_table(result.spark, places, "table_name string, format string, newest_folder string")
+        places = [(name, table.file_format, "".join(table.folders[-1:])) for name, table in result.tables.items()]
+        result = small_table(result.spark, sorted(places), "table_name string, format string, newest_folder string")
     result.show(rows, truncate=False)
 
 

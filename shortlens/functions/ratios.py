@@ -16,8 +16,6 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.round(exact_ratio(as_column(part) * 100, whole), 2).cast("double")
 
 
-def rounded_mean(values: Column | str, weight: Column | int = 1, decimals: int = 0) -> Column:
-    """Aggregate mean with halves away from zero: a whole number, or a double if ``decimals`` is above zero."""
-    values = as_column(values)
-    mean = exact_ratio(F.sum(values * weight), F.sum(F.when(values.isNotNull(), weight)))
-    return F.round(mean, decimals).cast("double" if decimals else "long")
+def rounded_ratio(numerator: Column | str, denominator: Column | str, decimals: int = 0) -> Column:
+    """The quotient with halves away from zero: a whole number, or a double if ``decimals`` is above zero."""
+    return F.round(exact_ratio(numerator, denominator), decimals).cast("double" if decimals else "long")

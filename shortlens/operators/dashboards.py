@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.functions.classes import drug_type, package_type
-from shortlens.functions.dates import COMPACT, ISO, days_active
-from shortlens.functions.ratios import exact_ratio, rounded_mean
+from shortlens.functions.dates import COMPACT, ISO
+from shortlens.functions.ratios import exact_ratio
 from shortlens.functions.text import fold, is_current, is_filled
 from shortlens.operators import reports
-from shortlens.operators.enrich import count_notices, notice_weight
+from shortlens.operators.enrich import count_notices, mean_age, notice_weight, with_ages
 from shortlens.operators.views import per_name
 
 DETAIL_LIMITS = range(10, 101)
+DATE_FORMATS = (COMPACT, ISO)
 
 
 def shortage_overview(enriched: DataFrame) -> DataFrame:
@@ -86,13 +87,10 @@ def brand_duration(enriched: DataFrame, as_of: date | None = None, only_current:
     """Mean age of branded and generic shortages, ISO dates included. Ended notices, if wanted, age up to ``as_of``."""
     notices = enriched.where(is_current()) if only_current else enriched
     return (
-        notices.where(F.col("initial_posting_date").isNotNull())
-        .withColumn("age", days_active("initial_posting_date", as_of, (COMPACT, ISO)))
+        with_ages(notices, as_of, DATE_FORMATS)
+        .where(F.col("dated").isNotNull())
         .groupBy(drug_type(label="Branded").alias("drug_type"))
-        .agg(
-            count_notices(enriched).alias("shortage_count"),
-            rounded_mean("age", notice_weight(enriched), decimals=1).alias("avg_days_active"),
-        )
+        .agg(F.sum("dated").alias("shortage_count"), mean_age(decimals=1).alias("avg_days_active"))
     )
 
 

@@ -15,16 +15,21 @@ would run that join even if none of its columns were used.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shortlens.functions.dates import COMPACT, days_active
+from shortlens.functions.ratios import rounded_ratio
 from shortlens.operators.joins import fits_broadcast, lookup, narrow_to
 from shortlens.operators.ordering import SLICE, Slices
 
 # In a tally, the number of notices that a row stands for.
 TALLY = "notice_tally"
 
+_AGE_TOTALS = {"dated": F.sum, "aged": F.sum, "total_age": F.sum, "greatest_age": F.max}
+
 # The notice columns that products have too, and their names in the enriched table.
 _NOTICE_NAMES = {"generic_name": "shortage_generic_name", "dosage_form": "shortage_dosage_form"}
 
@@ -45,23 +50,52 @@ def count_notices(rows: DataFrame, condition: Column | None = None) -> Column:
     return F.zeroifnull(F.sum(weight if condition is None else F.when(condition, weight)))
 
 
+def with_ages(rows: DataFrame, as_of: date | None, formats: Sequence[str] = (COMPACT,)) -> DataFrame:
+    """Add the notices' ages in a form that a :func:`tally` can add up. Rows that have them already stay as they are.
+
+    ``dated`` counts the notices with a posting date, and ``aged`` those whose date parses. These are ``total_age``
+    days old together, and the oldest is ``greatest_age``.
+    """
+    if _AGE_TOTALS.keys() <= set(rows.columns):
+        return rows
+    weight, age = notice_weight(rows), F.col("greatest_age")
+    return rows.withColumn("greatest_age", days_active("initial_posting_date", as_of, formats)).withColumns(
+        {
+            "dated": F.when(F.col("initial_posting_date").isNotNull(), weight),
+            "aged": F.when(age.isNotNull(), weight),
+            "total_age": age * weight,
+        }
+    )
+
+
+def mean_age(decimals: int = 0) -> Column:
+    """Aggregate mean of the ages that :func:`with_ages` has added."""
+    return rounded_ratio(F.sum("total_age"), F.sum("aged"), decimals)
+
+
 def tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per package and distinct values of the columns ``by``, with its number of notices as ``TALLY``."""
-    return rows.groupBy("package_ndc", *by).agg(count_notices(rows).alias(TALLY))
+    """One row per package and distinct values of ``by``, with its number of notices as ``TALLY``, and any ages."""
+    ages = (total(name).alias(name) for name, total in _AGE_TOTALS.items() if name in rows.columns)
+    return rows.groupBy("package_ndc", *by).agg(count_notices(rows).alias(TALLY), *ages)
 
 
-def enrich_tally(
-    notices: DataFrame, packages: DataFrame, products: DataFrame | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """A :func:`tally` of the notices, with the directory's details.
+def add_packages(reduced: DataFrame, packages: DataFrame) -> DataFrame:
+    """Add package details to notices that have been counted or made distinct.
 
     Should a package still have very many rows, one per company, say, Spark's adaptive skew join splits them.
     """
-    counted = tally(notices, by).withColumnsRenamed(_NOTICE_NAMES)
-    enriched = counted.join(_package_details(packages), "package_ndc", "left")
+    return reduced.withColumnsRenamed(_NOTICE_NAMES).join(_package_details(packages), "package_ndc", "left")
+
+
+def enrich_tally(
+    notices: DataFrame, packages: DataFrame, products: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """A :func:`tally` of the notices, with the directory's details."""
+    enriched = add_packages(tally(notices, by), packages)
     if products is None:
         return enriched
-    return lookup(enriched, _product_details(products), "product_ndc", counted.drop(TALLY).columns, keys_from=packages)
+    tally_key = enriched.columns[: len(by) + 1]
+    return lookup(enriched, _product_details(products), "product_ndc", tally_key, keys_from=packages)
 
 
 def enrich_shortages(

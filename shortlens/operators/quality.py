@@ -14,8 +14,9 @@ from shortlens.frames import named, stack
 from shortlens.functions.dates import is_malformed_date
 from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_blank, smallest_spelling
-from shortlens.operators.enrich import count_notices, is_matched
+from shortlens.operators.enrich import add_packages, count_notices, is_matched
 from shortlens.operators.profiling import DATE_COLUMNS
+from shortlens.scratch import materialize
 
 REQUIRED_COLUMNS = ("package_ndc", "company_name", "status")
 
@@ -108,3 +109,23 @@ def unmatched_sample(enriched: DataFrame, limit: int = 15) -> DataFrame:
         .orderBy(F.desc("shortage_id"))
         .limit(limit)
     )
+
+
+def unmatched_sample_of(notices: DataFrame, packages: DataFrame, limit: int = 15) -> DataFrame:
+    """:func:`unmatched_sample` without building the enriched table: only the chosen notices are numbered.
+
+    They lie among those of the last unmatched codes. A notice's number is the count of all notices up to it.
+    """
+    codes = add_packages(notices.select("package_ndc").distinct(), packages).where(~is_matched())
+    last_codes = codes.orderBy(F.desc("package_ndc")).limit(limit).select(F.col("package_ndc").alias("code"))
+    candidates = notices.join(F.broadcast(last_codes), F.col("package_ndc").eqNullSafe(F.col("code")), "left_semi")
+    chosen = materialize(candidates.orderBy(F.desc("package_ndc"), F.desc("shortage_id")).limit(limit), "unmatched")
+
+    place = F.struct("package_ndc", "shortage_id")
+    places = chosen.agg(F.sort_array(F.collect_list(place))).scalar()
+    numbers = notices.select(place.alias("place"), places.alias("places")).agg(
+        F.array(*(F.count_if(F.col("place") <= F.get("places", index)) for index in range(limit)))
+    )
+    number = F.get(numbers.scalar(), (F.array_position(places, place) - 1).cast("int"))
+    numbered = chosen.withColumn("shortage_id", number).withColumnRenamed("generic_name", "shortage_generic_name")
+    return unmatched_sample(numbered, limit)

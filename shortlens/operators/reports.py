@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from shortlens.frames import named
 from shortlens.functions.classes import administration_route, drug_type, package_type
 from shortlens.functions.dates import days_active
-from shortlens.functions.ratios import percent, rounded_mean
+from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_current, smallest_spelling
-from shortlens.operators.enrich import count_notices, is_matched, notice_weight
+from shortlens.operators.enrich import count_notices, is_matched, mean_age, with_ages
 from shortlens.operators.joins import lookup
 from shortlens.operators.views import current_manufacturer_risk, multi_package_shortages, per_name
 from shortlens.scratch import materialize
@@ -34,7 +34,7 @@ def current_with(enriched: DataFrame, *required: str) -> DataFrame:
 
 
 def _current_with_age(enriched: DataFrame, as_of: date | None) -> DataFrame:
-    return current_with(enriched, "initial_posting_date").withColumn("age", days_active("initial_posting_date", as_of))
+    return current_with(with_ages(enriched, as_of), "dated")
 
 
 def classify_notices(enriched: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -59,9 +59,9 @@ def brand_vs_generic(enriched: DataFrame, as_of: date | None = None) -> DataFram
         _current_with_age(enriched, as_of)
         .groupBy(drug_type().alias("drug_type"))
         .agg(
-            count_notices(enriched).alias("shortage_count"),
+            F.sum("dated").alias("shortage_count"),
             distinct_companies().alias("manufacturers_affected"),
-            rounded_mean("age", notice_weight(enriched)).alias("avg_days_in_shortage"),
+            mean_age().alias("avg_days_in_shortage"),
         )
         .orderBy(F.desc("shortage_count"), "drug_type")
     )
@@ -82,9 +82,9 @@ def product_type_duration(enriched: DataFrame, as_of: date | None = None) -> Dat
     return per_name(
         _current_with_age(enriched, as_of),
         "product_type",
-        current_shortages=count_notices(enriched),
+        current_shortages=F.sum("dated"),
         manufacturers=distinct_companies(),
-        avg_days_active=rounded_mean("age", notice_weight(enriched)),
+        avg_days_active=mean_age(),
         longest_active_days=F.max("age"),
     ).orderBy(F.desc("current_shortages"), "product_type")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shortlens.frames import named
 from shortlens.functions.text import fold, is_current, smallest_spelling
-from shortlens.operators.enrich import is_matched
+from shortlens.operators.enrich import add_packages, is_matched
 
 
 def per_name(rows: DataFrame, name: str, **measures: Column) -> DataFrame:
@@ -23,26 +23,29 @@ def per_name(rows: DataFrame, name: str, **measures: Column) -> DataFrame:
     )
 
 
-def current_package_shortages(enriched: DataFrame) -> DataFrame:
-    """The shortages in force, package by package, with repeated notices listed once."""
-    names = ("generic_name", "company_name", "therapeutic_category")
-    exact = ("package_ndc", "initial_posting_date", "update_date", "product_ndc", "package_description")
-    return (
-        enriched.where(is_current())
-        .withColumnRenamed("shortage_generic_name", "generic_name")
-        .groupBy(*exact, *map(fold, names))
-        .agg(*(F.min(name).alias(name) for name in (*names, "status")))
-        .select(
-            "generic_name",
-            "company_name",
-            "status",
-            "product_ndc",
-            "package_ndc",
-            "package_description",
-            "therapeutic_category",
-            "initial_posting_date",
-            "update_date",
-        )
+def current_package_shortages(notices: DataFrame, packages: DataFrame | None = None) -> DataFrame:
+    """The shortages in force, package by package, with repeated notices listed once.
+
+    Takes enriched notices, or plain ones and the ``packages``, which are then joined only after the repeats are gone.
+    """
+    names = ("shortage_generic_name", "company_name", "therapeutic_category")
+    details = ("product_ndc", "package_description") if packages is None else ()
+    once = (
+        notices.where(is_current())
+        .withColumnRenamed("generic_name", "shortage_generic_name")
+        .groupBy("package_ndc", "initial_posting_date", "update_date", *map(fold, names))
+        .agg(*(F.min(name).alias(name) for name in (*names, "status", *details)))
+    )
+    return (once if packages is None else add_packages(once, packages)).select(
+        F.col("shortage_generic_name").alias("generic_name"),
+        "company_name",
+        "status",
+        "product_ndc",
+        "package_ndc",
+        "package_description",
+        "therapeutic_category",
+        "initial_posting_date",
+        "update_date",
     )
 
 

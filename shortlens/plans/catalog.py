@@ -1,11 +1,48 @@
-"""Making the warehouse available to SQL by name."""
+"""Making the warehouse available to SQL by name.
 
+A warehouse with a namespace publishes its tables and views there as persistent views, which every session that shares
+the catalog can query without this library. Any warehouse can also be attached to one session as temporary views.
+"""
+
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from shortlens import schemas
 from shortlens.operators.views import VIEWS
+from shortlens.session import run_together
 from shortlens.sources.warehouse import Snapshot
 
+# The catalog keeps a view as text. These give the same rows as the operators of the same names.
+VIEW_SQL = {
+    "current_package_shortages": """
+        SELECT min(shortage_generic_name) AS generic_name, min(company_name) AS company_name, min(status) AS status,
+               min(product_ndc) AS product_ndc, package_ndc, min(package_description) AS package_description,
+               min(therapeutic_category) AS therapeutic_category, initial_posting_date, update_date
+        FROM {enriched} WHERE lower(status) = 'current'
+        GROUP BY package_ndc, initial_posting_date, update_date,
+                 lower(shortage_generic_name), lower(company_name), lower(therapeutic_category)""",
+    "multi_package_shortages": """
+        SELECT product_ndc, min(shortage_generic_name) AS generic_name, min(company_name) AS manufacturer,
+               count(DISTINCT package_ndc) AS affected_packages
+        FROM (SELECT DISTINCT product_ndc, package_ndc, shortage_generic_name, company_name
+              FROM {enriched} WHERE product_ndc IS NOT NULL)
+        GROUP BY product_ndc, lower(shortage_generic_name), lower(company_name) HAVING affected_packages > 1""",
+    "manufacturer_risk_analysis": """
+        SELECT min_by(DISTINCT company_name, company_name) AS company_name,
+               count(DISTINCT package_ndc) AS affected_packages, count(DISTINCT product_ndc) AS affected_products,
+               count(DISTINCT if(lower(status) = 'current', package_ndc, NULL)) AS current_shortage_packages
+        FROM {enriched} WHERE company_name IS NOT NULL GROUP BY lower(company_name)""",
+    "current_manufacturer_risk": """
+        SELECT min_by(DISTINCT company_name, company_name) AS company_name,
+               count(DISTINCT package_ndc) AS current_affected_packages,
+               count(DISTINCT product_ndc) AS current_affected_products
+        FROM {enriched} WHERE company_name IS NOT NULL AND lower(status) = 'current' GROUP BY lower(company_name)""",
+}
+
 # Companies with equal counts share a level, and n packages in shortage allow at most sqrt(2n) + 1 different counts.
 # Ranking and broadcasting the levels, rather than the companies, therefore stays small.
 MANUFACTURER_SCORECARD = """
@@ -37,10 +74,16 @@ JOIN ranks ON ranks.current_affected_packages = present.current_affected_package
 
 
 def register_views(enriched: DataFrame) -> None:
-    """Name the enriched table and its four views in the session, replacing any earlier definitions."""
+    """Name the enriched table and its four views in the session, replacing any earlier definitions.
+
+    A view that cannot be built, because the table has lost a column, is dropped instead, for the monitor to find.
+    """
     enriched.createOrReplaceTempView(schemas.ENRICHED)
     for name, view in VIEWS.items():
-        view(enriched).createOrReplaceTempView(name)
+        try:
+            view(enriched).createOrReplaceTempView(name)
+        except AnalysisException:
+            enriched.sparkSession.catalog.dropTempView(name)
 
 
 def attach(snapshot: Snapshot) -> None:
@@ -49,3 +92,34 @@ def attach(snapshot: Snapshot) -> None:
         snapshot.table(name).createOrReplaceTempView(name)
     if snapshot.views:
         register_views(snapshot.table(schemas.ENRICHED))
+
+
+def catalog_name(snapshot: Snapshot, name: str) -> str:
+    """The name under which SQL finds one of the warehouse's tables or views."""
+    return _quoted([*snapshot.namespace.split("."), name]) if snapshot.namespace else name
+
+
+def publish(snapshot: Snapshot, home: str) -> None:
+    """Point the namespace's views at a snapshot's files. A namespace that is new gets the folder ``home``.
+
+    The catalog replaces one name at a time, so a query that spans several tables may see two versions meanwhile.
+    """
+
+    def create(name: str, query: str) -> None:
+        snapshot.spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(snapshot, name)} AS {query}")
+
+    def scan(name: str) -> str:
+        table = snapshot.tables[name]
+        columns = ", ".join(StructType.fromDDL(table.columns).names)
+        return " UNION ALL ".join(f"SELECT {columns} FROM {_quoted(['parquet', folder])}" for folder in table.folders)
+
+    location = home.replace("\\", "\\\\").replace("'", "\\'")
+    snapshot.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(snapshot.namespace.split('.'))} LOCATION '{location}'")
+    tables = {name: scan(name) for name in schemas.WAREHOUSE_TABLES if name in snapshot.tables}
+    views = {name: VIEW_SQL[name].format(enriched=catalog_name(snapshot, schemas.ENRICHED)) for name in snapshot.views}
+    for queries in (tables, views):
+        run_together(snapshot.spark, {name: partial(create, name, query) for name, query in queries.items()})
+
+
+def _quoted(parts: Iterable[str]) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)

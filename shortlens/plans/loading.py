@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from shortlens import schemas
 from shortlens.frames import small_table, stack
 from shortlens.operators import flatten
-from shortlens.operators.constraints import bad_codes, violating_rows
+from shortlens.operators.constraints import bad_codes, length_violations, violating_rows
 from shortlens.operators.releases import screen_release
 from shortlens.plans.staging import QUARANTINED_FILES, list_landing, quarantined_files, receive_feeds, staging_folders
 from shortlens.plans.transform import commit_base_tables, commit_enriched
@@ -28,6 +28,9 @@ REJECTED_ROWS = "rejected_rows"
 # Rows for which the last refused load was refused.
 VIOLATING_ROWS = "violating_rows"
 
+# For each column with a declared width, how many values of the last load exceed it. They are stored all the same.
+WIDTH_REPORT = "width_report"
+
 _SUMMARY = "table_name string, staged_rows long, violating_rows long, committed boolean, row_count long"
 
 
@@ -94,7 +97,8 @@ def _audit_and_commit(warehouse: Warehouse, load: Load, objections: Sequence[str
         return _rows_per_table(refusal.write(VIOLATING_ROWS, violating_rows(staged, bad)))
 
     with scratch_scope(load.spark):
-        audit = run_together(load.spark, {"staged": partial(row_counts, load.draft), "violating": count_violations})
+        checks = {"staged": partial(row_counts, load.draft), "violating": count_violations}
+        audit = run_together(load.spark, checks | {"widths": partial(load.write, WIDTH_REPORT, _width_report(load))})
     reasons = [*objections, *(f"{count} rows of {table} break a key" for table, count in audit["violating"].items())]
     published = row_counts(refusal.commit() if reasons else commit_base_tables(load))
     summary = small_table(
@@ -110,6 +114,11 @@ def _audit_and_commit(warehouse: Warehouse, load: Load, objections: Sequence[str
     return summary
 
 
+def _width_report(load: Load) -> DataFrame:
+    widths = schemas.MAX_WIDTHS
+    return stack({table: length_violations(load.draft.table(table), widths[table]) for table in widths})
+
+
 def row_counts(snapshot: Snapshot) -> dict[str, int]:
     """The stored rows of each base table; 0 for one that does not exist yet."""
     stored = {table: snapshot.table(table).select() for table in schemas.BASE_TABLES if table in snapshot.tables}
@@ -154,7 +163,7 @@ def full_refresh(landing: str, warehouse: Warehouse, load_id: str | None = None)
     ]
     if objections:
         raise LoadRefused(objections, load.draft.table(QUARANTINED_FILES))
-    return commit_enriched(load)
+    return commit_enriched(load, {WIDTH_REPORT: _width_report(load)})
 
 
 def _write_base_tables(load: Load, deliveries: Mapping[str, Delivery]) -> None:

@@ -13,6 +13,7 @@ from shortlens import schemas, storage
 from shortlens.frames import small_table
 from shortlens.operators import quality
 from shortlens.operators.views import VIEWS
+from shortlens.plans.catalog import catalog_name
 from shortlens.session import run_together
 from shortlens.sources.warehouse import Snapshot, Warehouse
 
@@ -58,16 +59,16 @@ def tables_present(snapshot: Snapshot) -> list[str]:
 
 
 def views_present(snapshot: Snapshot) -> list[str]:
-    """The expected views that are published and that resolve against the stored enriched table."""
+    """The expected views that the warehouse has published, and that the catalog still has and can resolve."""
 
     def resolves(name: str) -> bool:
         try:
-            VIEWS[name](snapshot.table(schemas.ENRICHED))
-        except (LookupError, AnalysisException):
+            return bool(snapshot.spark.table(catalog_name(snapshot, name)).columns)
+        except AnalysisException:
             return False
-        return True
 
-    return [name for name in VIEWS if name in snapshot.views and resolves(name)]
+    found = run_together(snapshot.spark, {name: partial(resolves, name) for name in snapshot.views})
+    return [name for name in VIEWS if found.get(name)]
 
 
 def warehouse_health(snapshot: Snapshot) -> DataFrame:

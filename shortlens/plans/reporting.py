@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shortlens.frames import stack
+from shortlens.functions.classes import package_type
 from shortlens.operators import dashboards, flatten, reports
-from shortlens.operators.enrich import tally
+from shortlens.operators.enrich import tally, with_ages
 from shortlens.operators.wide import WideModel
 from shortlens.scratch import materialize, scratch_scope
 from shortlens.sources.warehouse import Snapshot, Warehouse
@@ -27,17 +28,7 @@ _PANELS = {
     "route": dashboards.route_counts,
 }
 _PANEL_COLUMNS = ("status", "company_name", "product_ndc", "brand_name", "product_type", "route")
-
-# All that the headline panels read of the enriched table.
-HEADLINE_COLUMNS = (
-    "status",
-    "company_name",
-    "initial_posting_date",
-    "package_ndc",
-    "package_description",
-    "product_ndc",
-    "brand_name",
-)
+_HEADLINE_COLUMNS = ("status", "company_name", "product_ndc", "brand_name", "package_description")
 
 
 def run_reports(enriched: DataFrame, products: DataFrame, output: Warehouse, as_of: date | None = None) -> Snapshot:
@@ -54,17 +45,22 @@ def refresh_dashboard(enriched: DataFrame, output: Warehouse) -> Snapshot:
 
 
 def refresh_headlines(enriched: DataFrame, output: Warehouse, as_of: date | None = None) -> Snapshot:
-    """Store the answers to the three headline questions; two of them for either setting of ``only_current``."""
-    as_of, settings = as_of or date.today(), (True, False)
-    brand = {setting: dashboards.brand_duration(enriched, as_of, setting) for setting in settings}
-    package = {setting: dashboards.package_vulnerability(enriched, setting) for setting in settings}
-    return output.publish(
-        {
-            "headline_manufacturer": dashboards.manufacturer_leaderboard(enriched),
-            "headline_brand": stack(brand, "only_current"),
-            "headline_package": stack(package, "only_current"),
-        }
-    )
+    """Store the answers to the three headline questions; two of them for either setting of ``only_current``.
+
+    All come from one tally, in which the name of a package's type stands in for its long description.
+    """
+    classified = with_ages(enriched, as_of, dashboards.DATE_FORMATS).withColumn("package_description", package_type())
+    with scratch_scope(output.spark):
+        counted = materialize(tally(classified, _HEADLINE_COLUMNS), "headline-tally")
+        brand = {setting: dashboards.brand_duration(counted, only_current=setting) for setting in (True, False)}
+        package = {setting: dashboards.package_vulnerability(counted, setting) for setting in (True, False)}
+        return output.publish(
+            {
+                "headline_manufacturer": dashboards.manufacturer_leaderboard(counted),
+                "headline_brand": stack(brand, "only_current"),
+                "headline_package": stack(package, "only_current"),
+            }
+        )
 
 
 def export_details(enriched: DataFrame, output: Warehouse, as_of: date | None = None, limit: int = 50) -> DataFrame:

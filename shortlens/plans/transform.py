@@ -1,12 +1,15 @@
 """Rebuilding the enriched table and publishing its views."""
 
 import logging
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 
 from shortlens import schemas
 from shortlens.operators.enrich import enriched_table
 from shortlens.operators.quality import join_coverage
 from shortlens.operators.views import VIEWS
-from shortlens.plans.catalog import register_views
+from shortlens.plans.catalog import publish, register_views
 from shortlens.sources.warehouse import Load, Snapshot, Warehouse
 
 COVERAGE = "join_coverage"
@@ -19,13 +22,14 @@ def rebuild_enriched(warehouse: Warehouse) -> Snapshot:
     return commit_enriched(warehouse.begin())
 
 
-def commit_enriched(load: Load) -> Snapshot:
-    """Build the enriched table from the load's base tables and commit them all together."""
+def commit_enriched(load: Load, beside: Mapping[str, DataFrame] | None = None) -> Snapshot:
+    """Build the enriched table from the load's base tables, write any others ``beside`` it, and commit them all."""
     notices, packages, products = map(load.draft.table, (schemas.NOTICES, schemas.PACKAGES, schemas.PRODUCTS))
-    enriched = load.write(schemas.ENRICHED, enriched_table(notices, packages, products))
+    tables = {schemas.ENRICHED: enriched_table(notices, packages, products), **(beside or {})}
+    enriched = load.write_all(tables)[schemas.ENRICHED]
     coverage = load.write(COVERAGE, join_coverage(enriched))
     load.draft.views = list(VIEWS)
-    snapshot = load.commit()
+    snapshot = _commit(load)
     register_views(enriched)
     if log.isEnabledFor(logging.INFO):
         log.info("Rebuilt %s: %s", schemas.ENRICHED, coverage.first().asDict())
@@ -34,4 +38,11 @@ def commit_enriched(load: Load) -> Snapshot:
 
 def commit_base_tables(load: Load) -> Snapshot:
     """Commit changed base tables. An existing enriched table is rebuilt with them, so that it never lags behind."""
-    return commit_enriched(load) if schemas.ENRICHED in load.draft.tables else load.commit()
+    return commit_enriched(load) if schemas.ENRICHED in load.draft.tables else _commit(load)
+
+
+def _commit(load: Load) -> Snapshot:
+    snapshot = load.commit()
+    if snapshot.namespace:
+        publish(snapshot, load.new_folder("catalog"))
+    return snapshot

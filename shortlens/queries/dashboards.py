@@ -9,7 +9,6 @@ from shortlens.operators import dashboards
 from shortlens.plans import reporting
 from shortlens.queries import inputs, reports, views
 from shortlens.queries import shared_sql as sql
-from shortlens.scratch import materialize
 
 
 def shortage_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +97,7 @@ SELECT nullif(COLUMNS(* EXCLUDE (days_active)), ''), days_active FROM ({SHORTAGE
 
 def brand_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age of current branded and generic shortages, reading ISO dates too."""
-    return dashboards.brand_duration(inputs.enriched(spark, data_dir), inputs.AS_OF)
+    return dashboards.brand_duration(inputs.aged_tally(spark, data_dir, "status", formats=dashboards.DATE_FORMATS))
 
 
 def _brand_duration_sql(notices: str) -> str:
@@ -146,8 +145,8 @@ UNION ALL SELECT 'route', * FROM ({ROUTE_COUNTS_SQL})
 
 def headline_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the riskiest companies, branded against generic duration and vulnerable package types, as one listing."""
-    enriched = materialize(inputs.enriched(spark, data_dir).select(*reporting.HEADLINE_COLUMNS), "enriched")
-    stored = reporting.refresh_headlines(enriched, inputs.empty_warehouse(spark), inputs.AS_OF)
+    tally = inputs.aged_tally(spark, data_dir, "company_name", "status", formats=dashboards.DATE_FORMATS)
+    stored = reporting.refresh_headlines(tally, inputs.empty_warehouse(spark))
     no_age = F.lit(None).cast("double")
     panels = {
         "brand": stored.table("headline_brand"),

@@ -1,6 +1,7 @@
 """The inputs that queries share, taken from a data folder."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.frames import stack
-from shortlens.operators.enrich import add_products, enrich_shortages, enrich_tally
+from shortlens.functions.dates import COMPACT
+from shortlens.operators.enrich import add_products, enrich_shortages, enrich_tally, with_ages
 from shortlens.operators.reports import oldest_current
 from shortlens.plans.transform import commit_enriched
 from shortlens.scratch import materialize, scratch_folder
@@ -81,11 +83,22 @@ def product_tally(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     return enrich_tally(*notices_and_directory(spark, data_dir), by=by)
 
 
+def aged_tally(spark: SparkSession, data_dir: str, *by: str, formats: Sequence[str] = (COMPACT,)) -> DataFrame:
+    """A :func:`product_tally` that also adds up the notices' ages."""
+    aged = with_ages(notices(spark, data_dir), AS_OF, formats)
+    return enrich_tally(aged, packages(spark, data_dir), products(spark, data_dir), by)
+
+
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
+def named_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in scratch space, which publishes its tables and views in a new namespace of the catalog."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"), f"shortlens_{uuid.uuid4().hex[:12]}")
+
+
 def link_base_tables(warehouse: Warehouse, data_dir: str) -> Load:
     """An uncommitted load that takes over the four loaded tables. Files never change, so none need be copied."""
     load = warehouse.begin()
@@ -94,19 +107,16 @@ def link_base_tables(warehouse: Warehouse, data_dir: str) -> Load:
     return load
 
 
-def transformed(spark: SparkSession, data_dir: str) -> Snapshot:
-    """A new warehouse of the four loaded tables, with the enriched table stored and its views published."""
-    return commit_enriched(link_base_tables(empty_warehouse(spark), data_dir))
+def transformed(warehouse: Warehouse, data_dir: str) -> Snapshot:
+    """Give a warehouse the four loaded tables, store the enriched table and publish its views."""
+    return commit_enriched(link_base_tables(warehouse, data_dir))
 
 
 def restore_files(spark: SparkSession, data_dir: str, table: str, kinds: Iterable[str]) -> str:
-    """Restore a table of whole files in a new scratch folder, with a subfolder for each wanted feed or target table.
-
-    The folder's ``receipts`` table lists the ``feed`` or ``target_table``, ``file_name`` and ``path`` of each file.
-    """
+    """Restore a table of whole files in a new scratch folder, with a subfolder per wanted feed or target table."""
     files = read_table(spark, data_dir, table)
     _, kind, content = files.columns
     landing = scratch_folder(spark, "landing")
     receipts = {name: land_files(files.where(F.col(kind) == name), f"{landing}/{name}", content) for name in kinds}
-    stack(receipts, kind).write.parquet(f"{landing}/receipts")
+    stack(receipts).write.format("noop").mode("append").save()
     return landing

@@ -8,7 +8,6 @@ from shortlens import schemas
 from shortlens.frames import stack
 from shortlens.functions.dates import COMPACT, ISO, US
 from shortlens.operators import constraints, flatten, profiling, quality
-from shortlens.operators.enrich import enriched_table
 from shortlens.operators.views import VIEWS
 from shortlens.plans import monitoring
 from shortlens.plans.transform import rebuild_enriched
@@ -29,8 +28,8 @@ TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
 
 
 def non_empty_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether enriching the notices gives any rows."""
-    return quality.non_empty_check(inputs.package_tally(spark, data_dir))
+    """Whether enriching the notices gives any rows. It gives one for each notice, so the directory is not read."""
+    return quality.non_empty_check(inputs.notices(spark, data_dir))
 
 
 NON_EMPTY_CHECK_SQL = f"""
@@ -105,7 +104,7 @@ FROM raw_drug_shortages GROUP BY lower(status) ORDER BY 3 DESC, 2 NULLS FIRST
 
 def unmatched_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen highest-numbered enriched notices that found no product, for debugging join gaps."""
-    return quality.unmatched_sample(enriched_table(inputs.notices(spark, data_dir), inputs.packages(spark, data_dir)))
+    return quality.unmatched_sample_of(inputs.notices(spark, data_dir), inputs.packages(spark, data_dir))
 
 
 UNMATCHED_SAMPLE_SQL = f"""
@@ -116,8 +115,9 @@ FROM {sql.RENUMBERED} WHERE product_ndc IS NULL ORDER BY 1 DESC LIMIT 15
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transform the loaded tables, run every health and quality check on the result, and give the stored report."""
+    snapshot = inputs.transformed(inputs.named_warehouse(spark), data_dir)
     try:
-        report = monitoring.run_monitoring(inputs.transformed(spark, data_dir), inputs.empty_warehouse(spark))
+        report = monitoring.run_monitoring(snapshot, inputs.empty_warehouse(spark))
     except monitoring.ChecksFailed as failure:
         log.warning("%s", failure)
         report = failure.report
@@ -142,7 +142,7 @@ UNION ALL SELECT metric, NULL, most_recent_update, 'PASS' FROM ({LATEST_UPDATE_S
 
 def warehouse_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables and views that an initially empty warehouse holds after the load and after the transformation."""
-    warehouse = inputs.empty_warehouse(spark)
+    warehouse = inputs.named_warehouse(spark)
     warehouse.publish(inputs.base_tables(spark, data_dir))
     loaded = monitoring.warehouse_health(warehouse.snapshot())
     rebuild_enriched(warehouse)

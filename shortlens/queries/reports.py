@@ -33,7 +33,7 @@ TOP_MANUFACTURERS_SQL = f"FROM ({views.CURRENT_MANUFACTURER_RISK_SQL}) ORDER BY
 
 def brand_vs_generic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branded against generic drugs: current shortages, companies affected and mean days in shortage."""
-    return reports.brand_vs_generic(inputs.enriched(spark, data_dir), inputs.AS_OF)
+    return reports.brand_vs_generic(inputs.aged_tally(spark, data_dir, "company_name", "status"))
 
 
 BRAND_VS_GENERIC_SQL = f"""
@@ -46,7 +46,7 @@ GROUP BY 1 ORDER BY 2 DESC, 1
 
 def top_multi_package_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen products with the most packages affected by shortages."""
-    return reports.top_multi_package_products(inputs.with_packages(spark, data_dir))
+    return reports.top_multi_package_products(inputs.package_tally(spark, data_dir, "generic_name", "company_name"))
 
 
 TOP_MULTI_PACKAGE_PRODUCTS_SQL = f"""
@@ -57,7 +57,7 @@ ORDER BY 3 DESC, 1 NULLS FIRST, 2 NULLS FIRST, 4 LIMIT 15
 
 def product_type_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product types, such as prescription and OTC, by current shortages and how long these have lasted."""
-    return reports.product_type_duration(inputs.enriched(spark, data_dir), inputs.AS_OF)
+    return reports.product_type_duration(inputs.aged_tally(spark, data_dir, "company_name", "status"))
 
 
 PRODUCT_TYPE_DURATION_SQL = f"""

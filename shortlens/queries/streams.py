@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shortlens import schemas
 from shortlens.queries import inputs
 from shortlens.queries import shared_sql as sql
-from shortlens.sources.files import LISTING
 from shortlens.sources.tables import stream_table
 from shortlens.streaming import documents, notices
 
@@ -21,10 +20,8 @@ def _latest_sql(key: str) -> str:
 
 def stream_ingest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON downloads as they land, each exactly once, and give the ledger of loaded and broken files."""
-    landing = inputs.restore_files(spark, data_dir, "feed_documents", schemas.FEEDS)
-    arrivals = spark.readStream.schema(f"feed string, {LISTING}").parquet(f"{landing}/receipts")
     output = inputs.empty_warehouse(spark)
-    documents.ingest_documents(arrivals, output).awaitTermination()
+    documents.ingest_landing(inputs.restore_files(spark, data_dir, "feed_documents", schemas.FEEDS), output)
     return output.table(documents.INGESTED_FILES)
 
 

@@ -11,7 +11,7 @@ from shortlens.queries import shared_sql as sql
 
 def build_enriched_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every notice with its package and product details, publish the views, and give the stored table."""
-    return inputs.transformed(spark, data_dir).table(schemas.ENRICHED)
+    return inputs.transformed(inputs.empty_warehouse(spark), data_dir).table(schemas.ENRICHED)
 
 
 BUILD_ENRICHED_SHORTAGES_SQL = f"FROM {sql.RENUMBERED}"
@@ -19,7 +19,7 @@ BUILD_ENRICHED_SHORTAGES_SQL = f"FROM {sql.RENUMBERED}"
 
 def current_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortages in force at package level, without repeated notices."""
-    return views.current_package_shortages(inputs.with_packages(spark, data_dir))
+    return views.current_package_shortages(inputs.notices(spark, data_dir), inputs.packages(spark, data_dir))
 
 
 CURRENT_PACKAGE_SHORTAGES_SQL = f"""
@@ -34,7 +34,7 @@ GROUP BY package_ndc, lower(shortage_generic_name), lower(company_name), lower(t
 
 def multi_package_shortages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose shortages affect more than one package."""
-    return views.multi_package_shortages(inputs.with_packages(spark, data_dir))
+    return views.multi_package_shortages(inputs.package_tally(spark, data_dir, "generic_name", "company_name"))
 
 
 MULTI_PACKAGE_SHORTAGES_SQL = f"""
@@ -78,7 +78,7 @@ GROUP BY company HAVING company IS NOT NULL
 
 def sql_over_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the enriched table and its views by name, and combine them in SQL into a manufacturer scorecard."""
-    inputs.transformed(spark, data_dir)
+    inputs.transformed(inputs.empty_warehouse(spark), data_dir)
     return spark.sql(MANUFACTURER_SCORECARD)
 
 

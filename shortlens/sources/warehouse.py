@@ -8,7 +8,9 @@ pulling files from under a running query. Nothing is deleted here: a table's fol
 can be left to the store's retention rules.
 """
 
+import bisect
 import dataclasses
+import itertools
 import json
 import posixpath
 import uuid
@@ -17,14 +19,21 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortlens import storage
-from shortlens.session import run_together
+from shortlens.frames import small_table
+from shortlens.session import run_together, shuffle_partitions
 from shortlens.sources.csv_files import read_csv, write_csv
 from shortlens.sources.files import escape_name
 
+_BUCKET = "key_bucket"
+
+# So many appended folders of like age are rewritten as one, so that their number grows only with its logarithm.
+_FOLDERS_PER_MERGE = 16
+
 
 class MissingTable(LookupError):
     """The warehouse holds no table of that name."""
@@ -42,20 +51,29 @@ class StoredTable:
     columns: str
     file_format: str = "parquet"
     key: list[str] = field(default_factory=list)
-    """If given, a row hides those with the same key in earlier folders."""
+    buckets: int = 0
+    """If not zero, each folder holds the rows whose ``key`` hashes to one of so many buckets."""
+    appends: int = 0
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's rows."""
+        if not self.folders:
+            return small_table(spark, [], self.columns)
         if self.file_format == "csv":
             return read_csv(spark, self.folders, StructType.fromDDL(self.columns))
-        parquet = spark.read.schema(self.columns).parquet
-        if not self.key:
-            return parquet(*self.folders)
-        rows = parquet(self.folders[-1])
-        for index, folder in enumerate(self.folders[:-1]):
-            replaced = parquet(*self.folders[index + 1 :]).select(*self.key)
-            rows = rows.unionByName(parquet(folder).join(replaced, list(self.key), "left_anti"))
-        return rows
+        return spark.read.schema(self.columns).parquet(*self.folders)
+
+    def narrowed_to(self, keys: DataFrame) -> "StoredTable":
+        """Only those buckets in which the keys of some rows would lie; the whole table if it has no buckets."""
+        if not self.buckets:
+            return self
+        buckets = keys.select(_bucket(self.key, self.buckets)).distinct().collect()
+        wanted = tuple(f"/{_BUCKET}={bucket}" for (bucket,) in buckets)
+        return dataclasses.replace(self, folders=[folder for folder in self.folders if folder.endswith(wanted)])
+
+
+def _bucket(key: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
 
 @dataclass
@@ -68,6 +86,8 @@ class Snapshot:
     views: list[str] = field(default_factory=list)
     stream_batches: dict[str, int] = field(default_factory=dict)
     """The last batch that each stream has written."""
+    namespace: str | None = None
+    """Where in the catalog the tables and views are published, if anywhere."""
 
     def table(self, name: str) -> DataFrame:
         """Read a table, or raise :class:`MissingTable`."""
@@ -81,21 +101,35 @@ class Snapshot:
         return {folder for table in self.tables.values() for folder in table.folders}
 
 
+def _commit_path(root: str, version: int) -> str:
+    return f"{root}/_commits/{version:012d}.json"
+
+
 class Warehouse:
-    """A folder of tables that change together."""
+    """A folder of tables that change together. Once a load has named a catalog ``namespace``, later ones keep it."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, namespace: str | None = None) -> None:
         self.spark = spark
+        self.namespace = namespace
         self.root = storage.qualify(spark, root)
 
     def snapshot(self) -> Snapshot:
         """The newest committed version; an empty one if nothing was ever committed."""
-        newest = storage.last_match(self.spark, f"{self.root}/_commits/*.json")
-        if newest is None:
+        version = self._newest_version()
+        if not version:
             return Snapshot(self.spark)
-        commit = json.loads(storage.read_text(self.spark, newest))
+        commit = json.loads(storage.read_text(self.spark, _commit_path(self.root, version)))
         tables = {name: StoredTable(**table) for name, table in commit["tables"].items()}
-        return Snapshot(self.spark, commit["version"], tables, commit["views"], commit["stream_batches"])
+        return Snapshot(self.spark, version, tables, commit["views"], commit["stream_batches"], commit.get("namespace"))
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and then halving finds the last one without listing any."""
+
+        def is_missing(version: int) -> bool:
+            return not storage.exists(self.spark, _commit_path(self.root, version))
+
+        beyond = next(filter(is_missing, (1 << power for power in itertools.count())))
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def table(self, name: str) -> DataFrame:
         """Read one table as last committed. Take a :meth:`snapshot` to read several consistently."""
@@ -123,6 +157,7 @@ class Load:
         self.spark = warehouse.spark
         self.draft = warehouse.snapshot()
         self.draft.version += 1
+        self.draft.namespace = warehouse.namespace or self.draft.namespace
         self._root = warehouse.root
         self._id = escape_name(load_id)
 
@@ -142,23 +177,42 @@ class Load:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a Parquet table, once per load, and give the added rows as stored."""
-        earlier = self.draft.tables[name].folders if name in self.draft.tables else []
+        before = self.draft.tables.get(name, StoredTable([], ""))
         added = self.write(name, rows)
-        written = self.draft.tables[name]
-        self.draft.tables[name] = dataclasses.replace(written, folders=[*earlier, *written.folders])
+        table = self.draft.tables[name]
+        folders, appends, due = [*before.folders, *table.folders], before.appends + 1, 0
+        while appends % _FOLDERS_PER_MERGE ** (due + 1) == 0:
+            due += 1
+        if due:
+            newest, merged = slice(-due * (_FOLDERS_PER_MERGE - 1) - 1, None), self.new_folder(f"{name}/merged")
+            dataclasses.replace(table, folders=folders[newest]).read(self.spark).write.parquet(merged)
+            folders[newest] = [merged]
+        self.draft.tables[name] = dataclasses.replace(table, folders=folders, appends=appends)
         return added
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], max_folders: int = 8) -> None:
-        """Replace or add rows by a non-null key, once per load.
+    def matching(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A table's rows that have the key of one of ``rows``. If there is no such table, none of ``rows``."""
+        if name not in self.draft.tables:
+            return rows.limit(0)
+        stored = self.draft.tables[name].narrowed_to(rows).read(self.spark)
+        return stored.join(rows.select(*key), list(key), "left_semi")
 
-        Only the given rows are written, until the table has ``max_folders`` folders; then it is rewritten as one.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> None:
+        """Replace or add rows by a non-null key. Those that fail the condition ``keep`` are deleted instead.
+
+        The table is kept in buckets by key, as many as the session first had shuffle partitions, and only the buckets
+        that change are rewritten. ``rows`` is read more than once, so it should be a stored table.
         """
-        stored = self.draft.tables.get(name)
-        if stored and len(stored.folders) >= max_folders:
-            self.write(name, rows.unionByName(self.draft.table(name).join(rows.select(*key), list(key), "left_anti")))
-        else:
-            self.append(name, rows)
-            self.draft.tables[name] = dataclasses.replace(self.draft.tables[name], key=list(key))
+        columns = rows.schema.toNullable().toDDL()
+        table = self.draft.tables.get(name, StoredTable([], columns))
+        touched, buckets = table.narrowed_to(rows), table.buckets or shuffle_partitions(self.spark)
+        others = touched.read(self.spark).join(rows.select(*key), list(key), "left_anti")
+        merged = (rows if keep is None else rows.where(keep)).unionByName(others)
+        folder = self.new_folder(name)
+        bucketed = merged.withColumn(_BUCKET, _bucket(key, buckets))
+        bucketed.repartition(_BUCKET).write.partitionBy(_BUCKET).parquet(folder)
+        folders = sorted({*table.folders} - {*touched.folders}) + storage.matches(self.spark, f"{folder}/{_BUCKET}=*")
+        self.draft.tables[name] = StoredTable(folders, columns, key=list(key), buckets=buckets)
 
     def link(self, name: str, path: str, schema: StructType, file_format: str = "parquet") -> None:
         """Make existing files a table without copying them. Of Parquet files, ``schema`` may show just some columns."""
@@ -172,8 +226,9 @@ class Load:
             "tables": {name: dataclasses.asdict(table) for name, table in sorted(self.draft.tables.items())},
             "views": self.draft.views,
             "stream_batches": self.draft.stream_batches,
+            "namespace": self.draft.namespace,
         }
-        path = f"{self._root}/_commits/{self.draft.version:012d}.json"
+        path = _commit_path(self._root, self.draft.version)
         try:
             storage.create_text(self.spark, path, json.dumps(commit, indent=2))
         except FileExistsError as error:
@@ -181,9 +236,9 @@ class Load:
         return self.draft
 
     def _store(self, name: str, rows: DataFrame, file_format: str) -> str:
-        finished = storage.last_match(self.spark, f"{self._root}/{name}/{self._id}/*/_SUCCESS")
+        finished = storage.matches(self.spark, f"{self._root}/{name}/{self._id}/*/_SUCCESS")
         if finished:
-            return posixpath.dirname(finished)
+            return posixpath.dirname(finished[-1])
         folder = self.new_folder(name)
         if file_format == "csv":
             write_csv(rows, folder)

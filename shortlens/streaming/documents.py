@@ -1,22 +1,25 @@
 """Ingesting JSON downloads as they land.
 
 The stream carries only *arrivals*: ``feed, file_name, path`` and, if known, ``size``. Tasks then read the files
-themselves. Arrivals can come from :func:`watch_landing` or from any other announcement of new files, such as a store's
-event queue.
+themselves. Arrivals can come from :func:`announce_arrivals` or from any other announcement of new files, such as a
+store's event queue.
 """
 
+import time
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlens import schemas
+from shortlens import schemas, storage
 from shortlens.frames import stack
 from shortlens.operators import flatten
-from shortlens.plans.staging import QUARANTINED_FILES, quarantined_files, receive_feeds
+from shortlens.plans.staging import QUARANTINED_FILES, list_landing, quarantined_files, receive_feeds
+from shortlens.scratch import scratch_scope
 from shortlens.session import run_together
 from shortlens.sources.feeds import read_feed
+from shortlens.sources.files import LISTING
 from shortlens.sources.warehouse import Load, Warehouse
 from shortlens.streaming.sink import start_stream
 
@@ -26,16 +29,31 @@ INGESTED_PACKAGES = "ingested_packages"
 INGESTED_NOTICES = "ingested_notices"
 
 
-def watch_landing(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The arrivals in a landing folder's feed subfolders. Spark's file source does not announce empty files."""
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .load(f"{landing}/*")
-    )
-    folder, name = (F.split_part("path", F.lit("/"), F.lit(place)) for place in (-2, -1))
-    return files.select(folder.alias("feed"), name.alias("file_name"), "path", F.col("length").alias("size"))
+def ingest_landing(landing: str, output: Warehouse, every: str | None = None) -> None:
+    """Ingest the files below a landing folder's feed subfolders that have not been seen before.
+
+    With ``every``, such as '1 minute', this looks again after each such pause and does not return.
+    """
+    while True:
+        ingest_documents(announce_arrivals(landing, output), output).awaitTermination()
+        if every is None:
+            return
+        time.sleep(output.spark.range(1).select(F.expr(f"INTERVAL {every}")).first()[0].total_seconds())
+
+
+def announce_arrivals(landing: str, output: Warehouse) -> DataFrame:
+    """Add a landing folder's new files to the log of arrivals that ``output`` keeps, and give that log as a stream.
+
+    Spark's own file source would pass over empty files, which have to be reported.
+    """
+    spark, log, columns = output.spark, f"{output.root}/_streams/arrivals", f"feed string, {LISTING}"
+    storage.make_folder(spark, log)
+    feeds = [feed for feed in schemas.FEEDS if storage.exists(spark, f"{landing}/{feed}")]
+    with scratch_scope(spark):
+        announced = spark.read.schema(columns).parquet(log)
+        new = list_landing(spark, landing, feeds).join(announced, ["feed", "file_name"], "left_anti")
+        new.write.parquet(log, "append")
+    return spark.readStream.schema(columns).parquet(log)
 
 
 def ingest_documents(arrivals: DataFrame, output: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -4,15 +4,13 @@ Records arrive weeks late and more than once, and all must count, so no stream s
 record or per key, and rows are reduced before they are shuffled to it, so a hot package loads no task unduly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlens.frames import named
+from shortlens.frames import named, stack
 from shortlens.functions.dates import parse_date, utc_day
 from shortlens.functions.ratios import percent
 from shortlens.functions.text import fold, is_current
@@ -28,6 +26,7 @@ from shortlens.streaming.sink import start_stream
 ENRICHED_RECORDS = "enriched_records"
 PACKAGE_STATUS = "package_status"
 STANDING_NOTICES = "standing_notices"
+BACKING_NOTICES = "backing_notices"
 LIVE_RISK = "live_manufacturer_risk"
 DAILY_QUALITY = "daily_quality"
 
@@ -35,17 +34,16 @@ DAILY_QUALITY = "daily_quality"
 def _first_deliveries(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each record once, in the batch that first brings it.
 
-    A stream drops duplicates only after its shuffle, which would send a flood of copies to a single task. So each task
-    first thins out the copies among its own rows.
+    ``dropDuplicates`` would shuffle every copy, and so send a flood of them to one task. An aggregate first reduces
+    the copies among each task's own rows. A record is new if the first batch that brought it is also the last.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_places = np.unique(batch["record_no"], return_index=True)
-            yield batch.take(first_places)
-
-    wanted = records.select("record_no", *columns)
-    return wanted.mapInArrow(thin_out, wanted.schema).dropDuplicates(["record_no"])
+    return (
+        records.select("record_no", *columns, F.current_timestamp().alias("batch_time"))
+        .groupBy("record_no", *columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def _version(*values: Column | str) -> Column:
@@ -91,8 +89,9 @@ def track_manufacturer_risk(
 ) -> StreamingQuery:
     """Keep each company's exposure, counting every notice by its latest version.
 
-    A new version can withdraw a notice or move it to another company, which a running count cannot undo. Each batch
-    therefore recounts the companies that its notices belong or belonged to, and carries the others over.
+    A new version can withdraw a notice or move it to another company. So the notices that count are stored, and so is
+    the number of them behind each company's packages and products. A batch takes back what its notices counted for,
+    adds what they count for now, and reads and writes only the buckets of the keys that this touches.
     """
     standing = (
         records.dropna(subset=NOTICE_KEY)
@@ -102,33 +101,38 @@ def track_manufacturer_risk(
     )
 
     def recount(changed: DataFrame, load: Load) -> None:
-        if STANDING_NOTICES not in load.draft.tables:
-            load.write_all({STANDING_NOTICES: changed, LIVE_RISK: _exposure(changed, packages)})
-            return
-        replaced = load.draft.table(STANDING_NOTICES).join(changed.select(*NOTICE_KEY), list(NOTICE_KEY), "left_semi")
-        touched = materialize(changed.unionByName(replaced).select("company_key").dropna().distinct(), "companies")
-        load.upsert(STANDING_NOTICES, changed, NOTICE_KEY)
-        stored = load.draft.table(STANDING_NOTICES)
-        affected = materialize(lookup(stored, touched, "company_key", NOTICE_KEY, "left_semi"), "affected-notices")
-        untouched = load.draft.table(LIVE_RISK).join(touched, "company_key", "left_anti")
-        load.write(LIVE_RISK, untouched.unionByName(_exposure(affected, packages)))
+        needed = narrow_to(packages, changed, "package_ndc").select("package_ndc", "product_ndc")
+        changed = materialize(lookup(changed, needed, "package_ndc", NOTICE_KEY), "changed-notices")
+        signed = stack({1: changed, -1: load.matching(STANDING_NOTICES, changed, NOTICE_KEY)}, "notices")
+        load.upsert(STANDING_NOTICES, changed, NOTICE_KEY, keep=F.col("company_key").isNotNull())
+
+        codes = signed.unpivot(["company_key", "notices"], ["package_ndc", "product_ndc"], "kind", "code").dropna()
+        backing = _add_counts(load, BACKING_NOTICES, codes, ["company_key", "kind", "code"], "notices")
+        is_package = F.col("kind") == "package_ndc"
+        gained = (F.col("notices") > 0).cast("long") - (F.col("before") > 0).cast("long")
+        exposure = backing.select(
+            "company_key",
+            F.when(is_package, F.col("notices") - F.col("before")).otherwise(0).alias("current_notices"),
+            F.when(is_package, gained).otherwise(0).alias("current_affected_packages"),
+            F.when(~is_package, gained).otherwise(0).alias("current_affected_products"),
+        )
+        _add_counts(load, LIVE_RISK, exposure, ["company_key"], "current_notices")
 
     return start_stream(standing, output, LIVE_RISK, recount, every)
 
 
-def _exposure(standing: DataFrame, packages: DataFrame) -> DataFrame:
-    """Count standing notices per company. One that is not current has a null ``company_key``."""
-    reported = standing.where(F.col("company_key").isNotNull()).groupBy("company_key", "package_ndc").count()
-    needed = narrow_to(packages, standing, "package_ndc").select("package_ndc", "product_ndc")
-    return (
-        lookup(reported, needed, "package_ndc", ["company_key"], keys_from=standing)
-        .groupBy("company_key")
-        .agg(
-            F.sum("count").alias("current_notices"),
-            F.count("*").alias("current_affected_packages"),
-            F.count_distinct("product_ndc").alias("current_affected_products"),
-        )
-    )
+def _add_counts(load: Load, table: str, changes: DataFrame, key: Sequence[str], main: str) -> DataFrame:
+    """Add changes to the counts that a table has per key, dropping the rows whose ``main`` count falls to zero.
+
+    Gives the new counts of the changed keys, and the former main count as ``before``.
+    """
+    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
+    changes = materialize(changes.groupBy(*key).agg(*sums), "changes")
+    stored = load.matching(table, changes, key).withColumn("before", F.col(main))
+    both = stored.unionByName(changes.withColumn("before", F.lit(0)))
+    totals = materialize(both.groupBy(*key).agg(*sums, F.sum("before").alias("before")), "totals")
+    load.upsert(table, totals.drop("before"), key, keep=F.col(main) > 0)
+    return totals
 
 
 def monitor_quality(

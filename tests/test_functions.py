@@ -76,7 +76,8 @@ def test_percentages_take_exact_halves_up(spark, part, whole, expected):
 
 @pytest.mark.parametrize(("values", "expected"), [([32, 33, None], 33), ([-32, -33], -33), ([None], None)])
 def test_means_take_halves_away_from_zero(spark, values, expected):
-    assert evaluate(spark, ratios.rounded_mean, values, "long") == [expected]
+    mean = ratios.rounded_ratio(F.sum("value"), F.count("value"))
+    assert evaluate(spark, lambda _: mean, values, "long") == [expected]
 
 
 def test_smallest_spelling_hashes_before_it_sorts(spark):

@@ -5,17 +5,19 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlens import schemas
 from shortlens.frames import small_table
 from shortlens.operators import flatten
 from shortlens.operators.views import VIEWS
-from shortlens.plans import exchange, loading, merging, monitoring, reporting, staging, transform
+from shortlens.plans import catalog, exchange, loading, merging, monitoring, reporting, staging, transform
 from shortlens.queries import inputs
+from shortlens.queries.index import stated_sql
 from shortlens.sources.database import SETTINGS_PREFIX, embedded_database, read_jdbc, session_database
 from shortlens.sources.feeds import read_zipped_feed
 from shortlens.sources.warehouse import Warehouse
-from tests.helpers import assert_rows, rows, settings, table, write_files, zipped
+from tests.helpers import assert_matches_sql, assert_rows, rows, settings, table, write_files, zipped
 
 STAGED = {
     "raw_ndc/a.csv": "product_ndc,finished\n1-1,True\n",
@@ -62,6 +64,7 @@ def test_a_stopped_refresh_publishes_nothing_and_reruns_give_the_same_rows(spark
     stored = contents(loading.full_refresh(landing, warehouse, "nightly"))
     assert [len(stored[name]) for name in (*schemas.BASE_TABLES, schemas.ENRICHED)] == [1, 1, 2, 1, 2]
     assert len(stored[schemas.ENRICHED][0]) == 22
+    assert len(stored[loading.WIDTH_REPORT]) == sum(map(len, schemas.MAX_WIDTHS.values()))
     assert stored[schemas.CONTACTS] == [(1, "1-1-1", "555-0100")]
     assert stored[transform.COVERAGE] == [("ndc_join_coverage", 2, 1, 1, 50.0)]
     assert [row[:2] for row in stored[staging.QUARANTINED_FILES]] == [("shortages", "b.zip")]
@@ -107,6 +110,14 @@ def test_loading_twice_adds_no_rows(warehouse, tmp_path):
     assert all(warehouse.table(name).schema == schemas.TABLES[name] for name in schemas.BASE_TABLES)
 
 
+def test_a_load_reports_values_that_are_too_wide_but_keeps_them(warehouse, tmp_path):
+    wide = {"raw_drug_shortages/c.csv": "status\n" + "x" * 51}
+    loading.load_staged(write_files(tmp_path / "staging", STAGED | wide), warehouse)
+    too_wide = warehouse.table(loading.WIDTH_REPORT).where("violation_count > 0")
+    assert rows(too_wide) == [(schemas.NOTICES, "status", 50, 1, 51)]
+    assert warehouse.table(schemas.NOTICES).count() == 4
+
+
 def test_a_load_that_breaks_a_key_leaves_the_old_tables(loaded, tmp_path):
     before = loaded.snapshot().tables
     offending = {"raw_ndc_packaging/b.csv": "package_ndc,product_ndc\n2-2-2,7\n"}
@@ -162,9 +173,33 @@ def failed_checks(snapshot, output, limits=None):
     return {row.check_name for row in output.table(monitoring.REPORT).where("result = 'FAIL'").collect()}
 
 
+def test_another_session_finds_the_views_and_the_checks_miss_a_dropped_one(spark, loaded, output):
+    transform.rebuild_enriched(Warehouse(spark, loaded.root, namespace="shortages"))
+    snapshot, reader = loaded.snapshot(), spark.newSession()
+    for name, view in VIEWS.items():
+        expected = view(snapshot.table(schemas.ENRICHED))
+        assert reader.table(f"shortages.{name}").dtypes == expected.dtypes
+        assert_rows(reader.table(f"shortages.{name}"), expected)
+
+    reader.sql("DROP VIEW shortages.multi_package_shortages")
+    assert failed_checks(snapshot, output) == {"views_present"}
+    present = {row[0] for row in rows(monitoring.warehouse_health(snapshot))}
+    assert present == {*schemas.WAREHOUSE_TABLES, *VIEWS} - {"multi_package_shortages"}
+
+    loading.refresh_tables(loaded, {name: table(spark, name) for name in schemas.BASE_TABLES})
+    assert all(reader.table(f"shortages.{name}").isEmpty() for name in (*schemas.WAREHOUSE_TABLES, *VIEWS))
+
+
+def test_the_checks_miss_a_dropped_temporary_view(spark, loaded):
+    snapshot = transform.rebuild_enriched(loaded)
+    spark.catalog.dropTempView("multi_package_shortages")
+    assert set(monitoring.views_present(snapshot)) == set(VIEWS) - {"multi_package_shortages"}
+
+
 def test_a_lost_column_fails_only_the_checks_that_need_it(loaded, output):
     enriched = transform.rebuild_enriched(loaded).table(schemas.ENRICHED)
     damaged = loaded.publish({schemas.ENRICHED: enriched.drop("update_date")})
+    catalog.attach(damaged)
     failed = failed_checks(damaged, output, {"join_success_pct": (99.9, 100), "joined_rows": (1, 10**6)})
     assert failed == {"invalid_update_date", "latest_update_date", "views_present", "join_success_pct"}
 
@@ -184,6 +219,24 @@ def test_health_looks_for_the_files_themselves(loaded, tmp_path):
     assert present == {*schemas.WAREHOUSE_TABLES, *VIEWS} - {schemas.CONTACTS}
 
 
+def test_stored_reports_and_panels_have_the_values_of_their_queries(spark, loaded, output, data_folders):
+    snapshot = transform.rebuild_enriched(loaded)
+    enriched = snapshot.table(schemas.ENRICHED)
+    stored = reporting.run_reports(enriched, snapshot.table(schemas.PRODUCTS), output, inputs.AS_OF)
+    queries = {name: name for name in stored.tables} | {
+        "overview": "shortage_overview",
+        "manufacturer": "manufacturer_leaderboard",
+        "brand": "brand_counts",
+        "brand_share": "brand_share",
+        "product_type": "product_type_counts",
+        "route": "route_counts",
+    }
+    stored = reporting.refresh_dashboard(enriched, output)
+    assert len(stored.tables) == 16
+    for name in stored.tables:
+        assert_matches_sql(stored.table(name), data_folders["awkward"], stated_sql(queries[name]))
+
+
 def csv_files(snapshot, name):
     return list(Path(snapshot.tables[name].folders[0].removeprefix("file:")).glob("*.csv"))
 
@@ -234,6 +287,16 @@ def test_rows_that_reach_the_database_twice_are_noticed_and_loaded_again(spark,
         assert rows(exchange.publish_to_database(tables, database)) == [(schemas.PRODUCTS, 1, 0)]
         with pytest.raises(exchange.CountMismatch):
             exchange.publish_to_database(tables, database)
+        assert read_jdbc(spark, database, f"SELECT * FROM {schemas.PRODUCTS}").count() == 1
+        assert read_jdbc(spark, database, "SELECT tablename FROM sys.systables WHERE tabletype = 'T'").count() == 1
+
+
+def test_a_read_is_split_evenly_however_the_codes_look(spark):
+    packages = table(spark, schemas.PACKAGES, [{"package_ndc": f"NO-DIGIT-{number}"} for number in range(800)])
+    with embedded_database(spark) as database:
+        exchange.publish_to_database({schemas.PACKAGES: packages}, database)
+        fetched = read_jdbc(spark, database, f"SELECT * FROM {schemas.PACKAGES}", "package_ndc")
+        assert [count for _, count in rows(fetched.groupBy(F.spark_partition_id()).count())] == [100] * 8
 
 
 def test_the_session_settings_name_the_database(spark):

@@ -8,7 +8,7 @@ from shortlens.operators.enrich import enriched_table
 from shortlens.operators.similarity import nearest_names
 from shortlens.queries import inputs
 from shortlens.queries.index import QUERIES
-from tests.helpers import NO_BROADCAST, plan, settings
+from tests.helpers import NO_BROADCAST, plan, plans_written, settings
 
 
 @pytest.fixture(autouse=True)
@@ -27,7 +27,7 @@ def columns_read(steps):
         ("match_rate", "package_ndc product_ndc"),
         ("top_manufacturers", "package_ndc product_ndc company_name status"),
         ("route_shortages", "package_ndc product_ndc status route"),
-        ("brand_vs_generic", "shortage_id package_ndc product_ndc company_name status initial_posting_date brand_name"),
+        ("brand_vs_generic", "package_ndc product_ndc company_name status initial_posting_date brand_name"),
         ("date_format_profile", "initial_posting_date update_date"),
     ],
 )
@@ -42,6 +42,31 @@ def test_notices_are_filtered_and_counted_before_their_first_shuffle(spark, data
     assert "HashAggregate" in map_side and "= current" in map_side
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "current_package_shortages",
+        "multi_package_shortages",
+        "top_multi_package_products",
+        "brand_vs_generic",
+        "product_type_duration",
+        "brand_duration",
+        "headline_dashboard",
+        "non_empty_check",
+    ],
+)
+def test_notices_are_read_once_and_reduced_before_they_are_shuffled(spark, data_folders, name):
+    with plans_written() as plans:
+        steps = plan(QUERIES[name](spark, data_folders["sample"])) + "".join(plans)
+    assert steps.count("raw_drug_shortages") == 1
+    assert "Aggregate" in steps.partition("raw_drug_shortages")[0].rpartition("Exchange")[2]
+
+
+def test_the_unmatched_sample_does_not_number_all_notices(spark, data_folders):
+    with plans_written() as plans:
+        assert "Window" not in plan(QUERIES["unmatched_sample"](spark, data_folders["sample"])) + "".join(plans)
+
+
 @pytest.mark.parametrize("name", ["top_manufacturers", "longest_current_shortages", "unmatched_sample"])
 def test_rankings_keep_their_leaders_without_a_full_sort(spark, data_folders, name):
     steps = plan(QUERIES[name](spark, data_folders["sample"]))

@@ -1,12 +1,13 @@
 """Every query with a fixed result against its SQL or its brute-force version, on three very different inputs."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from shortlens.queries.index import QUERIES, stated_sql
 from tests import brute_force
-from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, plan, rows, settings, sql_rows
+from tests.helpers import NO_BROADCAST, assert_matches_sql, assert_rows, plan, plans_written, rows, settings, sql_rows
 
 # The awkward folder is also the one that takes the large-table paths, in a session unlike the usual one.
 UNUSUAL_SESSION = {**NO_BROADCAST, "spark.sql.session.timeZone": "Pacific/Apia", "spark.sql.shuffle.partitions": "3"}
@@ -28,18 +29,29 @@ def check(spark, name, data_dir):
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def outcomes(request, spark, data_folders) -> dict[str, Future]:
-    """All checks on one folder. Small queries leave most cores idle, so several run at a time."""
-    data_dir = data_folders[request.param]
-    with settings(spark, UNUSUAL_SESSION if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+def outcomes(request, spark, data_folders) -> tuple[dict[str, Future], list[str]]:
+    """All checks on one folder, and the plans of all that they wrote.
+
+    Small queries leave most cores idle, so several run at a time.
+    """
+    data_dir, changes = data_folders[request.param], UNUSUAL_SESSION if request.param == "awkward" else {}
+    with settings(spark, changes), plans_written() as plans, ThreadPoolExecutor(5) as pool:
         started = {RUNS_ALONE: pool.submit(check, spark, RUNS_ALONE, data_dir)}
         started[RUNS_ALONE].exception()
-        return started | {name: pool.submit(check, spark, name, data_dir) for name in QUERIES if name != RUNS_ALONE}
+        started |= {name: pool.submit(check, spark, name, data_dir) for name in QUERIES if name != RUNS_ALONE}
+    return started, plans
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query(outcomes, name):
-    outcomes[name].result()
+    outcomes[0][name].result()
+
+
+def test_no_step_inside_a_job_pairs_all_rows_or_runs_python_except_on_files(outcomes):
+    steps = [line for written in outcomes[1] for line in written.splitlines()]
+    assert len(outcomes[1]) > 100
+    assert not [step for step in steps if re.search("Cartesian|NestedLoop|EvalPython", step)]
+    assert not [step for step in steps if "MapInArrow" in step and "file_name" not in step]
 
 
 @pytest.mark.parametrize(

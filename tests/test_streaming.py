@@ -105,13 +105,15 @@ def test_a_backlog_can_be_worked_off_in_small_batches(spark, data_folders, wareh
     assert_matches_sql(warehouse.table(notices.LIVE_RISK), data_dir, streams.STREAM_MANUFACTURER_RISK_SQL)
 
 
-def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, data_folders, warehouse, tmp_path):
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, data_folders, warehouse, tmp_path, capsys):
     deliver(tmp_path, [{"record_no": max(number, 29_990)} for number in range(30_000)])
     feed, packages = stream_table(spark, str(tmp_path), "shortage_feed"), inputs.packages(spark, data_folders["empty"])
     stream = notices.monitor_quality(feed, packages, warehouse)
     stream.awaitTermination()
     assert rows(warehouse.table(notices.DAILY_QUALITY).select("total_rows")) == [(10,)]
-    assert stream.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    stream.explain()
+    steps = capsys.readouterr().out
+    assert "HashAggregate" in steps.rpartition("Exchange")[2] and "Arrow" not in steps
 
 
 def test_a_stream_that_has_lost_its_checkpoint_does_not_start(spark, data_folders, warehouse):
@@ -171,3 +173,19 @@ def test_each_announced_document_is_ingested_once(spark, warehouse, tmp_path, mo
     )
     assert rows(warehouse.table(documents.INGESTED_PRODUCTS).select("file_name", "product_ndc")) == [("a.json", "1-1")]
     assert warehouse.table(QUARANTINED_FILES).where("problem LIKE 'invalid JSON%'").count() == 2
+
+
+def test_empty_and_nested_files_that_land_between_restarts_are_each_recorded_once(warehouse, tmp_path, monkeypatch):
+    def start():
+        return documents.ingest_documents(documents.announce_arrivals(landing, warehouse), warehouse)
+
+    landing = write_files(tmp_path / "landing", {"ndc/a.json": '{"results": [{}]}'})
+    crash(start, monkeypatch, after_commit=True)
+    write_files(Path(landing), {"ndc/empty.json": "", "ndc/2026/deep.json": '{"results": [{}, {}]}', "x/b.json": ""})
+    crash(start, monkeypatch, after_commit=False)
+    for _ in range(2):
+        documents.ingest_landing(landing, warehouse)
+    assert_rows(
+        warehouse.table(documents.INGESTED_FILES).select("file_name", "status", "record_count"),
+        [("a.json", "loaded", 1), ("empty.json", "quarantined", 0), ("2026/deep.json", "loaded", 2)],
+    )

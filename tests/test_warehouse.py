@@ -2,11 +2,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlens import scratch
 from shortlens.frames import small_table
 from shortlens.sources.warehouse import ConcurrentLoad, MissingTable, Warehouse
-from tests.helpers import assert_rows, rows, settings
+from tests.helpers import assert_rows, plan, rows, settings
 
 
 def test_nothing_is_visible_before_the_commit(spark, warehouse):
@@ -49,15 +50,30 @@ def test_a_resumed_load_reuses_only_finished_tables(spark, warehouse):
     assert [snapshot.table(name).count() for name in "ab"] == [1, 2]
 
 
-def test_upserts_replace_by_key_and_are_compacted(spark, warehouse):
-    expected = {}
-    for batch in range(6):
-        changes = {key: batch for key in (batch, batch + 1, 100 + batch % 2)}
-        expected |= changes
+def test_upserts_rewrite_only_the_buckets_that_they_touch(spark, warehouse):
+    def upsert(changes):
         load = warehouse.begin()
-        load.upsert("a", small_table(spark, changes.items(), "key int, value int"), ["key"], max_folders=3)
-        assert len(load.commit().tables["a"].folders) <= 3
-        assert_rows(warehouse.table("a"), expected.items())
+        load.upsert("a", small_table(spark, changes.items(), "key int, value int"), ["key"], keep=F.col("value") >= 0)
+        return load.commit().folders
+
+    expected = dict.fromkeys(range(100), 0)
+    before, after = upsert(expected), upsert({7: 1, 8: -1})
+    assert len(before) == len(after) == 8 and len(before - after) <= 2
+    assert_rows(warehouse.table("a"), [(key, int(key == 7)) for key in expected if key != 8])
+    assert "Join" not in plan(warehouse.table("a"))
+    assert upsert(dict.fromkeys(expected, -1)) == set() and warehouse.table("a").isEmpty()
+
+
+def test_appended_folders_are_merged_as_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("shortlens.sources.warehouse._FOLDERS_PER_MERGE", 3)
+    counts = []
+    for batch in range(10):
+        load = warehouse.begin()
+        load.append("a", spark.range(batch, batch + 1, numPartitions=1))
+        counts.append(len(load.commit().folders))
+        assert warehouse.snapshot().version == batch + 1
+    assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_rows(warehouse.table("a"), zip(range(10)))
 
 
 def test_scratch_tables_go_to_the_configured_folder_and_only_they_are_freed(spark, tmp_path):
