@@ -64,11 +64,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, and ``is_lossless``: whether the ids decode to the text. Null has no tokens."""
+    """Add ``token_ids``, none for null, ``n_tokens``, and ``is_lossless``: whether the ids decode to the text."""
     vocabulary = multilingual_vocabulary()
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "is_lossless": is_lossless}).drop("decoded")
+    n_tokens = F.size("token_ids").cast("long")
+    return decoded.withColumns({"n_tokens": n_tokens, "is_lossless": is_lossless}).drop("decoded")
 
 
 STAGES = [
@@ -81,7 +82,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take a data folder's ``documents`` through all stages. Each stage's result is stored as Parquet and read again."""
+    """Take a data folder's ``documents`` through all stages. Each result is stored as Parquet and read again."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = distil(spark, name, partial(stage, spark, docs, sf_dir))
