@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from shortlens.llm.blocks import Columns, annotate, blocks_of
 from shortlens.llm.kernels.arrays import binaries, bytes_of, lists, offsets_of, owners_at, places, runs, terminated
@@ -24,6 +26,10 @@ from shortlens.llm.kernels.arrays import binaries, bytes_of, lists, offsets_of,
 # How byte-level tokenizers of this family split a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Regular expression engines disagree on whether the latest additions to Unicode are letters. The rare text that has
+# one is split by a slower engine, whose tables are of the same Unicode version as tiktoken's.
+_NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 # Stands for no token, between words or after a merge, and for the rank of a pair that cannot merge.
 _NONE = np.iinfo(np.int32).max
 
@@ -85,7 +91,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 8 << 20)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` spell. It is null if the list is, or if an id is null or unknown."""
+    """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list is, or if an id is null or unknown."""
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
 
     def decode_block(sequences: pa.Array) -> Columns:
@@ -103,8 +109,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The words of all texts, and each text's offset among them."""
     find_words = regex.compile(pattern).findall
+    find_in_new_scripts = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+
+    def words_of(text: str, is_new: bool) -> list[str]:
+        return [word for word, _ in find_in_new_scripts(text)] if is_new else find_words(text)
+
+    is_new = pc.match_substring_regex(texts, _NEW_CHARACTER).to_pylist()
     split = pa.chunked_array(
-        pa.array(map(find_words, texts[block].to_pylist()), pa.list_(pa.large_string()))
+        pa.array(map(words_of, texts[block].to_pylist(), is_new[block]), pa.list_(pa.large_string()))
         for block in blocks_of(texts, _SPLIT_BYTES)
     )
     words = pc.list_flatten(split).cast(pa.large_binary()).dictionary_encode().combine_chunks()
