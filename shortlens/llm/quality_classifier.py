@@ -39,6 +39,7 @@ _SHAPES[ord("0") : ord("9") + 1] = ord("0")
 _HIDDEN_UNITS = 32
 _BATCH_SIZE = 256
 _CALIBRATION_SHARE = 0.2
+_PENALTIES = (1, 8, 40)
 _TEMPERATURES = np.geomspace(0.25, 8, 61)
 
 
@@ -124,8 +125,8 @@ class _Network(NamedTuple):
         return hidden, hidden @ self.output_weights + self.output_bias
 
     @classmethod
-    def fit(cls, inputs: np.ndarray, targets: np.ndarray, steps: int) -> "_Network":
-        """Minimise cross-entropy, with a weight decay that weakens as examples get more."""
+    def fit(cls, inputs: np.ndarray, targets: np.ndarray, steps: int, penalty: float) -> "_Network":
+        """Minimise the total cross-entropy under an L2 penalty."""
         random = np.random.default_rng(0)
         first_layer = random.normal(0, _FEATURES**-0.5, (_FEATURES, _HIDDEN_UNITS))
         network = cls(first_layer, np.zeros(_HIDDEN_UNITS), np.zeros(_HIDDEN_UNITS), np.zeros(1))
@@ -136,9 +137,9 @@ class _Network(NamedTuple):
             errors = (_sigmoid(logits) - targets[batch]) / _BATCH_SIZE
             hidden_errors = np.outer(errors, network.output_weights) * (hidden > 0)
             return (
-                inputs[batch].T @ hidden_errors + network.hidden_weights / len(inputs),
+                inputs[batch].T @ hidden_errors + penalty * network.hidden_weights / len(inputs),
                 hidden_errors.sum(axis=0),
-                errors @ hidden + network.output_weights / len(inputs),
+                errors @ hidden + penalty * network.output_weights / len(inputs),
                 errors.sum(keepdims=True),
             )
 
@@ -163,8 +164,8 @@ class QualityClassifier:
         """Learn word vectors from all ``docs``, and the network from at most ``max_examples`` labelled ones.
 
         ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Rows with anything else are passed over,
-        and several labels of one document are averaged. A fifth of the examples is set aside to find the temperature
-        at which the scores are true probabilities. Without examples, every score is one half.
+        and several labels of one document are averaged. A fifth of the examples is set aside to choose the network's
+        penalty and the temperature at which its scores are true probabilities. Without examples, all scores are 0.5.
         """
         vectors = word_vectors(docs)
         inputs, targets = _examples(docs, labels, vectors, max_examples)
@@ -176,10 +177,11 @@ class QualityClassifier:
         inputs = (inputs - centre) / scale
 
         set_aside = int(len(inputs) * _CALIBRATION_SHARE)
-        network = _Network.fit(inputs[set_aside:], targets[set_aside:], steps)
-        logits = network.forward(inputs[:set_aside])[1] / _TEMPERATURES[:, None]
-        losses = (np.logaddexp(0, logits) - logits * targets[:set_aside]).sum(axis=1) + np.log(_TEMPERATURES) ** 2
-        return cls(vectors, centre, scale, network, float(_TEMPERATURES[losses.argmin()]))
+        networks = [_Network.fit(inputs[set_aside:], targets[set_aside:], steps, penalty) for penalty in _PENALTIES]
+        logits = np.array([network.forward(inputs[:set_aside])[1] / _TEMPERATURES[:, None] for network in networks])
+        losses = (np.logaddexp(0, logits) - logits * targets[:set_aside]).sum(axis=2) + np.log(_TEMPERATURES) ** 2
+        network, temperature = np.unravel_index(losses.argmin(), losses.shape)
+        return cls(vectors, centre, scale, networks[network], float(_TEMPERATURES[temperature]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``quality_score``, from 0 to 1, by ``text`` alone. A null or empty text is scored as one of no words."""
