@@ -30,14 +30,15 @@ _LINES_PER_BATCH = 8192
 def capture_histories(records: DataFrame, page_lines: int = 256) -> DataFrame:
     """Order the rows of :func:`shortlens.llm.warc.read_archives`, without their payloads, and store them in that order.
 
-    Each row gets its ``url_key``, a ``timestamp`` of digits, and its ``position`` in the whole index, from 1 and without
-    gaps. So the history of a URL is one range of positions. Captures at the same time are ordered by record id, and
-    records without a URL share the key ``)/``.
+    Each row gets its ``url_key``, a ``timestamp`` of digits, and its ``position`` in the whole index, from 1 and
+    without gaps. So the history of a URL is one range of positions. Captures at the same time are ordered by record
+    id, and records without a URL share the key ``)/``.
     """
     details = records.select(*_DETAILS)
     key = F.regexp_replace(urls.sort_key(F.col("url")), r"[\x00-\x20]", "%20")
     timestamp = F.regexp_replace(F.coalesce("captured_at", F.lit("")), r"\D", "")
-    lines = materialize(details.select(F.concat_ws(" ", key, timestamp, F.to_json(F.struct("*"))).alias("line")), "lines")
+    line = F.concat_ws(" ", key, timestamp, F.to_json(F.struct("*")))
+    lines = materialize(details.select(line.alias("line")), "index-lines")
     ranges = Slices.of(lines, ["line"])
     first_positions = list(itertools.accumulate(ranges.sizes, initial=1))
 

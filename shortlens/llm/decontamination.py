@@ -34,7 +34,7 @@ def find_contamination(
     one window, and one without words, or with a null text, matches nothing. Adds:
 
     * ``n_words`` and ``n_hit``: all words and marked words; both are 0 for a null or empty text;
-    * ``item_ids``: the items that occur, as text, distinct and sorted. One with a null id marks words but is not listed;
+    * ``item_ids``: the items that occur, as text, distinct and sorted. One with a null id only marks words;
     * ``hit_spans``: the half-open byte range of each run of marked words, for :func:`shortlens.llm.spans.cut_spans`.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()

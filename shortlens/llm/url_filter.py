@@ -115,7 +115,8 @@ def _with_features(parsed: DataFrame, suffixes: DataFrame) -> tuple[DataFrame, l
     found = []
     for suffix in _suffixes():
         found.append(name := private_name("suffix"))
-        parsed = parsed.join(F.broadcast(suffixes.select(F.struct("*").alias(name))), F.col(name).suffix == suffix, "left")
+        statistics = suffixes.select(F.struct("*").alias(name))
+        parsed = parsed.join(F.broadcast(statistics), F.col(name).suffix == suffix, "left")
         features += [F.coalesce(F.col(name).block_rate, F.lit(0.5)), F.coalesce(F.col(name).examples, F.lit(0))]
     named = {private_name("feature"): feature.cast("double") for feature in features}
     return parsed.withColumns(named).drop(*found), list(named)
@@ -155,7 +156,8 @@ class UrlFilter:
         if sample.isEmpty():
             return cls([], suffixes)
         described, names = _with_features(sample, suffixes)
-        training = materialize(described.select(array_to_vector(F.array(*names)).alias("features"), "label"), "features")
+        features = array_to_vector(F.array(*names)).alias("features")
+        training = materialize(described.select(features, "label"), "features")
         model = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, seed=0).fit(training)
         roots = (tree._java_obj.rootNode() for tree in model.trees)
         return cls(list(map(_tree_sql, roots, model.treeWeights)), suffixes)

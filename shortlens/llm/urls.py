@@ -28,7 +28,7 @@ def query(url: Column) -> Column:
 
 
 def sort_key(url: Column) -> Column:
-    """The form in which web archives sort URLs: ``https://www.Example.org/a?y=1&x=2#top`` is ``org,example)/a?x=2&y=1``.
+    """What web archives sort URLs by: ``https://www.Example.org/a?y=1&x=2#top`` is ``org,example)/a?x=2&y=1``.
 
     The pages of a site, and the spellings of one page, end up side by side. A URL without a host gives ``)/``.
     """

@@ -24,14 +24,16 @@ COLUMNS = {
 }
 
 # Names that operators use for results or for their own work, and names that are hard to quote.
-CLASHING = "row|size|count|score|held_out|component_id|n_words|kept|host|rule|digest|label|_salt|document|a.b|c `d".split("|")
+CLASHING = "row size count score held_out component_id n_words kept host rule digest label _salt document".split()
+CLASHING += ["a.b", "c `d"]
 
 
 def prose(seed: int, count: int, lang: str = "en") -> str:
     """So many invented words, in sentences and lines."""
     draw = random.Random(seed)
     made = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(count))
-    return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [20, 1, 1, 1])[0] for word in made).strip(" ,.\n") + "."
+    text = "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [20, 1, 1, 1])[0] for word in made)
+    return text.strip(" ,.\n") + "."
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -60,7 +62,7 @@ def write_corpus(folder: Path, extra: Sequence[str] = (), **tables: Sequence[tup
     """A data folder with the given tables, and all others empty."""
     for name, columns in COLUMNS.items():
         given = tables.get(name, [])
-        arrays = {column: pa.array([row[at] for row in given], kind) for at, (column, kind) in enumerate(columns.items())}
+        arrays = {column: pa.array([row[at] for row in given], columns[column]) for at, column in enumerate(columns)}
         arrays |= {column: pa.repeat("theirs", len(given)) for column in extra}
         pq.write_table(pa.table(arrays), folder / f"{name}.parquet")
     return str(folder)
@@ -71,7 +73,7 @@ def read_rows(folder: str, name: str, *columns: str) -> list[tuple]:
 
 
 def write_awkward_corpus(folder: Path) -> str:
-    """Nulls in every column, empty and very long texts, repeated rows and ids, and extra columns with clashing names."""
+    """Nulls in every column, empty and very long texts, repeated rows and ids, and columns with clashing names."""
     item, passage = prose(1, 30), prose(2, 80, "de")
     texts = [
         *(prose(seed, 20 + seed, lang) for seed in range(10, 25) for lang in SYLLABLES),
@@ -122,5 +124,6 @@ def write_awkward_corpus(folder: Path) -> str:
     ]
     bodies = [None, "", "<p>é</p>", "<p>é</p>", "\r\n\r\nWARC/1.1\r\n\r\n", prose(9, 40_000)]
     pages = [(at, url, bodies[at % len(bodies)] if at < 12 else f"<b>{at}</b>") for at, url in enumerate(urls)]
-    pages += [pages[2], pages[-1], (None, "https://a.org/", "<p>é</p>"), (None, None, "alone"), (3, "http://b.org", "x")]
+    pages += [pages[2], pages[-1], (None, "https://a.org/", "<p>é</p>")]
+    pages += [(None, None, "alone"), (3, "http://b.org", "x")]
     return write_corpus(folder, CLASHING, documents=docs, labels=labels, benchmark=benchmark, pages=pages)
