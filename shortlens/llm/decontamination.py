@@ -7,6 +7,7 @@ blocks, so it may be of any size.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,7 @@ def find_contamination(
     * ``hit_spans``: the half-open byte range of each run of marked words, for :func:`shortlens.llm.spans.cut_spans`.
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    files = sorted(materialize(items, "benchmark").select(F.url_decode("_metadata.file_path")).distinct().collect())
-    paths = [path for (path,) in files]
+    paths = sorted(map(unquote, materialize(items, "benchmark").inputFiles()))
 
     def search_shard(texts: pa.Array) -> Columns:
         return _search(Words.of(texts, LETTERS_AND_DIGITS, lower=True), _read_items(paths), window)
