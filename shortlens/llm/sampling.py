@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens.llm.blocks import whole_text
+from shortlens.session import shuffle_partitions
 
 
 def sample_texts(docs: DataFrame, label: Column, max_texts: int, max_bytes: int) -> dict[str, list[str]]:
@@ -14,13 +15,16 @@ def sample_texts(docs: DataFrame, label: Column, max_texts: int, max_bytes: int)
     """
     texts = docs.select(label.alias("label"), whole_text().alias("text")).where("label IS NOT NULL AND text != ''")
     texts = texts.withColumn("draw", F.xxhash64("text"))
-    in_turn = Window.partitionBy("label").orderBy(F.greatest("size", F.lit(max_bytes)), "draw")
-    # Spark applies a limit on the row number in every task before the shuffle, so no label's rows meet in one.
+
+    def first_of_each(rows: DataFrame, *group: Column | str) -> DataFrame:
+        in_turn = Window.partitionBy(*group).orderBy(F.greatest("size", F.lit(max_bytes)), "draw")
+        return rows.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_texts)
+
+    # A label's texts first compete in many heats, so that only the winners of those meet in one task.
+    heat = F.pmod("draw", F.lit(shuffle_partitions(docs.sparkSession)))
+    entrants = texts.select("label", "draw", F.octet_length("text").alias("size")).distinct()
     drawn = (
-        texts.select("label", "draw", F.octet_length("text").alias("size"))
-        .distinct()
-        .withColumn("turn", F.row_number().over(in_turn))
-        .where(F.col("turn") <= max_texts)
+        first_of_each(first_of_each(entrants, "label", heat), "label")
         .withColumn("taken", F.sum("size").over(Window.partitionBy("label").orderBy("turn")))
         .where((F.col("taken") <= max_bytes) | (F.col("turn") == 1))
     )
