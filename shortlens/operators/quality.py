@@ -103,12 +103,7 @@ def status_summary(notices: DataFrame) -> DataFrame:
 
 def unmatched_sample(enriched: DataFrame, limit: int = 15) -> DataFrame:
     """The highest-numbered notices that found no product."""
-    return (
-        enriched.where(~is_matched())
-        .select("shortage_id", "package_ndc", "shortage_generic_name", "company_name", "status")
-        .orderBy(F.desc("shortage_id"))
-        .limit(limit)
-    )
+    return _highest_numbered(enriched.where(~is_matched()), limit)
 
 
 def unmatched_sample_of(notices: DataFrame, packages: DataFrame, limit: int = 15) -> DataFrame:
@@ -128,4 +123,9 @@ def unmatched_sample_of(notices: DataFrame, packages: DataFrame, limit: int = 15
     )
     number = F.get(numbers.scalar(), (F.array_position(places, place) - 1).cast("int"))
     numbered = chosen.withColumn("shortage_id", number).withColumnRenamed("generic_name", "shortage_generic_name")
-    return unmatched_sample(numbered, limit)
+    return _highest_numbered(numbered, limit)
+
+
+def _highest_numbered(unmatched: DataFrame, limit: int) -> DataFrame:
+    shown = unmatched.select("shortage_id", "package_ndc", "shortage_generic_name", "company_name", "status")
+    return shown.orderBy(F.desc("shortage_id")).limit(limit)

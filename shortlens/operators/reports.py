@@ -85,7 +85,7 @@ def product_type_duration(enriched: DataFrame, as_of: date | None = None) -> Dat
         current_shortages=F.sum("dated"),
         manufacturers=distinct_companies(),
         avg_days_active=mean_age(),
-        longest_active_days=F.max("age"),
+        longest_active_days=F.max("greatest_age"),
     ).orderBy(F.desc("current_shortages"), "product_type")
 
 

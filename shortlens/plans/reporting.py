@@ -7,6 +7,7 @@ replaces all of a job's outputs at once.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortlens.frames import stack
 from shortlens.functions.classes import package_type
@@ -49,7 +50,8 @@ def refresh_headlines(enriched: DataFrame, output: Warehouse, as_of: date | None
 
     All come from one tally, in which the name of a package's type stands in for its long description.
     """
-    classified = with_ages(enriched, as_of, dashboards.DATE_FORMATS).withColumn("package_description", package_type())
+    kind = F.when(F.col("package_description").isNotNull(), package_type())
+    classified = with_ages(enriched, as_of, dashboards.DATE_FORMATS).withColumn("package_description", kind)
     with scratch_scope(output.spark):
         counted = materialize(tally(classified, _HEADLINE_COLUMNS), "headline-tally")
         brand = {setting: dashboards.brand_duration(counted, only_current=setting) for setting in (True, False)}
