@@ -25,7 +25,8 @@ def train_duration_model(enriched: DataFrame, hold_out_every: int = 5) -> Traine
     )
     examples = materialize(resolved, "duration-examples").where(F.col("actual_days") >= 0)
     cells = count_cells(examples, F.log1p("actual_days"))
-    model, cells, effects = fit(cells, LinearRegression(solver="normal"), F.greatest("prediction", F.lit(0.0)))
+    learner = LinearRegression(solver="normal")
+    model, cells, effects = fit(cells, learner, lambda mean: mean, lambda linear: F.greatest(linear, F.lit(0.0)))
 
     squared_error = F.col("spread") + (F.col("label") - F.col("estimate")) ** 2
     quality = (

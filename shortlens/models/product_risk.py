@@ -1,7 +1,6 @@
 """Which kinds of products fall into shortage: logistic regression on product and package traits."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,7 +45,7 @@ def train_product_risk_model(notices: DataFrame, packages: DataFrame, products:
     )
     cells = count_cells(examples, F.col("is_short").cast("double"), "is_short")
     learner = LogisticRegression(family="binomial", tol=1e-5)
-    model, cells, effects = fit(cells, learner, vector_to_array("probability")[1], _log_odds)
+    model, cells, effects = fit(cells, learner, _log_odds, lambda linear: 1 / (1 + F.exp(-linear)))
 
     scores = with_baseline(cells).unpivot(["weight", "label"], ["model", "baseline"], "predictor", "score")
     risks = cells.groupBy("cell").agg(F.max("model").alias("risk_score"))

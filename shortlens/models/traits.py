@@ -22,8 +22,8 @@ from shortlens.scratch import materialize
 
 _FOLDS = 10
 
-# A value's mean is drawn towards the overall mean as if by this many examples.
-_PRIOR_EXAMPLES = 2
+# A value's mean is drawn towards the overall mean as if by a number of examples within these limits.
+_LEAST_PRIOR, _GREATEST_PRIOR = 0.05, 1000.0
 
 
 @dataclass(frozen=True)
@@ -69,54 +69,68 @@ def count_cells(examples: DataFrame, label: Column, *by: str) -> DataFrame:
 
 
 def fit(
-    cells: DataFrame, learner: Estimator, estimate: Column, link: Callable[[Column], Column] = lambda mean: mean
+    cells: DataFrame, learner: Estimator, link: Callable[[Column], Column], estimate: Callable[[Column], Column]
 ) -> tuple[Model | None, DataFrame, DataFrame]:
-    """Fit a linear learner to the training cells. Gives it, every cell with its ``estimate`` as ``model``, and the
-    effects. ``link`` takes a mean label to the learner's scale."""
-    total = F.sum(F.col("label") * F.col("weight"))
-    examples, overall = cells.where(~F.col("is_held_out")).agg(F.sum("weight"), total / F.sum("weight")).first()
+    """Fit a linear learner to the training cells. Gives it, every cell with its estimate as ``model``, and the
+    effects. ``link`` takes a mean label to the learner's linear scale, and ``estimate`` takes a value back."""
+    weight, label = F.col("weight"), F.col("label")
+    moments = (F.sum(weight * moment) / F.sum(weight) for moment in (label, label * label + F.col("spread")))
+    examples, overall, mean_square = cells.where(~F.col("is_held_out")).agg(F.sum(weight), *moments).first()
     if not examples:
         nothing = F.lit(None).cast("double")
         no_effects = cells.limit(0).select(F.lit("").alias("trait"), nothing.alias("coefficient"))
         return None, cells.withColumn("model", nothing), no_effects
 
     values = cells.select("*", F.posexplode("traits").alias("place", "trait"))
-    signals = materialize(_signals(values, F.lit(overall), link), "signals")
+    signals = materialize(_signals(values, overall, mean_square - overall**2, link), "signals")
     own_signal = F.struct("place", F.col("by_fold")[F.col("fold")].alias("signal"))
     features = (
         lookup(values.select("cell", "fold", "trait"), signals, "trait", ["cell"])
         .groupBy("cell")
-        .agg(array_to_vector(F.sort_array(F.collect_set(own_signal))["signal"]).alias("features"))
+        .agg(F.sort_array(F.collect_set(own_signal))["signal"].alias("signals"))
     )
     described = materialize(cells.join(features, "cell"), "features")
     learner.setParams(weightCol="weight", regParam=1 / examples, standardization=False)
-    model = learner.fit(described.where(~F.col("is_held_out")))
+    model = learner.fit(described.where(~F.col("is_held_out")).withColumn("features", array_to_vector("signals")))
 
-    coefficient = F.lit(model.coefficients.toArray().tolist())[F.col("place")] * F.col("signal")
-    scored = materialize(model.transform(described).select(*cells.columns, estimate.alias("model")), "scored-cells")
-    return model, scored, signals.select("trait", coefficient.alias("coefficient"))
+    slopes = model.coefficients.toArray().tolist()
+    linear = sum(slope * F.col("signals")[place] for place, slope in enumerate(slopes)) + model.intercept
+    effects = signals.select("trait", (F.lit(slopes)[F.col("place")] * F.col("signal")).alias("coefficient"))
+    return model, described.select(*cells.columns, estimate(linear).alias("model")), effects
 
 
-def _signals(values: DataFrame, overall: Column, link: Callable[[Column], Column]) -> DataFrame:
+def _signals(values: DataFrame, overall: float, variance: float, link: Callable[[Column], Column]) -> DataFrame:
     """Each trait value's ``signal`` by all training examples, and ``by_fold`` by those outside each of its folds."""
+    weight = F.when(F.col("is_held_out"), 0.0).otherwise(F.col("weight"))
+    sums = F.sum(weight * (F.col("label") - overall)).alias("excess"), F.sum(weight).alias("examples")
+    folds = materialize(values.groupBy("place", "trait", "fold").agg(*sums), "trait-folds")
+    prior = F.lit(_priors(folds, variance))[F.col("place")]
 
-    def signal(total: Column, examples: Column) -> Column:
-        return link((total + _PRIOR_EXAMPLES * overall) / (examples + _PRIOR_EXAMPLES)) - link(overall)
+    def signal(excess: Column, examples: Column) -> Column:
+        return link(overall + excess / (examples + prior)) - link(F.lit(overall))
 
-    weight = F.when(F.col("is_held_out"), 0).otherwise(F.col("weight"))
-    in_others = (F.sum(name).over(Window.partitionBy("trait")) - F.col(name) for name in ("total", "examples"))
+    in_others = (F.sum(name).over(Window.partitionBy("trait")) - F.col(name) for name in ("excess", "examples"))
     return (
-        values.groupBy("place", "trait", "fold")
-        .agg(F.sum(weight * F.col("label")).alias("total"), F.sum(weight).alias("examples"))
-        .withColumn("outside", signal(*in_others))
+        folds.withColumn("outside", signal(*in_others))
         .groupBy("place", "trait")
         .agg(
-            signal(F.sum("total"), F.sum("examples")).alias("signal"),
+            signal(F.sum("excess"), F.sum("examples")).alias("signal"),
             F.map_from_entries(F.collect_list(F.struct("fold", "outside"))).alias("by_fold"),
         )
     )
 
 
+def _priors(folds: DataFrame, variance: float) -> list[float]:
+    """For each trait, the variance of the labels within its values over that between them: the weight of its prior."""
+    count, values = F.col("examples"), F.count("*")
+    between = F.sum(F.col("excess") ** 2 / count)
+    noise = F.try_divide(F.sum(count) * variance - between, F.sum(count) - values)
+    effect = F.try_divide(between - (values - 1) * noise, F.sum(count) - F.sum(count * count) / F.sum(count))
+    prior = F.greatest(F.least(F.when(effect > 0, noise / effect), F.lit(_GREATEST_PRIOR)), F.lit(_LEAST_PRIOR))
+    by_value = folds.groupBy("place", "trait").agg(F.sum("excess").alias("excess"), F.sum(count).alias("examples"))
+    return [weight for _, weight in sorted(by_value.where(count > 0).groupBy("place").agg(prior).collect())]
+
+
 def with_baseline(cells: DataFrame) -> DataFrame:
     """The held-out cells with ``baseline``: the mean training label of their form, or else of all forms."""
     cells = cells.withColumn("form", F.col("traits")[0])
