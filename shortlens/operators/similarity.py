@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.operators.joins import lookup
-from shortlens.scratch import materialize, materialize_counting
+from shortlens.scratch import materialize
 from shortlens.session import shuffle_partitions
 
 MAX_EDITS = 2
@@ -90,13 +90,13 @@ def _meetings(probes: DataFrame, index: DataFrame, preference: Sequence[str]) ->
     probes, index = _blanked(probes, drift=1), _blanked(index, drift=0)
     is_crowded = F.col("count") > _CROWD
     wanted = index.groupBy("scope").count().join(probes.select("scope").distinct().hint("merge"), "scope")
-    scopes, crowds = materialize_counting(wanted, "signatures", is_crowded)
+    scopes = materialize(wanted, "signatures")
 
     def in_scopes(rows: DataFrame, condition: Column) -> DataFrame:
         return lookup(rows, scopes.where(condition).select("scope"), "scope", ["text"], "left_semi")
 
     yield lookup(probes, materialize(in_scopes(index, ~is_crowded).drop("text"), "sparse"), "scope", ["text"], "inner")
-    if crowds:
+    if not scopes.where(is_crowded).isEmpty():
         crowded = (materialize(in_scopes(rows, is_crowded), "crowded") for rows in (probes, index))
         yield from _meetings(*crowded, preference)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shortlens.operators.joins import lookup
-from shortlens.scratch import materialize, materialize_counting
+from shortlens.scratch import materialize
 from shortlens.sources.archives import BrokenFile, file_members, measure_member, open_archive
 from shortlens.sources.blocks import BLOCK_BYTES, oversized_blocks, size_limit, with_pieces
 from shortlens.sources.documents import INVALID_JSON, split_records
@@ -62,15 +62,9 @@ def read_zipped_feed(files: DataFrame, schema: StructType, block_bytes: int = BL
 
 
 def _numbered(member_name: str, blocks: Iterable[pa.Array], position: int = 0) -> Iterator[dict]:
-    """Each block is held back until the next has been read, so a short document that is broken gives no records."""
-    held = None
-    for records in filter(len, blocks):
-        if held:
-            yield held
-        held = {"record": records, "member_name": member_name, "position": position + np.arange(len(records))}
+    for records in blocks:
+        yield {"record": records, "member_name": member_name, "position": position + np.arange(len(records))}
         position += len(records)
-    if held:
-        yield held
 
 
 def _document_records(path: str, piece: dict | None = None, position: int | None = None) -> Iterator[dict]:
@@ -113,12 +107,9 @@ def _record_texts(parts: DataFrame, read_records: Callable[..., Iterator[dict]])
 def _parse_delivery(texts: DataFrame, schema: StructType) -> Delivery:
     problem = F.coalesce("problem", F.when(~F.col("is_valid"), INVALID_JSON))
     is_broken = F.col("problem").isNotNull()
-    parsed = parse_records(texts, schema).withColumn("problem", problem)
-    scanned, problems = materialize_counting(parsed, "feed-records", is_broken)
+    scanned = materialize(parse_records(texts, schema).withColumn("problem", problem), "feed-records")
 
     records = scanned.where(~is_broken).select(*ORIGIN, *schema.names)
     quarantine = scanned.where(is_broken).groupBy("file_name", "path").agg(F.min("problem").alias("problem"))
-    if problems:
-        quarantine = materialize(quarantine, "quarantine")
-        records = lookup(records, quarantine.select("file_name"), "file_name", ORIGIN, "left_anti")
-    return Delivery(records, quarantine)
+    quarantine = materialize(quarantine, "quarantine")
+    return Delivery(lookup(records, quarantine.select("file_name"), "file_name", ORIGIN, "left_anti"), quarantine)

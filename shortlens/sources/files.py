@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shortlens import storage
-from shortlens.scratch import materialize_counting
+from shortlens.scratch import materialize
 from shortlens.session import shuffle_partitions
 
 LISTING = "file_name string, path string, size long"
@@ -136,9 +136,9 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     found = expand_rows(start.toDF("prefix", "folder"), _list_folder, LISTING)
     levels, is_folder = [], F.col("size").isNull()
     while True:
-        found, folders_left = materialize_counting(found, "listing", is_folder)
+        found = materialize(found, "listing")
         levels.append(found.where(~is_folder))
-        if not folders_left:
+        if found.where(is_folder).isEmpty():
             return reduce(DataFrame.union, levels)
         found = read_each(found.where(is_folder).drop("size"), _list_folder, LISTING)
 
