@@ -8,7 +8,7 @@ executor was lost puts every row in the same slice and gives it the same number.
 import itertools
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ from shortlens.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# Smaller ranges are merged, so that a small table is not spread over many tasks.
+# Slices are about this large at least, so that a small table is not spread over many tasks.
 MIN_SLICE_ROWS = 2_000
 
+_SAMPLES_PER_SLICE = 100
+
 
 @dataclass(frozen=True)
 class Slices:
@@ -28,27 +30,25 @@ class Slices:
 
     order_by: Sequence[str]
     first_keys: Sequence[str]
-    """The lowest sort key of each slice, as JSON."""
+    """The sort key at which each slice starts, as JSON."""
     sizes: Sequence[int]
 
     @classmethod
     def of(cls, rows: DataFrame, order_by: Sequence[str]) -> "Slices":
-        """Cut the rows into slices, reading only the sort columns. This runs a Spark job."""
-        ranges = (
-            rows.select(*order_by)
-            .repartitionByRange(shuffle_partitions(rows.sparkSession), *order_by)
-            .groupBy(F.spark_partition_id())
-            .agg(F.to_json(F.min(F.struct(*order_by))), F.count("*"))
-            .collect()
-        )
-        first_keys, sizes = [], []
-        for _, first_key, size in sorted(ranges):
-            if sizes and sizes[-1] < MIN_SLICE_ROWS:
-                sizes[-1] += size
-            else:
-                first_keys.append(first_key)
-                sizes.append(size)
-        return cls(order_by, first_keys, sizes)
+        """Cut the rows into slices at the quantiles of a sample, and count each. No sort key is shuffled for that."""
+        keys = rows.select(*order_by)
+        total = keys.count()
+        wanted = min(shuffle_partitions(rows.sparkSession), total // MIN_SLICE_ROWS)
+        if wanted <= 1:
+            return cls(order_by, ["{}"], [total])
+
+        samples = wanted * _SAMPLES_PER_SLICE
+        drawn = keys.where(F.xxhash64(*order_by) % (total // samples) == 0).orderBy(*order_by).limit(2 * samples)
+        sample = [key for (key,) in drawn.select(F.to_json(F.struct(*order_by))).collect()]
+        cuts = dict.fromkeys(sample[len(sample) * part // wanted] for part in range(1, wanted) if sample)
+        uncounted = cls(order_by, ["{}", *cuts], [0] * (len(cuts) + 1))
+        sizes = dict(uncounted.locate(keys).groupBy(SLICE).count().collect())
+        return replace(uncounted, sizes=[sizes.get(number, 0) for number in range(len(cuts) + 1)])
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``."""
