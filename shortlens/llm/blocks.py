@@ -60,6 +60,7 @@ def annotate(
         for batch in batches:
             for block in blocks_of(batch.field(0), block_size):
                 yield _typed(compute(*batch[block].flatten()), arrow_schema).to_struct_array()
+                pa.default_memory_pool().release_unused()
 
     # Marked as nondeterministic only so that a later filter does not make Spark compute everything twice.
     function = F.arrow_udf(per_block, schema).asNondeterministic()

@@ -33,7 +33,10 @@ _NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
 # Stands for no token, between words or after a merge, and for the rank of a pair that cannot merge.
 _NONE = np.iinfo(np.int32).max
 
-_SPLIT_BYTES = 1 << 18
+SHARD_BYTES = 8 << 20
+
+# Within a shard, so many bytes are split, or ids decoded, at a time.
+_STEP = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -75,35 +78,49 @@ class Vocabulary:
         return np.where(self.pairs[found] == wanted, self.pair_ranks[found], _NONE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = 8 << 20) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add ``token_ids``, the ids that tiktoken gives for ``text`` without special tokens.
 
     A null or empty text has no ids. ``shard_bytes`` of text share one replay; this affects speed and memory only.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode_shard(texts: pa.Array) -> Columns:
-        words, offsets = _split(texts, shared.value.pattern)
-        spelled = _encode_words(words.dictionary, shared.value).take(words.indices)
-        return [lists(spelled.values, spelled.offsets.to_numpy()[offsets])]
-
-    return annotate(docs, encode_shard, "token_ids array<int>", block_size=shard_bytes)
+    return annotate(docs, lambda texts: [_encode(texts, shared.value)], "token_ids array<int>", block_size=shard_bytes)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` spell; null if the list is, or if an id is null or unknown."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary.tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    return annotate(encoded, lambda ids: [_decode(ids, shared.value)], "decoded binary", F.col("token_ids"))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        token_ids = _encode(texts, shared.value)
+        return token_ids, _decode(token_ids, shared.value)
+
+    return annotate(docs, there_and_back, "token_ids array<int>, decoded binary", block_size=SHARD_BYTES)
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    words, offsets = _split(texts, vocabulary.pattern)
+    spelled = _encode_words(words.dictionary, vocabulary).take(words.indices)
+    return lists(spelled.values, spelled.offsets.to_numpy()[offsets])
+
 
-    def decode_block(sequences: pa.Array) -> Columns:
+def _decode(token_ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
+    def spell(sequences: pa.ListArray) -> pa.Array:
         ids = sequences.flatten().fill_null(-1).to_numpy()
         offsets = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
-        tokens = shared.value.take(pa.array(ids, mask=(ids < 0) | (ids >= len(shared.value))))
+        tokens = vocabulary.tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens))))
         data, token_offsets = bytes_of(tokens)
         is_whole = sequences.is_valid().to_numpy(zero_copy_only=False)
         is_whole[owners_at(offsets, np.flatnonzero(tokens.is_null()))] = False
-        return [pc.if_else(is_whole, binaries(data, token_offsets[offsets]), None)]
+        return pc.if_else(is_whole, binaries(data, token_offsets[offsets]), None)
 
-    return annotate(encoded, decode_block, "decoded binary", F.col("token_ids"), block_size=1 << 19)
+    return pa.concat_arrays([spell(token_ids[block]) for block in blocks_of(token_ids, _STEP)])
 
 
 def _split(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -117,7 +134,7 @@ def _split(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarra
     is_new = pc.match_substring_regex(texts, _NEW_CHARACTER).to_pylist()
     split = pa.chunked_array(
         pa.array(map(words_of, texts[block].to_pylist(), is_new[block]), pa.list_(pa.large_string()))
-        for block in blocks_of(texts, _SPLIT_BYTES)
+        for block in blocks_of(texts, _STEP)
     )
     words = pc.list_flatten(split).cast(pa.large_binary()).dictionary_encode().combine_chunks()
     return words, offsets_of(pc.list_value_length(split).to_numpy())
@@ -142,7 +159,8 @@ class _Replay:
         self.rank_at = np.full(len(positions), _NONE, np.int32)
         self.index: dict[int, list[np.ndarray]] = {}
         self.queue: list[int] = []
-        self._file(positions)
+        for start in range(0, len(positions), _STEP):
+            self._file(positions[start : start + _STEP])
 
     def run(self) -> pa.ListArray:
         """Apply every merge, lowest rank first, and give each word's tokens."""

@@ -55,8 +55,7 @@ def _digest(items: Column) -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again: its number of tokens, and digests of the ids and the decoded bytes."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), vocabulary), vocabulary).select(
+    return bpe.round_trip(read(spark, data_dir, "documents"), multilingual_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest(F.col("token_ids")).alias("ids_sha256"),
