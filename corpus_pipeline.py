@@ -65,8 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, none for null, ``n_tokens``, and ``is_lossless``: whether the ids decode to the text."""
-    vocabulary = multilingual_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, multilingual_vocabulary())
     is_lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     n_tokens = F.size("token_ids").cast("long")
     return decoded.withColumns({"n_tokens": n_tokens, "is_lossless": is_lossless}).drop("decoded")
