@@ -24,6 +24,7 @@ class Corpus:
     row: str
     """The column with those numbers. They ascend with ``doc_id``, nulls last."""
     text_bytes: int
+    rows_are_ids: bool = False
 
     @classmethod
     def of(cls, docs: DataFrame) -> "Corpus":
@@ -34,7 +35,7 @@ class Corpus:
         if isinstance(docs.schema["doc_id"].dataType, IntegralType) and _is_file_scan(docs):
             has_key, size = docs.agg(F.count_distinct("doc_id") == F.count("*"), text_bytes).first()
             if has_key:
-                return cls(docs.withColumn(row, F.col("doc_id").cast("long")), row, size)
+                return cls(docs.withColumn(row, F.col("doc_id").cast("long")), row, size, rows_are_ids=True)
         ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
         stored = materialize(ordered.withColumn(row, F.monotonically_increasing_id()), "documents")
         return cls(stored, row, stored.agg(text_bytes).first()[0])

@@ -13,20 +13,20 @@ member. The likeliest links are tried first, and a last pass tries every pair th
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.llm.blocks import Columns, annotate, map_batches, whole_groups
 from shortlens.llm.corpus import Corpus, distil
+from shortlens.llm.groups import linked_groups
 from shortlens.llm.kernels import arrays
 from shortlens.llm.kernels.hashing import combine, window_hashes
 from shortlens.llm.kernels.words import Words
 from shortlens.llm.parcels import Records, repeated_keys
-from shortlens.operators.components import connected_components
 from shortlens.operators.joins import lookup
 from shortlens.scratch import materialize
 
@@ -35,6 +35,8 @@ _TEXT_BYTES_PER_SHINGLE = 6
 # A bitmap has two to four bits per shingle, within these limits.
 _MIN_BITS, _MAX_BITS = 64, 1 << 14
 
+_FIRST_TRIES = 4
+
 _NUMBERS_AT_A_TIME = 1 << 20
 _MEMBERS_AT_A_TIME = 1 << 13
 
@@ -59,13 +61,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     def job() -> DataFrame:
         sets = materialize(_shared_sets(corpus, percent, shingle_words), "sets")
         hopeful = sets.where(F.col("digest").isNotNull())
-        originals = materialize(hopeful.groupBy("digest").agg(F.min("row").alias("node")), "originals")
-        distinct = hopeful.join(originals.select(F.col("node").alias("row")), "row", "left_semi").drop("digest")
-        components = _Join(materialize(distinct, "distinct-sets"), percent, tile_side).components()
-
-        ids = corpus.docs.select(F.col(corpus.row).alias("component"), F.col("doc_id").alias("component_id"))
-        labels = lookup(originals.join(components, "node"), ids, "component", ["node"], keys_from=components)
-        return lookup(sets.drop("shared"), labels, "digest", ["row"]).select(
+        originals = materialize(hopeful.groupBy("digest").agg(F.min("row").alias("row")), "originals")
+        distinct = materialize(hopeful.drop("digest").join(originals, "row", "left_semi"), "distinct-sets")
+        labels = _with_component(originals, _Join(distinct, percent, tile_side).components())
+        if corpus.rows_are_ids:
+            labels = labels.withColumn("component_id", F.col("component"))
+        else:
+            ids = corpus.docs.select(F.col(corpus.row).alias("component"), F.col("doc_id").alias("component_id"))
+            labels = lookup(labels, ids, "component", ["row"])
+        return lookup(sets.select("row", "size", "digest"), labels.drop("row"), "digest", ["row"]).select(
             "row",
             F.col("size").alias("n_shingles"),
             "component_id",
@@ -91,21 +95,30 @@ def _shingle_keys(texts: pa.Array, width: int) -> Records:
 
 
 def _shared_sets(corpus: Corpus, percent: int, shingle_words: int) -> DataFrame:
-    """Each document's set ``size`` and, if it could link at all, its sorted ``shared`` shingles and a ``digest``.
+    """Each document's set ``size`` and, if it could link at all, its sorted ``shared`` shingles, their ``prefix`` from
+    the rarest on, and a ``digest``.
 
     Equal sets have equal digests. A set with a shingle of its own equals no other, so its row number serves.
     """
 
-    def summarise(rows: np.ndarray, offsets: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> Columns:
+    def summarise(rows: np.ndarray, offsets: np.ndarray, *occurrences: np.ndarray) -> Columns:
+        keys, numbers, totals = occurrences
         sizes, counts = arrays.sums(numbers, offsets) // 2 - 1, np.diff(offsets) - 2
-        is_hopeful = 100 * counts >= percent * sizes
-        shared = keys[(numbers == 0) & np.repeat(is_hopeful, np.diff(offsets))]
-        offsets = arrays.offsets_of(counts * is_hopeful)
-        for hopeful in np.flatnonzero(is_hopeful):
-            shared[offsets[hopeful] : offsets[hopeful + 1]].sort()
-        return rows, sizes, arrays.lists(shared, offsets)
-
-    find_keys, columns = partial(_shingle_keys, width=shingle_words), "row long, size long, shared array<long>"
+        needed = np.maximum((percent * sizes + 99) // 100, 1)
+        is_kept = (numbers == 0) & np.repeat(counts >= needed, np.diff(offsets))
+        shared, totals, offsets = keys[is_kept], totals[is_kept], arrays.offsets_of(counts * (counts >= needed))
+        prefix_offsets = arrays.offsets_of(np.maximum(counts - needed + 1, 0))
+        prefixes = np.empty(prefix_offsets[-1], np.int64)
+        for hopeful in np.flatnonzero(counts >= needed):
+            own = slice(*offsets[hopeful : hopeful + 2])
+            prefix = prefixes[slice(*prefix_offsets[hopeful : hopeful + 2])]
+            ascending = np.argsort(shared[own])
+            shared[own] = shared[own][ascending]
+            prefix[:] = shared[own][np.argsort(totals[own][ascending], kind="stable")[: len(prefix)]]
+        return rows, sizes, arrays.lists(shared, offsets), arrays.lists(prefixes, prefix_offsets)
+
+    find_keys = partial(_shingle_keys, width=shingle_words)
+    columns = "row long, size long, shared array<long>, prefix array<long>"
     sets = repeated_keys(corpus, find_keys, summarise, columns, _TEXT_BYTES_PER_SHINGLE)
     content = F.concat_ws(":", F.hex(F.xxhash64("shared")), F.hex(F.array_min("shared")))
     digest = F.when(F.size("shared") == F.col("size"), content).otherwise(F.col("row").cast("string"))
@@ -116,70 +129,83 @@ def _is_enough(overlap: Column | np.ndarray, both_sizes: Column | np.ndarray, pe
     return 100 * overlap >= percent * (both_sizes - overlap)
 
 
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    return rows.join(components, "row", "left").withColumn("component", F.coalesce("component", "row"))
+
+
 @dataclass(frozen=True)
 class _Join:
-    """The self-join of distinct sets: ``row``, ``size`` and ``shared``."""
+    """The self-join of distinct sets: ``row``, ``size``, ``shared`` and ``prefix``."""
 
     sets: DataFrame
     percent: int
     tile_side: int
 
     def components(self) -> DataFrame:
-        """Each set as a ``node``, with the smallest row that it is connected to as its ``component``."""
-        nodes = self.sets.select(F.col("row").alias("node"))
-        pools = materialize(self._pools(), "pools")
-        components = materialize(connected_components(nodes, self._links(self._leader_pairs(pools))), "components")
-        for best_only in (True, False):
-            pairs = materialize(self._tile_pairs(pools, components, best_only), "pairs")
-            if pairs.isEmpty():
-                break
-            links = materialize(self._links(pairs), "links")
-            if not links.isEmpty():
-                components = materialize(connected_components(nodes, components.union(links)), "components")
-            if pairs.where("has_rivals").isEmpty():
+        """Each ``row`` that links with another, and the smallest row that it is connected to as its ``component``."""
+        pools = self._pools()
+        components = linked_groups(self._links(self._pairs(self._leader_tiles(pools))))
+        for tries in (_FIRST_TRIES, None):
+            members = self._undecided(_with_component(pools, components), keys_from=pools)
+            pairs = self._pairs(self._grid_tiles(members), tries)
+            found, passed_over = pairs.agg(F.count("*"), F.bool_or("has_more")).first()
+            if found:
+                components = linked_groups(components.union(self._links(pairs)))
+            if not passed_over:
                 break
+            pools = members.select(*pools.columns)
         return components
 
+    def _least_overlap(self) -> Column:
+        return F.expr(f"(size * {self.percent} + 99) div 100")
+
     def _bands(self) -> Column:
         """A band holds the sizes of one binary length. A set joins its own and those of its smaller partners."""
-        smallest_partner = F.expr(f"(size * {self.percent} + 99) div 100")
-        return F.explode(F.sequence(F.length(F.bin(smallest_partner)), F.length(F.bin("size"))))
+        return F.explode(F.sequence(F.length(F.bin(self._least_overlap())), F.length(F.bin("size"))))
 
     def _pools(self) -> DataFrame:
         """The members of each ``pool``; ``rest`` counts a member's shingles from the pool's own to the commonest."""
-        postings = self.sets.select("row", "size", F.explode("shared").alias("shingle"))
-        counts = postings.groupBy("shingle").count().where("count > 1")
-        commonest_first = Window.partitionBy("row").orderBy(F.desc("count"), "shingle")
+        rest = F.col("length") - F.col("place") - 1 + self._least_overlap()
         return (
-            lookup(postings, materialize(counts, "shingle-counts"), "shingle", ["row"], "inner")
-            .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
-            .where(100 * F.col("rest") >= self.percent * F.col("size"))
-            .withColumn("band", self._bands())
-            .select(F.xxhash64("shingle", "band").alias("pool"), "band", "row", "size", "rest")
+            self.sets.select("row", "size", F.size("prefix").alias("length"), "prefix", self._bands().alias("band"))
+            .select("row", "size", "length", "band", F.posexplode("prefix").alias("place", "shingle"))
+            .select(F.xxhash64("shingle", "band").alias("pool"), "band", "row", "size", rest.alias("rest"))
         )
 
-    def _leader_pairs(self, pools: DataFrame) -> DataFrame:
-        """One promising partner for each set: in its pools, the member that has the least of its own."""
-        merit = F.struct((F.col("size") / F.col("rest")).alias("excess"), "row")
-        leaders = pools.groupBy("pool").agg(F.min(merit).alias("leader"))
-        led = lookup(pools, leaders, "pool", ["row"], "inner").where("row != leader.row")
-        return materialize(led.groupBy("row").agg(F.min("leader")["row"].alias("partner")), "pairs")
-
-    def _tiles(self, pools: DataFrame, components: DataFrame) -> DataFrame:
-        """Lay out each pool that spans several components as a grid of tiles.
-
-        All members lie along one side. Along the other lie only the *probes*, those outside the pool's largest
-        component, since the members of that one have nothing to learn about each other.
-        """
-        members = pools.join(components.withColumnRenamed("node", "row"), "row")
-        divided = materialize(
+    def _leader_tiles(self, pools: DataFrame) -> DataFrame:
+        """Seat each set as a probe with one promising partner: in its pools, the member with the least of its own."""
+        excess = F.col("size") / F.col("rest")
+        leader = (F.min_by(name, excess).alias(f"leader_{name}") for name in ("row", "size"))
+        leaders = pools.groupBy("pool").agg(F.min(excess).alias("excess"), *leader, F.count("*").alias("members"))
+        led = lookup(pools, leaders.where("members > 1"), "pool", ["row"], "inner").where("row != leader_row")
+        tile = F.xxhash64("pool", F.pmod(F.xxhash64("row"), F.ceil(F.col("members") / self.tile_side)))
+
+        def seat(row: str, size: str) -> Column:
+            who = F.col(row).alias("row"), F.col(size).alias("size")
+            return F.struct(tile.alias("tile"), F.lit(row == "row").alias("is_probe"), "band", *who)
+
+        best = F.min_by(F.array(seat("row", "size"), seat("leader_row", "leader_size")), "excess")
+        seats = led.groupBy("row").agg(best.alias("seats")).select(F.inline("seats")).distinct()
+        return seats.withColumns({"component": F.col("row"), "rest": F.col("size")})
+
+    def _undecided(self, members: DataFrame, keys_from: DataFrame) -> DataFrame:
+        """The members of the pools that span several components, with the pool's size and its ``largest`` component."""
+        divided = (
             members.groupBy("pool", "component")
             .count()
             .groupBy("pool")
             .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
-            .where("members > largest.count"),
-            "divided-pools",
+            .where("members > largest.count")
         )
+        undecided = lookup(members, materialize(divided, "divided-pools"), "pool", ["row"], "inner", keys_from)
+        return materialize(undecided, "undecided")
+
+    def _grid_tiles(self, members: DataFrame) -> DataFrame:
+        """Lay out each pool as a grid of tiles.
+
+        All members lie along one side. Along the other lie only the *probes*, those outside the pool's largest
+        component, since the members of that one have nothing to learn about each other.
+        """
         across = F.ceil(F.col("members") / self.tile_side)
         down = F.ceil((F.col("members") - F.col("largest.count")) / self.tile_side)
         own = F.xxhash64("row")
@@ -191,42 +217,38 @@ class _Join:
         as_probe = F.transform(F.sequence(F.lit(0), across - 1), lambda column: seat(F.pmod(own, down), column, True))
         is_settled = F.col("component") == F.col("largest.component")
         seats = F.when(is_settled, as_member).otherwise(F.concat(as_member, as_probe))
+        return members.select(F.inline(seats), "band", "row", "size", "component", "rest")
 
+    @cached_property
+    def _signatures(self) -> DataFrame:
+        """Each set's ``bitmap`` in each of its bands."""
         banded = self.sets.select("row", "shared", F.size("shared").alias("n_shared"), self._bands().alias("band"))
-        bitmaps = annotate(
-            banded, _bitmaps, "bitmap array<long>", F.col("shared"), F.col("band"), block_size=_NUMBERS_AT_A_TIME
-        )
-        return (
-            lookup(members, divided, "pool", ["row"], "inner", keys_from=pools)
-            .join(bitmaps.drop("shared"), ["row", "band"])
-            .select(F.inline(seats), "band", "row", "component", "size", "rest", "n_shared", "bitmap")
-        )
+        inputs = F.col("shared"), F.col("band")
+        signed = annotate(banded, _bitmaps, "bitmap array<long>", *inputs, block_size=_NUMBERS_AT_A_TIME)
+        return materialize(signed.drop("shared"), "signatures")
+
+    def _pairs(self, seats: DataFrame, tries: int | None = None) -> DataFrame:
+        """The pairs from different components that no bound rules out, or only a probe's best ``tries`` in each tile.
 
-    def _tile_pairs(self, pools: DataFrame, components: DataFrame, best_only: bool) -> DataFrame:
-        """The pairs from different components that no bound rules out, or only each probe's most promising one."""
+        ``has_more`` marks the pairs of a probe for which others were passed over.
+        """
         percent = self.percent
 
         def compare_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for tiles in whole_groups(batches, "tile", _MEMBERS_AT_A_TIME):
                 bands = tiles["band"].to_numpy()
                 for band in np.unique(bands):
-                    yield from _bounded_pairs(tiles.filter(bands == band), percent, best_only)
-
-        tiles = self._tiles(pools, components).repartition("tile").sortWithinPartitions("tile")
-        pairs = map_batches(tiles, compare_bitmaps, "row long, partner long, bound double, has_rivals boolean")
-        if not best_only:
-            ends = F.greatest("row", "partner").alias("row"), F.least("row", "partner").alias("partner")
-            return pairs.select(*ends, "has_rivals").distinct()
-        return pairs.groupBy("row").agg(
-            F.max(F.struct("bound", "partner"))["partner"].alias("partner"),
-            (F.bool_or("has_rivals") | (F.min("partner") != F.max("partner"))).alias("has_rivals"),
-        )
+                    yield from _bounded_pairs(tiles.filter(bands == band), percent, tries)
+
+        tiles = seats.join(self._signatures, ["row", "band"]).repartition("tile").sortWithinPartitions("tile")
+        pairs = map_batches(tiles, compare_bitmaps, "row long, partner long, has_more boolean")
+        return materialize(pairs.distinct(), "pairs")
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose exact overlap is large enough."""
-        partners = self.sets.toDF("partner", "partner_size", "partner_shared")
-        both = lookup(pairs, self.sets, "row", ["partner"], "inner")
-        both = lookup(both, partners, "partner", ["row"], "inner", keys_from=pairs)
+        sets = self.sets.select("row", "size", "shared")
+        partners = sets.toDF("partner", "partner_size", "partner_shared")
+        both = lookup(pairs.join(sets, "row"), partners, "partner", ["row"], "inner", keys_from=pairs)
         inputs = F.col("shared"), F.col("partner_shared")
         measured = annotate(both, _overlaps, "overlap long", *inputs, block_size=_NUMBERS_AT_A_TIME)
         is_link = _is_enough(F.col("overlap"), F.col("size") + F.col("partner_size"), self.percent)
@@ -244,7 +266,7 @@ def _bitmaps(sets: pa.Array, bands: pa.Array) -> Columns:
     return [arrays.lists(words, starts // 64)]
 
 
-def _bounded_pairs(tiles: pa.RecordBatch, percent: int, best_only: bool) -> Iterator[Columns]:
+def _bounded_pairs(tiles: pa.RecordBatch, percent: int, tries: int | None) -> Iterator[Columns]:
     """Hold each probe of some tiles of one band against the members of its tile."""
     names = "tile", "row", "component", "size", "rest", "n_shared"
     tile, row, component, size, rest, shared = (tiles[name].to_numpy() for name in names)
@@ -262,17 +284,15 @@ def _bounded_pairs(tiles: pa.RecordBatch, percent: int, best_only: bool) -> Iter
         left, right = left[is_open], right[is_open]
         differing = np.bitwise_count(bitmaps[left] ^ bitmaps[right]).sum(axis=1, dtype=np.int64)
         overlap, sizes = (shared[left] + shared[right] - differing) // 2, size[left] + size[right]
-        bound = overlap / sizes
         passed = np.flatnonzero(_is_enough(overlap, sizes, percent))
-        has_rivals = np.zeros(len(passed), bool)
-        if best_only:
-            passed = passed[np.lexsort((-bound[passed], left[passed]))]
-            per_probe = arrays.runs(left[passed])
-            passed, has_rivals = passed[per_probe[:-1]], np.diff(per_probe) > 1
-        yield row[left[passed]], row[right[passed]], bound[passed], has_rivals
+        passed = passed[np.lexsort((-overlap[passed] / sizes[passed], left[passed]))]
+        per_probe = arrays.runs(left[passed])
+        most, rivals = tries or len(passed), np.diff(per_probe)
+        is_tried = arrays.places(per_probe) < most
+        yield row[left[passed[is_tried]]], row[right[passed[is_tried]]], np.repeat(rivals > most, rivals)[is_tried]
 
 
 def _overlaps(left: pa.Array, right: pa.Array) -> Columns:
     """The sizes of the intersections of sorted arrays, none of them empty."""
     pairs = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(left, right))
-    return [np.array([np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other) for one, other in pairs])]
+    return [[np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other) for one, other in pairs]]

@@ -66,6 +66,16 @@ def is_repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, chosen
 
 
+def key_totals(keys: np.ndarray, values: np.ndarray, add: np.ufunc = np.add) -> tuple[np.ndarray, np.ndarray]:
+    """For each element the total of the values of its key, and whether it is the one chosen to stand for that key."""
+    order = np.argsort(keys)
+    offsets = runs(keys[order])
+    totals, chosen = np.empty_like(values), np.zeros(len(keys), bool)
+    totals[order] = np.repeat(add.reduceat(values[order], offsets[:-1]), np.diff(offsets))
+    chosen[order[offsets[:-1]]] = True
+    return totals, chosen
+
+
 def tally(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct keys in order, and for each the sum of every column of weights."""
     order = np.argsort(keys)

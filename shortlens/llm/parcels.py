@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from shortlens.llm.blocks import Columns, blocks_of, map_batches
 from shortlens.llm.corpus import Corpus
-from shortlens.llm.kernels.arrays import is_repeated, runs, tally
+from shortlens.llm.kernels.arrays import key_totals, runs, tally
 from shortlens.llm.kernels.hashing import buckets_of
 
 PARCELS = "bucket int, records int, columns array<binary>"
@@ -20,6 +21,8 @@ PARCELS = "bucket int, records int, columns array<binary>"
 # The number of records that a task sorts comfortably. Jobs choose their number of buckets by it.
 BUCKET_RECORDS = 1_500_000
 
+_GOLDEN_RATIO = (5**0.5 - 1) / 2
+
 Records = tuple[np.ndarray, ...]
 
 
@@ -105,29 +108,37 @@ def repeated_keys(
     """Find the keys, such as shingles or phrases, that occur more than once in a corpus, and sum them up by document.
 
     ``find_keys(texts)`` gives each occurrence's text, key and a number of the caller's. ``summarise(rows, offsets,
-    keys, numbers)`` gets those of repeated keys, grouped by document, and gives the result's ``columns``.
+    keys, numbers, totals)`` gets those of repeated keys, grouped by document and with each key's count in the whole
+    corpus, and gives the result's ``columns``.
 
-    A key that repeats within a block is settled there, and only one of its occurrences goes to the key's bucket. So
-    however common a key is, its bucket gets one record per block.
+    Of a key's occurrences in one block, only one travels to the key's bucket, with their number. It brings the total
+    back to the block's own bucket, where the others wait. So however common a key is, it costs one record per block.
     """
     buckets = corpus.tasks(BUCKET_RECORDS * text_bytes_per_key)
+    blocks_done = 0
 
     def address(rows: np.ndarray, texts: pa.Array) -> Records:
+        nonlocal blocks_done
+        blocks_done += 1
+        # A task's blocks take consecutive buckets, and the golden ratio spaces the tasks' first ones evenly.
+        home = (int(TaskContext.get().partitionId() * _GOLDEN_RATIO * buckets) + blocks_done) % buckets
         owner, keys, numbers = find_keys(texts)
-        repeated, chosen = is_repeated(keys)
-        bucket = np.where(chosen, buckets_of(keys, buckets), buckets_of(rows, buckets)[owner])
-        return bucket, rows[owner], keys, numbers << 1 | repeated
+        counts, chosen = key_totals(keys, np.ones(len(keys), np.int64))
+        bucket = np.where(chosen, buckets_of(keys, buckets), home)
+        return bucket, rows[owner], keys, home << 32 | numbers, counts * chosen
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, keys, flagged in unpack(batches):
-            kept = np.flatnonzero(is_repeated(keys)[0] | flagged & 1)
-            yield pack(buckets_of(rows[kept], buckets), rows[kept], keys[kept], flagged[kept] >> 1)
+        for rows, keys, addressed, counts in unpack(batches):
+            totals, _ = key_totals(keys, counts)
+            kept = np.flatnonzero((totals > 1) | (counts == 0))
+            yield pack(addressed[kept] >> 32, rows[kept], keys[kept], addressed[kept] & 0xFFFFFFFF, totals[kept])
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for rows, keys, numbers in unpack(batches):
+        for rows, keys, numbers, totals in unpack(batches):
+            totals, _ = key_totals(keys, totals, np.maximum)
             order = np.argsort(rows)
             offsets = runs(rows[order])
-            yield summarise(rows[order[offsets[:-1]]], offsets, keys[order], numbers[order])
+            yield summarise(rows[order[offsets[:-1]]], offsets, keys[order], numbers[order], totals[order])
 
     repeated = map_batches(post(corpus, address, buckets), keep_repeated, PARCELS)
     return map_batches(deliver(repeated, buckets), by_document, columns)

@@ -66,7 +66,8 @@ def _phrase_keys(texts: pa.Array) -> Records:
     return arrays.owners(offsets), span_hashes(data, starts, ends), arrays.places(offsets)
 
 
-def _phrase_numbers(rows: np.ndarray, offsets: np.ndarray, _keys: np.ndarray, numbers: np.ndarray) -> Columns:
+def _phrase_numbers(rows: np.ndarray, offsets: np.ndarray, *occurrences: np.ndarray) -> Columns:
+    _keys, numbers, _totals = occurrences
     return rows, arrays.lists(numbers, offsets)
 
 
