@@ -219,10 +219,9 @@ def test_health_looks_for_the_files_themselves(loaded, tmp_path):
     assert present == {*schemas.WAREHOUSE_TABLES, *VIEWS} - {schemas.CONTACTS}
 
 
-def test_stored_reports_and_panels_have_the_values_of_their_queries(spark, loaded, output, data_folders):
-    snapshot = transform.rebuild_enriched(loaded)
-    enriched = snapshot.table(schemas.ENRICHED)
-    stored = reporting.run_reports(enriched, snapshot.table(schemas.PRODUCTS), output, inputs.AS_OF)
+def test_stored_reports_and_panels_have_the_values_of_their_queries(spark, output, data_folders):
+    enriched = inputs.enriched(spark, data_folders["awkward"])
+    stored = reporting.run_reports(enriched, inputs.products(spark, data_folders["awkward"]), output, inputs.AS_OF)
     queries = {name: name for name in stored.tables} | {
         "overview": "shortage_overview",
         "manufacturer": "manufacturer_leaderboard",
