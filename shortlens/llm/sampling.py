@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens.llm.blocks import whole_text
-from shortlens.session import shuffle_partitions
+from shortlens.operators.joins import lookup
+from shortlens.scratch import materialize
+
+_SPARE_TEXTS = 100
 
 
 def sample_texts(docs: DataFrame, label: Column, max_texts: int, max_bytes: int) -> dict[str, list[str]]:
@@ -15,16 +18,15 @@ def sample_texts(docs: DataFrame, label: Column, max_texts: int, max_bytes: int)
     """
     texts = docs.select(label.alias("label"), whole_text().alias("text")).where("label IS NOT NULL AND text != ''")
     texts = texts.withColumn("draw", F.xxhash64("text"))
-
-    def first_of_each(rows: DataFrame, *group: Column | str) -> DataFrame:
-        in_turn = Window.partitionBy(*group).orderBy(F.greatest("size", F.lit(max_bytes)), "draw")
-        return rows.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= max_texts)
-
-    # A label's texts first compete in many heats, so that only the winners of those meet in one task.
-    heat = F.pmod("draw", F.lit(shuffle_partitions(docs.sparkSession)))
-    entrants = texts.select("label", "draw", F.octet_length("text").alias("size")).distinct()
+    lots = materialize(texts.select("label", "draw", F.octet_length("text").alias("size")).distinct(), "lots")
+    # Only about twice as many texts as are wanted go on to be ranked, however many a label has.
+    is_shortlisted = F.pmod("draw", F.ceil(F.col("count") / (2 * max_texts + _SPARE_TEXTS))) == 0
+    in_turn = Window.partitionBy("label").orderBy(F.greatest("size", F.lit(max_bytes)), "draw")
     drawn = (
-        first_of_each(first_of_each(entrants, "label", heat), "label")
+        lookup(lots, materialize(lots.groupBy("label").count().coalesce(1), "labels"), "label", ["draw"])
+        .where(is_shortlisted)
+        .withColumn("turn", F.row_number().over(in_turn))
+        .where(F.col("turn") <= max_texts)
         .withColumn("taken", F.sum("size").over(Window.partitionBy("label").orderBy("turn")))
         .where((F.col("taken") <= max_bytes) | (F.col("turn") == 1))
     )
