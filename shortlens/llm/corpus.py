@@ -57,7 +57,15 @@ class Corpus:
         """The documents with the other columns of a table that has at most one entry per ``row``."""
         found = private_name("found")
         packed = findings.select(F.col("row").alias(self.row), F.struct(*findings.drop("row").columns).alias(found))
-        return with_fields(self.docs.join(packed, self.row, "left").drop(self.row), found)
+        return with_fields(join_by_row(self.docs, packed, self.row, "left").drop(self.row), found)
+
+
+def join_by_row(heavy: DataFrame, light: DataFrame, row: str, how: str = "inner") -> DataFrame:
+    """Join rows that carry texts or sets to a few facts about each.
+
+    The facts grow with the corpus, so they are never broadcast. They are hashed, which saves sorting the heavy side.
+    """
+    return heavy.join(light.hint("shuffle_hash"), row, how)
 
 
 def _is_file_scan(rows: DataFrame) -> bool:

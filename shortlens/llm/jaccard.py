@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.llm.blocks import Columns, annotate, map_batches, whole_groups
-from shortlens.llm.corpus import Corpus, distil
+from shortlens.llm.corpus import Corpus, distil, join_by_row
 from shortlens.llm.groups import linked_groups
 from shortlens.llm.kernels import arrays
 from shortlens.llm.kernels.hashing import combine, window_hashes
@@ -62,7 +62,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
         sets = materialize(_shared_sets(corpus, percent, shingle_words), "sets")
         hopeful = sets.where(F.col("digest").isNotNull())
         originals = materialize(hopeful.groupBy("digest").agg(F.min("row").alias("row")), "originals")
-        distinct = materialize(hopeful.drop("digest").join(originals, "row", "left_semi"), "distinct-sets")
+        distinct = materialize(join_by_row(hopeful.drop("digest"), originals, "row", "left_semi"), "distinct-sets")
         labels = _with_component(originals, _Join(distinct, percent, tile_side).components())
         if corpus.rows_are_ids:
             labels = labels.withColumn("component_id", F.col("component"))
@@ -248,7 +248,7 @@ class _Join:
         """The pairs whose exact overlap is large enough."""
         sets = self.sets.select("row", "size", "shared")
         partners = sets.toDF("partner", "partner_size", "partner_shared")
-        both = lookup(pairs.join(sets, "row"), partners, "partner", ["row"], "inner", keys_from=pairs)
+        both = lookup(join_by_row(sets, pairs, "row"), partners, "partner", ["row"], "inner", keys_from=pairs)
         inputs = F.col("shared"), F.col("partner_shared")
         measured = annotate(both, _overlaps, "overlap long", *inputs, block_size=_NUMBERS_AT_A_TIME)
         is_link = _is_enough(F.col("overlap"), F.col("size") + F.col("partner_size"), self.percent)

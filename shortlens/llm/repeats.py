@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlens.llm.blocks import SPANS, Columns, blocks_of, map_batches, whole_groups
-from shortlens.llm.corpus import Corpus, distil
+from shortlens.llm.corpus import Corpus, distil, join_by_row
 from shortlens.llm.kernels import arrays, prefix_free
 from shortlens.llm.kernels.hashing import first_bytes, mix, octets, span_hashes, window_hashes
 from shortlens.llm.parcels import Records, repeated_keys
@@ -83,7 +83,8 @@ def _first_pieces(corpus: Corpus, length: int) -> DataFrame:
 
     columns = "row long, repeated array<int>"
     phrases = repeated_keys(corpus, _phrase_keys, _phrase_numbers, columns, prefix_free.TRIGGER_SPACING)
-    return map_batches(corpus.texts().join(materialize(phrases, "phrases"), "row", "left"), cut_candidates, _PIECES)
+    texts = join_by_row(corpus.texts(), materialize(phrases, "phrases"), "row", "left")
+    return map_batches(texts, cut_candidates, _PIECES)
 
 
 def _candidate_stretches(texts: pa.Array, repeated: pa.Array, length: int) -> Columns:
