@@ -30,6 +30,9 @@ _TEXTS = "file_name string, path string, member_name string, position long, reco
 
 _RECORDS_PER_BUNDLE = 256
 
+# Records are passed on only beyond this, so a smaller file that is cut short gives none that have to be taken back.
+_BYTES_HELD = 1 << 20
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -94,22 +97,32 @@ def _archive_records(path: str, only_member: int | None = None) -> Iterator[dict
 
 
 def _record_texts(parts: DataFrame, read_records: Callable[..., Iterator[dict]]) -> DataFrame:
+    """A row per record, and one per broken part. That one has a position if records of its file may have gone out."""
+
     def scan(file_name: str, path: str, *part: object) -> Iterator[dict]:
-        source = {"file_name": file_name, "path": path}
+        source, held, size = {"file_name": file_name, "path": path}, [], 0
+        is_out = any(value is not None for value in part)
         try:
-            yield from (records | source for records in read_records(path, *part))
+            for records in read_records(path, *part):
+                if size > _BYTES_HELD:
+                    yield from held
+                    held, size, is_out = [], 0, True
+                held.append(records | source)
+                size += records["record"].nbytes
+            yield from held
         except BrokenFile as error:
-            yield {"problem": pa.array([str(error)])} | source
+            yield {"problem": pa.array([str(error)]), "position": 0 if is_out else None} | source
 
     return read_each_in_batches(parts, scan, _TEXTS)
 
 
 def _parse_delivery(texts: DataFrame, schema: StructType) -> Delivery:
     problem = F.coalesce("problem", F.when(~F.col("is_valid"), INVALID_JSON))
-    is_broken = F.col("problem").isNotNull()
     scanned = materialize(parse_records(texts, schema).withColumn("problem", problem), "feed-records")
 
-    records = scanned.where(~is_broken).select(*ORIGIN, *schema.names)
-    quarantine = scanned.where(is_broken).groupBy("file_name", "path").agg(F.min("problem").alias("problem"))
-    quarantine = materialize(quarantine, "quarantine")
-    return Delivery(lookup(records, quarantine.select("file_name"), "file_name", ORIGIN, "left_anti"), quarantine)
+    broken = scanned.where(F.col("problem").isNotNull())
+    records = scanned.where(F.col("problem").isNull()).select(*ORIGIN, *schema.names)
+    recalled = broken.where(F.col("position").isNotNull()).select("file_name")
+    if recalled.count():
+        records = lookup(records, materialize(recalled.distinct(), "recalled-files"), "file_name", ORIGIN, "left_anti")
+    return Delivery(records, broken.groupBy("file_name", "path").agg(F.min("problem").alias("problem")))
