@@ -17,7 +17,7 @@ import re
 import unicodedata
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlens.functions.text import fold, is_current, name_key, real_value
@@ -158,13 +158,15 @@ def _uses(enriched: DataFrame, products: DataFrame, release: DataFrame) -> DataF
 
 def _names(uses: DataFrame) -> DataFrame:
     """Each ``plain`` name with its ``core``, the ``digits`` in that, and its ``rank``: the lower, the better
-    established. A name is better established than another if it is listed, or failing that reported, more often."""
+    established. A name is better established than another if it is listed, or failing that reported, more often.
+    A core ``is_known`` if it is listed with any legal form."""
     loaded, released = F.sum("product_count"), F.sum("release_product_count")
     rank = F.struct((-loaded - released).alias("listings"), (-F.sum("notice_count")).alias("notices"), "plain")
     return (
         uses.groupBy("plain")
         .agg(rank.alias("rank"), (loaded > 0).alias("was_listed"), (released > 0).alias("is_listed"))
         .withColumns({"core": core_name("plain"), "digits": F.regexp_replace("plain", "[^0-9]", "")})
+        .withColumn("is_known", F.bool_or(_is_listed()).over(Window.partitionBy("core")))
     )
 
 
@@ -176,7 +178,7 @@ def _code_links(names: DataFrame, uses: DataFrame) -> DataFrame:
     """Link a name to the nearest better-established user of one of its labeler codes. Their numbers must agree.
 
     A firm may report the products of others. So two listed names are linked only by a code that both are listed under,
-    and two unlisted ones only within one edit. Of equally near names, one that is listed under the code comes first,
+    and an unknown core is followed only at one edit. Of equally near names, one listed under the code comes first,
     and then that of the code which is used more. If that leaves a tie, the ``parent`` is null.
     """
     listings = F.sum("product_count") + F.sum("release_product_count")
@@ -192,15 +194,15 @@ def _code_links(names: DataFrame, uses: DataFrame) -> DataFrame:
     scope = ["labeler_code", "digits", "is_holder"]
     nearest = nearest_names(
         materialize(followers.selectExpr("core AS name", "plain", "rank AS own_rank", "times", *scope), "followers"),
-        users.selectExpr("core AS target", "rank", *scope),
-        prefer=["rank"],
+        users.selectExpr("core AS target", "rank", "is_known", *scope),
+        prefer=["rank", "is_known"],
         eligible=F.col("rank") < F.col("own_rank"),
         within=scope,
     )
     best = F.min(F.struct("distance", ~F.col("is_holder"), -F.col("times"), "rank"))
     last_of_its_equals = F.max(F.struct(-F.col("distance"), "is_holder", "times", "rank"))
     return (
-        nearest.where("distance < 2 OR rank.listings != 0")
+        nearest.where("distance < 2 OR is_known")
         .groupBy("plain")
         .agg(best.alias("best"), last_of_its_equals.alias("rival"))
         .select(
@@ -215,7 +217,7 @@ def _unlisted_links(names: DataFrame, uses: DataFrame, by_code: DataFrame) -> Da
     """Link the names that the directory never lists, and about which no labeler code tells anything."""
     free = names.join(by_code, "plain", "left_anti")
     firms_per_core = free.groupBy("core").agg(F.count_if(_is_listed()).alias("firms"))
-    cores = names.groupBy("core", "digits").agg(F.min("rank").alias("first"), F.bool_or(_is_listed()).alias("is_known"))
+    cores = names.groupBy("core", "digits", "is_known").agg(F.min("rank").alias("first"))
     parent = F.when(F.zeroifnull("firms") <= 1, F.col("first.plain")).alias("parent")
     cores = cores.join(firms_per_core, "core", "left").select("core", "digits", "is_known", parent)
     cores = materialize(cores, "cores")
