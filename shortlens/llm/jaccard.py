@@ -37,6 +37,9 @@ _MIN_BITS, _MAX_BITS = 64, 1 << 14
 
 _FIRST_TRIES = 4
 
+# The rows that some pairs name are broadcast as hashes below this, so as no more numbers than that.
+_FILTER_SLOTS = 1 << 20
+
 _NUMBERS_AT_A_TIME = 1 << 20
 _MEMBERS_AT_A_TIME = 1 << 13
 
@@ -145,6 +148,7 @@ class _Join:
         """Each ``row`` that links with another, and the smallest row that it is connected to as its ``component``."""
         pools = self._pools()
         components = linked_groups(self._links(self._pairs(self._leader_tiles(pools))))
+        pools = pools.withColumn("has_more", F.lit(True))
         for tries in (_FIRST_TRIES, None):
             members = self._undecided(_with_component(pools, components), keys_from=pools)
             pairs = self._pairs(self._grid_tiles(members), tries)
@@ -153,7 +157,8 @@ class _Join:
                 components = linked_groups(components.union(self._links(pairs)))
             if not passed_over:
                 break
-            pools = members.select(*pools.columns)
+            unfinished = pairs.where("has_more").select("row", "has_more").distinct()
+            pools = members.select(*pools.columns).drop("has_more").join(unfinished, "row", "left")
         return components
 
     def _least_overlap(self) -> Column:
@@ -189,13 +194,18 @@ class _Join:
         return seats.withColumns({"component": F.col("row"), "rest": F.col("size")})
 
     def _undecided(self, members: DataFrame, keys_from: DataFrame) -> DataFrame:
-        """The members of the pools that span several components, with the pool's size and its ``largest`` component."""
+        """The members of the pools that span several components and in which someone ``has_more`` pairs to try.
+
+        Each comes with its pool's number of ``members`` and ``largest`` component.
+        """
+        has_more = F.bool_or("has_more").alias("has_more")
         divided = (
             members.groupBy("pool", "component")
-            .count()
+            .agg(F.count("*").alias("count"), has_more)
             .groupBy("pool")
-            .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
-            .where("members > largest.count")
+            .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"), has_more)
+            .where("has_more AND members > largest.count")
+            .drop("has_more")
         )
         undecided = lookup(members, materialize(divided, "divided-pools"), "pool", ["row"], "inner", keys_from)
         return materialize(undecided, "undecided")
@@ -246,9 +256,15 @@ class _Join:
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """The pairs whose exact overlap is large enough."""
-        sets = self.sets.select("row", "size", "shared")
-        partners = sets.toDF("partner", "partner_size", "partner_shared")
-        both = lookup(join_by_row(sets, pairs, "row"), partners, "partner", ["row"], "inner", keys_from=pairs)
+
+        def sets_of(end: str) -> DataFrame:
+            """The sets, less most of those that no pair needs, so that these are not shuffled."""
+            needed = pairs.select(F.pmod(F.hash(end), F.lit(_FILTER_SLOTS)).alias("slot")).distinct()
+            slotted = self.sets.withColumn("slot", F.pmod(F.hash("row"), F.lit(_FILTER_SLOTS)))
+            return slotted.join(F.broadcast(needed), "slot", "left_semi").select("row", "size", "shared")
+
+        partners = sets_of("partner").toDF("partner", "partner_size", "partner_shared")
+        both = lookup(join_by_row(sets_of("row"), pairs, "row"), partners, "partner", ["row"], "inner", keys_from=pairs)
         inputs = F.col("shared"), F.col("partner_shared")
         measured = annotate(both, _overlaps, "overlap long", *inputs, block_size=_NUMBERS_AT_A_TIME)
         is_link = _is_enough(F.col("overlap"), F.col("size") + F.col("partner_size"), self.percent)
