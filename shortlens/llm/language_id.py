@@ -38,7 +38,10 @@ _WORDS_PER_CHAIN = 100
 # Memory grows with words times languages, so the more languages there are, the less text a block has.
 _BLOCK_BYTES_TIMES_LANGUAGES = 16 << 20
 
-_COLUMNS = "lang_pred string, lang_score double, lang_spans array<struct<start: long, end: long, lang: string>>"
+_COLUMNS = (
+    "lang_pred string, lang_score double, lang_certainty double, "
+    "lang_spans array<struct<start: long, end: long, lang: string>>"
+)
 
 
 @dataclass(frozen=True)
@@ -128,8 +131,10 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, the language with the largest share of ``text``, and that share as ``lang_score``.
 
-        ``lang_spans`` has the half-open byte range of each run of words in one language. A text that is null or has no
-        letter is ``und`` with score 0 and no spans, and so is every text if the model has learned no language.
+        ``lang_certainty`` is the mean probability of each word's likeliest language, so unlike the score it stays high
+        in text that switches between known languages. ``lang_spans`` has the half-open byte range of each run of words
+        in one language. A text that is null or has no letter is ``und``, with score and certainty 0 and no spans, and
+        so is every text if the model has learned no language.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         block_size = _BLOCK_BYTES_TIMES_LANGUAGES // max(len(self.languages), 4)
@@ -140,6 +145,7 @@ class LanguageIdentifier:
         marginals = self.field.marginals(Chains(words.offsets, words.kinds, *self.lexicon.features(words)))
         counts = np.diff(words.offsets)
         shares = arrays.sums(marginals, words.offsets, np.float64) / np.maximum(counts, 1)[:, None]
+        certainty = arrays.sums(marginals.max(axis=1), words.offsets, np.float64) / np.maximum(counts, 1)
         names = pa.array([*self.languages, UNDETERMINED])
 
         text, labels = arrays.owners(words.offsets), marginals.argmax(axis=1)
@@ -148,6 +154,7 @@ class LanguageIdentifier:
         return (
             names.take(np.where(counts > 0, shares.argmax(axis=1), len(self.languages))),
             shares.max(axis=1).round(5),
+            certainty.round(5),
             arrays.span_lists(
                 text[first], words.starts[first], words.ends[last], len(texts), lang=names.take(labels[first])
             ),
