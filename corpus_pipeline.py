@@ -18,7 +18,7 @@ from shortlens.llm.queries import multilingual_vocabulary, read
 from shortlens.llm.repeats import find_repeats
 from shortlens.llm.spans import cut_spans
 
-MIN_LANGUAGE_SHARE = 0.5
+MIN_LANGUAGE_CERTAINTY = 0.5
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -27,15 +27,16 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those of which no known language makes up half.
+    """Drop documents without letters, and those whose words are more likely labelled wrongly than rightly.
 
-    The languages are learned from the documents' own ``lang``. If none has one, there is nothing to judge by, and only
-    documents without letters go.
+    A document that switches between known languages stays, however small the share of each. The languages are learned
+    from the documents' own ``lang``. If none has one, there is nothing to judge by, and only those without letters go.
     """
     identifier = LanguageIdentifier.fit(docs)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return identifier.identify(_shielded(docs)).where(F.col("lang_score") >= MIN_LANGUAGE_SHARE).select("document.*")
+    identified = identifier.identify(_shielded(docs))
+    return identified.where(F.col("lang_certainty") >= MIN_LANGUAGE_CERTAINTY).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
