@@ -6,7 +6,7 @@ import corpus_pipeline
 from shortlens.llm.queries import read
 from shortlens.scratch import materialize
 from tests.helpers import assert_rows
-from tests.llm.corpora import edited, prose, write_corpus
+from tests.llm.corpora import SYLLABLES, documents, edited, in_order, prose, write_corpus
 
 
 def test_each_stage_removes_its_case_and_clean_documents_stay(spark, tmp_path, tokenizer):
@@ -30,6 +30,16 @@ def test_each_stage_removes_its_case_and_clean_documents_stay(spark, tmp_path, t
     )
 
 
+def test_a_document_that_mixes_known_languages_stays_although_none_has_half(spark):
+    langs = [*SYLLABLES] * 15
+    plain = [prose(seed, 80, lang) for seed, lang in enumerate(langs)]
+    mixed = " ".join(prose(100, 40, lang) for lang in SYLLABLES)
+    unidentified = ["ξ", "1234", "", None]
+    docs = documents(spark, [*plain, mixed, *unidentified], lang=langs + [None] * (1 + len(unidentified)))
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert in_order(kept, "text") == [(text,) for text in [*plain, mixed]]
+
+
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_stages_pass_on_the_columns_of_the_documents_untouched(spark, corpus_folders, name):
     docs = given = read(spark, corpus_folders[name], "documents")
