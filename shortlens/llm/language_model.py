@@ -31,7 +31,7 @@ from shortlens.llm.kernels import arrays
 from shortlens.llm.kernels.elias_fano import SYMBOL_BITS, SYMBOL_MASK, Trie
 from shortlens.llm.kernels.hashing import buckets_of
 from shortlens.llm.kernels.words import Words
-from shortlens.llm.parcels import BUCKET_RECORDS, PARCELS, Records, deliver, pack, post, unpack, unpack_totals
+from shortlens.llm.parcels import BUCKET_RECORDS, Records, post, route, unpack, unpack_totals
 from shortlens.scratch import materialize
 from shortlens.sources.files import open_file, write_file
 
@@ -255,22 +255,22 @@ def _ask_shards(
         rows, shards = np.repeat(rows, np.diff(offsets))[order], shards[order]
         return first_reader[shards] + buckets_of(rows, readers[shards]), shards, keys[order], rows
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         totals = tuple(np.zeros((1 + len(columns), 0), np.int64))
         for shards, keys, rows in unpack(batches, _QUERIES_AT_A_TIME):
             distinct, key_of = np.unique(keys, return_inverse=True)
             answered = (values[key_of] for values in answers(shards[0], distinct))
             totals = arrays.tally(*map(np.concatenate, zip(totals, (rows, *answered))))
             if len(totals[0]) > BUCKET_RECORDS:
-                yield pack(buckets_of(totals[0], tasks), *totals)
+                yield buckets_of(totals[0], tasks), *totals
                 totals = tuple(column[:0] for column in totals)
-        yield pack(buckets_of(totals[0], tasks), *totals)
+        yield buckets_of(totals[0], tasks), *totals
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield unpack_totals(batches, len(columns))
 
-    answered = map_batches(post(corpus, address, int(first_reader[-1])), answer, PARCELS)
-    return map_batches(deliver(answered, tasks), add_up, ", ".join(f"{name} long" for name in ("row", *columns)))
+    answered = route(post(corpus, address, int(first_reader[-1])), answer, tasks)
+    return map_batches(answered, add_up, ", ".join(f"{name} long" for name in ("row", *columns)))
 
 
 def _write_arrays(path: str, stored: Sequence[np.ndarray]) -> None:

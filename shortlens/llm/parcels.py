@@ -1,10 +1,14 @@
 """Shuffling a record per word of a corpus without paying for a row per word.
 
 A block's records for one bucket travel as one row, a parcel, which holds them as compressed columns of 64-bit numbers.
-Spark shuffles the parcels like any rows, and each bucket is one task.
+Spark shuffles the parcels like any rows, and each bucket is one task. Buckets grow in number with the corpus and blocks
+do not grow, so a huge corpus is shuffled to ranges of buckets and then within them, which keeps parcels full.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +25,13 @@ PARCELS = "bucket int, records int, columns array<binary>"
 # The number of records that a task sorts comfortably. Jobs choose their number of buckets by it.
 BUCKET_RECORDS = 1_500_000
 
+# One task sends to at most so many others. With more, wrapping the ever smaller parcels would outweigh all other work.
+MAX_FAN_OUT = 4096
+
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
 
 Records = tuple[np.ndarray, ...]
+Sender = Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]
 
 
 def pack(buckets: np.ndarray, *columns: np.ndarray) -> Columns:
@@ -87,15 +95,44 @@ def deliver(parcels: DataFrame, buckets: int) -> DataFrame:
     return parcels.repartitionById(buckets, "bucket")
 
 
+def route(rows: DataFrame, send: Sender, buckets: int) -> DataFrame:
+    """Deliver the records that ``send`` makes of a task's batches; it gives their buckets first.
+
+    That takes one shuffle for every factor of ``MAX_FAN_OUT`` in the number of buckets. A record's way depends only on
+    its bucket and on the task that sends it, so a task that is run again sends it the same way.
+    """
+    shuffles = next(count for count in itertools.count(1) if MAX_FAN_OUT**count >= buckets)
+    fan_out = math.ceil(buckets ** (1 / shuffles))
+    for remaining in reversed(range(shuffles)):
+        rows = _to_ranges(rows, send, buckets, fan_out**remaining)
+        send = partial(unpack, at_a_time=BUCKET_RECORDS)
+    return rows
+
+
+def _to_ranges(rows: DataFrame, send: Sender, buckets: int, width: int) -> DataFrame:
+    """Shuffle each record to one of the tasks of the range of ``width`` buckets in which its own lies."""
+
+    def pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for bucket, *columns in send(batches):
+            if width == 1:
+                yield pack(bucket, *columns)
+            else:
+                first = bucket - bucket % width
+                task = first + TaskContext.get().partitionId() % np.minimum(width, buckets - first)
+                yield pack(task, bucket, *columns)
+
+    return deliver(map_batches(rows, pack_records, PARCELS), buckets)
+
+
 def post(corpus: Corpus, address: Callable[[np.ndarray, pa.Array], Records], buckets: int) -> DataFrame:
     """Deliver the records that ``address`` makes of each block's row numbers and texts; it gives the buckets first."""
 
-    def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def address_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for batch in batches:
             for block in blocks_of(batch["text"]):
-                yield pack(*address(batch["row"][block].to_numpy(), batch["text"][block]))
+                yield address(batch["row"][block].to_numpy(), batch["text"][block])
 
-    return deliver(map_batches(corpus.texts(), pack_blocks, PARCELS), buckets)
+    return route(corpus.texts(), address_blocks, buckets)
 
 
 def repeated_keys(
@@ -127,11 +164,11 @@ def repeated_keys(
         bucket = np.where(chosen, buckets_of(keys, buckets), home)
         return bucket, rows[owner], keys, home << 32 | numbers, counts * chosen
 
-    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         for rows, keys, addressed, counts in unpack(batches):
             totals, _ = key_totals(keys, counts)
             kept = np.flatnonzero((totals > 1) | (counts == 0))
-            yield pack(addressed[kept] >> 32, rows[kept], keys[kept], addressed[kept] & 0xFFFFFFFF, totals[kept])
+            yield addressed[kept] >> 32, rows[kept], keys[kept], addressed[kept] & 0xFFFFFFFF, totals[kept]
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows, keys, numbers, totals in unpack(batches):
@@ -140,5 +177,4 @@ def repeated_keys(
             offsets = runs(rows[order])
             yield summarise(rows[order[offsets[:-1]]], offsets, keys[order], numbers[order], totals[order])
 
-    repeated = map_batches(post(corpus, address, buckets), keep_repeated, PARCELS)
-    return map_batches(deliver(repeated, buckets), by_document, columns)
+    return map_batches(route(post(corpus, address, buckets), keep_repeated, buckets), by_document, columns)
