@@ -28,6 +28,9 @@ BUCKET_RECORDS = 1_500_000
 # One task sends to at most so many others. With more, wrapping the ever smaller parcels would outweigh all other work.
 MAX_FAN_OUT = 4096
 
+# Keys that occur this often are all reported as equally common, so their records need not wait for a final count.
+COMMON_COUNT = 1 << 18
+
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
 
 Records = tuple[np.ndarray, ...]
@@ -135,6 +138,26 @@ def post(corpus: Corpus, address: Callable[[np.ndarray, pa.Array], Records], buc
     return route(corpus.texts(), address_blocks, buckets)
 
 
+def with_totals(portions: Iterable[Records], common_count: int) -> Iterator[Records]:
+    """Add to every record of row, key, number and count its key's total count, or ``common_count`` if that is less.
+
+    Once a key has reached that, its records are passed on as they arrive. Only those of rarer keys wait for the end.
+    """
+    waiting, common = (), np.zeros(0, np.int64)
+    for records in portions:
+        rows, keys, numbers, counts = map(np.concatenate, zip(waiting[:-1], records)) if waiting else records
+        totals, _ = key_totals(keys, counts)
+        is_common = (totals >= common_count) | np.isin(keys, common)
+        totals[is_common] = common_count
+        waiting = rows, keys, numbers, counts, totals
+        if is_common.any():
+            common = np.union1d(common, keys[is_common])
+            yield tuple(column[is_common] for column in waiting)
+            waiting = tuple(column[~is_common] for column in waiting)
+    if waiting:
+        yield waiting
+
+
 def repeated_keys(
     corpus: Corpus,
     find_keys: Callable[[pa.Array], Records],
@@ -146,10 +169,11 @@ def repeated_keys(
 
     ``find_keys(texts)`` gives each occurrence's text, key and a number of the caller's. ``summarise(rows, offsets,
     keys, numbers, totals)`` gets those of repeated keys, grouped by document and with each key's count in the whole
-    corpus, and gives the result's ``columns``.
+    corpus, or ``COMMON_COUNT`` if that is less, and gives the result's ``columns``.
 
     Of a key's occurrences in one block, only one travels to the key's bucket, with their number. It brings the total
-    back to the block's own bucket, where the others wait. So however common a key is, it costs one record per block.
+    back to the block's own bucket, where the others wait. So however common a key is, it costs one record per block,
+    and its bucket streams these through instead of holding them.
     """
     buckets = corpus.tasks(BUCKET_RECORDS * text_bytes_per_key)
     blocks_done = 0
@@ -165,8 +189,7 @@ def repeated_keys(
         return bucket, rows[owner], keys, home << 32 | numbers, counts * chosen
 
     def keep_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        for rows, keys, addressed, counts in unpack(batches):
-            totals, _ = key_totals(keys, counts)
+        for rows, keys, addressed, counts, totals in with_totals(unpack(batches, 2 * BUCKET_RECORDS), COMMON_COUNT):
             kept = np.flatnonzero((totals > 1) | (counts == 0))
             yield addressed[kept] >> 32, rows[kept], keys[kept], addressed[kept] & 0xFFFFFFFF, totals[kept]
 

@@ -36,8 +36,23 @@ def test_every_record_arrives_once_in_the_task_of_its_bucket(spark, monkeypatch,
     assert_rows(received, [(number % buckets, number, -number) for number in range(500)])
 
 
-def test_duplicates_and_repeats_stay_exact_over_several_shuffles(spark, monkeypatch):
+def test_the_records_of_a_common_key_stream_through_and_none_is_lost():
+    keys, passed_on = np.array([[7] * 9 + [100 + portion % 10] for portion in range(30)]), {}
+
+    def portions():
+        for portion, own in enumerate(keys):
+            assert portion < 2 or len(passed_on) == 9 * portion
+            yield 10 * portion + np.arange(10), own, np.zeros_like(own), np.ones_like(own)
+
+    for rows, *_, totals in parcels.with_totals(portions(), common_count=12):
+        assert passed_on.keys().isdisjoint(rows)
+        passed_on.update(zip(rows, totals))
+    assert passed_on == {row: 12 if key == 7 else 3 for row, key in enumerate(keys.ravel())}
+
+
+def test_duplicates_and_repeats_stay_exact_over_several_shuffles_and_with_common_keys(spark, monkeypatch):
     monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)
+    monkeypatch.setattr(parcels, "COMMON_COUNT", 6)
     docs = materialize(documents(spark, TEXTS), "documents")
     assert in_order(near_duplicates(docs), "n_shingles", "component_id") == brute_force.jaccard_groups(TEXTS, 80, 5)
     assert spans_in_order(find_repeats(docs), "repeat_spans") == brute_force.repeat_spans(TEXTS)
