@@ -16,9 +16,8 @@ SYMBOL_BITS = 21
 SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
 _DEPTH = 3
 
-# A probability is stored in one byte, as its negative binary logarithm in eighths.
+# A weight is stored as its negative binary logarithm in eighths, in one byte where that holds all of an array.
 _STEPS_PER_HALVING = 8
-_PROBABILITIES = np.exp2(-np.arange(256) / _STEPS_PER_HALVING)
 
 
 class EliasFano(NamedTuple):
@@ -113,7 +112,7 @@ class Trie(NamedTuple):
             pointers = runs(paths >> SYMBOL_BITS)
             levels.insert(0, Level.of(paths & SYMBOL_MASK, pointers))
             paths = paths[pointers[:-1]] >> SYMBOL_BITS
-        return cls(tuple(levels), _quantise(backoffs), _quantise(probabilities))
+        return cls(tuple(levels), _narrowed(quantise(backoffs)), _narrowed(quantise(probabilities)))
 
     def arrays(self) -> list[np.ndarray]:
         """All that there is to store."""
@@ -138,10 +137,20 @@ class Trie(NamedTuple):
             found = level.children(nodes[groups[:-1]], paths[groups[:-1]] & SYMBOL_MASK)
             contexts, nodes = nodes, np.repeat(found, np.diff(groups))
         return (
-            np.where(nodes >= 0, _PROBABILITIES[self.probability_codes[nodes]], 0.0),
-            np.where(contexts >= 0, _PROBABILITIES[self.backoff_codes[contexts]], 1.0),
+            np.where(nodes >= 0, dequantise(self.probability_codes[nodes]), 0.0),
+            np.where(contexts >= 0, dequantise(self.backoff_codes[contexts]), 1.0),
         )
 
 
-def _quantise(probabilities: np.ndarray) -> np.ndarray:
-    return np.rint(-np.log2(probabilities) * _STEPS_PER_HALVING).clip(0, 255).astype(np.uint8)
+def quantise(weights: np.ndarray) -> np.ndarray:
+    """The codes of some weights. Subtracting codes divides their weights without a further rounding error."""
+    return np.rint(-np.log2(np.maximum(weights, 2.0**-256)) * _STEPS_PER_HALVING).astype(np.int64)
+
+
+def dequantise(codes: np.ndarray) -> np.ndarray:
+    """The weights that some codes stand for."""
+    return np.exp2(codes / -float(_STEPS_PER_HALVING))
+
+
+def _narrowed(codes: np.ndarray) -> np.ndarray:
+    return codes.astype(np.uint8 if 0 <= codes.min() and codes.max() < 256 else np.int16)

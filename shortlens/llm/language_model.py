@@ -9,8 +9,12 @@ model has two parts, both cut into shards of bounded size and neither pruned:
   classes before, times its share of the base probability of that class.
 
 The model is never broadcast. Scoring sends each n-gram to the task that has its shard mapped into memory. N-grams are
-sharded by their middle word, so one shard answers all orders. A common middle word would overload its shard, so it is
-divided into groups by the word before it, and each group has bigram statistics of its own.
+sharded by their middle word, so one shard answers all orders. A common middle word would overload its shard, so its
+n-grams are divided into groups: by the word before it while trigrams are smoothed, and by the word after it in the
+tries. Groups only place n-grams; the statistics of a word are added up over all of its groups.
+
+A context's back-off weight is a factor of every probability after it. It is stored with the bigram that the context
+is, and enters a text's score one token early, so that no token has to ask a second shard.
 """
 
 import json
@@ -28,8 +32,8 @@ from shortlens import storage
 from shortlens.llm.blocks import Columns, map_batches
 from shortlens.llm.corpus import Corpus, distil, freeing_shuffles
 from shortlens.llm.kernels import arrays
-from shortlens.llm.kernels.elias_fano import SYMBOL_BITS, SYMBOL_MASK, Trie
-from shortlens.llm.kernels.hashing import buckets_of
+from shortlens.llm.kernels.elias_fano import SYMBOL_BITS, SYMBOL_MASK, Trie, dequantise, quantise
+from shortlens.llm.kernels.hashing import buckets_of, combine
 from shortlens.llm.kernels.words import Words
 from shortlens.llm.parcels import BUCKET_RECORDS, Records, post, route, unpack, unpack_totals
 from shortlens.scratch import materialize
@@ -55,6 +59,9 @@ class LanguageModel:
     shards: int
     tokens: int
     types: int
+    texts: int
+    discount: float
+    prior: float
 
     @classmethod
     def train(cls, docs: DataFrame, folder: str, discount: float = 0.9, prior: float = 10.0) -> "LanguageModel":
@@ -70,8 +77,8 @@ class LanguageModel:
         with freeing_shuffles(spark):
             _count_tokens(corpus, folder, shards).write.parquet(f"{folder}/classes")
             tokens, types = spark.read.parquet(f"{folder}/classes").agg(F.sum("tokens"), F.sum("types")).first()
-            model = cls(folder, shards, tokens or 0, types or 0)
-            model._build_tries(corpus, discount, prior).write.parquet(f"{folder}/loads")
+            model = cls(folder, shards, tokens or 0, types or 0, corpus.docs.count(), discount, prior)
+            model._build_tries(corpus)
         storage.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
         return model
 
@@ -112,29 +119,63 @@ class LanguageModel:
         counts[known[0].to_numpy()] = known[1].to_numpy()
         return spark.sparkContext.broadcast(counts)
 
-    def _build_tries(self, corpus: Corpus, discount: float, prior: float) -> DataFrame:
-        """Store the tries of every shard, and give the number of tokens behind each."""
+    def _backoffs(self, followers: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        return (self.prior + self.discount * followers) / (totals + self.prior)
+
+    def _build_tries(self, corpus: Corpus) -> None:
+        """Store the tries of every shard, the number of tokens behind each, and the totals of the divided words."""
         class_counts = self._class_counts(corpus.spark)
 
         def address(_rows: np.ndarray, texts: pa.Array) -> Records:
             trigrams, counts = np.unique(_trigrams(*_tokens(texts)), return_counts=True)
             return self._trie_shards(trigrams, class_counts.value), trigrams, counts
 
-        def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
             trigrams, counts = unpack_totals(batches)
-            if len(trigrams):
-                shard = self._trie_shards(trigrams[:1], class_counts.value)
-                stored = _smoothed(trigrams, counts, discount, prior).arrays()
+            contexts = arrays.runs(trigrams >> SYMBOL_BITS)
+            followers, totals = np.diff(contexts), arrays.sums(counts, contexts)
+            backoffs = quantise(self._backoffs(followers, totals))
+            codes = quantise((counts - self.discount) / np.repeat(totals + self.prior, followers))
+            turned = _turned(trigrams)
+            yield self._trie_shards(turned, class_counts.value), turned, codes - np.repeat(backoffs, followers), counts
+            pairs = trigrams[contexts[:-1]] >> SYMBOL_BITS
+            pairs = ((pairs & SYMBOL_MASK) << SYMBOL_BITS | pairs >> SYMBOL_BITS) << SYMBOL_BITS
+            yield self._trie_shards(pairs, class_counts.value), pairs, backoffs, np.zeros_like(pairs)
+
+        def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for keys, codes, counts in unpack(batches):
+                if not counts.any():
+                    continue
+                trigrams, weights, loads = arrays.tally(keys[counts > 0], codes[counts > 0], counts[counts > 0])
                 # Kneser-Ney counts a bigram once for every word that it has followed.
-                continuations = np.unique(_bigrams(trigrams, class_counts.value), return_counts=True)
-                stored += _smoothed(*continuations, discount, prior).arrays()
+                bigrams, continuations, backoffs = arrays.tally(keys >> SYMBOL_BITS, counts > 0, codes * (counts == 0))
+                bigrams, continuations, backoffs = np.array([bigrams, continuations, backoffs])[:, continuations > 0]
+                words = arrays.runs(bigrams >> SYMBOL_BITS)
+                middle = bigrams[words[:-1]] >> SYMBOL_BITS
+                followers, totals = np.diff(words), arrays.sums(continuations, words)
+                is_divided = _is_divided(middle, class_counts.value)
+                divisors = np.repeat(np.where(is_divided, 1, totals + self.prior), followers)
+                stored = Trie.of(trigrams, dequantise(weights), dequantise(backoffs)).arrays()
+                probabilities = (continuations - self.discount) / divisors
+                stored += Trie.of(bigrams, probabilities, self._backoffs(followers, totals)).arrays()
+                shard = self._trie_shards(trigrams[:1], class_counts.value)
                 _write_arrays(f"{self.folder}/tries/{shard[0]}", stored)
-                yield shard, counts.sum(keepdims=True)
+                divided = (pa.array([column[is_divided]]) for column in (middle, followers, totals))
+                yield shard, loads.sum(keepdims=True), *divided
 
-        return map_batches(post(corpus, address, self.shards), build_tries, "shard int, tokens long")
+        smoothed = route(post(corpus, address, self.shards), smooth, self.shards)
+        columns = "shard int, tokens long, word array<long>, followers array<long>, total array<long>"
+        built = materialize(map_batches(smoothed, build_tries, columns), "shards")
+        built.select("shard", "tokens").write.parquet(f"{self.folder}/loads")
+        groups = built.select(F.inline(F.arrays_zip("word", "followers", "total"))).groupBy("word")
+        sums = (F.sum(name).alias(name) for name in ("followers", "total"))
+        groups.agg(*sums).write.parquet(f"{self.folder}/divided")
 
     def _trie_shards(self, trigrams: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
-        return buckets_of(_bigrams(trigrams, class_counts) >> SYMBOL_BITS, self.shards)
+        """The shards by the middle word, and by the group of it that the second symbol selects."""
+        middle, neighbour = trigrams >> 2 * SYMBOL_BITS, trigrams >> SYMBOL_BITS & SYMBOL_MASK
+        groups = class_counts[middle].astype(np.int64) // _GROUP_TOKENS + 1
+        return buckets_of(combine(middle, buckets_of(neighbour, groups)), self.shards)
 
     def _base_scores(self, corpus: Corpus, class_counts: np.ndarray) -> DataFrame:
         loads = np.bincount(np.arange(_CLASSES) % self.shards, np.floor(class_counts), self.shards)
@@ -157,23 +198,31 @@ class LanguageModel:
         """By how much the contexts raise the logarithm of each document's probability above the base."""
         stored = corpus.spark.read.parquet(f"{self.folder}/loads").toArrow()
         loads = np.bincount(stored["shard"].to_numpy(), stored["tokens"].to_numpy(), self.shards)
+        words, followers, totals = map(np.array, corpus.spark.read.parquet(f"{self.folder}/divided").toArrow())
+        order = np.argsort(words)
+        divided = corpus.spark.sparkContext.broadcast((words[order], followers[order], totals[order]))
 
         def questions(texts: pa.Array) -> Records:
             tokens, offsets = _tokens(texts)
-            trigrams = _trigrams(tokens, offsets)
+            trigrams = _turned(_trigrams(tokens, offsets))
             return offsets, trigrams, self._trie_shards(trigrams, class_counts.value)
 
         def answers(shard: int, trigrams: np.ndarray) -> Records:
-            if not loads[shard]:
+            if not self.tokens:
                 return (np.zeros_like(trigrams),)
-            mapped = iter(_map_arrays(f"{self.folder}/tries/{shard}"))
-            trigram_trie, bigram_trie = Trie.from_arrays(mapped), Trie.from_arrays(mapped)
-            base = class_counts.value[trigrams & SYMBOL_MASK].astype(float) / self._base_total
-            bigrams, bigram_of = np.unique(_bigrams(trigrams, class_counts.value), return_inverse=True)
-            own, backoff = bigram_trie.look_up(bigrams)
-            after_one_word = own[bigram_of] + backoff[bigram_of] * base
-            own, backoff = trigram_trie.look_up(trigrams)
-            return (_log_units((own + backoff * after_one_word) / base),)
+            (trigram, bigram), (next_backoff, backoff) = np.zeros((2, len(trigrams))), np.ones((2, len(trigrams)))
+            if loads[shard]:
+                mapped = iter(_map_arrays(f"{self.folder}/tries/{shard}"))
+                trigram, next_backoff = Trie.from_arrays(mapped).look_up(trigrams)
+                bigram, backoff = Trie.from_arrays(mapped).look_up(trigrams >> SYMBOL_BITS)
+            middle, (words, followers, totals) = trigrams >> 2 * SYMBOL_BITS, divided.value
+            is_divided = _is_divided(middle, class_counts.value)
+            found = words.searchsorted(middle[is_divided])
+            bigram[is_divided] /= totals[found] + self.prior
+            backoff[is_divided] = self._backoffs(followers[found], totals[found])
+            next_backoff[middle == _START_CLASS] *= self._backoffs(followers[0], self.texts)
+            base = class_counts.value[trigrams >> SYMBOL_BITS & SYMBOL_MASK].astype(float) / self._base_total
+            return (_log_units((trigram + bigram + backoff * base) * next_backoff / base),)
 
         return _ask_shards(corpus, loads, questions, answers, ["gain"])
 
@@ -198,12 +247,14 @@ def _trigrams(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return (middle << SYMBOL_BITS | first) << SYMBOL_BITS | own
 
 
-def _bigrams(trigrams: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
-    """The same numbers, with the first word replaced by the group of the middle word that it selects."""
-    groups = class_counts[trigrams >> 2 * SYMBOL_BITS].astype(np.int64) // _GROUP_TOKENS + 1
-    first = trigrams >> SYMBOL_BITS & SYMBOL_MASK
-    group = first * np.minimum(groups, _CLASSES) >> SYMBOL_BITS
-    return trigrams ^ (first ^ group) << SYMBOL_BITS
+def _turned(trigrams: np.ndarray) -> np.ndarray:
+    """The same numbers, with the first word and the last in each other's place."""
+    difference = (trigrams ^ trigrams >> SYMBOL_BITS) & SYMBOL_MASK
+    return trigrams ^ (difference << SYMBOL_BITS | difference)
+
+
+def _is_divided(middle: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
+    return (middle == _START_CLASS) | (class_counts[middle] >= _GROUP_TOKENS)
 
 
 def _count_tokens(corpus: Corpus, folder: str, shards: int) -> DataFrame:
@@ -223,12 +274,6 @@ def _count_tokens(corpus: Corpus, folder: str, shards: int) -> DataFrame:
     return map_batches(post(corpus, address, shards), store_counts, "class int, tokens long, types long")
 
 
-def _smoothed(ngrams: np.ndarray, counts: np.ndarray, discount: float, prior: float) -> Trie:
-    contexts = arrays.runs(ngrams >> SYMBOL_BITS)
-    followers, totals = np.diff(contexts), arrays.sums(counts, contexts) + prior
-    return Trie.of(ngrams, (counts - discount) / np.repeat(totals, followers), (prior + discount * followers) / totals)
-
-
 def _log_units(ratios: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(ratios) / _LOG_UNIT).astype(np.int64)
 

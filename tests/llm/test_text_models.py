@@ -121,3 +121,11 @@ def test_probabilities_add_up_to_one_after_a_word_that_is_half_of_the_corpus(spa
     scores = in_order(model.score(documents(spark, ["w1 the", *(f"w1 the {word} the" for word in words)])), "score")
     short, *longer = 10 ** np.ravel(scores)
     assert sum(longer) == pytest.approx(short, rel=0.1)
+
+
+def test_bigrams_of_a_very_common_word_count_whichever_word_came_before_it(spark, tmp_path):
+    training = [f"a{number} the b{number} " * 3500 for number in range(40)]
+    texts = [f"a{number} the b{(number + step) % 40}" for number in range(40) for step in (0, 1, 7)] + ["the new", ""]
+    model = LanguageModel.train(documents(spark, training), f"{tmp_path}/model", discount=0.25, prior=1)
+    scores = np.ravel(in_order(model.score(documents(spark, texts)), "score"))
+    assert scores == pytest.approx(brute_force.kneser_ney_scores(training, texts, 0.25, 1), abs=0.1)
