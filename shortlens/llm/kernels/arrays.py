@@ -84,6 +84,17 @@ def tally(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[offsets[:-1]], *(sums(column[order], offsets) for column in weights)
 
 
+def grouped(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts rows of numbers, none of them negative, and in that order the offsets of equal rows."""
+    keys = columns[0]
+    for column in columns[1:]:
+        if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
+            keys, column = (np.unique(values, return_inverse=True)[1] for values in (keys, column))
+        keys = keys * (column.max(initial=0) + 1) + column
+    order = np.argsort(keys)
+    return order, runs(keys[order])
+
+
 def terminated(values: np.ndarray, offsets: np.ndarray, mark: int = 0, times: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The sequences with ``times`` marks after each, and their new offsets."""
     return np.insert(values, np.repeat(offsets[1:], times), mark), offsets + times * np.arange(len(offsets))

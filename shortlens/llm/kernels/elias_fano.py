@@ -3,7 +3,7 @@
 Both consist of flat arrays only, so they can be searched right inside a memory-mapped file.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -11,11 +11,6 @@ import numpy as np
 from shortlens.llm.kernels.arrays import offsets_of, runs
 from shortlens.llm.kernels.bits import BitVector
 
-# A trigram is one number: three symbols of this width, the trie's first level in the highest bits.
-SYMBOL_BITS = 21
-SYMBOL_MASK = (1 << SYMBOL_BITS) - 1
-_DEPTH = 3
-
 # A weight is stored as its negative binary logarithm in eighths, in one byte where that holds all of an array.
 _STEPS_PER_HALVING = 8
 
@@ -98,20 +93,21 @@ class Level(NamedTuple):
 
 
 class Trie(NamedTuple):
-    """Contexts of two symbols, each with a back-off weight, and below them their followers, each with a probability."""
+    """Contexts of equal length, each with a back-off weight, and below them their followers with probabilities."""
 
     levels: tuple[Level, ...]
     backoff_codes: np.ndarray
     probability_codes: np.ndarray
 
     @classmethod
-    def of(cls, trigrams: np.ndarray, probabilities: np.ndarray, backoffs: np.ndarray) -> "Trie":
-        """Encode distinct trigrams in ascending order; ``backoffs`` has one value for each of their contexts."""
-        levels, paths = [], trigrams
-        for _ in range(_DEPTH):
-            pointers = runs(paths >> SYMBOL_BITS)
-            levels.insert(0, Level.of(paths & SYMBOL_MASK, pointers))
-            paths = paths[pointers[:-1]] >> SYMBOL_BITS
+    def of(cls, ngrams: Sequence[np.ndarray], probabilities: np.ndarray, backoffs: np.ndarray) -> "Trie":
+        """Encode distinct n-grams in ascending order, one column per symbol; ``backoffs`` has one value per context."""
+        levels, paths = [], list(ngrams)
+        while paths:
+            symbols = paths.pop()
+            pointers = runs(*paths) if paths else np.array([0, len(symbols)])
+            levels.insert(0, Level.of(symbols, pointers))
+            paths = [column[pointers[:-1]] for column in paths]
         return cls(tuple(levels), _narrowed(quantise(backoffs)), _narrowed(quantise(probabilities)))
 
     def arrays(self) -> list[np.ndarray]:
@@ -120,21 +116,20 @@ class Trie(NamedTuple):
         return [*(array for sequence in sequences for array in sequence), self.backoff_codes, self.probability_codes]
 
     @classmethod
-    def from_arrays(cls, arrays: Iterator[np.ndarray]) -> "Trie":
+    def from_arrays(cls, arrays: Iterator[np.ndarray], depth: int = 3) -> "Trie":
         """Take one trie's :meth:`arrays` off an iterator."""
 
         def sequence() -> EliasFano:
             return EliasFano(*[next(arrays) for _ in EliasFano._fields])
 
-        return cls(tuple(Level(sequence(), sequence()) for _ in range(_DEPTH)), next(arrays), next(arrays))
+        return cls(tuple(Level(sequence(), sequence()) for _ in range(depth)), next(arrays), next(arrays))
 
-    def look_up(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each trigram's probability, or 0, and its context's back-off weight, or 1. Sorted ones share their search."""
-        nodes = contexts = np.zeros(len(trigrams), np.int64)
-        for depth, level in enumerate(self.levels, 1):
-            paths = trigrams >> SYMBOL_BITS * (_DEPTH - depth)
-            groups = runs(paths)
-            found = level.children(nodes[groups[:-1]], paths[groups[:-1]] & SYMBOL_MASK)
+    def look_up(self, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's probability, or 0, and its context's back-off weight, or 1. Sorted ones share their search."""
+        nodes = contexts = np.zeros(len(ngrams[0]), np.int64)
+        for level, symbols in zip(self.levels, ngrams, strict=True):
+            groups = runs(nodes, symbols)
+            found = level.children(nodes[groups[:-1]], symbols[groups[:-1]])
             contexts, nodes = nodes, np.repeat(found, np.diff(groups))
         return (
             np.where(nodes >= 0, dequantise(self.probability_codes[nodes]), 0.0),

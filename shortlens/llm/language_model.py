@@ -1,12 +1,10 @@
 """A trigram language model over a whole corpus, stored as Elias-Fano tries, and scoring texts by it.
 
-The tokens of a text are its words, split at ASCII white space and with A-Z in lower case, and then one end token. The
-model has two parts, both cut into shards of bounded size and neither pruned:
+The model has two parts, both cut into shards of bounded size and neither pruned:
 
 * the exact count of every token, which gives the *base* probability ``(count + 0.1) / (tokens + 0.1 * (types + 1))``;
-* every bigram and trigram of token *classes*, smoothed by interpolated Kneser-Ney. Tokens are hashed to two million
-  classes, so a common word is as good as a class of its own. A token's probability is that of its class after the two
-  classes before, times its share of the base probability of that class.
+* every bigram and trigram, smoothed by interpolated Kneser-Ney. Each token has an id of its own, however many there
+  are; see :mod:`shortlens.llm.vocabulary`.
 
 The model is never broadcast. Scoring sends each n-gram to the task that has its shard mapped into memory. N-grams are
 sharded by their middle word, so one shard answers all orders. A common middle word would overload its shard, so its
@@ -18,29 +16,25 @@ is, and enters a text's score one token early, so that no token has to ask a sec
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
-from urllib.parse import urlsplit
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlens import storage
+from shortlens.llm.array_files import map_arrays, write_arrays
 from shortlens.llm.blocks import Columns, map_batches
-from shortlens.llm.corpus import Corpus, distil, freeing_shuffles
+from shortlens.llm.corpus import Corpus, distil, freeing_shuffles, join_by_row
 from shortlens.llm.kernels import arrays
-from shortlens.llm.kernels.elias_fano import SYMBOL_BITS, SYMBOL_MASK, Trie, dequantise, quantise
+from shortlens.llm.kernels.elias_fano import Trie, dequantise, quantise
 from shortlens.llm.kernels.hashing import buckets_of, combine
-from shortlens.llm.kernels.words import Words
-from shortlens.llm.parcels import BUCKET_RECORDS, Records, post, route, unpack, unpack_totals
-from shortlens.scratch import materialize
-from shortlens.sources.files import open_file, write_file
-
-_CLASSES = 1 << SYMBOL_BITS
-_START_CLASS, _END_TOKEN = 0, 1
+from shortlens.llm.parcels import BUCKET_RECORDS, Records, route, unpack, unpack_totals
+from shortlens.llm.vocabulary import START, Vocabulary
+from shortlens.scratch import materialize, scratch_scope
 
 _BASE_PSEUDO_COUNT = 0.1
 _GROUP_TOKENS = 1 << 16
@@ -73,12 +67,11 @@ class LanguageModel:
         spark, folder = corpus.spark, storage.qualify(corpus.spark, folder)
         if storage.exists(spark, folder):
             raise FileExistsError(folder)
-        shards = corpus.tasks(_TEXT_BYTES_PER_SHARD)
-        with freeing_shuffles(spark):
-            _count_tokens(corpus, folder, shards).write.parquet(f"{folder}/classes")
-            tokens, types = spark.read.parquet(f"{folder}/classes").agg(F.sum("tokens"), F.sum("types")).first()
-            model = cls(folder, shards, tokens or 0, types or 0, corpus.docs.count(), discount, prior)
-            model._build_tries(corpus)
+        shards, texts = corpus.tasks(_TEXT_BYTES_PER_SHARD), corpus.docs.count()
+        with freeing_shuffles(spark), scratch_scope(spark):
+            vocabulary = Vocabulary.build(corpus, folder, shards, texts)
+            model = cls(folder, shards, vocabulary.tokens, vocabulary.types, texts, discount, prior)
+            model._build_tries(vocabulary, vocabulary.encode(corpus, shards))
         storage.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
         return model
 
@@ -94,9 +87,11 @@ class LanguageModel:
         corpus = Corpus.of(docs)
 
         def job() -> DataFrame:
-            class_counts = self._class_counts(corpus.spark)
-            base = materialize(self._base_scores(corpus, class_counts.value), "base-scores")
-            return base.join(self._context_gains(corpus, class_counts), "row").select(
+            vocabulary = Vocabulary.load(corpus.spark, self.folder, self.shards, self.texts)
+            tasks = corpus.tasks(_TEXT_BYTES_PER_SHARD)
+            encoded = vocabulary.encode(corpus, tasks)
+            gains = self._context_gains(vocabulary, encoded, tasks)
+            return join_by_row(self._base_scores(vocabulary, encoded), gains, "row").select(
                 "row",
                 "n_tokens",
                 "n_known",
@@ -110,60 +105,60 @@ class LanguageModel:
     def _base_total(self) -> float:
         return self.tokens + _BASE_PSEUDO_COUNT * (self.types + 1)
 
-    def _class_counts(self, spark: SparkSession) -> Broadcast:
-        """Each class's smoothed count. The table has the same size, 8 MB, for every corpus."""
-        stored = spark.read.parquet(f"{self.folder}/classes")
-        smoothed = F.col("tokens") + _BASE_PSEUDO_COUNT * F.col("types")
-        known = stored.select("class", smoothed.cast("float")).toArrow()
-        counts = np.full(_CLASSES, _BASE_PSEUDO_COUNT, np.float32)
-        counts[known[0].to_numpy()] = known[1].to_numpy()
-        return spark.sparkContext.broadcast(counts)
-
     def _backoffs(self, followers: np.ndarray, totals: np.ndarray) -> np.ndarray:
         return (self.prior + self.discount * followers) / (totals + self.prior)
 
-    def _build_tries(self, corpus: Corpus) -> None:
+    def _build_tries(self, vocabulary: Vocabulary, encoded: DataFrame) -> None:
         """Store the tries of every shard, the number of tokens behind each, and the totals of the divided words."""
-        class_counts = self._class_counts(corpus.spark)
 
-        def address(_rows: np.ndarray, texts: pa.Array) -> Records:
-            trigrams, counts = np.unique(_trigrams(*_tokens(texts)), return_counts=True)
-            return self._trie_shards(trigrams, class_counts.value), trigrams, counts
+        def address(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+            for _, ids, offsets in vocabulary.decode(batches):
+                first, middle = _contexts(ids, offsets)
+                middle, first, last, counts = _tally(middle, first, ids, np.ones_like(ids))
+                yield self._trie_shards(vocabulary, middle, first), middle, first, last, counts
 
         def smooth(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-            trigrams, counts = unpack_totals(batches)
-            contexts = arrays.runs(trigrams >> SYMBOL_BITS)
+            held = tuple(np.zeros((4, 0), np.int64))
+            for records in unpack(batches, BUCKET_RECORDS):
+                held = _tally(*map(np.concatenate, zip(held, records)))
+            middle, first, last, counts = held
+            contexts = arrays.runs(middle, first)
             followers, totals = np.diff(contexts), arrays.sums(counts, contexts)
             backoffs = quantise(self._backoffs(followers, totals))
             codes = quantise((counts - self.discount) / np.repeat(totals + self.prior, followers))
-            turned = _turned(trigrams)
-            yield self._trie_shards(turned, class_counts.value), turned, codes - np.repeat(backoffs, followers), counts
-            pairs = trigrams[contexts[:-1]] >> SYMBOL_BITS
-            pairs = ((pairs & SYMBOL_MASK) << SYMBOL_BITS | pairs >> SYMBOL_BITS) << SYMBOL_BITS
-            yield self._trie_shards(pairs, class_counts.value), pairs, backoffs, np.zeros_like(pairs)
+            codes -= np.repeat(backoffs, followers)
+            yield self._trie_shards(vocabulary, middle, last), middle, last, first, codes, counts
+            # A context goes to the bigram that it is, as a record with the count 0.
+            first, middle, zeros = first[contexts[:-1]], middle[contexts[:-1]], np.zeros_like(backoffs)
+            yield self._trie_shards(vocabulary, first, middle), first, middle, zeros, backoffs, zeros
 
         def build_tries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for keys, codes, counts in unpack(batches):
+            for middle, last, first, codes, counts in unpack(batches):
                 if not counts.any():
                     continue
-                trigrams, weights, loads = arrays.tally(keys[counts > 0], codes[counts > 0], counts[counts > 0])
+                order, _ = arrays.grouped(middle, last, first)
+                order = order[last[order] != START]
+                pairs, is_trigram = arrays.runs(middle[order], last[order]), counts[order] > 0
+                trigrams, bigrams = order[is_trigram], order[pairs[:-1]]
+                weights = dequantise(codes[trigrams]), dequantise(arrays.sums(codes[order] * ~is_trigram, pairs))
+                stored = Trie.of((middle[trigrams], last[trigrams], first[trigrams]), *weights).arrays()
+
                 # Kneser-Ney counts a bigram once for every word that it has followed.
-                bigrams, continuations, backoffs = arrays.tally(keys >> SYMBOL_BITS, counts > 0, codes * (counts == 0))
-                bigrams, continuations, backoffs = np.array([bigrams, continuations, backoffs])[:, continuations > 0]
-                words = arrays.runs(bigrams >> SYMBOL_BITS)
-                middle = bigrams[words[:-1]] >> SYMBOL_BITS
-                followers, totals = np.diff(words), arrays.sums(continuations, words)
-                is_divided = _is_divided(middle, class_counts.value)
+                continuations, middle, last = arrays.sums(is_trigram, pairs), middle[bigrams], last[bigrams]
+                contexts = arrays.runs(middle)
+                words, followers = middle[contexts[:-1]], np.diff(contexts)
+                totals, is_divided = arrays.sums(continuations, contexts), _is_divided(vocabulary, words)
+                # The total of a divided word is known only when all shards are done, so scoring divides by it.
                 divisors = np.repeat(np.where(is_divided, 1, totals + self.prior), followers)
-                stored = Trie.of(trigrams, dequantise(weights), dequantise(backoffs)).arrays()
-                probabilities = (continuations - self.discount) / divisors
-                stored += Trie.of(bigrams, probabilities, self._backoffs(followers, totals)).arrays()
-                shard = self._trie_shards(trigrams[:1], class_counts.value)
-                _write_arrays(f"{self.folder}/tries/{shard[0]}", stored)
-                divided = (pa.array([column[is_divided]]) for column in (middle, followers, totals))
-                yield shard, loads.sum(keepdims=True), *divided
-
-        smoothed = route(post(corpus, address, self.shards), smooth, self.shards)
+                weights = (continuations - self.discount) / divisors, self._backoffs(followers, totals)
+                stored += Trie.of((middle, last), *weights).arrays()
+
+                shard = self._trie_shards(vocabulary, middle[:1], last[:1])
+                write_arrays(f"{self.folder}/tries/{shard[0]}", stored)
+                divided = (pa.array([column[is_divided]]) for column in (words, followers, totals))
+                yield shard, counts.sum(keepdims=True), *divided
+
+        smoothed = route(route(encoded, address, self.shards), smooth, self.shards)
         columns = "shard int, tokens long, word array<long>, followers array<long>, total array<long>"
         built = materialize(map_batches(smoothed, build_tries, columns), "shards")
         built.select("shard", "tokens").write.parquet(f"{self.folder}/loads")
@@ -171,107 +166,67 @@ class LanguageModel:
         sums = (F.sum(name).alias(name) for name in ("followers", "total"))
         groups.agg(*sums).write.parquet(f"{self.folder}/divided")
 
-    def _trie_shards(self, trigrams: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
-        """The shards by the middle word, and by the group of it that the second symbol selects."""
-        middle, neighbour = trigrams >> 2 * SYMBOL_BITS, trigrams >> SYMBOL_BITS & SYMBOL_MASK
-        groups = class_counts[middle].astype(np.int64) // _GROUP_TOKENS + 1
+    def _trie_shards(self, vocabulary: Vocabulary, middle: np.ndarray, neighbour: np.ndarray) -> np.ndarray:
+        """The shards by the middle word, and by the group of it that a neighbour selects."""
+        groups = vocabulary.counts(middle) // _GROUP_TOKENS + 1
         return buckets_of(combine(middle, buckets_of(neighbour, groups)), self.shards)
 
-    def _base_scores(self, corpus: Corpus, class_counts: np.ndarray) -> DataFrame:
-        loads = np.bincount(np.arange(_CLASSES) % self.shards, np.floor(class_counts), self.shards)
+    def _base_scores(self, vocabulary: Vocabulary, encoded: DataFrame) -> DataFrame:
+        def base_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for rows, ids, offsets in vocabulary.decode(batches):
+                counts = vocabulary.counts(ids)
+                base = _log_units((counts + _BASE_PSEUDO_COUNT) / self._base_total)
+                yield rows, np.diff(offsets), arrays.sums(counts > 0, offsets), arrays.sums(base, offsets)
 
-        def questions(texts: pa.Array) -> Records:
-            tokens, offsets = _tokens(texts)
-            return offsets, tokens, _classes(tokens) % self.shards
+        return map_batches(encoded, base_scores, "row long, n_tokens long, n_known long, base long")
 
-        def answers(shard: int, tokens: np.ndarray) -> Records:
-            counts = np.zeros(len(tokens))
-            if loads[shard]:
-                known, known_counts = _map_arrays(f"{self.folder}/counts/{shard}")
-                found = known[:-1].searchsorted(tokens)
-                counts = known_counts[found] * (known[found] == tokens)
-            return np.ones_like(tokens), counts > 0, _log_units((counts + _BASE_PSEUDO_COUNT) / self._base_total)
-
-        return _ask_shards(corpus, loads, questions, answers, ["n_tokens", "n_known", "base"])
-
-    def _context_gains(self, corpus: Corpus, class_counts: Broadcast) -> DataFrame:
+    def _context_gains(self, vocabulary: Vocabulary, encoded: DataFrame, tasks: int) -> DataFrame:
         """By how much the contexts raise the logarithm of each document's probability above the base."""
-        stored = corpus.spark.read.parquet(f"{self.folder}/loads").toArrow()
+        spark = encoded.sparkSession
+        stored = spark.read.parquet(f"{self.folder}/loads").toArrow()
         loads = np.bincount(stored["shard"].to_numpy(), stored["tokens"].to_numpy(), self.shards)
-        words, followers, totals = map(np.array, corpus.spark.read.parquet(f"{self.folder}/divided").toArrow())
-        order = np.argsort(words)
-        divided = corpus.spark.sparkContext.broadcast((words[order], followers[order], totals[order]))
-
-        def questions(texts: pa.Array) -> Records:
-            tokens, offsets = _tokens(texts)
-            trigrams = _turned(_trigrams(tokens, offsets))
-            return offsets, trigrams, self._trie_shards(trigrams, class_counts.value)
+        stored = spark.read.parquet(f"{self.folder}/divided").toArrow().sort_by("word")
+        divided = spark.sparkContext.broadcast(tuple(map(np.array, stored)))
 
-        def answers(shard: int, trigrams: np.ndarray) -> Records:
+        def gains(shard: int, middle: np.ndarray, last: np.ndarray, first: np.ndarray) -> np.ndarray:
             if not self.tokens:
-                return (np.zeros_like(trigrams),)
-            (trigram, bigram), (next_backoff, backoff) = np.zeros((2, len(trigrams))), np.ones((2, len(trigrams)))
+                return np.zeros_like(last)
+            (trigram, bigram), (next_backoff, backoff) = np.zeros((2, len(last))), np.ones((2, len(last)))
             if loads[shard]:
-                mapped = iter(_map_arrays(f"{self.folder}/tries/{shard}"))
-                trigram, next_backoff = Trie.from_arrays(mapped).look_up(trigrams)
-                bigram, backoff = Trie.from_arrays(mapped).look_up(trigrams >> SYMBOL_BITS)
-            middle, (words, followers, totals) = trigrams >> 2 * SYMBOL_BITS, divided.value
-            is_divided = _is_divided(middle, class_counts.value)
+                mapped = iter(map_arrays(f"{self.folder}/tries/{shard}"))
+                trigram, next_backoff = Trie.from_arrays(mapped, 3).look_up((middle, last, first))
+                bigram, backoff = Trie.from_arrays(mapped, 2).look_up((middle, last))
+            (words, followers, totals), is_divided = divided.value, _is_divided(vocabulary, middle)
             found = words.searchsorted(middle[is_divided])
             bigram[is_divided] /= totals[found] + self.prior
             backoff[is_divided] = self._backoffs(followers[found], totals[found])
-            next_backoff[middle == _START_CLASS] *= self._backoffs(followers[0], self.texts)
-            base = class_counts.value[trigrams >> SYMBOL_BITS & SYMBOL_MASK].astype(float) / self._base_total
-            return (_log_units((trigram + bigram + backoff * base) * next_backoff / base),)
-
-        return _ask_shards(corpus, loads, questions, answers, ["gain"])
-
+            # No token comes before a text's first, so that one brings in the weight of its own context as well.
+            next_backoff[middle == START] *= self._backoffs(followers[words == START], self.texts)
+            base = (vocabulary.counts(last) + _BASE_PSEUDO_COUNT) / self._base_total
+            return _log_units((trigram + bigram + backoff * base) * next_backoff / base)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprints of the tokens, and each text's offset among them."""
-    words = Words.of(texts, lower=True)
-    return arrays.terminated(words.hashes().view(np.int64), words.offsets, _END_TOKEN)
+        return _ask_shards(vocabulary, encoded, tasks, loads, partial(self._trie_shards, vocabulary), gains)
 
 
-def _classes(tokens: np.ndarray) -> np.ndarray:
-    return np.maximum(tokens & SYMBOL_MASK, _START_CLASS + 1)
-
-
-def _trigrams(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each token one number: the class before it, the class before that, and its own."""
-    own = _classes(tokens)
-    middle = np.roll(own, 1)
-    middle[offsets[:-1]] = _START_CLASS
+def _contexts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the two before it: the first and the middle word of its trigram."""
+    middle = np.roll(ids, 1)
+    middle[offsets[:-1]] = START
     first = np.roll(middle, 1)
-    first[offsets[:-1]] = _START_CLASS
-    return (middle << SYMBOL_BITS | first) << SYMBOL_BITS | own
-
-
-def _turned(trigrams: np.ndarray) -> np.ndarray:
-    """The same numbers, with the first word and the last in each other's place."""
-    difference = (trigrams ^ trigrams >> SYMBOL_BITS) & SYMBOL_MASK
-    return trigrams ^ (difference << SYMBOL_BITS | difference)
-
-
-def _is_divided(middle: np.ndarray, class_counts: np.ndarray) -> np.ndarray:
-    return (middle == _START_CLASS) | (class_counts[middle] >= _GROUP_TOKENS)
+    first[offsets[:-1]] = START
+    return first, middle
 
 
-def _count_tokens(corpus: Corpus, folder: str, shards: int) -> DataFrame:
-    """Store the count of every token, and give the tokens and types of each class."""
+def _tally(*columns: np.ndarray) -> Records:
+    """The distinct n-grams in order, and for each the sum of the last column."""
+    *symbols, counts = columns
+    order, offsets = arrays.grouped(*symbols)
+    distinct = order[offsets[:-1]]
+    return *(column[distinct] for column in symbols), arrays.sums(counts[order], offsets)
 
-    def address(_rows: np.ndarray, texts: pa.Array) -> Records:
-        tokens, counts = np.unique(_tokens(texts)[0], return_counts=True)
-        return _classes(tokens) % shards, tokens, counts
 
-    def store_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        tokens, counts = unpack_totals(batches)
-        if len(tokens):
-            classes = _classes(tokens)
-            _write_arrays(f"{folder}/counts/{classes[0] % shards}", [tokens, counts])
-            yield arrays.tally(classes, counts, np.ones_like(counts))
-
-    return map_batches(post(corpus, address, shards), store_counts, "class int, tokens long, types long")
+def _is_divided(vocabulary: Vocabulary, middle: np.ndarray) -> np.ndarray:
+    return (middle == START) | (vocabulary.counts(middle) >= _GROUP_TOKENS)
 
 
 def _log_units(ratios: np.ndarray) -> np.ndarray:
@@ -279,59 +234,43 @@ def _log_units(ratios: np.ndarray) -> np.ndarray:
 
 
 def _ask_shards(
-    corpus: Corpus,
+    vocabulary: Vocabulary,
+    encoded: DataFrame,
+    tasks: int,
     loads: np.ndarray,
-    questions: Callable[[pa.Array], Records],
-    answers: Callable[[int, np.ndarray], Records],
-    columns: Sequence[str],
+    shards_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    gains: Callable[..., np.ndarray],
 ) -> DataFrame:
-    """Send one key per token to its shard, and add up the answers by document.
+    """Send one trigram per token to its shard, and add up the ``gain`` of each document.
 
-    ``questions(texts)`` gives each text's offset, the keys and their shards. ``answers(shard, keys)`` gives whole
-    numbers for sorted keys. A shard that had more than its share of the training tokens gets several reading tasks.
+    ``gains(shard, middle, last, first)`` gives whole numbers for sorted trigrams. A shard that had more than its share
+    of the training tokens gets several reading tasks.
     """
-    tasks = corpus.tasks(_TEXT_BYTES_PER_SHARD)
     readers = np.maximum(np.rint(loads / max(loads.sum(), 1) * tasks), 1).astype(np.int64)
     first_reader = arrays.offsets_of(readers)
 
-    def address(rows: np.ndarray, texts: pa.Array) -> Records:
-        offsets, keys, shards = questions(texts)
-        order = np.argsort(keys)
-        rows, shards = np.repeat(rows, np.diff(offsets))[order], shards[order]
-        return first_reader[shards] + buckets_of(rows, readers[shards]), shards, keys[order], rows
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
+        for rows, ids, offsets in vocabulary.decode(batches):
+            first, middle = _contexts(ids, offsets)
+            order, _ = arrays.grouped(middle, ids, first)
+            rows, middle, last = np.repeat(rows, np.diff(offsets))[order], middle[order], ids[order]
+            shards = shards_of(middle, last)
+            yield first_reader[shards] + buckets_of(rows, readers[shards]), rows, middle, last, first[order]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        totals = tuple(np.zeros((1 + len(columns), 0), np.int64))
-        for shards, keys, rows in unpack(batches, _QUERIES_AT_A_TIME):
-            distinct, key_of = np.unique(keys, return_inverse=True)
-            answered = (values[key_of] for values in answers(shards[0], distinct))
-            totals = arrays.tally(*map(np.concatenate, zip(totals, (rows, *answered))))
+        totals = tuple(np.zeros((2, 0), np.int64))
+        for rows, *trigrams in unpack(batches, _QUERIES_AT_A_TIME):
+            order, offsets = arrays.grouped(*trigrams)
+            middle, last, first = (column[order[offsets[:-1]]] for column in trigrams)
+            answered = np.repeat(gains(shards_of(middle[:1], last[:1])[0], middle, last, first), np.diff(offsets))
+            totals = arrays.tally(*map(np.concatenate, zip(totals, (rows[order], answered))))
             if len(totals[0]) > BUCKET_RECORDS:
                 yield buckets_of(totals[0], tasks), *totals
                 totals = tuple(column[:0] for column in totals)
         yield buckets_of(totals[0], tasks), *totals
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield unpack_totals(batches, len(columns))
-
-    answered = route(post(corpus, address, int(first_reader[-1])), answer, tasks)
-    return map_batches(answered, add_up, ", ".join(f"{name} long" for name in ("row", *columns)))
-
-
-def _write_arrays(path: str, stored: Sequence[np.ndarray]) -> None:
-    """Store arrays as the one row of an Arrow file."""
-    row = pa.table({str(number): arrays.lists(array, np.array([0, len(array)])) for number, array in enumerate(stored)})
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, row.schema) as writer:
-        writer.write(row)
-    write_file(path, [content.getvalue()])
-
+        yield unpack_totals(batches)
 
-def _map_arrays(path: str) -> list[np.ndarray]:
-    """The arrays of a file, mapped into memory. From a store that is not mounted, the one shard is read instead."""
-    if urlsplit(path).scheme == "file":
-        content = pa.memory_map(path.removeprefix("file:"))
-    else:
-        with open_file(path) as file:
-            content = pa.py_buffer(file.read())
-    return [column.values.to_numpy() for column in pa.ipc.open_file(content).get_batch(0).columns]
+    answered = route(route(encoded, address, int(first_reader[-1])), answer, tasks)
+    return map_batches(answered, add_up, "row long, gain long")

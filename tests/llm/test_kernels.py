@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from shortlens.llm.capture_index import merge_by_loser_tree
 from shortlens.llm.kernels import arrays, prefix_free
 from shortlens.llm.kernels.crf import UNLABELLED, Chains, Crf
-from shortlens.llm.kernels.elias_fano import SYMBOL_BITS, SYMBOL_MASK, EliasFano, Trie
+from shortlens.llm.kernels.elias_fano import EliasFano, Trie
 from shortlens.llm.kernels.fm_index import FmIndex
 from shortlens.llm.kernels.suffixes import suffix_array
 from shortlens.llm.kernels.words import Words
@@ -90,18 +90,33 @@ def test_elias_fano_gives_values_and_successors(values):
 
 def test_the_trie_is_compact_and_knows_exactly_its_trigrams():
     rng = np.random.default_rng(0)
-    symbols = np.append(rng.integers(SYMBOL_MASK, size=148), [0, SYMBOL_MASK])
-    stored, asked = np.sort(rng.choice(symbols, (2, 30_000, 3)) @ (1 << SYMBOL_BITS * np.arange(3)))
-    stored, contexts = np.unique(stored), np.unique(stored >> SYMBOL_BITS)
+    bits = 21
+
+    def columns(trigrams):
+        return [trigrams >> shift & (1 << bits) - 1 for shift in (2 * bits, bits, 0)]
+
+    symbols = np.append(rng.integers((1 << bits) - 1, size=148), [0, (1 << bits) - 1])
+    stored, asked = np.sort(rng.choice(symbols, (2, 30_000, 3)) @ (1 << bits * np.arange(3)))
+    stored, contexts = np.unique(stored), np.unique(stored >> bits)
     probabilities, backoffs = (dict(zip(keys, rng.uniform(1e-6, 1, len(keys)))) for keys in (stored, contexts))
-    trie = Trie.of(stored, np.array([*probabilities.values()]), np.array([*backoffs.values()]))
+    trie = Trie.of(columns(stored), np.array([*probabilities.values()]), np.array([*backoffs.values()]))
     asked = np.append(asked, stored)
-    found = Trie.from_arrays(iter(trie.arrays())).look_up(asked)
+    found = Trie.from_arrays(iter(trie.arrays())).look_up(columns(asked))
     np.testing.assert_allclose(found[0], [probabilities.get(key, 0) for key in asked], rtol=0.045)
-    np.testing.assert_allclose(found[1], [backoffs.get(key >> SYMBOL_BITS, 1) for key in asked], rtol=0.045)
+    np.testing.assert_allclose(found[1], [backoffs.get(key >> bits, 1) for key in asked], rtol=0.045)
     assert sum(array.nbytes for array in trie.arrays()) < 6.5 * len(stored)
 
 
+def test_symbols_need_not_fit_one_number_together():
+    symbols = [0, 1, 2**21, 2**21 + 1, 2**36]
+    trigrams = np.array(list(itertools.product(symbols, repeat=3)))
+    shuffled = np.random.default_rng(0).permutation(np.repeat(trigrams, 2, axis=0))
+    order, offsets = arrays.grouped(*shuffled.T)
+    np.testing.assert_array_equal(shuffled[order[offsets[:-1]]], trigrams)
+    trie = Trie.of(trigrams[::2].T, np.full(63, 0.5), np.full(25, 0.25))
+    assert trie.look_up(trigrams.T)[0].tolist() == [0.5, 0] * 62 + [0.5]
+
+
 def test_forward_backward_and_viterbi_equal_enumerating_all_paths():
     rng = np.random.default_rng(0)
     field, offsets = Crf(rng.normal(size=(3, 4)), rng.normal(size=(3, 3))), arrays.offsets_of(np.array([2, 0, 5, 1, 4]))

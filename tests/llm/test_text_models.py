@@ -4,10 +4,12 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from shortlens.llm import bpe
+from shortlens.llm.kernels.words import Words
 from shortlens.llm.language_id import LanguageIdentifier
 from shortlens.llm.language_model import LanguageModel
 from shortlens.llm.quality_classifier import QualityClassifier, word_vectors
@@ -129,3 +131,15 @@ def test_bigrams_of_a_very_common_word_count_whichever_word_came_before_it(spark
     model = LanguageModel.train(documents(spark, training), f"{tmp_path}/model", discount=0.25, prior=1)
     scores = np.ravel(in_order(model.score(documents(spark, texts)), "score"))
     assert scores == pytest.approx(brute_force.kneser_ney_scores(training, texts, 0.25, 1), abs=0.1)
+
+
+def test_words_whose_fingerprints_end_alike_share_no_ngrams(spark, tmp_path):
+    words = np.array([f"w{number}" for number in range(10_000)])
+    endings = Words.of(pa.array(words)).hashes() % (1 << 21)
+    values, counts = np.unique(endings, return_counts=True)
+    (seen, unseen), (one, other) = (words[endings == value] for value in values[counts == 2][:2])
+    training = [f"a b {seen} c", f"d e {one} f", f"g h {other} i"] * 50 + [" ".join(f"x{word}" for word in words)]
+    texts = [f"a b {seen} c", f"a b {unseen} c", f"d e {one} f", f"d e {other} f"]
+    model = LanguageModel.train(documents(spark, training), f"{tmp_path}/model")
+    scores = np.ravel(in_order(model.score(documents(spark, texts)), "score"))
+    assert scores == pytest.approx(brute_force.kneser_ney_scores(training, texts, 0.9, 10), abs=0.1)
