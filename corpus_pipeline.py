@@ -19,6 +19,7 @@ from shortlens.llm.repeats import find_repeats
 from shortlens.llm.spans import cut_spans
 
 MIN_LANGUAGE_CERTAINTY = 0.5
+MAX_LANGUAGE_NOVELTY = 1 / 3
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those whose words are more likely labelled wrongly than rightly.
+    """Drop documents without letters, with over a third of their words in no known language, or likely mislabelled.
 
     A document that switches between known languages stays, however small the share of each. The languages are learned
     from the documents' own ``lang``. If none has one, there is nothing to judge by, and only those without letters go.
@@ -36,7 +37,8 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     if not identifier.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     identified = identifier.identify(_shielded(docs))
-    return identified.where(F.col("lang_certainty") >= MIN_LANGUAGE_CERTAINTY).select("document.*")
+    is_known = F.col("lang_novelty") <= MAX_LANGUAGE_NOVELTY
+    return identified.where(is_known & (F.col("lang_certainty") >= MIN_LANGUAGE_CERTAINTY)).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ is shuffled.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,9 @@ _PREFIX, _SUFFIX, _NGRAM, _ENTRY = range(4)
 # A rarer word gets no entry. The model must learn to do without one, as it has to on new text.
 _LEXICON_MIN_COUNT = 3
 
+# Names and rare words are no sign of another language. A text may have one new word, and so many times the usual share.
+_NOVELTY_TOLERANCE = 2
+
 # Training texts are cut into pieces of this mean length and spliced at random, so that the model meets switches.
 _WORDS_PER_PIECE = 25
 _WORDS_PER_CHAIN = 100
@@ -39,7 +43,7 @@ _WORDS_PER_CHAIN = 100
 _BLOCK_BYTES_TIMES_LANGUAGES = 16 << 20
 
 _COLUMNS = (
-    "lang_pred string, lang_score double, lang_certainty double, "
+    "lang_pred string, lang_score double, lang_certainty double, lang_novelty double, "
     "lang_spans array<struct<start: long, end: long, lang: string>>"
 )
 
@@ -67,6 +71,20 @@ class _LetterWords:
     def spelling_hashes(self) -> np.ndarray:
         return span_hashes(self.spellings, self.spelling_offsets[:-1], self.spelling_offsets[1:])
 
+    @cached_property
+    def spelling_features(self) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a spelling and one of its trigrams or affixes, the latter as a number that no other has."""
+        content, starts, ends = octets(self.spellings), self.spelling_offsets[:-1], self.spelling_offsets[1:]
+        ngrams = np.maximum(ends - starts - _NGRAM_BYTES + 1, 0)
+        owners = np.repeat(np.arange(len(starts)), ngrams)
+        families = [(_NGRAM, owners, first_bytes(content[arrays.ranges(starts, ngrams)], _NGRAM_BYTES))]
+        for size in _AFFIX_BYTES:
+            fits = np.flatnonzero(ends - starts >= size)
+            families.append((_PREFIX, fits, first_bytes(content[starts[fits]], size)))
+            families.append((_SUFFIX, fits, first_bytes(content[ends[fits] - size], size)))
+        features = np.concatenate([values << 2 | family for family, _, values in families])
+        return np.concatenate([kinds for _, kinds, _ in families]), features
+
 
 @dataclass(frozen=True)
 class _Lexicon:
@@ -74,6 +92,10 @@ class _Lexicon:
 
     words: np.ndarray
     entries: np.ndarray
+    seen: np.ndarray
+    """The trigrams and affixes of all training words, rare ones too. A word with any other is *new*."""
+    usual_novelty: np.ndarray
+    """For each language, the share of its training words that would be new if their own text were left out."""
 
     @classmethod
     def of(cls, words: _LetterWords, labels: np.ndarray, languages: int) -> "_Lexicon":
@@ -81,24 +103,34 @@ class _Lexicon:
         counts = np.bincount(word * languages + labels, minlength=len(hashes) * languages).reshape(-1, languages)
         entries = 1 + 2 * counts.argmax(axis=1) + (counts.max(axis=1) == counts.sum(axis=1))
         is_common = counts.sum(axis=1) >= _LEXICON_MIN_COUNT
-        return cls(np.pad(hashes[is_common], (0, 1)), np.pad(entries[is_common], (0, 1)))
+        kinds, features = words.spelling_features
+        seen, feature = np.unique(features, return_inverse=True)
+        text, spellings = arrays.owners(words.offsets), len(words.spelling_offsets) - 1
+        first = -_largest(feature, _largest(words.kinds, -text, spellings)[kinds], len(seen))
+        last = _largest(feature, _largest(words.kinds, text, spellings)[kinds], len(seen))
+        is_new = (np.bincount(kinds, (first == last)[feature]) > 0)[words.kinds]
+        usual = np.bincount(labels, is_new, languages) / np.maximum(counts.sum(axis=0), 1)
+        return cls(np.pad(hashes[is_common], (0, 1)), np.pad(entries[is_common], (0, 1)), seen, usual)
 
     def features(self, words: _LetterWords) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a spelling and one of its features."""
-        content, starts, ends = octets(words.spellings), words.spelling_offsets[:-1], words.spelling_offsets[1:]
-        every, hashes = np.arange(len(starts)), words.spelling_hashes()
+        hashes, (kinds, features) = words.spelling_hashes(), words.spelling_features
         found = self.words[:-1].searchsorted(hashes)
-        ngrams = np.maximum(ends - starts - _NGRAM_BYTES + 1, 0)
-        families = [
-            (_ENTRY, every, self.entries[found] * (self.words[found] == hashes)),
-            (_NGRAM, np.repeat(every, ngrams), first_bytes(content[arrays.ranges(starts, ngrams)], _NGRAM_BYTES)),
-        ]
-        for size in _AFFIX_BYTES:
-            fits = np.flatnonzero(ends - starts >= size)
-            families.append((_PREFIX, fits, first_bytes(content[starts[fits]], size)))
-            families.append((_SUFFIX, fits, first_bytes(content[ends[fits] - size], size)))
-        features = np.concatenate([mix(values << 2 | family) >> 64 - _FEATURE_BITS for family, _, values in families])
-        return np.concatenate([kinds for _, kinds, _ in families]), features.view(np.int64)
+        entries = self.entries[found] * (self.words[found] == hashes)
+        slots = np.append(mix(entries << 2 | _ENTRY), mix(features)) >> 64 - _FEATURE_BITS
+        return np.append(np.arange(len(hashes)), kinds), slots.view(np.int64)
+
+    def is_new(self, words: _LetterWords) -> np.ndarray:
+        """Whether each word has a trigram or affix that no training word had."""
+        kinds, features = words.spelling_features
+        is_seen = pc.is_in(features, pa.array(self.seen)).to_numpy(zero_copy_only=False)
+        return (np.bincount(kinds, ~is_seen) > 0)[words.kinds]
+
+
+def _largest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    largest = np.full(count, -np.inf)
+    np.maximum.at(largest, groups, values.astype(float))
+    return largest
 
 
 @dataclass(frozen=True)
@@ -132,9 +164,11 @@ class LanguageIdentifier:
         """Add ``lang_pred``, the language with the largest share of ``text``, and that share as ``lang_score``.
 
         ``lang_certainty`` is the mean probability of each word's likeliest language, so unlike the score it stays high
-        in text that switches between known languages. ``lang_spans`` has the half-open byte range of each run of words
-        in one language. A text that is null or has no letter is ``und``, with score and certainty 0 and no spans, and
-        so is every text if the model has learned no language.
+        in text that switches between known languages. It only compares those with one another; ``lang_novelty`` tells
+        whether the text is in none of them: it is the share of words with an affix or trigram that training never met,
+        beyond what is normal for the language that they were labelled with.
+        ``lang_spans`` has the half-open byte range of each run of words in one language. A text that is null or has no
+        letter is ``und``, with all measures 0 and no spans, and so is every text if the model has learned no language.
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         block_size = _BLOCK_BYTES_TIMES_LANGUAGES // max(len(self.languages), 4)
@@ -146,6 +180,8 @@ class LanguageIdentifier:
         counts = np.diff(words.offsets)
         shares = arrays.sums(marginals, words.offsets, np.float64) / np.maximum(counts, 1)[:, None]
         certainty = arrays.sums(marginals.max(axis=1), words.offsets, np.float64) / np.maximum(counts, 1)
+        tolerated = _NOVELTY_TOLERANCE * shares @ self.lexicon.usual_novelty
+        novelty = (arrays.sums(self.lexicon.is_new(words), words.offsets) - 1) / np.maximum(counts, 1) - tolerated
         names = pa.array([*self.languages, UNDETERMINED])
 
         text, labels = arrays.owners(words.offsets), marginals.argmax(axis=1)
@@ -155,6 +191,7 @@ class LanguageIdentifier:
             names.take(np.where(counts > 0, shares.argmax(axis=1), len(self.languages))),
             shares.max(axis=1).round(5),
             certainty.round(5),
+            np.maximum(novelty, 0).round(5),
             arrays.span_lists(
                 text[first], words.starts[first], words.ends[last], len(texts), lang=names.take(labels[first])
             ),

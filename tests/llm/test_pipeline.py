@@ -40,6 +40,16 @@ def test_a_document_that_mixes_known_languages_stays_although_none_has_half(spar
     assert in_order(kept, "text") == [(text,) for text in [*plain, mixed]]
 
 
+@pytest.mark.parametrize("known", [["en"], ["en", "ru"], ["en", "de"]])
+def test_long_texts_in_an_unknown_language_go_however_few_languages_are_known(spark, known):
+    langs = known * 15
+    clean = [prose(seed, 80, lang) for seed, lang in enumerate(langs + known)]
+    # The keyboard junk is made up for the test.
+    unknown = [prose(100, 500, lang) for lang in SYLLABLES if lang not in known] + ["qxzj wvkq jjxp zzqv " * 100]
+    docs = documents(spark, clean + unknown, lang=langs + [None] * (len(known) + len(unknown)))
+    assert in_order(corpus_pipeline.keep_identified_languages(spark, docs, ""), "text") == [(text,) for text in clean]
+
+
 @pytest.mark.parametrize("name", ["awkward", "empty"])
 def test_stages_pass_on_the_columns_of_the_documents_untouched(spark, corpus_folders, name):
     docs = given = read(spark, corpus_folders[name], "documents")
