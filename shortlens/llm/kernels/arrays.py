@@ -85,14 +85,35 @@ def tally(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def grouped(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts rows of numbers, none of them negative, and in that order the offsets of equal rows."""
-    keys = columns[0]
-    for column in columns[1:]:
-        if (int(keys.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 1 << 63:
-            keys, column = (np.unique(values, return_inverse=True)[1] for values in (keys, column))
-        keys = keys * (column.max(initial=0) + 1) + column
-    order = np.argsort(keys)
-    return order, runs(keys[order])
+    """The order that sorts rows of numbers, negative ones last, and in that order the offsets of equal rows.
+
+    Sorting numbers is several times faster than finding their order. So each row's place rides along in the low bits,
+    and rows that are too wide for the other bits are sorted digit by digit.
+    """
+    place_bits = len(columns[0]).bit_length()
+    digits, order = _digits(columns, 64 - place_bits), None
+    for digit in digits:
+        keys = (digit if order is None else digit[order]) << place_bits
+        keys |= np.arange(len(keys), dtype=np.uint64)
+        keys.sort()
+        moves = keys.view(np.int64) & (1 << place_bits) - 1
+        order = moves if order is None else order[moves]
+    return order, runs(keys >> place_bits, *(digit[order] for digit in digits[:-1]))
+
+
+def _digits(columns: tuple[np.ndarray, ...], bits: int) -> list[np.ndarray]:
+    """Each row as one long number, cut into digits of so many bits. The lowest digit comes first."""
+    digits, used = [np.zeros(len(columns[0]), np.uint64)], 0
+    for column in reversed(columns):
+        column = column.astype(np.int64, copy=False).view(np.uint64)
+        width = int(column.max(initial=0)).bit_length()
+        while width > (room := bits - used):
+            digits[-1] |= (column & (1 << room) - 1) << used
+            digits.append(np.zeros_like(column))
+            column, width, used = column >> room, width - room, 0
+        digits[-1] |= column << used
+        used += width
+    return digits
 
 
 def terminated(values: np.ndarray, offsets: np.ndarray, mark: int = 0, times: int = 1) -> tuple[np.ndarray, np.ndarray]:

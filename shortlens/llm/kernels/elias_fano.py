@@ -1,8 +1,10 @@
 """Elias-Fano sequences, and the n-gram trie made of them (Pibiri and Venturini, 2017).
 
-Both consist of flat arrays only, so they can be searched right inside a memory-mapped file.
+Both consist of flat arrays only, so they can be searched right inside a memory-mapped file. A batch of queries that
+would touch most of a sequence anyway reads it through once instead.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -11,8 +13,27 @@ import numpy as np
 from shortlens.llm.kernels.arrays import offsets_of, runs
 from shortlens.llm.kernels.bits import BitVector
 
-# A weight is stored as its negative binary logarithm in eighths, in one byte where that holds all of an array.
+# A weight is stored as its negative binary logarithm in eighths.
 _STEPS_PER_HALVING = 8
+_OUTLIER = 255
+
+# One search in the encoded sequence takes about as long as decoding so many values in a row.
+_VALUES_PER_SEARCH = 16
+
+
+class Decoded(NamedTuple):
+    """The values of an :class:`EliasFano` sequence, with the same queries."""
+
+    values: np.ndarray
+
+    def get(self, indices: np.ndarray) -> np.ndarray:
+        """The values at some indices."""
+        return self.values[indices]
+
+    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of the first value that is not below each target, and whether it equals the target."""
+        found = self.values.searchsorted(targets)
+        return found, self.values.take(found, mode="clip") == targets
 
 
 class EliasFano(NamedTuple):
@@ -57,6 +78,14 @@ class EliasFano(NamedTuple):
             searching = searching[first[searching] < end[searching]]
         return first, is_equal
 
+    def for_queries(self, count: int) -> "EliasFano | Decoded":
+        """The sequence in the form that answers so many queries sooner."""
+        if count * _VALUES_PER_SEARCH <= int(self.high_ranks[-1]):
+            return self
+        ones = np.flatnonzero(np.unpackbits(self.high_words.view(np.uint8), bitorder="little").view(bool)[1:])
+        indices = np.arange(len(ones))
+        return Decoded(ones - indices << self.shape[0] | self._low_bits(indices))
+
     def _low_bits(self, indices: np.ndarray) -> np.ndarray:
         width = self.shape[0]
         bit = indices * width
@@ -67,9 +96,9 @@ class EliasFano(NamedTuple):
 class Level(NamedTuple):
     """The nodes at one depth of a trie, ordered by parent and symbol."""
 
-    pointers: EliasFano
+    pointers: EliasFano | Decoded
     """Each parent's first child."""
-    labels: EliasFano
+    labels: EliasFano | Decoded
     """Zero, then each node's symbol counted on from the last label of the parent before, so that all ascend."""
 
     @classmethod
@@ -92,49 +121,85 @@ class Level(NamedTuple):
         return nodes
 
 
+class Weights(NamedTuple):
+    """A weight for each node of a level, as a code of one byte. The few codes that need more are listed apart."""
+
+    codes: np.ndarray
+    outlier_nodes: np.ndarray
+    outlier_codes: np.ndarray
+
+    @classmethod
+    def of(cls, weights: np.ndarray) -> "Weights":
+        """Encode the weights of fewer than 2**32 nodes."""
+        codes = quantise(weights).astype(np.int16)
+        is_outlier = (codes < 0) | (codes >= _OUTLIER)
+        narrowed = np.where(is_outlier, _OUTLIER, codes).astype(np.uint8)
+        return cls(narrowed, np.flatnonzero(is_outlier).astype(np.uint32), codes[is_outlier])
+
+    def get(self, nodes: np.ndarray, default: float) -> np.ndarray:
+        """The weight of each node, and ``default`` for the node -1."""
+        codes = self.codes[nodes]
+        weights = np.where(nodes >= 0, dequantise(np.arange(_OUTLIER + 1)).take(codes), default)
+        outliers = np.flatnonzero((codes == _OUTLIER) & (nodes >= 0))
+        weights[outliers] = dequantise(self.outlier_codes[self.outlier_nodes.searchsorted(nodes[outliers])])
+        return weights
+
+
 class Trie(NamedTuple):
-    """Contexts of equal length, each with a back-off weight, and below them their followers with probabilities."""
+    """Contexts of equal length, each with a back-off weight, and below them their followers with probabilities.
+
+    The contexts are the n-grams of the next lower order, so that order needs only weights of its own, and no levels.
+    """
 
     levels: tuple[Level, ...]
-    backoff_codes: np.ndarray
-    probability_codes: np.ndarray
+    weights: tuple[Weights, ...]
+    """Probabilities and back-off weights in turn, from the highest order down."""
 
     @classmethod
-    def of(cls, ngrams: Sequence[np.ndarray], probabilities: np.ndarray, backoffs: np.ndarray) -> "Trie":
-        """Encode distinct n-grams in ascending order, one column per symbol; ``backoffs`` has one value per context."""
+    def of(cls, ngrams: Sequence[np.ndarray], *weights: np.ndarray) -> "Trie":
+        """Encode distinct n-grams in ascending order, one column per symbol. For each order, ``weights`` has an array
+        with a probability per n-gram, and then one with a back-off weight per context."""
         levels, paths = [], list(ngrams)
         while paths:
             symbols = paths.pop()
             pointers = runs(*paths) if paths else np.array([0, len(symbols)])
             levels.insert(0, Level.of(symbols, pointers))
             paths = [column[pointers[:-1]] for column in paths]
-        return cls(tuple(levels), _narrowed(quantise(backoffs)), _narrowed(quantise(probabilities)))
+        return cls(tuple(levels), tuple(map(Weights.of, weights)))
 
     def arrays(self) -> list[np.ndarray]:
         """All that there is to store."""
         sequences = (sequence for level in self.levels for sequence in level)
-        return [*(array for sequence in sequences for array in sequence), self.backoff_codes, self.probability_codes]
+        return [array for part in (*sequences, *self.weights) for array in part]
 
     @classmethod
     def from_arrays(cls, arrays: Iterator[np.ndarray], depth: int = 3) -> "Trie":
-        """Take one trie's :meth:`arrays` off an iterator."""
+        """The trie with these :meth:`arrays`."""
 
         def sequence() -> EliasFano:
             return EliasFano(*[next(arrays) for _ in EliasFano._fields])
 
-        return cls(tuple(Level(sequence(), sequence()) for _ in range(depth)), next(arrays), next(arrays))
+        levels = tuple(Level(sequence(), sequence()) for _ in range(depth))
+        return cls(levels, tuple(map(Weights._make, itertools.batched(arrays, len(Weights._fields)))))
+
+    def for_queries(self, count: int) -> "Trie":
+        """The same trie, ready to look up so many n-grams. The memory for that is in proportion to ``count``."""
+        levels = (Level(*(sequence.for_queries(count) for sequence in level)) for level in self.levels)
+        return self._replace(levels=tuple(levels))
 
-    def look_up(self, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's probability, or 0, and its context's back-off weight, or 1. Sorted ones share their search."""
-        nodes = contexts = np.zeros(len(ngrams[0]), np.int64)
+    def look_up(self, ngrams: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """For each order, each n-gram's probability, or 0, and its context's back-off weight, or 1. Sorted n-grams
+        share their search."""
+        path = [np.zeros(len(ngrams[0]), np.int64)]
         for level, symbols in zip(self.levels, ngrams, strict=True):
-            groups = runs(nodes, symbols)
-            found = level.children(nodes[groups[:-1]], symbols[groups[:-1]])
-            contexts, nodes = nodes, np.repeat(found, np.diff(groups))
-        return (
-            np.where(nodes >= 0, dequantise(self.probability_codes[nodes]), 0.0),
-            np.where(contexts >= 0, dequantise(self.backoff_codes[contexts]), 1.0),
-        )
+            groups = runs(path[-1], symbols)
+            children = level.children(path[-1][groups[:-1]], symbols[groups[:-1]])
+            path.append(np.repeat(children, np.diff(groups)))
+        found = ()
+        for probabilities, backoffs in itertools.batched(self.weights, 2):
+            nodes = path.pop()
+            found += probabilities.get(nodes, 0.0), backoffs.get(path[-1], 1.0)
+        return found
 
 
 def quantise(weights: np.ndarray) -> np.ndarray:
@@ -145,7 +210,3 @@ def quantise(weights: np.ndarray) -> np.ndarray:
 def dequantise(codes: np.ndarray) -> np.ndarray:
     """The weights that some codes stand for."""
     return np.exp2(codes / -float(_STEPS_PER_HALVING))
-
-
-def _narrowed(codes: np.ndarray) -> np.ndarray:
-    return codes.astype(np.uint8 if 0 <= codes.min() and codes.max() < 256 else np.int16)

@@ -40,6 +40,7 @@ _BASE_PSEUDO_COUNT = 0.1
 _GROUP_TOKENS = 1 << 16
 _TEXT_BYTES_PER_SHARD = 7 * BUCKET_RECORDS
 _QUERIES_AT_A_TIME = 1 << 19
+_FILE_FORMAT = 2
 
 # Logarithms are added up as whole multiples of this, so that a score does not depend on the order of the additions.
 _LOG_UNIT = 2.0**-32
@@ -72,13 +73,15 @@ class LanguageModel:
             vocabulary = Vocabulary.build(corpus, folder, shards, texts)
             model = cls(folder, shards, vocabulary.tokens, vocabulary.types, texts, discount, prior)
             model._build_tries(vocabulary, vocabulary.encode(corpus, shards))
-        storage.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model)))
+        storage.create_text(spark, f"{folder}/model.json", json.dumps(asdict(model) | {"format": _FILE_FORMAT}))
         return model
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
         """Open a model that :meth:`train` has finished."""
         facts = json.loads(storage.read_text(spark, f"{folder}/model.json"))
+        if facts.pop("format", None) != _FILE_FORMAT:
+            raise ValueError(f"The model in {folder} has another file format; train it again")
         return cls(**facts | {"folder": storage.qualify(spark, folder)})
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ class LanguageModel:
         return (self.prior + self.discount * followers) / (totals + self.prior)
 
     def _build_tries(self, vocabulary: Vocabulary, encoded: DataFrame) -> None:
-        """Store the tries of every shard, the number of tokens behind each, and the totals of the divided words."""
+        """Store the trie of every shard, the number of tokens behind each, and the totals of the divided words."""
 
         def address(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
             for _, ids, offsets in vocabulary.decode(batches):
@@ -141,7 +144,7 @@ class LanguageModel:
                 pairs, is_trigram = arrays.runs(middle[order], last[order]), counts[order] > 0
                 trigrams, bigrams = order[is_trigram], order[pairs[:-1]]
                 weights = dequantise(codes[trigrams]), dequantise(arrays.sums(codes[order] * ~is_trigram, pairs))
-                stored = Trie.of((middle[trigrams], last[trigrams], first[trigrams]), *weights).arrays()
+                ngrams = middle[trigrams], last[trigrams], first[trigrams]
 
                 # Kneser-Ney counts a bigram once for every word that it has followed.
                 continuations, middle, last = arrays.sums(is_trigram, pairs), middle[bigrams], last[bigrams]
@@ -150,11 +153,10 @@ class LanguageModel:
                 totals, is_divided = arrays.sums(continuations, contexts), _is_divided(vocabulary, words)
                 # The total of a divided word is known only when all shards are done, so scoring divides by it.
                 divisors = np.repeat(np.where(is_divided, 1, totals + self.prior), followers)
-                weights = (continuations - self.discount) / divisors, self._backoffs(followers, totals)
-                stored += Trie.of((middle, last), *weights).arrays()
+                weights += (continuations - self.discount) / divisors, self._backoffs(followers, totals)
 
                 shard = self._trie_shards(vocabulary, middle[:1], last[:1])
-                write_arrays(f"{self.folder}/tries/{shard[0]}", stored)
+                write_arrays(f"{self.folder}/tries/{shard[0]}", Trie.of(ngrams, *weights).arrays())
                 divided = (pa.array([column[is_divided]]) for column in (words, followers, totals))
                 yield shard, counts.sum(keepdims=True), *divided
 
@@ -188,14 +190,18 @@ class LanguageModel:
         stored = spark.read.parquet(f"{self.folder}/divided").toArrow().sort_by("word")
         divided = spark.sparkContext.broadcast(tuple(map(np.array, stored)))
 
-        def gains(shard: int, middle: np.ndarray, last: np.ndarray, first: np.ndarray) -> np.ndarray:
+        def open_trie(shard: int, queries: int) -> Trie | None:
+            if not loads[shard]:
+                return None
+            return Trie.from_arrays(iter(map_arrays(f"{self.folder}/tries/{shard}"))).for_queries(queries)
+
+        def gains(trie: Trie | None, middle: np.ndarray, last: np.ndarray, first: np.ndarray) -> np.ndarray:
             if not self.tokens:
                 return np.zeros_like(last)
-            (trigram, bigram), (next_backoff, backoff) = np.zeros((2, len(last))), np.ones((2, len(last)))
-            if loads[shard]:
-                mapped = iter(map_arrays(f"{self.folder}/tries/{shard}"))
-                trigram, next_backoff = Trie.from_arrays(mapped, 3).look_up((middle, last, first))
-                bigram, backoff = Trie.from_arrays(mapped, 2).look_up((middle, last))
+            if trie:
+                trigram, next_backoff, bigram, backoff = trie.look_up((middle, last, first))
+            else:
+                (trigram, bigram), (next_backoff, backoff) = np.zeros((2, len(last))), np.ones((2, len(last)))
             (words, followers, totals), is_divided = divided.value, _is_divided(vocabulary, middle)
             found = words.searchsorted(middle[is_divided])
             bigram[is_divided] /= totals[found] + self.prior
@@ -205,7 +211,7 @@ class LanguageModel:
             base = (vocabulary.counts(last) + _BASE_PSEUDO_COUNT) / self._base_total
             return _log_units((trigram + bigram + backoff * base) * next_backoff / base)
 
-        return _ask_shards(vocabulary, encoded, tasks, loads, partial(self._trie_shards, vocabulary), gains)
+        return _ask_shards(vocabulary, encoded, tasks, loads, partial(self._trie_shards, vocabulary), open_trie, gains)
 
 
 def _contexts(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -239,12 +245,13 @@ def _ask_shards(
     tasks: int,
     loads: np.ndarray,
     shards_of: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    open_trie: Callable[[int, int], Trie | None],
     gains: Callable[..., np.ndarray],
 ) -> DataFrame:
     """Send one trigram per token to its shard, and add up the ``gain`` of each document.
 
-    ``gains(shard, middle, last, first)`` gives whole numbers for sorted trigrams. A shard that had more than its share
-    of the training tokens gets several reading tasks.
+    Each task calls ``open_trie(shard, queries)`` once, and ``gains(trie, middle, last, first)`` gives whole numbers for
+    sorted trigrams. A shard that had more than its share of the training tokens gets several reading tasks.
     """
     readers = np.maximum(np.rint(loads / max(loads.sum(), 1) * tasks), 1).astype(np.int64)
     first_reader = arrays.offsets_of(readers)
@@ -258,12 +265,13 @@ def _ask_shards(
             yield first_reader[shards] + buckets_of(rows, readers[shards]), rows, middle, last, first[order]
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        totals = tuple(np.zeros((2, 0), np.int64))
+        trie, totals = None, tuple(np.zeros((2, 0), np.int64))
         for rows, *trigrams in unpack(batches, _QUERIES_AT_A_TIME):
             order, offsets = arrays.grouped(*trigrams)
             middle, last, first = (column[order[offsets[:-1]]] for column in trigrams)
-            answered = np.repeat(gains(shards_of(middle[:1], last[:1])[0], middle, last, first), np.diff(offsets))
-            totals = arrays.tally(*map(np.concatenate, zip(totals, (rows[order], answered))))
+            trie = trie or open_trie(shards_of(middle[:1], last[:1])[0], len(last))
+            answered = np.repeat(gains(trie, middle, last, first), np.diff(offsets))
+            totals = _tally(*map(np.concatenate, zip(totals, (rows[order], answered))))
             if len(totals[0]) > BUCKET_RECORDS:
                 yield buckets_of(totals[0], tasks), *totals
                 totals = tuple(column[:0] for column in totals)

@@ -7,6 +7,7 @@ do not grow, so a huge corpus is shuffled to ranges of buckets and then within t
 
 import itertools
 import math
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
@@ -33,6 +34,9 @@ COMMON_COUNT = 1 << 18
 
 _GOLDEN_RATIO = (5**0.5 - 1) / 2
 
+# Before a compressed sequence: its first value, its number of byte planes, and whether these hold changes.
+_HEADER = "<qB?"
+
 Records = tuple[np.ndarray, ...]
 Sender = Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]
 
@@ -40,30 +44,54 @@ Sender = Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]
 def pack(buckets: np.ndarray, *columns: np.ndarray) -> Columns:
     """Wrap records up, one parcel per bucket. They keep their order, and sorted columns take the least room."""
     order = np.sort(buckets << 32 | np.arange(len(buckets)))
-    offsets = runs(order >> 32)
-    columns = [column[order & 0xFFFFFFFF].astype(np.int64, copy=False) for column in columns]
-    codec = pa.Codec("zstd", 1)
-    parcels = [
-        [codec.compress(_byte_planes(column[start:end]), asbytes=True) for column in columns]
-        for start, end in zip(offsets, offsets[1:])
-    ]
+    offsets, places = runs(order >> 32), order & 0xFFFFFFFF
+    parcels = list(zip(*(compress(column[places], offsets) for column in columns)))
     return order[offsets[:-1]] >> 32, np.diff(offsets), pa.array(parcels, pa.list_(pa.binary()))
 
 
-def _byte_planes(values: np.ndarray) -> bytes:
-    """The bits in which each value differs from the one before: all lowest bytes, then all second bytes, and so on."""
-    changes = values.copy()
-    changes[1:] ^= values[:-1]
-    return changes[:, None].view(np.uint8).T.tobytes()
+def parcel(*columns: np.ndarray) -> Columns:
+    """Wrap at least one record up as a single parcel, which is to be stored and not delivered."""
+    offsets = np.array([0, len(columns[0])])
+    return offsets[:1], offsets[1:], pa.array([[compress(column, offsets)[0] for column in columns]])
+
+
+def compress(values: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Compress sequences of at least one number each, as planes: all lowest bytes, then all second bytes, and so on.
+
+    The planes hold the values or, if that gives more zeros, the bits in which each value differs from the one before.
+    Planes above the largest of them are left out.
+    """
+    values = np.ascontiguousarray(values, np.int64)
+    changes = np.empty_like(values)
+    np.bitwise_xor(values[1:], values[:-1], out=changes[1:])
+    changes[offsets[:-1]] = 0
+    as_changes = np.count_nonzero(changes.view(np.uint8)) < np.count_nonzero(values.view(np.uint8))
+    stored = changes if as_changes else values
+    width = (int(stored.view(np.uint64).max(initial=1)).bit_length() + 7) // 8
+    planes, codec = stored[:, None].view(np.uint8).T[:width].copy(), pa.Codec("zstd", 1)
+    return [
+        struct.pack(_HEADER, values[start], width, as_changes)
+        + codec.compress(planes[:, start:end].ravel(), asbytes=True)
+        for start, end in itertools.pairwise(offsets.tolist())
+    ]
+
+
+def decompress(content: pa.Buffer, count: int) -> np.ndarray:
+    """The ``count`` numbers of one of the sequences of :func:`compress`."""
+    first, width, as_changes = struct.unpack_from(_HEADER, content)
+    planes = np.frombuffer(pa.decompress(content.slice(struct.calcsize(_HEADER)), width * count, "zstd"), np.uint8)
+    joined = np.zeros(8 * count, np.uint8)
+    for number, plane in enumerate(planes.reshape(width, count)):
+        joined[number::8] = plane
+    values = joined.view(np.int64)
+    values[0] = first
+    return np.bitwise_xor.accumulate(values) if as_changes else values
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Records]:
-    codec = pa.Codec("zstd")
     for batch in batches:
         for records, columns in zip(batch["records"].to_pylist(), batch["columns"]):
-            planes = (np.frombuffer(codec.decompress(column.as_buffer(), 8 * records), np.uint8) for column in columns)
-            changes = (plane.reshape(8, records).T.ravel().view(np.int64) for plane in planes)
-            yield tuple(map(np.bitwise_xor.accumulate, changes))
+            yield tuple(decompress(column.as_buffer(), records) for column in columns)
 
 
 def unpack(batches: Iterable[pa.RecordBatch], at_a_time: float = float("inf")) -> Iterator[Records]:

@@ -18,9 +18,9 @@ from shortlens.llm.array_files import map_arrays, write_arrays
 from shortlens.llm.blocks import Columns, blocks_of, map_batches, whole_groups
 from shortlens.llm.corpus import Corpus
 from shortlens.llm.kernels import arrays
-from shortlens.llm.kernels.hashing import buckets_of, first_bytes, octets, span_hashes
+from shortlens.llm.kernels.hashing import buckets_of, span_hashes
 from shortlens.llm.kernels.words import Words
-from shortlens.llm.parcels import Records, post, unpack_totals
+from shortlens.llm.parcels import PARCELS, Records, compress, decompress, parcel, post, unpack, unpack_totals
 from shortlens.scratch import materialize
 
 START = 0
@@ -28,6 +28,9 @@ START = 0
 _END_TOKEN = 1
 _IDS_PER_BLOCK = 1 << 19
 
+# The counts of so many of the commonest tokens are looked up in a table, and the others searched for.
+_TABULATED_IDS = 1 << 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -66,10 +69,13 @@ class Vocabulary:
 
     def counts(self, ids: np.ndarray) -> np.ndarray:
         """How often the corpus has each of some ids."""
-        return self.run_counts[arrays.owners_at(self.first_ids, ids)]
+        table = np.repeat(self.run_counts[:-1], np.diff(np.minimum(self.first_ids, _TABULATED_IDS)))
+        counts, rare = table.take(ids, mode="clip"), np.flatnonzero(ids >= len(table))
+        counts[rare] = self.run_counts[arrays.owners_at(self.first_ids, ids[rare])]
+        return counts
 
     def encode(self, corpus: Corpus, tasks: int) -> DataFrame:
-        """A scratch table of each document's ``row`` and ``ids``, to be read by :meth:`decode`."""
+        """A scratch table of each token's row and id, in a parcel per block, to be read by :meth:`decode`."""
         readers = max(round(tasks / self.shards), 1)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -82,7 +88,7 @@ class Vocabulary:
                     # The order of the block's words rides along with one of its parts.
                     carried = np.arange(len(shards)) == buckets_of(rows[:1], len(shards))
                     carrier = pa.array(np.zeros(len(shards), np.int64), mask=~carried)
-                    layout = rows, offsets, _to_bytes(places, len(tokens)).tobytes()
+                    layout = rows, offsets, *compress(places, offsets[[0, -1]])
                     yield (
                         shards * readers + buckets_of(rows[:1], readers),
                         np.full(len(shards), rows[0]),
@@ -103,30 +109,28 @@ class Vocabulary:
         def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for block in whole_groups(batches, "block", 1):
                 ids, offsets = arrays.items_of(block["tokens"])[0], arrays.items_of(block["offsets"])[0]
-                places = _from_bytes(arrays.bytes_of(block["places"].drop_null())[0], len(ids))
-                content = _to_bytes(ids[places], self.types + 1)
-                yield block["rows"].flatten(), arrays.binaries(content, offsets * _width(self.types + 1))
+                places = decompress(block["places"].drop_null()[0].as_buffer(), int(offsets[-1]))
+                rows = np.repeat(arrays.items_of(block["rows"])[0], np.diff(offsets))
+                yield parcel(rows, ids[places])
 
         columns = "task int, block long, tokens array<long>, rows array<long>, offsets array<long>, places binary"
         asked = map_batches(corpus.texts(), ask, columns).repartitionById(self.shards * readers, "task")
         answered = map_batches(asked, look_up, columns).repartition(tasks, "block")
-        encoded = map_batches(answered.sortWithinPartitions("block", "task"), rewrite, "row long, ids binary")
+        encoded = map_batches(answered.sortWithinPartitions("block", "task"), rewrite, PARCELS)
         return materialize(encoded, "token-ids")
 
     def decode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
         """For each block of encoded documents their rows, all their ids, and each one's offset among these."""
-        width = _width(self.types + 1)
-        for batch in batches:
-            for block in blocks_of(batch["ids"], width * _IDS_PER_BLOCK):
-                content, offsets = arrays.bytes_of(batch["ids"][block])
-                yield batch["row"][block].to_numpy(), _from_bytes(content, self.types + 1), offsets // width
+        for rows, ids in unpack(batches, _IDS_PER_BLOCK):
+            offsets = arrays.runs(rows)
+            yield rows[offsets[:-1]], ids, offsets
 
     def _shard(self, shard: int) -> Records:
         """A shard's tokens in order, and their ids. An empty one has a single entry, with the unknown id."""
         tokens, _ = map_arrays(f"{self.folder}/counts/{shard}")
         if not len(tokens):
             return np.zeros(1, np.int64), np.array([self.types + 1])
-        return tokens, *map_arrays(f"{self.folder}/ids/{shard}")
+        return tokens, map_arrays(f"{self.folder}/ids/{shard}")[0].astype(np.int64)
 
     def _number_tokens(self, spark: SparkSession) -> DataFrame:
         """Store the ids of every shard. Tokens with the same count are in the order of shard and fingerprint."""
@@ -136,9 +140,9 @@ class Vocabulary:
                 shard, count, types, earlier = (column.to_numpy() for column in runs.columns)
                 first = self.first_ids[1 + np.searchsorted(-self.run_counts[1:], -count)] + earlier
                 _, counts = map_arrays(f"{self.folder}/counts/{shard[0]}")
-                ids = np.empty_like(counts)
+                ids = np.empty(len(counts), np.int64)
                 ids[np.argsort(counts, kind="stable")] = arrays.ranges(first, types)
-                write_arrays(f"{self.folder}/ids/{shard[0]}", [ids])
+                write_arrays(f"{self.folder}/ids/{shard[0]}", [_narrowed(ids)])
                 yield (shard[:1],)
 
         earlier = F.sum("types").over(Window.partitionBy("count").orderBy("shard")) - F.col("types")
@@ -166,22 +170,12 @@ def _count_tokens(corpus: Corpus, folder: str, shards: int) -> DataFrame:
 
     def store_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shard, (tokens, counts) = TaskContext.get().partitionId(), unpack_totals(batches)
-        write_arrays(f"{folder}/counts/{shard}", [tokens, counts])
+        write_arrays(f"{folder}/counts/{shard}", [tokens, _narrowed(counts)])
         counts, types = np.unique(counts, return_counts=True)
         yield np.full(len(counts), shard), counts, types
 
     return map_batches(post(corpus, address, shards), store_counts, "shard int, count long, types long")
 
 
-def _width(largest: int) -> int:
-    return (largest.bit_length() + 7) // 8
-
-
-def _to_bytes(numbers: np.ndarray, largest: int) -> np.ndarray:
-    """Numbers side by side, each in as many bytes as the ``largest`` possible one needs."""
-    return numbers.astype("<i8", copy=False)[:, None].view(np.uint8)[:, : _width(largest)].flatten()
-
-
-def _from_bytes(content: np.ndarray, largest: int) -> np.ndarray:
-    width = _width(largest)
-    return first_bytes(octets(content)[:-1:width], width).view(np.int64)
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
